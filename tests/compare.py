@@ -3,8 +3,10 @@
 import math
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 
+from tripflow.plans.statements import with_shared_terms
 from tripflow.sources.tables import SCHEMAS
 
 
@@ -17,6 +19,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def select(data_dir: str, sql: str) -> pd.DataFrame:
+    """The result of SQL over a data folder, which may use the statements' shared terms."""
+    return connect(data_dir).sql(with_shared_terms(sql)).df()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns, types and rows. Order and rounding noise do not matter."""
     assert _columns(actual) == _columns(expected)

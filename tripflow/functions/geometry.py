@@ -144,6 +144,13 @@ def ring_area_m2(ring: Column) -> Column:
     return F.abs(doubled) * (METRES_PER_DEGREE_X * METRES_PER_DEGREE_Y / 2)
 
 
+def ring_text(ring: Column) -> Column:
+    """A ring as a polygon in well-known text (WKT), which map tools read."""
+    closed = F.concat(ring, F.slice(ring, 1, 1))
+    vertices = F.transform(closed, lambda vertex: F.concat_ws(" ", vertex.longitude, vertex.latitude))
+    return F.concat(F.lit("POLYGON (("), F.array_join(vertices, ", "), F.lit("))"))
+
+
 def ray_crosses(edge: Edge, point: Point) -> Column:
     """Whether the ray that runs east from a point crosses an edge.
 
@@ -178,4 +185,4 @@ def metres_to_edge(edge: Edge, point: Point) -> Column:
     px, py = (point.x - x1) * METRES_PER_DEGREE_X, (point.y - y1) * METRES_PER_DEGREE_Y
     along = F.try_divide(px * dx + py * dy, dx * dx + dy * dy)
     along = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
-    return F.sqrt((px - along * dx) ** 2 + (py - along * dy) ** 2)
+    return F.hypot(px - along * dx, py - along * dy)

@@ -13,6 +13,9 @@ from tripflow.functions.geometry import cell_number, cell_of_number
 from tripflow.operators.network import BROADCAST_LIMIT_NODES, Network, open_network, trip_links
 from tripflow.storage.workspace import materialize, materialize_and_measure
 
+# Cells stop moving once a turn for each half of them has gained less modularity than this.
+_MIN_SWEEP_GAIN = 0.002
+
 
 def trip_communities(
     trips: DataFrame,
@@ -44,7 +47,7 @@ def trip_communities(
     if measured["ends"]:
         loops = members.select("node", "node", F.lit(0))
         with open_network(links.union(loops), broadcast_limit) as network:
-            members = _move_cells(network, members, measured["ends"], min_gain)
+            members = _move_cells(network, members, measured["ends"])
             members = _merge_communities(network, members, measured["ends"], min_gain)
 
     names = members.groupBy("community").agg(F.min("node").alias("name"))
@@ -53,12 +56,12 @@ def trip_communities(
     )
 
 
-def _move_cells(network: Network, members: DataFrame, ends: int, min_gain: float) -> DataFrame:
+def _move_cells(network: Network, members: DataFrame, ends: int) -> DataFrame:
     """Move cells to their best group for as long as that pays, and give the best grouping seen.
 
     A different half of the cells moves in each sweep; neighbours would otherwise swap for ever.
     """
-    best, best_fit = members, float("-inf")
+    best, fits = members, []
     for sweep in count():
         totals = members.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("total"))
         is_own = F.col("option") == F.col("community")
@@ -78,10 +81,11 @@ def _move_cells(network: Network, members: DataFrame, ends: int, min_gain: float
             # This sum differs from the modularity by a constant.
             fit=F.sum("own_fit"),
         )
-        gain = measured["fit"] - best_fit
-        if gain < min_gain:
-            return members if gain > 0 else best
-        best, best_fit = members, measured["fit"]
+        fits.append(measured["fit"])
+        if fits[-1] == max(fits):
+            best = members
+        if sweep >= 2 and max(fits) - max(fits[:-2]) < _MIN_SWEEP_GAIN:
+            return best
         moves = F.pmod(F.xxhash64("node"), 2) == sweep % 2
         community = F.when(moves, F.col("choice")).otherwise(F.col("community"))
         members = choices.select("node", "degree", community.alias("community"))

@@ -13,11 +13,11 @@ from tripflow.functions.clock import DAY, HOUR, WEEK, Period, hour_of_day, insta
 from tripflow.operators.spikes import in_window_before
 
 
-def dense_series(hourly: DataFrame, zones: DataFrame, period: Period) -> DataFrame:
-    """An ``arrival_count`` for every zone and every hour of the period, 0 where there is none."""
-    grid = zones.select("zone_id", period.each_window_start(HOUR), F.lit(0).alias("arrival_count"))
+def dense_series(counts: DataFrame, zones: DataFrame, period: Period, width: int = HOUR) -> DataFrame:
+    """An ``arrival_count`` for every zone and every window of the period, 0 where there is none."""
+    grid = zones.select("zone_id", period.each_window_start(width), F.lit(0).alias("arrival_count"))
     return (
-        grid.unionByName(hourly.where(period.holds("window_start")))
+        grid.unionByName(counts.where(period.holds("window_start")))
         .repartition("zone_id")
         .groupBy("zone_id", "window_start")
         .agg(F.sum("arrival_count").alias("arrival_count"))

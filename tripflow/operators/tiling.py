@@ -27,10 +27,12 @@ from tripflow.functions.rings import edge_arrays
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Cells per degree of each grid level, finest first. Powers of two keep cell borders exact.
-GRID_LEVELS = (512.0, 32.0, 2.0, 0.125)
+GRID_LEVELS = (4096.0, 256.0, 16.0, 1.0)
 EDGES_PER_TILE = 4
 
 _MAX_CELLS_ACROSS = 192
+# Only rings with more edges than this in a cell of the second grid are worth a look in the first.
+_DENSE_EDGES_PER_CELL = 64
 _MAX_TILES_ACROSS_CELL = 1024
 _TILES_PER_CHUNK = 200_000
 EDGE_FIELDS = ["x1", "y1", "x2", "y2", "turn_y"]
@@ -45,8 +47,8 @@ def tile_fences(fences: DataFrame) -> DataFrame:
     """Replace the ``ring`` of each fence, which must be usable, by one row per tile.
 
     A tile lies within one cell of the grid ``tile_level``. Wide fences use a coarse grid, which
-    bounds their tiles. A cell is quartered until each tile has at most ``EDGES_PER_TILE`` edges,
-    unless more than that meet in one spot.
+    bounds their tiles, and intricate ones a fine grid, which bounds the tiles per cell. A cell is
+    quartered until each tile has at most ``EDGES_PER_TILE`` edges, unless more meet in one spot.
     """
 
     def tile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +79,9 @@ def _root_tiles(edges: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
     globe = np.array([[180.0], [90.0]])
     low, high = np.clip(low - pad, -globe, globe), np.clip(high + pad, -globe, globe)
     extent = (high - low).max(0)
-    level = np.searchsorted(_MAX_CELLS_ACROSS / np.array(GRID_LEVELS), extent)
+    level = np.searchsorted(_MAX_CELLS_ACROSS / np.array(GRID_LEVELS[:-1]), extent)
+    is_dense = np.bincount(owner) > _DENSE_EDGES_PER_CELL * (1 + extent * GRID_LEVELS[1])
+    level = np.maximum(level, ~is_dense)
     half = 2 ** np.ceil(np.log2(np.maximum(extent * 1.01, 1 / np.take(GRID_LEVELS, level))))
     west, south = np.floor(low / half) * half
     return level, west, south, 2 * half, pad

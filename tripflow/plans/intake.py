@@ -9,17 +9,24 @@ from tripflow.batch.trip_store import merge_delivery, trip_store
 from tripflow.functions.clock import HOUR, local_text
 from tripflow.operators import quality
 from tripflow.operators.lateness import delay_sweep
-from tripflow.operators.records import timed_lines, union_fleets
+from tripflow.operators.records import timed_lines, typed_records, union_fleets
 from tripflow.operators.windows import flatten_window, window_count
 from tripflow.operators.zones import index_zones
-from tripflow.sources.feed import TIME_FIELDS, split_lines
-from tripflow.sources.layouts import FLEETS
+from tripflow.sources.feed import TIME_FIELDS, read_feed, split_lines
+from tripflow.sources.layouts import FLEETS, RECORD_COLUMNS
 from tripflow.sources.tables import read_lines, read_table, read_trips, read_zones
 from tripflow.storage.workspace import new_folder
 
 _LOCAL_TIME_ZONE = "America/New_York"
 
 
+def csv_prefix_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four fields that both layouts begin with, for each line of any tag that holds a time."""
+    raw = read_feed(spark, _feed_files(spark, data_dir), TIME_FIELDS)
+    records = typed_records(raw, RECORD_COLUMNS[:TIME_FIELDS])
+    return records.dropna("all", subset=["pickup_datetime", "dropoff_datetime"])
+
+
 def normalize_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table, stored by day, into which the mixed CSV feed is loaded."""
     return load_feed(spark, _feed_files(spark, data_dir), new_folder(spark, "trips"))

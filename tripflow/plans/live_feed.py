@@ -22,6 +22,13 @@ _TREND = ", ".join([_WINDOW, *(f"{site.name}_count bigint" for site in OFFICES)]
 _ALERTS = f"zone string, {_WINDOW}, previous_count bigint, current_count bigint, message string"
 
 
+def csv_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed trips that watching the feed's folder yields, each file being read once."""
+    replay, feed_dir = _recorded_feed(spark, data_dir)
+    folders = (feed_dir, replay.output_dir, replay.checkpoint_dir)
+    return feed_jobs.ingest_feed(spark, *folders, pace=replay)
+
+
 def hourly_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per drop-off hour, as handed to a callback once each hour has closed."""
     replay, feed_dir = _recorded_feed(spark, data_dir)
@@ -120,12 +127,12 @@ def stream_dedup_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_two_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fleet's trips per hour, for the hours that the slower of their two feeds has passed."""
-    replay, input_dirs = Replay(spark), {}
+    replay, input_dirs = Replay(spark), []
     for fleet in FLEETS:
         feed = read_table(spark, data_dir, f"{fleet}_trips")
         times = feed.select("delivery_no", fleet_column(fleet, "dropoff_datetime"))
-        input_dirs[fleet] = replay.add_rows(fleet, times)
-    folders = (input_dirs, replay.output_dir, replay.checkpoint_dir)
+        input_dirs.append(replay.add_rows(fleet, times))
+    folders = (*input_dirs, replay.output_dir, replay.checkpoint_dir)
     return write_fleet_counts(spark, *folders, pace=replay)
 
 

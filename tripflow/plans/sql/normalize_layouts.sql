@@ -1,26 +1 @@
-SELECT
-    texts[1] AS taxi_type,
-    texts[2] AS vendor_id,
-    times[3] AS pickup_datetime,
-    times[4] AS dropoff_datetime,
-    if(yellow, ints[5], ints[11]) AS passenger_count,
-    if(yellow, doubles[6], doubles[12]) AS trip_distance,
-    doubles[7] AS pickup_longitude,
-    doubles[8] AS pickup_latitude,
-    if(yellow, ints[9], ints[6]) AS rate_code_id,
-    if(yellow, texts[10], texts[5]) AS store_and_fwd_flag,
-    if(yellow, doubles[11], doubles[9]) AS dropoff_longitude,
-    if(yellow, doubles[12], doubles[10]) AS dropoff_latitude,
-    if(yellow, ints[13], ints[21]) AS payment_type,
-    if(yellow, doubles[14], doubles[13]) AS fare_amount,
-    if(yellow, doubles[15], doubles[14]) AS extra,
-    if(yellow, doubles[16], doubles[15]) AS mta_tax,
-    if(yellow, doubles[17], doubles[16]) AS tip_amount,
-    if(yellow, doubles[18], doubles[17]) AS tolls_amount,
-    if(yellow, NULL, doubles[18]) AS ehail_fee,
-    doubles[19] AS improvement_surcharge,
-    doubles[20] AS total_amount,
-    if(yellow, NULL, ints[22]) AS trip_type,
-    make_timestamp(epoch_us(times[4]))::DATE AS dropoff_date
-FROM (SELECT *, fields[1] = 'yellow' AS yellow FROM line_fields)
-WHERE fields[1] IN ('yellow', 'green')
+SELECT *, make_timestamp(epoch_us(dropoff_datetime))::DATE AS dropoff_date FROM typed_lines

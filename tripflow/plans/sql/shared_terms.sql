@@ -22,6 +22,33 @@ line_fields AS (
         ] AS times
     FROM trip_lines
 ),
+typed_lines AS (
+    SELECT
+        texts[1] AS taxi_type,
+        texts[2] AS vendor_id,
+        times[3] AS pickup_datetime,
+        times[4] AS dropoff_datetime,
+        if(yellow, ints[5], ints[11]) AS passenger_count,
+        if(yellow, doubles[6], doubles[12]) AS trip_distance,
+        doubles[7] AS pickup_longitude,
+        doubles[8] AS pickup_latitude,
+        if(yellow, ints[9], ints[6]) AS rate_code_id,
+        if(yellow, texts[10], texts[5]) AS store_and_fwd_flag,
+        if(yellow, doubles[11], doubles[9]) AS dropoff_longitude,
+        if(yellow, doubles[12], doubles[10]) AS dropoff_latitude,
+        if(yellow, ints[13], ints[21]) AS payment_type,
+        if(yellow, doubles[14], doubles[13]) AS fare_amount,
+        if(yellow, doubles[15], doubles[14]) AS extra,
+        if(yellow, doubles[16], doubles[15]) AS mta_tax,
+        if(yellow, doubles[17], doubles[16]) AS tip_amount,
+        if(yellow, doubles[18], doubles[17]) AS tolls_amount,
+        if(yellow, NULL, doubles[18]) AS ehail_fee,
+        doubles[19] AS improvement_surcharge,
+        doubles[20] AS total_amount,
+        if(yellow, NULL, ints[22]) AS trip_type
+    FROM (SELECT *, fields[1] = 'yellow' AS yellow FROM line_fields)
+    WHERE fields[1] IN ('yellow', 'green')
+),
 timed_lines AS (
     SELECT
         file_name, line_no, delivery_no, line_text,
@@ -89,17 +116,27 @@ offices(zone, label, xs, ys) AS (
             [40.7217236, 40.721493, 40.720053, 40.720267]::DOUBLE[]
         )
 ),
+office_edges AS (
+    SELECT zone, xs[i] AS x1, ys[i] AS y1, xs[i % 4 + 1] AS x2, ys[i % 4 + 1] AS y2
+    FROM (SELECT *, generate_subscripts(xs, 1) AS i FROM offices)
+),
 office_points AS (
     SELECT zone, x, y
-    FROM (SELECT DISTINCT x, y FROM timed_lines)
-    JOIN (
-        SELECT zone, xs[i] AS x1, ys[i] AS y1, xs[i % 4 + 1] AS x2, ys[i % 4 + 1] AS y2
-        FROM (SELECT *, generate_subscripts(xs, 1) AS i FROM offices)
-    ) ON least(y1, y2) < y AND y <= greatest(y1, y2)
+    FROM (SELECT x, y FROM timed_lines UNION SELECT x, y FROM fleet_trips WHERE has_dropoff)
+    JOIN office_edges ON least(y1, y2) < y AND y <= greatest(y1, y2)
     WHERE x <= greatest(x1, x2) AND x <= (y - y1) * (x2 - x1) / (y2 - y1) + x1
     GROUP BY ALL
     HAVING count(*) % 2 = 1
 ),
+office_flags AS (
+    SELECT
+        trip_id,
+        ten_start,
+        count(*) FILTER (zone = 'goldman') > 0 AS at_goldman,
+        count(*) FILTER (zone = 'citigroup') > 0 AS at_citigroup
+    FROM fleet_trips LEFT JOIN office_points USING (x, y)
+    GROUP BY trip_id, ten_start
+),
 feed_trips AS (
     SELECT
         timed_lines.*,

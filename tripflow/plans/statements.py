@@ -11,8 +11,13 @@ _SHARED = "shared_terms"
 
 
 def statement(name: str) -> str:
-    """The SQL of one query, preceded by the terms that all statements share."""
-    return f"{_read(_SHARED)}SELECT * FROM (\n{_read(name)})"
+    """The complete SQL of one query."""
+    return with_shared_terms(_read(name))
+
+
+def with_shared_terms(select: str) -> str:
+    """Let a ``SELECT`` use the terms that the statements share, such as ``arrivals``."""
+    return f"{_read(_SHARED)}SELECT * FROM (\n{select})"
 
 
 def statement_names() -> list[str]:

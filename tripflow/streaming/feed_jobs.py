@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.clock import HOUR, MINUTE
-from tripflow.operators.records import feed_dropoffs, timed_lines
+from tripflow.operators.records import feed_dropoffs, fleet_trips, timed_lines, typed_records
 from tripflow.operators.sites import ends_at_any_site, site_alerts, site_arrivals, site_trend
 from tripflow.operators.spikes import DOUBLING, SpikeRule, closed_window_pairs, running_window_pairs
 from tripflow.operators.windows import (
@@ -31,7 +31,7 @@ from tripflow.sources.feed import (
 )
 from tripflow.sources.sites import OFFICES, Site
 from tripflow.streaming import sinks
-from tripflow.streaming.runner import UNBOUNDED, Pace, Polling, Run
+from tripflow.streaming.runner import STATELESS, UNBOUNDED, Pace, Polling, Run
 from tripflow.streaming.sinks import BatchCallback
 
 EVERY_TEN_SECONDS = Polling(every=10)
@@ -43,6 +43,20 @@ TREND_DELAY = 4 * HOUR
 TREND_WIDTH = 10 * MINUTE
 
 
+def ingest_feed(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    *,
+    pace: Pace = EVERY_TEN_SECONDS,
+    time_zone: str = "UTC",
+) -> DataFrame:
+    """Append the fleets' lines to a Parquet folder as typed trips, which the zone jobs can watch."""
+    trips = fleet_trips(typed_records(watch_feed(spark, input_dir), time_zone=time_zone))
+    return sinks.to_folder(trips, output_dir, Run(pace, checkpoint_dir, STATELESS))
+
+
 def publish_trip_counts(
     spark: SparkSession,
     input_dir: str,

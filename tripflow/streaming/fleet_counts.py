@@ -1,6 +1,5 @@
 """A live count over the fleets' separate feeds, which run hours apart."""
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,8 @@ from tripflow.streaming.runner import Pace, Run
 
 def write_fleet_counts(
     spark: SparkSession,
-    input_dirs: Mapping[str, str],
+    yellow_dir: str,
+    green_dir: str,
     output_dir: str,
     checkpoint_dir: str,
     *,
@@ -26,17 +26,16 @@ def write_fleet_counts(
     width: int = HOUR,
     delay: int = HOURLY_DELAY,
 ) -> DataFrame:
-    """Append each fleet's trips per hour once the slowest feed has passed that hour.
+    """Append each fleet's trips per hour once the slower feed has passed that hour.
 
-    ``input_dirs`` maps each fleet to its folder, and a row counts for the fleet it came from.
-    Spark checkpoints only the combined watermark, so after a restart hours close again once every
-    feed has sent something new.
+    A row counts for the fleet whose folder it came from, whatever its tag. Spark checkpoints only
+    the combined watermark, so after a restart hours close again once both feeds have moved on.
     """
     feeds = (
         with_record_names(watch_table(spark, folder, f"{fleet}_trips"), fleet).select(
             F.lit(fleet).alias("taxi_type"), EVENT_TIME
         )
-        for fleet, folder in sorted(input_dirs.items())
+        for fleet, folder in {"yellow": yellow_dir, "green": green_dir}.items()
     )
     trips = reduce(DataFrame.unionByName, (with_watermark(feed, delay) for feed in feeds))
     counts = flatten_window(trips.groupBy(time_window(width)).agg(*fleet_counts()))

@@ -8,7 +8,7 @@ import math
 from datetime import UTC, datetime, timedelta
 from random import Random
 
-from tests.made_up import AT_CITIGROUP, AT_GOLDMAN, at, line, ring, square, trip, zone
+from tests.made_up import AT_CITIGROUP, AT_GOLDMAN, at, line, ring, square, star, trip, zone
 from tripflow.sources.layouts import FLEETS, RECORD_TYPES, fleet_column
 
 _STEP = 2**-10
@@ -26,6 +26,7 @@ _BAD_POINTS = [
 ]
 _FAR_POINTS = [(40.7, -74.0), (180.0, 90.0), (-180.0, -90.0), (0.0, 0.5), (-0.0001, -0.0001)]
 _BAD_FIELDS = ["", " 1", "nan", "1e3", "+1", "1.", ".5", '"a', "\\", "２", "1234567890", "é"]
+_BAD_NAMES = ["feed-2021-11-31-1000.csv", "feed-2021-11-07-2400.csv", "feed-2021-11-07-1000.csv.1"]
 _BAD_TIMES = [
     "2021-02-30 10:00:00",
     "2021-11-07 24:00:00",
@@ -44,7 +45,7 @@ def tables(seed: int, trip_count: int = 2500) -> dict[str, list[dict]]:
     trips = _trips(random, trip_count)
     feeds = {
         f"{fleet}_trips": [
-            {fleet_column(fleet, name) if name in RECORD_TYPES else name: value for name, value in record.items()}
+            record | {fleet_column(fleet, name): record.get(name) for name in RECORD_TYPES}
             for record in random.sample(trips, 300)
             if fleet == "yellow" or record["delivery_no"] != 1
         ]
@@ -99,7 +100,8 @@ def _trips(random: Random, count: int) -> list[dict]:
 def _trip(random: Random, dropoff: datetime, point: tuple) -> dict:
     borders = [at("03:00", 1), at("04:00", 7), at("05:10", 8)]
     on_time = 1 + sum(dropoff > border for border in borders)
-    seconds = random.choice([-900, 0, 0.5, 60, 21_600, 86_400, 86_401, *[random.randrange(2000)] * 9])
+    odd_seconds = [-900, 0, 0.5, 60, 21_600, 86_400, 86_401]
+    seconds = random.choice(odd_seconds + [random.randrange(2000)] * 9)
     pickup = _point(random)
     amounts = [12.345, 0.005, -0.005, 1.005, -7.5, 2e9, math.nan, math.inf, random.uniform(3, 60)]
     record = trip(
@@ -141,10 +143,9 @@ def _feed_row(random: Random, record: dict) -> dict:
         fields = [random.choice(["", "   ", ";".join(fields)])]
     elif damage < 9:
         fields[random.randrange(1, len(fields))] = random.choice(_BAD_FIELDS)
-    odd_names = ["feed-2021-11-31-1000.csv", "feed-2021-11-07-2400.csv", "feed-2021-11-07-1000.csv.1"]
     name = record["received_at"].strftime("feed-%Y-%m-%d-%H%M.csv")
     return {
-        "file_name": random.choice([name] * 50 + odd_names),
+        "file_name": random.choice([name] * 50 + _BAD_NAMES),
         "delivery_no": record["delivery_no"],
         "received_at": record["received_at"],
         "line_text": ",".join(fields),
@@ -154,11 +155,6 @@ def _feed_row(random: Random, record: dict) -> dict:
 def _ring(random: Random) -> list | None:
     x, y = _lattice(random)
     spokes = random.choice([7, 300])
-    star = (
-        (x + radius * math.cos(2 * math.pi * at / spokes), y + radius * math.sin(2 * math.pi * at / spokes))
-        for at in range(spokes)
-        for radius in [random.uniform(1, 3) * _STEP]
-    )
     tangle = [_lattice(random) for _ in range(random.randrange(3, 9))]
     broken = [
         None,
@@ -175,7 +171,7 @@ def _ring(random: Random) -> list | None:
         square((x, y), random.randrange(1, 4) * _STEP),
         ring(*tangle),
         ring(*tangle, tangle[-1], tangle[0]),
-        ring(*star),
+        ring(*star((x, y), [random.uniform(1, 3) * _STEP for _ in range(spokes)])),
         random.choice(broken),
     ]
     return random.choices(choices, [8, 5, 2, 1, 4])[0]

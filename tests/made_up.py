@@ -1,5 +1,7 @@
 """Builders for trips, feed lines and fences. All of them are made up for the tests."""
 
+import cmath
+import math
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -91,8 +93,14 @@ def ring(*vertices: tuple | None) -> list:
 
 
 def square(centre: tuple, half: float = 0.001) -> list:
-    x, y = centre
-    return ring((x - half, y - half), (x + half, y - half), (x + half, y + half), (x - half, y + half))
+    (west, east), (south, north) = ((middle - half, middle + half) for middle in centre)
+    return ring((west, south), (east, south), (east, north), (west, north))
+
+
+def star(centre: tuple, radii: Sequence[float]) -> list[tuple]:
+    """Vertices at even angles around a centre."""
+    spokes = (cmath.rect(radius, math.tau * at / len(radii)) for at, radius in enumerate(radii))
+    return [(centre[0] + spoke.real, centre[1] + spoke.imag) for spoke in spokes]
 
 
 def zone(zone_id: int, outline: list | None, kind: str | None = "building", label=None) -> dict:

@@ -66,15 +66,23 @@ def test_the_tag_decides_the_layout_even_if_the_length_disagrees(spark, tmp_path
     assert rows(fleet_trips(records, "green"), "taxi_type") == [("green",)]
 
 
+def test_no_character_but_the_comma_is_special(spark, tmp_path):
+    fields = ('"a', "\0b\\", " ", "#")
+    (tmp_path / "feed.csv").write_text(",".join(fields) + ",surplus" * 30_000)
+    assert rows(read_feed(spark, str(tmp_path), TIME_FIELDS)) == [fields]
+
+
 def test_numbers_must_have_their_exact_form(spark):
     unreadable = ["nan", "1e3", " 1", "1 ", "+1", "1.", ".5", "1,5", "1d", "١", "1 "]
     assert parse(spark, ["-1.50", "007", *unreadable], "double") == [-1.5, 7] + [None] * 11
-    assert parse(spark, ["-12", "999999999", "1234567890", "1.0"], "int") == [-12, 999999999, None, None]
+    whole_numbers = parse(spark, ["-12", "999999999", "1234567890", "1.0"], "int")
+    assert whole_numbers == [-12, 999_999_999, None, None]
 
 
 def test_times_must_be_real_and_complete(spark):
     unreadable = ["2021-02-29 00:00:00", "2021-11-07 24:00:00", "2021-11-07 08:00", "2021-11-07"]
-    assert parse(spark, ["2021-11-07 01:30:00", *unreadable], "timestamp") == [at("01:30")] + [None] * 4
+    times = parse(spark, ["2021-11-07 01:30:00", *unreadable], "timestamp")
+    assert times == [at("01:30")] + [None] * 4
 
 
 def test_local_times_at_a_clock_change(spark):

@@ -8,12 +8,13 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.made_up import frame, ring, rows, square, trip, zone
+from tests.made_up import frame, ring, rows, square, star, trip, zone
 from tripflow.functions.geometry import outline_holds
 from tripflow.functions.trips import dropoff_point
 from tripflow.operators.events import match_events, sound_events
-from tripflow.operators.geofence import BROADCAST_LIMIT_BYTES, FenceIndex
+from tripflow.operators.geofence import FenceIndex
 from tripflow.operators.nearest import nearest_zones
+from tripflow.operators.skew import BROADCAST_LIMIT_BYTES
 from tripflow.operators.tiling import EDGES_PER_TILE
 from tripflow.sources.tables import read_events, read_trips, read_zones
 
@@ -21,13 +22,12 @@ SQUARE = [(1.0, 1.0), (2.0, 1.0), (2.0, 2.0), (1.0, 2.0)]
 INSIDE = [(1.5, 1.5), (2.0, 1.5), (1.5, 2.0), (2.0, 2.0)]
 OUTSIDE = [(1.0, 1.5), (1.5, 1.0), (1.0, 1.0), (2.0, 1.0), (1.0, 2.0), (None, 1.5), (1.5, math.nan)]
 
-either_join = pytest.mark.parametrize("limit", [BROADCAST_LIMIT_BYTES, 0], ids=["broadcast", "shuffle"])
-
 
 def holds(outline: list[tuple], point: tuple) -> bool:
     x, y = point
     crossings = sum(
-        min(y1, y2) < y <= max(y1, y2) and x <= min(max(x1, x2), (y - y1) * (x2 - x1) / (y2 - y1) + x1)
+        min(y1, y2) < y <= max(y1, y2)
+        and x <= min(max(x1, x2), (y - y1) * (x2 - x1) / (y2 - y1) + x1)
         for (x1, y1), (x2, y2) in zip(outline, outline[1:] + outline[:1])
     )
     return abs(x) <= 180 and abs(y) <= 90 and point != (0, 0) and crossings % 2 == 1
@@ -81,7 +81,8 @@ def outlines(draw) -> list[tuple]:
     x, y = draw(st.sampled_from([(-74.0, 40.7), (0.0, 0.0), (180.0, -90.0)]))
     step = draw(st.sampled_from([1e-7, 2**-12, 1e-3, 2**-8, 0.1, 16.0, 1e12]))
     offsets = st.tuples(st.integers(-6, 6), st.integers(-6, 6))
-    return [(x + dx * step, y + dy * step) for dx, dy in draw(st.lists(offsets, min_size=3, max_size=14))]
+    vertices = draw(st.lists(offsets, min_size=3, max_size=14))
+    return [(x + dx * step, y + dy * step) for dx, dy in vertices]
 
 
 @settings(max_examples=15, deadline=None, derandomize=True, phases=[Phase.generate])
@@ -94,8 +95,7 @@ def test_tiles_agree_with_the_rule_for_any_outline(spark, shapes):
 
 def test_a_long_jagged_ring_needs_few_edges_per_tile(spark):
     random = Random(1)
-    spokes = [(2 * math.pi * at / 800, random.uniform(0.0028, 0.003)) for at in range(800)]
-    park = [(-73.97 + far * math.cos(angle), 40.78 + far * math.sin(angle)) for angle, far in spokes]
+    park = star((-73.97, 40.78), [random.uniform(0.0028, 0.003) for _ in range(800)])
     points = on_and_beside_edges(park, random)[::3]
     index = index_of(spark, [park])
     assert index.most_edges <= EDGES_PER_TILE
@@ -103,7 +103,7 @@ def test_a_long_jagged_ring_needs_few_edges_per_tile(spark):
     assert rows(matches, "trip_id", "zone_id") == expected_pairs([park], points)
 
 
-@either_join
+@pytest.mark.parametrize("limit", [BROADCAST_LIMIT_BYTES, 0], ids=["broadcast", "shuffle"])
 def test_every_kind_of_lookup_across_grid_levels(spark, limit):
     random = Random(2)
     shapes = [

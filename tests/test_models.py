@@ -133,7 +133,7 @@ def test_a_single_training_trip_is_enough(spark, tmp_path):
                 F.col("window_start") <= at("21:20", day=13)
             ),
             ["zone_id", "window_start", "spike_probability"],
-            "SELECT * FROM taxi_trips WHERE dropoff_datetime < TIMESTAMPTZ '2021-11-13 21:20:00+00'",
+            "SELECT * FROM taxi_trips WHERE dropoff_datetime < '2021-11-13 21:20:00+00'",
         ),
         (
             learning.trip_duration_model,
@@ -155,7 +155,9 @@ def test_a_single_training_trip_is_enough(spark, tmp_path):
     ],
     ids=["forecast", "spike", "duration"],
 )
-def test_predictions_ignore_what_is_not_yet_known(spark, small_dir, tmp_path, query, columns, changed_trips):
+def test_predictions_ignore_what_is_not_yet_known(
+    spark, small_dir, tmp_path, query, columns, changed_trips
+):
     changed_dir = with_trips(small_dir, tmp_path, changed_trips)
     assert rows(query(spark, changed_dir), *columns) == rows(query(spark, small_dir), *columns)
 
@@ -180,7 +182,8 @@ def test_profile_groups_are_a_stable_k_means_solution(spark, data_dir):
     counts = pd.crosstab(hours.zone_id, hours.hour_of_day)
     counts = counts[counts.sum(axis=1) >= 20]
     result = rows(learning.zone_profile_clusters(spark, data_dir))
-    assert [row[:3] for row in result] == list(zip(counts.index, counts.sum(axis=1), counts.idxmax(axis=1)))
+    expected = zip(counts.index, counts.sum(axis=1), counts.idxmax(axis=1))
+    assert [row[:3] for row in result] == list(expected)
 
     profiles = counts.div(counts.sum(axis=1), axis=0).to_numpy()
     names, first_member, group = np.unique([row[3] for row in result], True, True)
@@ -199,7 +202,8 @@ def test_few_distinct_profiles_each_form_a_group(spark):
 
 
 def test_stands_lie_amid_their_dropoffs_and_beat_a_grid(spark, data_dir):
-    points = select(data_dir, f"SELECT x, y FROM fleet_trips WHERE has_dropoff AND {IN_CITY.format('')}")
+    in_city = IN_CITY.format("")
+    points = select(data_dir, f"SELECT x, y FROM fleet_trips WHERE has_dropoff AND {in_city}")
     stands = rows(learning.taxi_stand_placement(spark, data_dir))
     positions = [stand[1:3] for stand in stands]
     assert [stand[0] for stand in stands] == list(range(1, 21)) and positions == sorted(positions)
@@ -227,16 +231,22 @@ def test_an_odd_combination_scores_high_and_is_named(spark, tmp_path):
         miles, fare = km * random.uniform(0.75, 0.85), 3 + 2 * km
         began = at("10:30") - timedelta(minutes=faults.pop("minutes", 2 + 2.5 * km))
         normal = {"trip_distance": miles, "fare_amount": fare, "total_amount": fare * 1.2}
-        return trip(at("10:30"), (-73.99, 40.75 + km / 111), pickup_datetime=began, **normal | faults)
+        ended_at = (-73.99, 40.75 + km / 111)
+        return trip(at("10:30"), ended_at, pickup_datetime=began, **normal | faults)
 
     random = Random(3)
     # Each faulty value would be normal on a longer or shorter trip.
-    odd = [ride(1, fare_amount=22.0, total_amount=26.4), ride(9, minutes=5), ride(2, total_amount=27.0)]
-    trips = [*odd, trip(None, (None, None), trip_distance=None, total_amount=None)]
+    trips = [
+        ride(1, fare_amount=22.0, total_amount=26.4),
+        ride(9, minutes=5),
+        ride(2, total_amount=27.0),
+        trip(None, (None, None), trip_distance=None, total_amount=None),
+    ]
     trips += [ride(random.uniform(0.8, 10)) for _ in range(3000)]
     scores = rows(learning.trip_anomaly_scores(spark, write_tables(tmp_path, taxi_trips=trips)))
     assert len(scores) == len(trips)
-    assert [(row[0], row[3]) for row in scores if row[2]] == [(0, "fare"), (1, "duration"), (2, "total")]
+    flagged = {trip_id: oddest for trip_id, _, is_anomaly, oddest, *_ in scores if is_anomaly}
+    assert flagged == {0: "fare", 1: "duration", 2: "total"}
     assert scores[3][1:4] == (0, False, None)
 
 
@@ -257,14 +267,19 @@ def test_plainly_impossible_trips_outrank_the_rest(spark, small_dir):
 
 
 def test_every_awkward_trip_gets_a_finite_score(spark, awkward_dir):
-    assert np.isfinite(rows(learning.trip_anomaly_scores(spark, awkward_dir), "anomaly_score")).all()
+    scores = rows(learning.trip_anomaly_scores(spark, awkward_dir), "anomaly_score")
+    assert np.isfinite(scores).all()
 
 
 def test_a_learned_outline_moves_to_the_kerb(spark, tmp_path):
     random, (x, y) = Random(4), ELSEWHERE
     kerb = [(x + random.gauss(0.0005, 0.00003), y + random.gauss(0, 0.0001)) for _ in range(400)]
-    buildings = [zone(1, square(ELSEWHERE, 0.0003)), zone(2, square((x + 0.0013, y), 0.0003)), zone(3, [])]
-    data_dir = write_tables(tmp_path, taxi_trips=[trip(None, stop) for stop in kerb], zones=buildings)
+    outlines = [square(ELSEWHERE, 0.0003), square((x + 0.0013, y), 0.0003), []]
+    data_dir = write_tables(
+        tmp_path,
+        taxi_trips=[trip(None, stop) for stop in kerb],
+        zones=[zone(zone_id, outline) for zone_id, outline in enumerate(outlines)],
+    )
     busy, neighbour = learning.learned_zone_outlines(spark, data_dir).orderBy("zone_id").collect()
     assert busy.is_redrawn and busy.stop_count == 400 and busy.outline_wkt.startswith("POLYGON ((")
     assert busy.drawn_count == 0 and busy.learned_count >= 380

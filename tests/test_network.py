@@ -12,8 +12,6 @@ from tripflow.operators.hotspots import label_clusters
 from tripflow.operators.network import BROADCAST_LIMIT_NODES, flow_ranks, travel_times
 from tripflow.plans.flows import cell_flow_rank, flow_communities
 
-either_join = pytest.mark.parametrize("limit", [BROADCAST_LIMIT_NODES, 0], ids=["broadcast", "shuffle"])
-
 
 def trip_matrix(data_dir: str, with_loops: bool) -> tuple[list[tuple], np.ndarray]:
     """The sorted cells, and the number of trips from each to each."""
@@ -70,7 +68,7 @@ def test_flow_ranks_beyond_the_broadcast_limit(spark):
     assert [rank for *_, rank in ranks] == pytest.approx(solved_ranks(trips), rel=1e-8)
 
 
-@either_join
+@pytest.mark.parametrize("limit", [BROADCAST_LIMIT_NODES, 0], ids=["broadcast", "shuffle"])
 def test_travel_times_follow_long_chains_and_prefer_fewer_links(spark, limit):
     chain = [(cell + 1, cell, 1) for cell in range(12)]
     links = [*chain, (12, 0, 13), (2, 0, 2), (2, 0, 50), (0, 20, 1)]

@@ -37,6 +37,7 @@ def test_matching_prunes_the_scan_and_needs_neither_shuffle_nor_python(spark, sm
         "all_zone_spike_alerts",
         "event_zone_arrivals",
         "hourly_any_zone_arrivals",
+        "resent_record_spikes",
         "shareable_trips",
         "spike_filter",
         "spike_origins",
@@ -55,7 +56,8 @@ def test_joins_are_keyed_and_generated_code_can_be_compiled(spark, small_dir, ca
 @pytest.fixture
 def sides(spark) -> tuple[DataFrame, DataFrame]:
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS key"
-    return spark.range(3000).selectExpr("id", key), spark.range(60).selectExpr("int(id / 3) AS k", "id AS v")
+    other = spark.range(60).selectExpr("int(id / 3) AS k", "id AS v")
+    return spark.range(3000).selectExpr("id", key), other
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])

@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from tests.made_up import AT_GOLDMAN, at, frame, rows, square, trip, zone
+from tripflow.operators.false_alarms import spikes_changed_by_copies, with_feed_coverage
 from tripflow.operators.sites import site_alerts, site_arrivals
 from tripflow.operators.spikes import DOUBLING, PAIR_COLUMNS, SpikeRule, running_window_pairs
 from tripflow.operators.surges import surge_durations, zone_alerts, zone_window_pairs
@@ -18,8 +19,8 @@ SPIKES = [(at("00:10"), 0, 10), (at("00:30"), 19, 38), (at("01:00"), 9, 18), (at
 
 def trips_of(spark, counts: list[int]):
     starts = [at("00:00") + timedelta(minutes=10 * window) for window in range(len(counts))]
-    arrivals = [trip(start, AT_GOLDMAN) for start, count in zip(starts, counts) for _ in range(count)]
-    return frame(spark, "taxi_trips", arrivals)
+    times = [start for start, count in zip(starts, counts) for _ in range(count)]
+    return frame(spark, "taxi_trips", [trip(time, AT_GOLDMAN) for time in times])
 
 
 @pytest.fixture
@@ -43,7 +44,8 @@ def test_the_message_names_the_place_and_the_end_of_the_window(spark, zones):
     trips = trips_of(spark, [4, 1200])
     pairs = running_window_pairs(site_arrivals(trips, OFFICES), ["zone"], DOUBLING.width)
     sentence = "The number of arrivals to {} has doubled from 4 to 1200 at 2021-11-07 00:20:00"
-    assert rows(site_alerts(pairs, OFFICES, DOUBLING), "message") == [(sentence.format("Goldman Sachs"),)]
+    alerts = site_alerts(pairs, OFFICES, DOUBLING)
+    assert rows(alerts, "message") == [(sentence.format("Goldman Sachs"),)]
     assert rows(zone_alerts(trips, zones), "message") == [(sentence.format(5),)]
 
 
@@ -58,3 +60,22 @@ def test_a_spike_inside_a_surge_has_its_own_baseline(spark, zones):
         (5, at("00:10"), 6, at("00:50"), 30, 89),
         (5, at("00:20"), 12, at("00:40"), 30, 54),
     ]
+
+
+def test_an_alert_after_missing_files_is_suspect(spark, zones):
+    alerts = zone_alerts(trips_of(spark, [8, 16, 0, 4, 20]), zones)
+    minutes = [(at("00:00") + timedelta(minutes=n),) for n in [*range(20), *range(38, 50)]]
+    covered = with_feed_coverage(alerts, spark.createDataFrame(minutes, "minute timestamp"))
+    assert rows(covered, "window_start", "previous_minutes", "current_minutes", "is_suspect") == [
+        (at("00:10"), 10, 10, False),
+        (at("00:40"), 2, 10, True),
+    ]
+
+
+def test_copies_can_invent_a_spike_and_hide_the_next(spark, zones):
+    copies = [trip(at("00:05"), AT_GOLDMAN)] * 10
+    real = [trip(at("00:15"), AT_GOLDMAN, passenger_count=n) for n in range(12)]
+    assert rows(spikes_changed_by_copies(frame(spark, "taxi_trips", copies + real), zones)) == [
+        (5, at("00:00"), "invented", 0, 10, 0, 1),
+        (5, at("00:10"), "hidden", 10, 12, 1, 12),
+    ]

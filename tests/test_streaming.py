@@ -1,4 +1,4 @@
-"""Live jobs: late rows, restarts, crashes, sinks and pacing. The feeds are made up for the tests."""
+"""Live jobs: late rows, restarts, crashes, sinks and pacing, on made-up feeds."""
 
 import itertools
 import time
@@ -11,10 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests.made_up import AT_CITIGROUP, AT_GOLDMAN, at, line, rows, square, table, trip, zone
 from tripflow.operators.zones import index_zones
+from tripflow.sources.layouts import fleet_column
 from tripflow.sources.tables import watch_table
 from tripflow.streaming import feed_jobs, zone_jobs
 from tripflow.streaming.cooldown import write_notifications
 from tripflow.streaming.event_matches import write_event_matches
+from tripflow.streaming.fleet_counts import write_fleet_counts
 from tripflow.streaming.runner import Backlog, Polling
 
 ONCE = Backlog()
@@ -36,6 +38,11 @@ class Folders:
     def __iter__(self):
         return iter((self.watched, self.output, self.checkpoint))
 
+    @property
+    def resuming(self) -> dict:
+        """The options with which a job without an output folder resumes and runs once."""
+        return {"checkpoint_dir": self.checkpoint, "pace": ONCE}
+
     def add_lines(self, trips: list[dict]) -> None:
         Path(self.watched, f"{next(self._numbers)}.csv").write_text("\n".join(map(line, trips)))
 
@@ -93,7 +100,7 @@ def test_what_each_output_mode_makes_of_late_rows(spark, folders, job, callback,
     for clocks, expected in zip(DELIVERIES, emitted):
         received = {}
         folders.add_lines([trip(at(clock), AT_GOLDMAN) for clock in clocks])
-        job(spark, folders.watched, checkpoint_dir=folders.checkpoint, pace=ONCE, **{callback: record})
+        job(spark, folders.watched, **folders.resuming, **{callback: record})
         assert received == expected
 
 
@@ -127,8 +134,13 @@ def test_csv_lines_are_in_utc_and_the_last_hours_stay_open(spark, folders):
 def test_a_named_table_grows_across_restarts(spark, folders):
     for clock, point in [("01:00", AT_CITIGROUP), ("06:00", NOWHERE), ("11:00", NOWHERE)]:
         folders.add_lines([trip(at(clock), point)])
-        feed_jobs.write_site_trend_table(spark, folders.watched, "trend", folders.checkpoint, pace=ONCE)
-    assert rows(spark.table("trend")) == [(at("01:00"), at("01:10"), 0, 1), (at("06:00"), at("06:10"), 0, 0)]
+        feed_jobs.write_site_trend_table(
+            spark, folders.watched, "trend", folders.checkpoint, pace=ONCE
+        )
+    assert rows(spark.table("trend")) == [
+        (at("01:00"), at("01:10"), 0, 1),
+        (at("06:00"), at("06:10"), 0, 0),
+    ]
     assert all(name.endswith(".csv") for name in spark.table("trend").inputFiles())
 
 
@@ -145,7 +157,7 @@ def test_alerts_are_printed_and_judged_across_batches(spark, folders, capsys):
     for _ in range(2):
         assert "doubled" not in capsys.readouterr().out
         folders.add_lines([trip(at("08:01"), AT_CITIGROUP)] * 5)
-        feed_jobs.show_site_alerts(spark, folders.watched, checkpoint_dir=folders.checkpoint, pace=ONCE)
+        feed_jobs.show_site_alerts(spark, folders.watched, **folders.resuming)
     assert "Citigroup has doubled from 0 to 10 at 2021-11-07 08:10:00" in capsys.readouterr().out
 
 
@@ -159,8 +171,9 @@ def test_polling_picks_up_new_files_and_stops_at_the_timeout(spark, folders):
 
     folders.add_lines([trip(at("01:00"))])
     began = time.monotonic()
-    query = feed_jobs.publish_trip_counts(spark, folders.watched, record_and_feed, pace=Polling(1, 10))
-    assert not query.isActive and time.monotonic() - began >= 10
+    pace = Polling(every=1, timeout=15)
+    query = feed_jobs.publish_trip_counts(spark, folders.watched, record_and_feed, pace=pace)
+    assert not query.isActive and time.monotonic() - began >= pace.timeout
     assert received == [(at("01:00"), at("02:00"), 1)]
 
 
@@ -169,7 +182,7 @@ def test_a_failing_callback_fails_the_job_and_gets_the_batch_again(spark, folder
         assert not batch.collect()
 
     folders.add_lines([trip(at("01:00")), trip(at("05:00"))])
-    job = partial(feed_jobs.publish_trip_counts, checkpoint_dir=folders.checkpoint, pace=ONCE)
+    job = partial(feed_jobs.publish_trip_counts, **folders.resuming)
     with pytest.raises(StreamingQueryException):
         job(spark, folders.watched, fail_on_rows)
     received = []
@@ -188,6 +201,19 @@ def test_a_durable_sink_needs_a_checkpoint(spark, folders):
         feed_jobs.write_trip_counts(spark, folders.watched, folders.output, None, pace=ONCE)
 
 
+def test_each_feed_keeps_its_clock_across_restarts(spark, folders, tmp_path):
+    def deliver(fleet_folders, fleet, *clocks):
+        column = fleet_column(fleet, "dropoff_datetime")
+        fleet_folders.add_rows([{column: at(clock)} for clock in clocks], f"{fleet}_trips")
+        counts = write_fleet_counts(spark, yellow.watched, *folders, pace=ONCE)
+        return [(start.hour, *fleets) for start, _, *fleets in rows(counts)]
+
+    yellow = Folders(tmp_path / "yellow")
+    assert deliver(yellow, "yellow", "01:10", "04:10", "20:00") == []
+    assert deliver(folders, "green", "01:20", "03:00") == [(1, 1, 1)]
+    assert deliver(folders, "green", "01:30", "06:00") == [(1, 1, 1), (3, 0, 1), (4, 1, 0)]
+
+
 def test_a_dropped_trip_does_not_raise_the_next_windows_previous_count(folders, zone_job):
     early = [trip(at("01:05"), AT_GOLDMAN)] * 5
     # The trips without a point close first the one window and then the other.
@@ -210,15 +236,17 @@ def test_a_silence_is_reported_once_when_its_sixth_window_closes(folders, zone_j
 
 
 def test_the_cooldown_is_remembered_across_restarts_and_crashes(spark, folders):
+    zone_id = 2**62 + 1
     for number, clocks in enumerate([["01:00", "01:20"], ["01:50"], ["02:00", "02:50", "04:00"]]):
         alerts = spark.createDataFrame(
-            [(1, at(clock), 10) for clock in clocks],
+            [(zone_id, at(clock), 10) for clock in clocks],
             "zone_id bigint, window_start timestamp, current_count bigint",
         )
         pq.write_table(alerts.toArrow(), f"{folders.watched}/{number}.parquet")
         sent = write_notifications(spark, *folders, pace=ONCE)
         folders.lose_last_commit()
-    assert rows(sent, "window_start", "muted_before") == [(at("01:00"), 0), (at("02:00"), 2), (at("04:00"), 1)]
+    expected = {"01:00": 0, "02:00": 2, "04:00": 1}
+    assert rows(sent) == [(zone_id, at(clock), 10, muted) for clock, muted in expected.items()]
 
 
 def test_a_replayed_batch_is_not_upserted_twice(folders, zone_job):
@@ -242,8 +270,7 @@ def test_a_late_trip_joins_two_sessions(spark, folders, zones):
             watch_table(spark, folders.watched, "taxi_trips"),
             zones,
             lambda batch, _: results.append(rows(batch)),
-            checkpoint_dir=folders.checkpoint,
-            pace=ONCE,
+            **folders.resuming,
         )
     assert len(results[0]) == 3
     assert results[1] == [(1, at("01:00"), at("01:10"), 3), (1, at("01:15:01"), at("01:15:01"), 1)]
@@ -264,8 +291,8 @@ def test_trips_and_events_match_once_whichever_comes_first(spark, folders, tmp_p
     folders.add_rows([trip(at("01:00"), AT_GOLDMAN), trip(at("01:30"), AT_CITIGROUP)])
     registry.add_rows([event(7, 1, AT_GOLDMAN)], "event_zones")
     assert run() == [(7, 0, 1)]
-    late = {2: "01:59:59", 3: "02:00"}
-    folders.add_rows([trip(at(clock), AT_GOLDMAN, trip_id=no, delivery_no=2) for no, clock in late.items()])
+    late = [(2, at("01:59:59")), (3, at("02:00"))]
+    folders.add_rows([trip(time, AT_GOLDMAN, trip_id=no, delivery_no=2) for no, time in late])
     registry.add_rows([event(7, 2, AT_GOLDMAN), event(8, 2, AT_CITIGROUP)], "event_zones")
     assert run() == [(7, 0, 1), (7, 2, 2), (8, 1, 2)]
     folders.lose_last_commit()

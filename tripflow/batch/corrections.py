@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.clock import HOUR, utc_date
+from tripflow.functions.clock import HOUR, on_days, utc_date
 from tripflow.functions.trips import EVENT_TIME, dropoff_point
 from tripflow.operators.geofence import FenceIndex
 from tripflow.operators.lateness import delivery_clocks, delivery_counts, is_closed
 from tripflow.operators.records import timed_lines, timed_trips
+from tripflow.operators.skew import look_up
 from tripflow.sources.feed import TIME_FIELDS, split_lines
 from tripflow.storage.dated_table import DatedTable
 
@@ -29,7 +30,7 @@ class RecordedFeed:
         counts = delivery_counts(timed, width)
         clocks = delivery_clocks(counts)
         self.late_lines = (
-            timed.join(clocks, "delivery_no")
+            look_up(timed, clocks, ["delivery_no"], row_bytes=48)
             .where(is_closed(EVENT_TIME, "clock_before", width, delay))
             .select(*lines.columns, utc_date(EVENT_TIME).alias("dropoff_date"))
         )
@@ -88,9 +89,7 @@ def backfill_daily_zone_counts(
     """
     dated = _dated(trips)
     late = zones.match(dated.where(F.col("delivery_no") == late_delivery_no), dropoff_point())
-    day = F.col("dropoff_date").cast("string")
-    dates = late.agg(F.collect_set(day)).first()[0]
-    affected = dated.where(F.col("dropoff_date").isin(dates))
+    affected = dated.where(on_days(EVENT_TIME, table.days_of(late)))
     table.replace_dates(_count_days(affected, zones, late_delivery_no))
 
 

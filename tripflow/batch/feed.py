@@ -32,7 +32,7 @@ class FeedReports(NamedTuple):
     def by_hour(self) -> DataFrame:
         """The trips, arrivals and alerts of each hour side by side."""
         start = window_start("window_start", HOUR).alias("window_start")
-        arrivals = self.hourly_arrivals.select("window_start", F.col("event_count").alias("arrival_count"))
+        arrivals = self.hourly_arrivals.selectExpr("window_start", "event_count AS arrival_count")
         alerts = self.alerts.groupBy(start).agg(F.count("*").alias("alert_count"))
         return (
             self.hourly_trips.drop("window_end")

@@ -25,35 +25,33 @@ def merge_delivery(store: DatedTable, records: DataFrame, delivery_no: int) -> N
     A record keeps the ``trip_id`` of its earliest copy and the numbers of the deliveries that
     brought it. So deliveries can be merged in any order, and merging one again changes nothing.
     """
-    # Leading with a digest lets sorts settle on one number before comparing 22 columns.
-    digest = F.xxhash64(*RECORD_COLUMNS).alias("digest")
-    delivered = (
-        records.where(F.col("delivery_no") == delivery_no)
-        .groupBy(digest, *RECORD_COLUMNS)
-        .agg(
-            F.min(F.struct("received_at", "trip_id")).trip_id.alias("trip_id"),
-            F.count("*").alias("copy_count"),
-            F.max("received_at").alias("last_received_at"),
-        )
-        .withColumn("dropoff_date", utc_date(EVENT_TIME))
+    delivered = records.where(F.col("delivery_no") == delivery_no).withColumns(
+        {
+            "first_delivery_no": F.col("delivery_no"),
+            "last_received_at": F.col("received_at"),
+            "dropoff_date": utc_date(EVENT_TIME),
+        }
     )
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        same = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in RECORD_COLUMNS]
-        joined = stored.select("*", digest).alias("old").join(
-            changes.alias("new"), [F.col("old.digest") == F.col("new.digest"), *same], "full"
+    earliest = F.min(F.struct("first_delivery_no", "received_at", "trip_id"))
+    stored_copies, new_copies = F.zeroifnull(F.sum("copy_count")), F.count("delivery_no")
+    earlier = F.coalesce(F.max("delivery_nos"), F.array())
+    is_news = (new_copies > 0) & ~F.array_contains(earlier, delivery_no)
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return (
+            stored.unionByName(delivered, allowMissingColumns=True)
+            # Leading with a digest lets the sort settle on one number before comparing 22 columns.
+            .groupBy(F.xxhash64(*RECORD_COLUMNS), *RECORD_COLUMNS, "dropoff_date")
+            .agg(
+                earliest.trip_id.alias("trip_id"),
+                earliest.first_delivery_no.alias("first_delivery_no"),
+                (stored_copies + F.when(is_news, new_copies).otherwise(0)).alias("copy_count"),
+                F.max("last_received_at").alias("last_received_at"),
+                F.when(is_news, F.array_append(earlier, delivery_no))
+                .otherwise(earlier)
+                .alias("delivery_nos"),
+            )
+            .select(*stored.columns)
         )
-        number = F.when(F.isnotnull("new.trip_id"), delivery_no)
-        earlier = F.coalesce("old.delivery_nos", F.array())
-        counts = number.isNotNull() & ~F.array_contains(earlier, delivery_no)
-        comes_first = number < F.col("old.first_delivery_no")
-        return joined.select(
-            F.coalesce(F.when(comes_first, F.col("new.trip_id")), "old.trip_id", "new.trip_id"),
-            F.least("old.first_delivery_no", number),
-            F.zeroifnull("old.copy_count") + F.when(counts, F.col("new.copy_count")).otherwise(0),
-            F.greatest("old.last_received_at", "new.last_received_at"),
-            F.when(counts, F.array_append(earlier, delivery_no)).otherwise(earlier),
-            *(F.coalesce(f"old.{name}", f"new.{name}") for name in (*RECORD_COLUMNS, "dropoff_date")),
-        ).toDF(*stored.columns)
-
-    store.merge(delivered, combine)
+
+    store.rewrite(store.days_of(delivered), merged)

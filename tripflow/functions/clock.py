@@ -4,6 +4,7 @@ Days, hours and windows are half-open and aligned to the epoch. Everything here
 numbers, so no result depends on the time zone of the session or of the machine.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -56,6 +57,22 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(window_number(time, DAY).cast("int"))
 
 
+def on_days(time: str, days: Collection[int]) -> Column:
+    """Whether a time falls on one of some days since the epoch, in a form that reaches the scan."""
+
+    def since(day: int) -> Column:
+        return F.col(time) >= F.timestamp_seconds(F.lit(day * DAY))
+
+    days = set(days)
+    firsts = sorted(day for day in days if day - 1 not in days)
+    lasts = sorted(day for day in days if day + 1 not in days)
+    tests = [since(first) & ~since(last + 1) for first, last in zip(firsts, lasts)]
+    # Joining in pairs keeps the expression shallow, however many stretches there are.
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return tests[0] if tests else F.lit(False)
+
+
 def hour_of_day(time: Column | str) -> Column:
     """The hour of an instant, 0 to 23."""
     return F.pmod(window_number(time, HOUR), 24).cast("int")

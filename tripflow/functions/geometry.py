@@ -147,7 +147,7 @@ def ring_area_m2(ring: Column) -> Column:
 def ring_text(ring: Column) -> Column:
     """A ring as a polygon in well-known text (WKT), which map tools read."""
     closed = F.concat(ring, F.slice(ring, 1, 1))
-    vertices = F.transform(closed, lambda vertex: F.concat_ws(" ", vertex.longitude, vertex.latitude))
+    vertices = F.transform(closed, lambda at: F.concat_ws(" ", at.longitude, at.latitude))
     return F.concat(F.lit("POLYGON (("), F.array_join(vertices, ", "), F.lit("))"))
 
 

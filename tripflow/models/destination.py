@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.clock import hour_of_day
 from tripflow.functions.geometry import grid_cell
 from tripflow.functions.trips import pickup_point
+from tripflow.operators.skew import look_up
 
 _CELLS_PER_DEGREE = 64
 _HOURS_PER_PART = 4
@@ -40,10 +41,14 @@ def predict_destinations(
         .groupBy("view", "zone_id")
         .agg(F.sum("count").alias("count"))
         .groupBy("view")
-        .agg(F.sum("count").alias("total"), F.collect_list(F.struct("zone_id", "count")).alias("zones"))
+        .agg(
+            F.sum("count").alias("total"),
+            F.collect_list(F.struct("zone_id", "count")).alias("zones"),
+        )
     )
 
-    narrower = Window.partitionBy(*SITUATION).orderBy("view.width").rowsBetween(Window.unboundedPreceding, -1)
+    widening = Window.partitionBy(*SITUATION).orderBy("view.width")
+    narrower = widening.rowsBetween(Window.unboundedPreceding, -1)
     with_prior = F.col("total") + prior_trips
     passed_on = F.exp(F.zeroifnull(F.sum(F.log(prior_trips / with_prior)).over(narrower)))
     chance = F.sum(F.ceil(F.col("count") * F.col("weight") / _CHANCE_UNIT))
@@ -60,7 +65,7 @@ def predict_destinations(
         .groupBy(*SITUATION)
         .agg(F.slice(ranked.zone_id, 1, top).alias("likeliest"))
     )
-    return trips.join(predictions, list(SITUATION), "left")
+    return look_up(trips, predictions, SITUATION, row_bytes=96 + 8 * top)
 
 
 def _views() -> Column:
@@ -71,4 +76,5 @@ def _views() -> Column:
 
 
 def _view(width: int, *facts: Column) -> Column:
-    return F.struct(F.lit(width).alias("width"), F.array(*facts).cast("array<bigint>").alias("facts"))
+    known = F.array(*facts).cast("array<bigint>")
+    return F.struct(F.lit(width).alias("width"), known.alias("facts"))

@@ -1,6 +1,6 @@
 """Fit MLlib's linear models on grouped rows, and apply them as plain column expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,6 @@ def training_table(groups: DataFrame, features: Column) -> DataFrame | None:
     return table.withColumn("features", array_to_vector("features")) if measured["count"] else None
 
 
-def weighted_sum(features: Sequence[Column], weights: Sequence[float]) -> Column:
+def weighted_sum(features: Iterable[Column], weights: Iterable[float]) -> Column:
     """The dot product of columns and fitted weights."""
     return sum((feature * float(weight) for feature, weight in zip(features, weights)), F.lit(0.0))

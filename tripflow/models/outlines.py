@@ -39,13 +39,13 @@ def learn_outlines(
     drawn = zones.where(is_usable(F.col("ring"))).select("zone_id", "ring")
     east, north = F.col("east"), F.col("north")
     axes = {"x": east, "y": north, "rising": east + north, "falling": east - north}
-    shares = [trimmed_share, 1 - trimmed_share]
+    shares, count = [trimmed_share, 1 - trimmed_share], F.col("count")
     extents = (
         _stop_histogram(trips, drawn, reach_m)
         .groupBy("zone_id")
         .agg(
             F.sum("count").alias("stop_count"),
-            *(F.percentile(axis, shares, F.col("count")).alias(name) for name, axis in axes.items()),
+            *(F.percentile(axis, shares, count).alias(name) for name, axis in axes.items()),
         )
     )
     stop_count = F.coalesce("stop_count", F.lit(0))
@@ -62,12 +62,17 @@ def learn_outlines(
 def compare_outlines(trips: DataFrame, outlines: DataFrame) -> DataFrame:
     """The learned outlines as WKT, with the area and the drop-offs of old and new side by side."""
     outlines = materialize(outlines)
-    both = outlines.select("zone_id", F.posexplode(F.array("drawn_ring", "ring")).alias("is_new", "ring"))
+    both = outlines.selectExpr(
+        "zone_id", "stack(2, false, drawn_ring, true, ring) AS (is_learned, ring)"
+    )
     counts = (
         FenceIndex.build(both)
         .match(fleet_trips(trips), dropoff_point())
         .groupBy("zone_id")
-        .agg(F.sum(1 - F.col("is_new")).alias("drawn_count"), F.sum("is_new").alias("learned_count"))
+        .agg(
+            F.count_if(~F.col("is_learned")).alias("drawn_count"),
+            F.count_if("is_learned").alias("learned_count"),
+        )
     )
     described = {
         "drawn_area_m2": ring_area_m2(F.col("drawn_ring")),
@@ -81,9 +86,8 @@ def compare_outlines(trips: DataFrame, outlines: DataFrame) -> DataFrame:
 def _stop_histogram(trips: DataFrame, zones: DataFrame, reach_m: float) -> DataFrame:
     """The number of stops per zone and position, in steps ``east`` and ``north`` of its centre."""
     box, point = ring_box(F.col("ring")), dropoff_point()
-    index = FenceIndex.build(
-        zones.withColumns({"centre_x": box.centre.x, "centre_y": box.centre.y, "ring": box.widened(reach_m).ring})
-    )
+    centred = zones.withColumns({"centre_x": box.centre.x, "centre_y": box.centre.y})
+    index = FenceIndex.build(centred.withColumn("ring", box.widened(reach_m).ring))
     centre = Point(F.col("centre_x"), F.col("centre_y"))
     distance = squared_metres(point, centre)
     nearby = index.match(fleet_trips(trips), point).select(

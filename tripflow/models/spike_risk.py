@@ -41,11 +41,12 @@ def spike_probabilities(
     labelled = series.withColumn("is_spike", count >= rule.threshold(previous))
     windows = materialize(labelled.withColumns(banded))
 
-    groups = windows.where(is_training).groupBy(*signs, F.col("is_spike").cast("int").alias("label"))
-    table = training_table(groups.agg(F.count("*").alias("weight")), F.array(*signs))
+    label = F.col("is_spike").cast("int").alias("label")
+    groups = windows.where(is_training).groupBy(*signs, label).agg(F.count("*").alias("weight"))
+    table = training_table(groups, F.array(*signs))
     log_odds = F.lit(0.0)
     if table is not None:
         fitted = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4).fit(table)
-        log_odds = weighted_sum(list(map(F.col, signs)), fitted.coefficients.toArray()) + fitted.intercept
+        log_odds = fitted.intercept + weighted_sum(map(F.col, signs), fitted.coefficients.toArray())
     probability = (1 / (1 + F.exp(-log_odds))).alias("spike_probability")
     return windows.where(~is_training).select("zone_id", "window_start", "is_spike", probability)

@@ -1,11 +1,13 @@
 """Place taxi stands so that drop-offs lie close to one, by Lloyd's k-means method.
 
-The many early steps run on a histogram of the area, whose size is fixed. Only the last one or two
-pass over the trips, to make the positions and counts exact.
+The many early steps run on a histogram of the area, whose size is fixed. Only the last few pass
+over the trips, to make the positions and counts exact. A cost is a sum of squared metres.
 """
 
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripflow.functions.geometry import (
@@ -21,33 +23,60 @@ from tripflow.operators.records import fleet_trips
 _METRES_PER_DEGREE = np.array([METRES_PER_DEGREE_X, METRES_PER_DEGREE_Y])
 _BINS_ACROSS_PIECE = 32
 _MAX_HISTOGRAM_STEPS = 300
+_SETTLED_M = 3
 _SCHEMA = "stand_no int, longitude double, latitude double, dropoff_count bigint"
 
 
+class _Histogram(NamedTuple):
+    """Per bin: its piece of the area, its drop-offs, their mean in metres, and their variance."""
+
+    pieces: np.ndarray
+    weights: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
+
+
 def place_stands(
-    trips: DataFrame, area: Box, columns: int, rows: int, tolerance_m: float = 20
+    trips: DataFrame, area: Box, columns: int, rows: int, tolerance_m: float = 24
 ) -> DataFrame:
     """``columns * rows`` stands for the drop-offs in an area, or one per point if there are fewer.
 
-    The search starts from the area cut into equal columns and rows and only ever improves on that.
-    It ends when each stand is within ``tolerance_m`` of the mean of the drop-offs nearest to it.
+    The cost is at most that of serving each of the area's equal columns and rows from its mean.
+    Each stand lies within ``tolerance_m`` of the mean of the drop-offs that are nearest to it.
     """
     point = dropoff_point()
-    coordinates = (F.coalesce(value, F.lit(0.0)).alias(axis) for axis, value in point._asdict().items())
-    points = fleet_trips(trips).where(area.holds(point)).select(*coordinates)
-    stands, catchments = _stands_from_histogram(points, area, columns, rows), []
-    while stands:
+    x, y = (F.coalesce(coordinate, F.lit(0.0)) for coordinate in point)
+    points = fleet_trips(trips).where(area.holds(point)).select(x.alias("x"), y.alias("y"))
+    histogram, catchments = _histogram(points, area, columns, rows), []
+    if len(histogram.weights):
+        piece_means = _weighted_means(histogram.pieces, histogram.weights, histogram.means)
+        offsets = histogram.means - piece_means[histogram.pieces]
+        piece_cost = histogram.weights @ (histogram.variances + (offsets**2).sum(1))
+        # Exact steps never raise the cost, so the second start meets the bound if the first fails.
+        for start in (_settle_on_histogram(histogram, piece_means, columns * rows), piece_means):
+            stands = (start / _METRES_PER_DEGREE + area.centre).tolist()
+            catchments = _settle_on_points(points, stands, columns * rows, tolerance_m)
+            if sum(catchment.cost for _, catchment in catchments) <= piece_cost:
+                break
+    placed = [(catchment.stand_no, *stand, catchment.dropoffs) for stand, catchment in catchments]
+    return trips.sparkSession.createDataFrame(placed, _SCHEMA)
+
+
+def _settle_on_points(
+    points: DataFrame, stands: list, wanted: int, tolerance_m: float
+) -> list[tuple[tuple, Row]]:
+    """Move stands to the means of their catchments, dividing the costliest if any are missing."""
+    while True:
+        stands = sorted(set(map(tuple, stands)))
         catchments = _catchments(points, stands)
         means = [(catchment.x, catchment.y) for catchment in catchments]
         divisible = sorted((c for c in catchments if c.is_divisible), key=lambda c: -c.cost)
-        added = [(c.far_x, c.far_y) for c in divisible[: columns * rows - len(catchments)]]
+        added = [(c.far_x, c.far_y) for c in divisible[: wanted - len(catchments)]]
         if len(catchments) == len(stands) and not added:
-            shifts = np.hypot(*(np.subtract(means, stands) * _METRES_PER_DEGREE).T)
+            shifts = np.linalg.norm(np.subtract(means, stands) * _METRES_PER_DEGREE, axis=1)
             if shifts.max() <= tolerance_m:
-                break
-        stands = sorted({*means, *added})
-    placed = [(c.stand_no, *stands[c.stand_no - 1], c.dropoffs) for c in catchments]
-    return trips.sparkSession.createDataFrame(placed, _SCHEMA)
+                return list(zip(stands, catchments))
+        stands = means + added
 
 
 def _catchments(points: DataFrame, stands: list[tuple[float, float]]) -> list[Row]:
@@ -69,38 +98,57 @@ def _catchments(points: DataFrame, stands: list[tuple[float, float]]) -> list[Ro
     )
 
 
-def _mean_point() -> list:
+def _mean_point() -> list[Column]:
     """The mean position, kept from drifting off a lone point through rounding."""
     return [F.least(F.greatest(F.avg(axis), F.min(axis)), F.max(axis)).alias(axis) for axis in "xy"]
 
 
-def _stands_from_histogram(
-    points: DataFrame, area: Box, columns: int, rows: int
-) -> list[tuple[float, float]]:
-    spans = {"x": (area.west, area.east, columns), "y": (area.south, area.north, rows)}
-    bins = (
-        F.least(F.floor((F.col(axis) - low) / (high - low) * count), F.lit(count - 1)).alias(f"bin_{axis}")
-        for axis, (low, high, pieces) in spans.items()
-        for count in [pieces * _BINS_ACROSS_PIECE]
-    )
-    histogram = points.groupBy(*bins).agg(F.count("*").alias("weight"), *_mean_point()).toArrow()
-    if not histogram.num_rows:
-        return []
-    bin_x, bin_y, weights, *axes = (
-        column.to_numpy() for column in histogram.sort_by([("x", "ascending"), ("y", "ascending")]).columns
-    )
-    metres = (np.column_stack(axes) - area.centre) * _METRES_PER_DEGREE
+def _histogram(points: DataFrame, area: Box, columns: int, rows: int) -> _Histogram:
+    def bin_of(axis: str, low: float, high: float, pieces: int) -> Column:
+        count = pieces * _BINS_ACROSS_PIECE
+        number = F.floor((F.col(axis) - low) / (high - low) * count)
+        return F.least(number, F.lit(count - 1)).alias(f"bin_{axis}")
+
+    bins = [bin_of("x", area.west, area.east, columns), bin_of("y", area.south, area.north, rows)]
+    variance = F.var_pop("x") * METRES_PER_DEGREE_X**2 + F.var_pop("y") * METRES_PER_DEGREE_Y**2
+    table = points.groupBy(*bins).agg(F.count("*"), variance, *_mean_point()).toArrow()
+    ordered = table.sort_by([("bin_x", "ascending"), ("bin_y", "ascending")])
+    bin_x, bin_y, weights, variances, *means = (column.to_numpy() for column in ordered.columns)
+    pieces = bin_x // _BINS_ACROSS_PIECE * rows + bin_y // _BINS_ACROSS_PIECE
+    metres = (np.column_stack(means) - area.centre) * _METRES_PER_DEGREE
+    return _Histogram(np.unique(pieces, return_inverse=True)[1], weights, metres, variances)
+
+
+def _settle_on_histogram(histogram: _Histogram, stands: np.ndarray, wanted: int) -> np.ndarray:
+    """Lloyd's steps on the bins.
 
-    stand = bin_x // _BINS_ACROSS_PIECE * rows + bin_y // _BINS_ACROSS_PIECE
+    A bin on the border between two stands is shared between them. Whole bins would pin the borders
+    early and leave many steps to be taken on the trips.
+    """
+    _, weights, means, variances = histogram
+    bins, width = np.arange(len(weights)), np.sqrt(6 * variances)
     for _ in range(_MAX_HISTOGRAM_STEPS):
-        stand = np.unique(stand, return_inverse=True)[1]
-        sums = [np.bincount(stand, weights * axis) for axis in metres.T]
-        means = np.column_stack(sums) / np.bincount(stand, weights)[:, None]
-        nearest = ((means**2).sum(1) - 2 * metres @ means.T).argmin(1)
-        if len(means) < min(columns * rows, len(metres)):
-            worst_served = (weights * ((metres - means[nearest]) ** 2).sum(1)).argmax()
-            nearest[worst_served] = len(means)
-        if (nearest == stand).all():
+        costs = (stands**2).sum(1) - np.einsum("bk,sk->bs", means, 2 * stands)
+        nearest, least = costs.argmin(1), costs.min(1)
+        if len(stands) < min(wanted, len(bins)):
+            worst_served = (weights * (least + (means**2).sum(1))).argmax()
+            stands = np.vstack([stands, means[worst_served]])
+            continue
+        costs[bins, nearest] = np.inf
+        second = costs.argmin(1)
+        apart = np.linalg.norm(stands[nearest] - stands[second], axis=1)
+        widths_from_border = (costs[bins, second] - least) / np.maximum(2 * apart * width, 1e-9)
+        shared = weights * np.maximum(0.5 - widths_from_border, 0)
+        before, stands = stands, _weighted_means(
+            np.r_[nearest, second], np.r_[weights - shared, shared], np.vstack([means, means])
+        )
+        if stands.shape == before.shape and np.abs(stands - before).max() < _SETTLED_M:
             break
-        stand = nearest
-    return sorted(map(tuple, (means / _METRES_PER_DEGREE + area.centre).tolist()))
+    return stands
+
+
+def _weighted_means(groups: np.ndarray, weights: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The mean point of each group that has any weight."""
+    totals = np.bincount(groups, weights)
+    sums = np.column_stack([np.bincount(groups, weights * axis) for axis in points.T])
+    return sums[totals > 0] / totals[totals > 0, None]

@@ -14,22 +14,31 @@ from tripflow.functions.clock import (
     window_start,
 )
 from tripflow.functions.geometry import Point
-from tripflow.functions.trips import EVENT_TIME, dropoff_point, duration, pickup_point
+from tripflow.functions.trips import (
+    EVENT_TIME,
+    dropoff_point,
+    duration,
+    is_fleet_trip,
+    pickup_point,
+)
 from tripflow.operators.ordering import with_following
 from tripflow.operators.records import fleet_trips
+from tripflow.operators.skew import look_up
 from tripflow.operators.zones import index_zones
 from tripflow.sources.layouts import FLEETS
 from tripflow.storage.workspace import materialize
 
 
 def zone_visits(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """One row per timed end of a fleet trip and zone that holds it, from one pass over the trips."""
+    """One row per timed end of a fleet trip and zone that holds it, from a single pass."""
 
     def end(is_arrival: bool, time: str, point: Point) -> Column:
         flag = F.lit(is_arrival).alias("is_arrival")
         return F.struct(flag, F.col(time).alias("time"), point.x.alias("x"), point.y.alias("y"))
 
-    both = F.array(end(True, EVENT_TIME, dropoff_point()), end(False, "pickup_datetime", pickup_point()))
+    both = F.array(
+        end(True, EVENT_TIME, dropoff_point()), end(False, "pickup_datetime", pickup_point())
+    )
     ends = fleet_trips(trips).select("trip_id", F.inline(both)).where("time IS NOT NULL")
     return index_zones(zones).match(ends, Point(F.col("x"), F.col("y"))).drop("x", "y")
 
@@ -68,7 +77,8 @@ def next_departures(visits: DataFrame) -> DataFrame:
 
     is_own = F.get("following", 0).trip_id == F.col("trip_id")
     departure = F.get("following", is_own.cast("int"))
-    return arrivals.join(ahead.where("is_arrival"), moment).select(
+    moments = ahead.where("is_arrival").select(*moment, "following")
+    return look_up(arrivals, moments, moment, row_bytes=160).select(
         "trip_id",
         "zone_id",
         departure.trip_id.alias("next_trip_id"),
@@ -77,16 +87,16 @@ def next_departures(visits: DataFrame) -> DataFrame:
 
 
 def daily_peaks(arrivals: DataFrame, width: int = 10 * MINUTE) -> DataFrame:
-    """Each zone's busiest ``width`` seconds of a day from any arrival on, and its best fixed window.
+    """Each zone's busiest ``width`` seconds of a day, from any arrival and in any fixed window.
 
     A span that starts inside a fixed window holds that window's arrivals, less those before its
     start, plus those of the next window before its end. With the next window laid over this one
     that is one running sum, and no task sorts more than two windows' distinct times.
     """
-    count = F.col("count")
-    leaving = F.struct(F.col(EVENT_TIME).alias("time"), count.alias("own"), (-count).alias("change"))
+    time, count = F.col(EVENT_TIME), F.col("count")
+    leaving = F.struct(time.alias("time"), count.alias("own"), (-count).alias("change"))
     entering = F.struct(
-        shifted(EVENT_TIME, -width).alias("time"), F.lit(0).alias("own"), count.alias("change")
+        shifted(time, -width).alias("time"), F.lit(0).alias("own"), count.alias("change")
     )
     changes = (
         arrivals.groupBy("zone_id", EVENT_TIME)
@@ -98,7 +108,8 @@ def daily_peaks(arrivals: DataFrame, width: int = 10 * MINUTE) -> DataFrame:
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     spans = (
-        changes.withColumns({"aligned": F.sum("own").over(whole), "net": F.sum("change").over(so_far)})
+        changes.withColumn("aligned", F.sum("own").over(whole))
+        .withColumn("net", F.sum("change").over(so_far))
         .where("own > 0")
         .withColumn("span_count", F.expr("aligned + net + own"))
     )
@@ -136,11 +147,15 @@ def trips_under_way(trips: DataFrame, step: int = MINUTE) -> DataFrame:
     first, stop, day = F.col("first"), F.col("stop"), F.col("day")
     begins = F.struct(F.greatest(first, day * per_day).alias("minute"), F.lit(1).alias("change"))
     ends = F.struct(F.least(stop, (day + 1) * per_day).alias("minute"), F.lit(-1).alias("change"))
+    days = F.sequence(F.floor(first / per_day), F.floor((stop - 1) / per_day))
+    by_fleet = (
+        F.sum(F.col("change") * is_fleet_trip(fleet).cast("int")).alias(fleet) for fleet in FLEETS
+    )
     changes = (
-        spans.withColumn("day", F.explode(F.sequence(F.floor(first / per_day), F.floor((stop - 1) / per_day))))
+        spans.withColumn("day", F.explode(days))
         .select("taxi_type", day, F.inline(F.array(begins, ends)))
         .groupBy(day, "minute")
-        .agg(*(F.sum(F.when(F.col("taxi_type") == fleet, F.col("change")).otherwise(0)).alias(fleet) for fleet in FLEETS))
+        .agg(*by_fleet)
     )
     in_order = Window.partitionBy(day).orderBy("minute")
     counts = {f"{fleet}_count": F.sum(fleet).over(in_order) for fleet in FLEETS}

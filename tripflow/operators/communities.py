@@ -4,7 +4,7 @@ The measure is modularity (Newman and Girvan, 2004). Cells start in square block
 the group they trade most with, as in the Louvain method, and at last whole groups are merged.
 """
 
-from itertools import count
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,8 @@ def trip_communities(
     routes = trip_links(trips, cells_per_degree).where("source != target")
     # A link counts in both directions. A weightless loop makes a cell consider its own group too.
     links = (
-        routes.groupBy(F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b"))
+        routes.selectExpr("least(source, target) AS a", "greatest(source, target) AS b")
+        .groupBy("a", "b")
         .count()
         .selectExpr("stack(2, a, b, b, a) AS (source, target)", "count AS weight")
     )
@@ -48,7 +49,7 @@ def trip_communities(
         loops = members.select("node", "node", F.lit(0))
         with open_network(links.union(loops), broadcast_limit) as network:
             members = _move_cells(network, members, measured["ends"])
-            members = _merge_communities(network, members, measured["ends"], min_gain)
+            members = _merge_groups(network, members, measured["ends"], min_gain)
 
     names = members.groupBy("community").agg(F.min("node").alias("name"))
     return members.join(names, "community").select(
@@ -63,12 +64,13 @@ def _move_cells(network: Network, members: DataFrame, ends: int) -> DataFrame:
     """
     best, fits = members, []
     for sweep in count():
-        totals = members.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("total"))
+        options = members.withColumnRenamed("community", "option")
+        totals = options.groupBy("option").agg(F.sum("degree").alias("total"))
         is_own = F.col("option") == F.col("community")
         others_degree = F.col("total") - F.when(is_own, F.col("degree")).otherwise(0)
         fit = (F.col("weight") - F.col("degree") / ends * others_degree) / ends
         choices, measured = materialize_and_measure(
-            network.send(members.select("node", F.col("community").alias("option")))
+            network.send(options.drop("degree"))
             .groupBy("node", "option")
             .agg(F.sum("weight").alias("weight"))
             .join(network.small(members), "node")
@@ -91,7 +93,7 @@ def _move_cells(network: Network, members: DataFrame, ends: int) -> DataFrame:
         members = choices.select("node", "degree", community.alias("community"))
 
 
-def _merge_communities(network: Network, members: DataFrame, ends: int, min_gain: float) -> DataFrame:
+def _merge_groups(network: Network, members: DataFrame, ends: int, min_gain: float) -> DataFrame:
     """Merge pairs of communities, best first, until no merger gains more than ``min_gain``.
 
     A merger gains less than the pair's share of all trips, so fewer than ``1 / min_gain`` pairs
@@ -117,6 +119,6 @@ def _merge_communities(network: Network, members: DataFrame, ends: int, min_gain
                 merged_into[community] = merged_into[other] = community
         if not merged_into:
             return members
-        renames = F.create_map(*(F.lit(name).cast("long") for pair in merged_into.items() for name in pair))
+        renames = F.create_map(*map(F.lit, chain(*merged_into.items()))).cast("map<bigint, bigint>")
         merged = F.coalesce(F.try_element_at(renames, "community"), "community")
         members = materialize(members.withColumn("community", merged))

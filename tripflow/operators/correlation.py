@@ -75,7 +75,7 @@ def _correlate_blocks(rows: pa.Table, hour_count: int, lag: int, minimum: float)
 def _centred_series(
     rows: pa.Table, leads: bool, hour_count: int, used: slice
 ) -> tuple[np.ndarray, np.ndarray]:
-    """One side's zone ids and series, less their mean and scaled so that they stay whole numbers."""
+    """One side's zone ids and series, less their mean and scaled to stay whole numbers."""
     side = rows.filter(rows["leads"].to_numpy() == leads)
     ids, row = np.unique(side["zone_id"].to_numpy(), return_inverse=True)
     counts = np.zeros((len(ids), hour_count))

@@ -7,15 +7,16 @@ own place and hours. Long periods use wider slots, which bounds how often an eve
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.clock import HOUR, shifted, window_number
-from tripflow.functions.geometry import is_usable, ring_box
+from tripflow.functions.clock import HOUR, MINUTE, shifted, window_number, window_start
+from tripflow.functions.geometry import Box, is_usable, ring_box
 from tripflow.functions.rings import rings_overlap
 from tripflow.functions.trips import EVENT_TIME, dropoff_point
-from tripflow.operators.geofence import BROADCAST_LIMIT_BYTES, FenceIndex
+from tripflow.operators.geofence import FenceIndex
 from tripflow.operators.records import timed_trips
-from tripflow.operators.skew import salted_join
+from tripflow.operators.skew import BROADCAST_LIMIT_BYTES, salted_join
 from tripflow.storage.workspace import materialize_and_measure
 
+_CROWD_SECONDS = 5 * MINUTE
 _SLOT_SECONDS = 4 * HOUR
 _MAX_SLOTS = 32
 _CELL_DEGREES = 1 / 256
@@ -58,22 +59,58 @@ def match_events(
 
 
 def event_attendance(trips: DataFrame, events: DataFrame, lead: int = HOUR) -> DataFrame:
-    """Per event, the arrivals during it, the first of them, and those ``lead`` seconds before it."""
+    """Per event, the arrivals during it, the first of them, and those ``lead`` seconds before.
+
+    Drop-offs at one spot within a few minutes are matched as one crowd, so that a taxi rank is not
+    multiplied by all the events that cover it. A crowd is taken apart again only for an event that
+    begins or ends in the midst of it.
+    """
+    early_from = shifted("starts_at", -lead)
     fences = _distinct_sound_events(events).withColumns(
-        {"opens_at": F.col("starts_at"), "starts_at": shifted("starts_at", -lead)}
+        {
+            "early_from": early_from,
+            "opens_at": F.col("starts_at"),
+            "starts_at": window_start(early_from, _CROWD_SECONDS),
+        }
     )
-    dropoffs = timed_trips(trips).select("trip_id", EVENT_TIME, *dropoff_point())
-    is_early = F.col(EVENT_TIME) < F.col("opens_at")
-    counts = (
-        match_events(dropoffs, fences)
+    crowd = [EVENT_TIME, "dropoff_longitude", "dropoff_latitude"]
+    dropoffs = timed_trips(trips).withColumns(
+        {"time": F.col(EVENT_TIME), EVENT_TIME: window_start(EVENT_TIME, _CROWD_SECONDS)}
+    )
+    extent = [F.count("*").alias("size"), F.min("time").alias("first"), F.max("time").alias("last")]
+
+    stages = ["early_from", "opens_at", "ends_at"]
+    first_stage, last_stage = (
+        sum((F.col(time) >= F.col(stage)).cast("int") for stage in stages)
+        for time in ("first", "last")
+    )
+    stage = F.when(first_stage == last_stage, first_stage)
+    tallies = [
+        F.sum(F.when(stage == 2, F.col("size"))).alias("arrival_count"),
+        F.sum(F.when(stage == 1, F.col("size"))).alias("early_count"),
+        F.min(F.when(stage == 2, F.col("first"))).alias("first_arrival"),
+    ]
+    cut_crowd = {name: f"cut_{name}" for name in crowd}
+    cut = (F.when(stage.isNull(), F.col(name)).alias(alias) for name, alias in cut_crowd.items())
+    is_cut = F.isnotnull(cut_crowd[EVENT_TIME])
+    tallied, measured = materialize_and_measure(
+        match_events(dropoffs.groupBy(*crowd).agg(*extent), fences)
+        .groupBy("event_id", *stages, *cut)
+        .agg(*tallies),
+        cuts=F.count_if(is_cut),
+    )
+    if measured["cuts"]:
+        moments = dropoffs.groupBy(*crowd, "time").agg(*extent)
+        parted = salted_join(moments, tallied.where(is_cut), cut_crowd, F.lit(True))
+        tallied = tallied.unionByName(parted.groupBy("event_id").agg(*tallies), True)
+    return (
+        tallied.unionByName(events.select("event_id"), allowMissingColumns=True)
         .groupBy("event_id")
         .agg(
-            F.count_if(~is_early).alias("arrival_count"),
-            F.count_if(is_early).alias("early_count"),
-            F.min(F.when(~is_early, F.col(EVENT_TIME))).alias("first_arrival"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("arrival_count", "early_count")),
+            F.min("first_arrival").alias("first_arrival"),
         )
     )
-    return events.select("event_id").distinct().join(counts, "event_id", "left").fillna(0)
 
 
 def event_conflicts(events: DataFrame) -> DataFrame:
@@ -133,10 +170,11 @@ def _distinct_sound_events(events: DataFrame) -> DataFrame:
 def _spread_over_boxes(events: DataFrame, prefix: str) -> DataFrame:
     level = F.col("level")
     slots = F.sequence(_slot("starts_at", level), _slot("ends_at", level), F.lit(_LEVEL_COUNT))
+    west, south, east, north = (_cell(F.col(side), level) for side in Box._fields)
     spread = (
         events.withColumn("slot", F.explode(slots))
-        .withColumn("x", F.explode(F.sequence(_cell(events.west, level), _cell(events.east, level))))
-        .withColumn("y", F.explode(F.sequence(_cell(events.south, level), _cell(events.north, level))))
+        .withColumn("x", F.explode(F.sequence(west, east)))
+        .withColumn("y", F.explode(F.sequence(south, north)))
     )
     return spread.toDF(*(f"{prefix}_{name}" for name in spread.columns))
 

@@ -23,12 +23,11 @@ from tripflow.functions.geometry import (
     is_valid,
     ray_crosses,
 )
-from tripflow.operators.skew import salted_join
+from tripflow.operators.skew import BROADCAST_LIMIT_BYTES, salted_join
 from tripflow.operators.stages import compiled_apart
 from tripflow.operators.tiling import EDGE_FIELDS, EDGES_PER_TILE, GRID_LEVELS, tile_fences
 from tripflow.storage.workspace import materialize_and_measure
 
-BROADCAST_LIMIT_BYTES = 128 * 2**20
 _TILE_BYTES = 256
 _EDGE_BYTES = 56
 
@@ -153,7 +152,7 @@ class FenceIndex:
         ]
         if self.most_edges > EDGES_PER_TILE:
             further = F.slice("tile_edges", EDGES_PER_TILE + 1, self.most_edges)
-            flipping = F.filter(further, lambda edge: flips(*(edge[field] for field in EDGE_FIELDS)))
+            flipping = F.filter(further, lambda edge: flips(*map(edge.getField, EDGE_FIELDS)))
             terms.append(F.size(flipping) % 2 == 1)
         return in_square & (F.col("tile_is_plain") | reduce(operator.ne, terms, F.col("tile_odd")))
 

@@ -18,7 +18,7 @@ from tripflow.storage.workspace import materialize, materialize_and_measure
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Clusters are joined within squares of 2**n cells a side, for each n in turn. The last is the globe.
+# Clusters are joined within squares of 2**n cells a side, for each n in turn, up to the globe.
 _SQUARE_BITS = (6, 12, 24)
 _LATER_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
@@ -53,7 +53,9 @@ def hotspot_scores(
     mean = sums["plain"] / size
     deviation = math.sqrt(max(sums["squared"] / size - mean**2, 0))
 
-    cube, spread, neighbours = trips.sparkSession.range(1).select(F.lit(0).alias("count")), counts, 1
+    # Each count is spread over its neighbours, and a cube of zeros brings in the empty cells.
+    cube = trips.sparkSession.range(1).select(F.lit(0).alias("count"))
+    spread, neighbours = counts, F.lit(1).cast("long")
     for axis, cells in axes.items():
         at, first, last = F.col(axis), F.lit(cells[0]), F.lit(cells[-1])
         low, high = F.greatest(at - 1, first), F.least(at + 1, last)
@@ -61,7 +63,7 @@ def hotspot_scores(
         spread = spread.withColumn(axis, F.explode(F.sequence(low, high)))
         neighbours *= high - low + 1
 
-    standard_error = deviation * F.sqrt(F.try_divide(size * neighbours - neighbours * neighbours, F.lit(size - 1)))
+    standard_error = deviation * F.sqrt(neighbours * (size - neighbours) / max(size - 1, 1))
     score = F.try_divide(F.col("neighbourhood_count") - mean * neighbours, standard_error)
     order = [F.desc("score"), *axes]
     return (

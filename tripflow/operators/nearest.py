@@ -16,9 +16,9 @@ from tripflow.functions.geometry import (
     ring_box,
 )
 from tripflow.functions.trips import dropoff_point
-from tripflow.operators.geofence import BROADCAST_LIMIT_BYTES
 from tripflow.operators.records import fleet_trips
-from tripflow.storage.workspace import materialize, materialize_and_measure
+from tripflow.operators.skew import BROADCAST_LIMIT_BYTES, look_up
+from tripflow.storage.workspace import materialize
 
 # Cells per degree at each step of the search. At the first, four cells cover the globe.
 _GRIDS = (2**-8, 2**2, 2**6, 2**9)
@@ -37,31 +37,29 @@ def nearest_zones(
     tie, and the lowest id wins. A trip is measured only against the few centres that can be
     nearest somewhere in its grid cell.
     """
-    point = dropoff_point()
-    dropoffs = fleet_trips(trips).where(is_valid(point)).select("*", *grid_cell(point, _GRIDS[-1]))
+    point, cell = dropoff_point(), ["cell_x", "cell_y"]
+    valid = fleet_trips(trips).where(is_valid(point))
+    dropoffs = valid.select("trip_id", *point, *grid_cell(point, _GRIDS[-1]))
     x, y = ring_box(F.col("ring")).centre
     centres = zones.where(is_usable(F.col("ring"))).select("zone_id", x.alias("x"), y.alias("y"))
-    cells = materialize(dropoffs.select("cell_x", "cell_y").distinct())
-    shortlists, measured = materialize_and_measure(
-        _candidates(cells, centres, tie_m)
-        .groupBy("cell_x", "cell_y")
-        .agg(F.sort_array(F.collect_list(F.struct("zone_id", "x", "y"))).alias("candidates")),
-        size=F.sum((F.size("candidates") + 1) * _CANDIDATE_BYTES),
+    shortlists = (
+        _candidates(materialize(dropoffs.select(*cell).distinct()), centres, tie_m)
+        .groupBy(*cell)
+        .agg(F.sort_array(F.collect_list(F.struct(*centres.columns))).alias("candidates"))
     )
-    small = (measured["size"] or 0) <= broadcast_limit
-    shortlists = F.broadcast(shortlists) if small else shortlists.hint("merge")
+    row_bytes = (F.size("candidates") + 1) * _CANDIDATE_BYTES
 
-    metres = F.transform("candidates", lambda centre: metres_between(point, Point(centre.x, centre.y)))
+    metres = F.transform("candidates", lambda zone: metres_between(point, Point(zone.x, zone.y)))
     least = F.col("least")
     first_tied = F.array_position(F.transform("metres", lambda value: value <= least + tie_m), True)
     return (
-        dropoffs.join(shortlists, ["cell_x", "cell_y"], "left")
+        look_up(dropoffs, shortlists, cell, row_bytes, broadcast_limit)
         .withColumn("metres", metres)
         .withColumn("least", F.array_min("metres"))
         .select(
             "trip_id",
             F.get("candidates", (first_tied - 1).cast("int")).zone_id.alias("zone_id"),
-            F.floor(least + 0.5).alias("distance_m"),
+            (least + 0.5).try_cast("long").alias("distance_m"),
         )
     )
 
@@ -94,6 +92,6 @@ def _candidates(cells: DataFrame, centres: DataFrame, tie_m: float) -> DataFrame
             .join(candidates, ["cell_x", "cell_y"])
             .withColumn("bound", bound)
             .where(closest <= F.col("bound") * (1 + 1e-9) + tie_m)
-            .select(*centres.columns, F.col("child_x").alias("cell_x"), F.col("child_y").alias("cell_y"))
+            .selectExpr(*centres.columns, "child_x AS cell_x", "child_y AS cell_y")
         )
     return candidates

@@ -1,10 +1,11 @@
 """The network that trips form between the cells of a grid, and iterations over it."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.clock import HOUR, MINUTE
@@ -17,7 +18,8 @@ from tripflow.storage.workspace import materialize, materialize_and_measure
 
 BROADCAST_LIMIT_NODES = 1_000_000
 _LINKS_PER_PARTITION = 50_000
-_STEPS_PER_CHECK = 8
+_STEPS_PER_CHECK = 6
+_MIXED_CHECKS = 20
 # Below every cell number. Cabs that jump pass through this extra node on their way.
 _JUMP_NODE = -(2**62)
 # A chain's seconds and its number of links share one integer, so that a minimum orders by both.
@@ -32,7 +34,7 @@ class Network:
     broadcastable: bool
 
     def small(self, node_rows: DataFrame) -> DataFrame:
-        """Rows of which there is at most one per node, marked for broadcast if the nodes are few."""
+        """Mark a table of at most one row per node for broadcast, if the nodes are few."""
         return F.broadcast(node_rows) if self.broadcastable else node_rows.hint("merge")
 
     def send(self, values: DataFrame) -> DataFrame:
@@ -43,20 +45,31 @@ class Network:
         sources = self.small(values.withColumnRenamed("node", "source"))
         return self.links.join(sources, "source").withColumnRenamed("target", "node")
 
+    def propagate(self, values: DataFrame, combine: Column) -> DataFrame:
+        """Several steps in which each node's ``value`` becomes what it ``combine``s of those sent.
+
+        The value that a node started with is kept as ``before``, beside its other columns.
+        """
+        stepped = values
+        for _ in range(_STEPS_PER_CHECK):
+            stepped = self.send(stepped).groupBy("node").agg(combine.alias("value"))
+        return stepped.join(self.small(values.withColumnRenamed("value", "before")), "node", "left")
+
 
 @contextmanager
 def open_network(links: DataFrame, broadcast_limit: int) -> Iterator[Network]:
-    """Hold links in the cluster's memory, backed by a checkpoint, while a block iterates on them."""
+    """Keep links in the cluster's memory, backed by a checkpoint, while a block works on them."""
     spark = links.sparkSession
     links = materialize(links)
     link_count, node_count = links.agg(F.count("*"), F.count_distinct("target")).first()
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = links.repartition(min(link_count // _LINKS_PER_PARTITION + 1, most), "target")
-    broadcastable = node_count <= broadcast_limit
-    # With broadcasts the plan is settled, and planning it anew after each step costs more than the step.
-    with session_settings(spark, {"spark.sql.adaptive.enabled": not broadcastable}):
+    partitions = min(link_count // _LINKS_PER_PARTITION + 1, most)
+    links = links.repartition(partitions, "target")
+    # Sizes are known by now, and planning anew after each step would cost more than the step.
+    fixed_plan = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": partitions}
+    with session_settings(spark, fixed_plan):
         try:
-            yield Network(links.persist(), broadcastable)
+            yield Network(links.persist(), broadcastable=node_count <= broadcast_limit)
         finally:
             links.unpersist()
 
@@ -75,7 +88,7 @@ def flow_ranks(
     trips: DataFrame,
     cells_per_degree: int,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 5e-9,
     broadcast_limit: int = BROADCAST_LIMIT_NODES,
 ) -> DataFrame:
     """The weighted PageRank of every cell in which a trip starts or ends (Brin and Page, 1998).
@@ -109,14 +122,7 @@ def flow_ranks(
         .union(trips.sparkSession.range(1).select(jump, jump, F.lit(0.25)))
     )
     with open_network(links, broadcast_limit) as network:
-
-        def step(visits: DataFrame) -> DataFrame:
-            arriving = F.sum(F.col("value") * F.col("weight")).alias("value")
-            return network.send(visits).groupBy("node").agg(arriving)
-
-        start = cells.select("node", F.lit(1 / cell_count).alias("value"))
-        change = F.abs(F.col("value") - F.col("before"))
-        visits = _iterate(network, start, step, settled=change <= tolerance * F.col("value"))
+        visits = _steady_visits(network, cells, 1 / cell_count, tolerance)
 
     time_spent = F.col("value") / F.col("leaves")
     ranks, measured = materialize_and_measure(visits.join(cells, "node"), total=F.sum(time_spent))
@@ -124,6 +130,33 @@ def flow_ranks(
     return ranks.select(*cell_of_number(F.col("node")), share.alias("flow_rank"))
 
 
+def _steady_visits(
+    network: Network, nodes: DataFrame, even_share: float, tolerance: float
+) -> DataFrame:
+    """The ``value`` of each node that passing it on along the links leaves unchanged.
+
+    After each check the last two results are mixed so that their changes cancel as far as they
+    can (Anderson, 1965), which halves the steps. Should that not settle, plain steps always do.
+    """
+    value, change = F.col("value"), F.col("value") - F.col("before")
+    scale = F.abs(value) + even_share
+    swing = (change - F.col("last_change")) / scale
+    unknown = F.lit(None).cast("double")
+    start = nodes.select("node", F.lit(even_share), unknown, unknown)
+    for check in count():
+        start = start.toDF("node", "value", "last_value", "last_change")
+        visits, measured = materialize_and_measure(
+            network.propagate(start, F.sum(value * F.col("weight"))),
+            moving=F.count_if(~(F.abs(change) <= tolerance * value).eqNullSafe(True)),
+            mix=F.try_divide(F.sum(swing * change / scale), F.sum(swing * swing)),
+        )
+        if not measured["moving"]:
+            return visits.select("node", value)
+        mix = (measured["mix"] or 0) if check < _MIXED_CHECKS else 0
+        mixed = value - mix * (value - F.coalesce("last_value", value))
+        start = visits.select("node", mixed, value, change)
+
+
 def travel_times(
     trips: DataFrame,
     destination: Point,
@@ -139,39 +172,22 @@ def travel_times(
     timed = trip_links(trips, cells_per_degree).withColumn("seconds", duration())
     usable = timed.where("source != target").where(F.col("seconds").between(*plausible_seconds))
     home = cell_number(*grid_cell(Point(*map(F.lit, destination)), cells_per_degree))
-    start = trips.sparkSession.range(1).select(home.alias("node"), F.col("id").alias("value"))
+    costs = trips.sparkSession.range(1).select(home.alias("node"), F.col("id").alias("value"))
     backwards = (
         middle_values(usable, ["source", "target"], "seconds")
         .select("target", "source", F.shiftleft("lower", _LINK_COUNT_BITS) + 1)
-        .union(start.select("node", "node", "value"))
+        .union(costs.select("node", "node", "value"))
         .toDF("source", "target", "weight")
     )
+    cheapest, improved = F.min(F.expr("value + weight")), F.count_if(F.expr("NOT value <=> before"))
     with open_network(backwards, broadcast_limit) as network:
-
-        def step(costs: DataFrame) -> DataFrame:
-            cheapest = F.min(F.col("value") + F.col("weight")).alias("value")
-            return network.send(costs).groupBy("node").agg(cheapest)
-
-        costs = _iterate(network, start, step, settled=F.col("value") == F.col("before"))
+        while True:
+            stepped = network.propagate(costs.select("node", "value"), cheapest)
+            costs, measured = materialize_and_measure(stepped, improved=improved)
+            if not measured["improved"]:
+                break
     return costs.select(
         *cell_of_number(F.col("node")),
         F.shiftright("value", _LINK_COUNT_BITS).alias("travel_seconds"),
         (F.col("value") % 2**_LINK_COUNT_BITS).cast("int").alias("link_count"),
     )
-
-
-def _iterate(
-    network: Network, values: DataFrame, step: Callable[[DataFrame], DataFrame], settled: Column
-) -> DataFrame:
-    """Repeat a step until every node's ``value`` has ``settled`` against its value ``before``."""
-    while True:
-        stepped = values
-        for _ in range(_STEPS_PER_CHECK):
-            stepped = step(stepped)
-        before = network.small(values.withColumnRenamed("value", "before"))
-        compared, measured = materialize_and_measure(
-            stepped.join(before, "node", "left"), moving=F.count_if(~settled.eqNullSafe(True))
-        )
-        values = compared.drop("before")
-        if not measured["moving"]:
-            return values

@@ -1,5 +1,7 @@
 """Checks on the feed, the trips and the fences, for faults that would distort the counts."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,17 @@ from tripflow.functions.clock import DAY, HOUR, MINUTE, seconds_between, shifted
 from tripflow.functions.fields import read_field
 from tripflow.functions.geometry import has_finite_vertices, is_valid, ring_area_m2
 from tripflow.functions.rings import crosses_itself
-from tripflow.functions.trips import EVENT_TIME, dropoff_point, duration, pickup_point
+from tripflow.functions.trips import (
+    EVENT_TIME,
+    dropoff_point,
+    duration,
+    is_fleet_trip,
+    pickup_point,
+)
 from tripflow.operators.ordering import with_following
 from tripflow.operators.records import DROPOFF_COLUMNS, typed_records
 from tripflow.sources.feed import ALL_FIELDS, split_lines
-from tripflow.sources.layouts import FLEETS, LAYOUTS, RECORD_TYPES
+from tripflow.sources.layouts import LAYOUTS, RECORD_TYPES
 
 # A feed file is named for the minute in which its lines were collected.
 _FILE_NAME = r"\Afeed-(\d{4}-\d\d-\d\d)-(\d\d)(\d\d)\.csv\z"
@@ -19,8 +27,9 @@ _FILE_NAME = r"\Afeed-(\d{4}-\d\d-\d\d)-(\d\d)(\d\d)\.csv\z"
 
 def with_rejection_reason(lines: DataFrame) -> DataFrame:
     """Add ``reason``: the first fault that makes ``line_text`` unfit to count, or null."""
-    records = typed_records(split_lines(lines), DROPOFF_COLUMNS, keep=[*lines.columns, "fields_found"])
-    fields_needed = _by_fleet(F.col("taxi_type"), {tag: len(names) for tag, names in LAYOUTS.items()})
+    kept = [*lines.columns, "fields_found"]
+    records = typed_records(split_lines(lines), DROPOFF_COLUMNS, keep=kept)
+    fields_needed = _of_layout(len)
     reason = (
         F.when(F.col("line_text") == "", "empty_line")
         .when(fields_needed.isNull(), "unknown_type")
@@ -34,19 +43,15 @@ def with_rejection_reason(lines: DataFrame) -> DataFrame:
 def field_profile(lines: DataFrame) -> DataFrame:
     """Per layout and field: how often it is missing, unreadable and readable, and its range."""
     tag, position = F.col("taxi_type"), F.col("field_position")
-    names = _by_fleet(tag, {fleet: list(layout) for fleet, layout in LAYOUTS.items()})
-    types = _by_fleet(
-        tag, {fleet: [RECORD_TYPES[name] for name in layout] for fleet, layout in LAYOUTS.items()}
-    )
+    types = _of_layout(lambda layout: [RECORD_TYPES[name] for name in layout])
     # Padding with commas turns the fields of a short line from absent into empty.
     padded = F.split(F.concat("line_text", F.lit("," * ALL_FIELDS)), ",", ALL_FIELDS + 1)
+    texts = F.posexplode(F.slice(padded, 1, F.size("types"))).alias("field_position", "text")
     fields = (
         lines.withColumn("taxi_type", F.substring_index("line_text", ",", 1))
-        .where(tag.isin(*FLEETS))
+        .where(is_fleet_trip())
         .withColumn("types", types)
-        .select(
-            tag, "types", F.posexplode(F.slice(padded, 1, F.size("types"))).alias("field_position", "text")
-        )
+        .select(tag, "types", texts)
         .withColumn("type", F.get("types", position))
     )
 
@@ -57,10 +62,9 @@ def field_profile(lines: DataFrame) -> DataFrame:
         .when(field_type == "double", read_field(text, "double"))
         .when(field_type == "int", read_field(text, "int"))
     )
-    other_readable = (
-        F.when(field_type == "timestamp", read_field(text, "timestamp").isNotNull())
-    ).otherwise((field_type == "string") & ~missing)
-    judged = fields.withColumns({"number": number, "other_readable": other_readable})
+    is_time = (field_type == "timestamp") & read_field(text, "timestamp").isNotNull()
+    is_text = (field_type == "string") & ~missing
+    judged = fields.withColumns({"number": number, "other_readable": is_time | is_text})
     readable = F.isnotnull("number") | F.col("other_readable")
     profile = judged.groupBy(tag, position).agg(
         F.count_if(missing).alias("missing_count"),
@@ -69,23 +73,23 @@ def field_profile(lines: DataFrame) -> DataFrame:
         F.min("number").alias("min_value"),
         F.max("number").alias("max_value"),
     )
-    field_name = F.get(names, position).alias("field_name")
+    field_name = F.get(_of_layout(list), position).alias("field_name")
     return profile.select(tag, position, field_name, *profile.columns[2:])
 
 
-def file_gaps(lines: DataFrame) -> DataFrame:
-    """Each run of minutes without a feed file, with the sizes of the files on either side."""
+def feed_files(lines: DataFrame) -> DataFrame:
+    """The ``minute`` and ``line_count`` of each feed file that is properly named."""
     name = F.col("file_name")
     as_time = F.when(name.rlike(_FILE_NAME), F.regexp_replace(name, _FILE_NAME, "$1 $2:$3:00"))
     # The generator keeps the filter above the aggregate: a name is parsed per file, not per line.
-    files = (
-        lines.groupBy(name.alias("file"))
-        .agg(F.count("*").alias("line_count"))
-        .select(F.explode(F.array("file")).alias("file_name"), "line_count")
-        .select(read_field(as_time, "timestamp").alias("minute"), "line_count")
-        .where("minute IS NOT NULL")
-        .withColumn("file", F.struct("minute", "line_count"))
-    )
+    minute = F.explode(F.array(read_field(as_time, "timestamp"))).alias("minute")
+    counts = lines.groupBy(name).agg(F.count("*").alias("line_count"))
+    return counts.select(minute, "line_count").where("minute IS NOT NULL")
+
+
+def file_gaps(lines: DataFrame) -> DataFrame:
+    """Each run of minutes without a feed file, with the sizes of the files on either side."""
+    files = feed_files(lines).withColumn("file", F.struct("minute", "line_count"))
     gap_start, after = shifted("minute", MINUTE), F.get("following", 0)
     return (
         with_following(files, "file", ["minute"])
@@ -93,7 +97,7 @@ def file_gaps(lines: DataFrame) -> DataFrame:
         .select(
             gap_start.alias("gap_start"),
             after.minute.alias("gap_end"),
-            (seconds_between(gap_start, after.minute) / MINUTE).cast("long").alias("missing_minutes"),
+            F.floor(seconds_between(gap_start, after.minute) / MINUTE).alias("missing_minutes"),
             F.col("line_count").alias("lines_before"),
             after.line_count.alias("lines_after"),
         )
@@ -103,7 +107,7 @@ def file_gaps(lines: DataFrame) -> DataFrame:
 def plausibility_audit(
     records: DataFrame, max_duration: int = 6 * HOUR, max_age: int = 30 * DAY
 ) -> DataFrame:
-    """Per meter supplier, how many records break each rule on times and points, and how many none."""
+    """Per meter supplier, the records that break each rule on times and points, or none."""
     dropoff = F.col(EVENT_TIME)
     faults = {
         "no_time": F.isnull("pickup_datetime") | dropoff.isNull(),
@@ -140,5 +144,7 @@ def ring_report(fences: DataFrame) -> DataFrame:
     )
 
 
-def _by_fleet(tag: Column, values: dict[str, object]) -> Column:
-    return F.coalesce(*(F.when(tag == fleet, F.lit(value)) for fleet, value in values.items()))
+def _of_layout(fact: Callable[[Sequence[str]], object]) -> Column:
+    """Some fact about the layout that a row's tag selects; null for an unknown tag."""
+    choices = (F.when(is_fleet_trip(tag), F.lit(fact(layout))) for tag, layout in LAYOUTS.items())
+    return F.coalesce(*choices)

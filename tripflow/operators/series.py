@@ -13,7 +13,9 @@ from tripflow.functions.clock import DAY, HOUR, WEEK, Period, hour_of_day, insta
 from tripflow.operators.spikes import in_window_before
 
 
-def dense_series(counts: DataFrame, zones: DataFrame, period: Period, width: int = HOUR) -> DataFrame:
+def dense_series(
+    counts: DataFrame, zones: DataFrame, period: Period, width: int = HOUR
+) -> DataFrame:
     """An ``arrival_count`` for every zone and every window of the period, 0 where there is none."""
     grid = zones.select("zone_id", period.each_window_start(width), F.lit(0).alias("arrival_count"))
     return (
@@ -25,7 +27,7 @@ def dense_series(counts: DataFrame, zones: DataFrame, period: Period, width: int
 
 
 def with_trailing_day(hourly: DataFrame, zones: DataFrame, period: Period) -> DataFrame:
-    """:func:`dense_series` with the total of each hour and the 23 before, even before the period."""
+    """:func:`dense_series` with the total of each hour and the 23 hours before it."""
     last_day = Window.partitionBy("zone_id").orderBy("window_start").rowsBetween(-23, 0)
     return (
         dense_series(hourly, zones, period.with_history(DAY))
@@ -94,10 +96,13 @@ def sustained_growth(
         since = F.when(state.score == 0, hour.window_start).otherwise(state.since)
         score = F.greatest(state.score + hour.excess, F.lit(0.0))
         alarm = F.struct(
-            hour.window_start.alias("window_start"), since.alias("growth_start"), score.alias("score")
+            hour.window_start.alias("window_start"),
+            since.alias("growth_start"),
+            score.alias("score"),
         )
         raised = _growth_state(F.lit(0.0), since, F.concat(state.alarms, F.array(alarm)))
-        return F.when(score >= alarm_score, raised).otherwise(_growth_state(score, since, state.alarms))
+        quiet = _growth_state(score, since, state.alarms)
+        return F.when(score >= alarm_score, raised).otherwise(quiet)
 
     no_alarms = F.array().cast(
         "array<struct<window_start: timestamp, growth_start: timestamp, score: double>>"

@@ -19,7 +19,7 @@ from tripflow.operators.skew import salt_hot_keys
 from tripflow.storage.workspace import materialize
 
 # A search box is this many times as wide as the distance searched, along each of the five axes.
-_SEARCH_BOX_WIDTH = 5
+_SEARCH_BOX_WIDTH = 6
 
 
 def shareable_rides(
@@ -44,7 +44,9 @@ def shareable_rides(
     rides = materialize(rides.distinct())
 
     start = window_start(F.timestamp_micros("micros"), width).alias("window_start")
-    sides = {axis: size if axis == "micros" else size / math.sqrt(2.01) for axis, size in reach.items()}
+    # The diagonal of a box's square on the map stays just under the distance allowed.
+    sides = {axis: size / math.sqrt(2.01) for axis, size in reach.items()}
+    sides["micros"] = reach["micros"]
     small_box = (F.floor(F.col(axis) / side) for axis, side in sides.items())
     boxes = materialize(
         rides.groupBy(start, *small_box)
@@ -56,7 +58,7 @@ def shareable_rides(
     in_company = F.when(F.col("rides") > 1, F.col("rides")).otherwise(0)
     return (
         boxes.select("window_start", "rides", in_company.alias("shareable"))
-        .unionByName(accompanied.select(start, F.lit(0).alias("rides"), F.lit(1).alias("shareable")))
+        .unionByName(accompanied.select(start, F.lit(1).alias("shareable")), True)
         .groupBy("window_start")
         .agg(F.sum("rides").alias("ride_count"), F.sum("shareable").alias("shareable_count"))
     )

@@ -1,15 +1,37 @@
 """Equi-joins that stay balanced when a few keys hold much of the data."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.storage.workspace import materialize_and_measure
+
+BROADCAST_LIMIT_BYTES = 128 * 2**20
 ROWS_PER_PART = 200_000
 _MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_PART = 100
 
 
+def look_up(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    row_bytes: Column | int,
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """Left-join a computed table, by broadcast if it proves small and by salted shuffle if not.
+
+    Spark cannot know such a table's size beforehand, and would shuffle ``rows`` to find out.
+    """
+    lookup, measured = materialize_and_measure(lookup, size=F.sum(F.lit(row_bytes)))
+    if (measured["size"] or 0) <= broadcast_limit:
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    renamed = {key: f"lookup_{key}" for key in keys}
+    joined = salted_join(rows, lookup.withColumnsRenamed(renamed), renamed, F.lit(True), "left")
+    return joined.drop(*renamed.values())
+
+
 def salted_join(
     skewed: DataFrame,
     other: DataFrame,

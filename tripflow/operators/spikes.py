@@ -15,7 +15,7 @@ PAIR_COLUMNS = ("window_start", "window_end", "previous_count", "current_count")
 
 @dataclass(frozen=True)
 class SpikeRule:
-    """A window of ``width`` seconds spikes at ``min_count`` arrivals and ``factor`` times growth."""
+    """A spike: ``min_count`` arrivals in ``width`` seconds, and ``factor`` times those before."""
 
     width: int = 10 * MINUTE
     factor: float = 2
@@ -84,8 +84,9 @@ def closed_window_pairs(arrivals: DataFrame, keys: Sequence[str], width: int) ->
 def _count_halves(
     rows: DataFrame, keys: Sequence[str], width: int, time: str, moment: Column, weight: Column
 ) -> DataFrame:
-    placed = rows.select(*keys, time, F.unix_seconds(moment).alias("second"), weight.alias("weight"))
-    spans = placed.select(*keys, "second", "weight", time_window(2 * width, width, time).alias("span"))
+    placed = rows.withColumns({"second": F.unix_seconds(moment), "weight": weight})
+    span = time_window(2 * width, width, time).alias("span")
+    spans = placed.select(*keys, "second", "weight", span)
     middle = shifted("span.start", width)
     is_current = F.col("second") >= F.unix_seconds(middle)
     halves = spans.groupBy(*keys, "span").agg(

@@ -20,10 +20,11 @@ def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
     The medians are exact, yet a large group brings only its distinct values to the sort.
     """
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("rows"), F.count(value).alias("n"))
+    tallies = [F.count("*").alias("rows"), F.count(value).alias("values")]
+    histogram = rows.groupBy(*keys, value).agg(*tallies)
     in_order = Window.partitionBy(*keys).orderBy(value)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    past_middle = 2 * F.sum("n").over(in_order) - F.sum("n").over(whole)
+    past_middle = 2 * F.sum("values").over(in_order) - F.sum("values").over(whole)
     return (
         histogram.withColumn("past_middle", past_middle)
         .groupBy(*keys)

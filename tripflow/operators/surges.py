@@ -77,10 +77,11 @@ def threshold_sweep(
         .groupBy(*series, window_start("window_start", width).alias("window_start"))
         .agg(F.sum("arrival_count").alias("current_count"))
     )
-    pairs = with_previous_count(counts, series, width).where(F.col("current_count") >= min(min_counts))
+    pairs = with_previous_count(counts, series, width)
     totals = (
-        for_each_setting(pairs, rules)
-        .where("current_count >= min_count AND 100 * current_count >= factor_percent * previous_count")
+        for_each_setting(pairs.where(F.col("current_count") >= min(min_counts)), rules)
+        .where("current_count >= min_count")
+        .where("100 * current_count >= factor_percent * previous_count")
         .groupBy(*widths, *rules)
         .agg(F.count("*").alias("alert_count"), F.count_distinct("zone_id").alias("zone_count"))
     )

@@ -36,7 +36,9 @@ def window_count(
     return rows.groupBy(*keys, time_window(width, slide)).agg(F.count("*").alias(name))
 
 
-def window_conditional_counts(rows: DataFrame, width: int, flags: Mapping[str, Column]) -> DataFrame:
+def window_conditional_counts(
+    rows: DataFrame, width: int, flags: Mapping[str, Column]
+) -> DataFrame:
     """Per ``window`` with any row, how many rows have each flag set; 0 if none has."""
     counts = (F.count_if(flag).alias(name) for name, flag in flags.items())
     return rows.groupBy(time_window(width)).agg(*counts)

@@ -90,7 +90,8 @@ def near_misses(trips: DataFrame, zones: DataFrame, margin_m: float) -> DataFram
 
     point, is_outline = dropoff_point(), x1.isNull()
     dropoffs = fleet_trips(trips).select("trip_id", *point)
-    hits = index.match(dropoffs, point, where=is_outline | (metres_to_edge(edge, point) <= margin_m))
+    is_near = metres_to_edge(edge, point) <= margin_m
+    hits = index.match(dropoffs, point, where=is_outline | is_near)
     hits = hits.select(*dropoffs.columns, "zone_id", is_outline.alias("inside"))
     # A point inside a zone is not also near it; one near several edges is near only once.
     hits = index.unmatched(hits, point, on=["zone_id"], where=is_outline & ~F.col("inside"))

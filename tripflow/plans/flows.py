@@ -27,7 +27,7 @@ def trip_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly arrivals against departures at buildings, venues and terminals, and the day's balance."""
+    """Hourly arrivals and departures at buildings, venues and terminals, and their balance."""
     zones = read_zones(spark, data_dir, *DESTINATION_KINDS)
     return activity.net_flow(activity.zone_visits(read_trips(spark, data_dir), zones))
 

@@ -7,13 +7,16 @@ from tripflow.batch import corrections
 from tripflow.batch.feed import load_feed, quarantine_lines, write_feed_reports
 from tripflow.batch.trip_store import merge_delivery, trip_store
 from tripflow.functions.clock import HOUR, local_text
-from tripflow.operators import quality
+from tripflow.operators import false_alarms, quality
 from tripflow.operators.lateness import delay_sweep
-from tripflow.operators.records import timed_lines, typed_records, union_fleets
+from tripflow.operators.records import feed_dropoffs, timed_lines, typed_records, union_fleets
+from tripflow.operators.sites import site_arrivals
+from tripflow.operators.spikes import DOUBLING, running_window_pairs
 from tripflow.operators.windows import flatten_window, window_count
 from tripflow.operators.zones import index_zones
-from tripflow.sources.feed import TIME_FIELDS, read_feed, split_lines
+from tripflow.sources.feed import POINT_FIELDS, TIME_FIELDS, read_feed, split_lines
 from tripflow.sources.layouts import FLEETS, RECORD_COLUMNS
+from tripflow.sources.sites import OFFICES
 from tripflow.sources.tables import read_lines, read_table, read_trips, read_zones
 from tripflow.storage.workspace import new_folder
 
@@ -22,14 +25,14 @@ _LOCAL_TIME_ZONE = "America/New_York"
 
 def csv_prefix_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four fields that both layouts begin with, for each line of any tag that holds a time."""
-    raw = read_feed(spark, _feed_files(spark, data_dir), TIME_FIELDS)
+    raw = read_feed(spark, _as_csv_files(spark, data_dir), TIME_FIELDS)
     records = typed_records(raw, RECORD_COLUMNS[:TIME_FIELDS])
     return records.dropna("all", subset=["pickup_datetime", "dropoff_datetime"])
 
 
 def normalize_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table, stored by day, into which the mixed CSV feed is loaded."""
-    return load_feed(spark, _feed_files(spark, data_dir), new_folder(spark, "trips"))
+    return load_feed(spark, _as_csv_files(spark, data_dir), new_folder(spark, "trips"))
 
 
 def union_trip_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +50,8 @@ def local_time_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_combined_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, office arrivals and alerts per hour, from the four reports on a folder of feed files."""
-    feed_dir = _feed_files(spark, data_dir)
+    """Trips, office arrivals and alerts per hour, from the four reports on past feed files."""
+    feed_dir = _as_csv_files(spark, data_dir)
     return write_feed_reports(spark, feed_dir, new_folder(spark, "reports")).by_hour()
 
 
@@ -68,6 +71,20 @@ def feed_file_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.file_gaps(read_lines(spark, data_dir))
 
 
+def alert_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The office buildings' alerts, marked where missing feed files may have caused them."""
+    lines = read_lines(spark, data_dir)
+    arrivals = site_arrivals(feed_dropoffs(split_lines(lines, POINT_FIELDS)), OFFICES)
+    alerts = running_window_pairs(arrivals, ["zone"], DOUBLING.width).where(DOUBLING.fires())
+    return false_alarms.with_feed_coverage(alerts, quality.feed_files(lines))
+
+
+def resent_record_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones' spikes that re-sent records invent or hide."""
+    trips, zones = read_trips(spark, data_dir), read_zones(spark, data_dir)
+    return false_alarms.spikes_changed_by_copies(trips, zones)
+
+
 def trip_plausibility_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter supplier, the records whose times or points would mislead the counts."""
     return quality.plausibility_audit(read_trips(spark, data_dir))
@@ -107,7 +124,7 @@ def zone_counts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*columns)
 
 
-def _feed_files(spark: SparkSession, data_dir: str) -> str:
+def _as_csv_files(spark: SparkSession, data_dir: str) -> str:
     """Write the archived lines out as the CSV files they came in, and give their folder."""
     folder = new_folder(spark, "feed")
     read_lines(spark, data_dir).select("line_text").write.text(folder)

@@ -133,7 +133,9 @@ def stream_two_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         times = feed.select("delivery_no", fleet_column(fleet, "dropoff_datetime"))
         input_dirs.append(replay.add_rows(fleet, times))
     folders = (*input_dirs, replay.output_dir, replay.checkpoint_dir)
-    return write_fleet_counts(spark, *folders, pace=replay)
+    return replay.restart_per_delivery(
+        lambda _: write_fleet_counts(spark, *folders, pace=Backlog())
+    )
 
 
 def _recorded_feed(spark: SparkSession, data_dir: str) -> tuple[Replay, str]:

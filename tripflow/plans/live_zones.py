@@ -29,7 +29,7 @@ def stream_zone_silence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The doubling alerts that are sent on, at most one an hour per zone, and those muted between."""
+    """The doubling alerts sent on, at most one an hour per zone, and how many were muted."""
     replay, trips = _recorded_trips(spark, data_dir)
     zones = index_zones(read_zones(spark, data_dir))
     alerts_dir, alerts_checkpoint = replay.folder("alerts"), replay.folder("alerts-checkpoint")
@@ -69,7 +69,7 @@ def stream_arrival_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_event_zone_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair of a temporary event and a trip to it, with the delivery that completed the pair."""
+    """Each pair of a temporary event and a trip to it, with the delivery that completed it."""
     replay, trips = _recorded_trips(spark, data_dir, "trip_id")
     events_dir = replay.add_rows("events", read_events(spark, data_dir))
     events = watch_table(spark, events_dir, "event_zones")

@@ -1,11 +1,3 @@
-WITH feed_files AS (
-    SELECT
-        to_timestamp(epoch(try_strptime(file_name, 'feed-%Y-%m-%d-%H%M.csv'))) AS file_minute,
-        count(*) AS n
-    FROM trip_lines
-    WHERE regexp_full_match(file_name, 'feed-\d{4}-\d\d-\d\d-([01]\d|2[0-3])[0-5]\d\.csv')
-    GROUP BY ALL
-)
 SELECT
     file_minute + INTERVAL 1 MINUTE AS gap_start,
     lead(file_minute) OVER in_order AS gap_end,

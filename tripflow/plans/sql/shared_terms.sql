@@ -61,6 +61,14 @@ timed_lines AS (
     FROM line_fields
     WHERE dropoff IS NOT NULL
 ),
+feed_files AS (
+    SELECT
+        to_timestamp(epoch(try_strptime(file_name, 'feed-%Y-%m-%d-%H%M.csv'))) AS file_minute,
+        count(*) AS n
+    FROM trip_lines
+    WHERE regexp_full_match(file_name, 'feed-\d{4}-\d\d-\d\d-([01]\d|2[0-3])[0-5]\d\.csv')
+    GROUP BY ALL
+),
 -- A delivery's clock is the latest drop-off so far.
 line_clocks AS (
     SELECT delivery_no, max(max(dropoff)) OVER (ORDER BY delivery_no) AS clock

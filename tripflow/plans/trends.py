@@ -98,5 +98,7 @@ def zone_hourly_dense_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.with_trailing_day(hourly, districts, FORTNIGHT)
 
 
-def _hourly_counts(spark: SparkSession, data_dir: str, zones: DataFrame, period: Period) -> DataFrame:
+def _hourly_counts(
+    spark: SparkSession, data_dir: str, zones: DataFrame, period: Period
+) -> DataFrame:
     return arrival_counts(read_trips(spark, data_dir).where(period.holds(EVENT_TIME)), zones, HOUR)

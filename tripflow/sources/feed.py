@@ -18,7 +18,10 @@ ALL_FIELDS = max(map(len, LAYOUTS.values()))
 _CSV_OPTIONS = {
     "sep": ",",
     "header": False,
-    "quote": "",
+    # Nothing is quoted, so the quote is a character that cannot occur within a line.
+    "quote": "\r",
+    # A line with more fields than this would stop the job instead of being cut short.
+    "maxColumns": 200_000,
     "mode": "PERMISSIVE",
     "recursiveFileLookup": True,
 }

@@ -8,26 +8,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.storage import files
-from tripflow.storage.workspace import materialize_and_measure, new_folder
+from tripflow.storage.workspace import materialize, scratch_folder
 
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A table with one folder per value of ``date_column``, for one writer at a time."""
+    """A table with one folder per value of ``date_column``, for one writer at a time.
+
+    ``days`` are dates counted from the epoch, with None for the rows that have no date.
+    """
 
     spark: SparkSession
     folder: str
     schema: StructType | str
     date_column: str = "dropoff_date"
 
-    def read(self, dates: Collection[str | None] | None = None) -> DataFrame:
-        """The stored rows: all of them, or only those in the folders of some ISO ``dates``."""
+    def read(self, days: Collection[int | None] | None = None) -> DataFrame:
+        """The stored rows: all of them, or only those in the folders of some days."""
         rows = files.read_folder(self.spark, self.folder, self.schema)
-        if dates is None:
+        if days is None:
             return rows
-        day = F.col(self.date_column)
-        listed = day.isin([value for value in dates if value is not None])
-        return rows.where(listed | day.isNull() if None in dates else listed)
+        day = F.unix_date(self.date_column)
+        listed = day.isin([number for number in days if number is not None])
+        return rows.where(listed | day.isNull() if None in days else listed)
+
+    def days_of(self, rows: DataFrame) -> list[int | None]:
+        """The distinct days that ``rows`` are on."""
+        return [day for (day,) in rows.select(F.unix_date(self.date_column)).distinct().collect()]
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Let ``rows`` take the place of the dates they are on. Other dates' files stay."""
@@ -36,39 +43,43 @@ class DatedTable:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows``, replacing stored rows with the same keys. A key has only one date."""
+        rows = materialize(rows)
 
-        def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return stored.join(changes, list(keys), "left_anti").unionByName(changes)
+        def upserted(stored: DataFrame) -> DataFrame:
+            merged = stored.join(rows, list(keys), "left_anti").unionByName(rows)
+            # Rebalancing gathers each date in few files, yet still splits a very large one.
+            return merged.hint("rebalance", self.date_column)
 
-        self.merge(rows, combine)
+        self.rewrite(self.days_of(rows), upserted)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the dates that ``changes`` are on by ``combine(their stored rows, changes)``.
+    def rewrite(
+        self, days: Collection[int | None], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the rows of some days by what ``change`` makes of them.
 
-        Swapping a date's files is not atomic. The new rows are therefore first written to the
-        shared folder and noted in the table, and a swap that was cut short is redone from there.
+        Swapping a date's files is not atomic. The old rows are therefore kept in the shared folder
+        until the swap is over, and the next rewrite restores them if it was cut short.
         """
-        self._finish_noted_swap()
-        day = F.col(self.date_column)
-        changes, seen = materialize_and_measure(
-            changes, dates=F.collect_set(day.cast("string")), undated=F.count_if(day.isNull())
-        )
-        dates = [*seen["dates"], None] if seen["undated"] else seen["dates"]
-        if not dates:
+        self._restore()
+        if not days:
             return
-        prepared = new_folder(self.spark, "merge")
-        combine(self.read(dates), changes).write.parquet(prepared)
-        files.write_note(self.spark, self._note_path, prepared)
-        self._finish_noted_swap()
-
-    def _finish_noted_swap(self) -> None:
-        prepared = files.read_note(self.spark, self._note_path)
-        if prepared:
-            rows = self.spark.read.schema(self.schema).parquet(prepared)
-            # Rebalancing gathers each date in few files, yet still splits a very large one.
-            self.replace_dates(rows.hint("rebalance", self.date_column))
+        if not files.exists(self.spark, self.folder):
+            self.replace_dates(change(self.read()))
+            return
+        with scratch_folder(self.spark, "backup") as backup:
+            self.read(days).write.option("parquet.enable.dictionary", False).parquet(backup)
+            files.write_note(self.spark, self._note_path, backup)
+            self.replace_dates(change(self._read_backup(backup)))
+            files.write_note(self.spark, self._note_path, "")
+
+    def _restore(self) -> None:
+        if backup := files.read_note(self.spark, self._note_path):
+            self.replace_dates(self._read_backup(backup))
             files.write_note(self.spark, self._note_path, "")
 
+    def _read_backup(self, backup: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(backup)
+
     @property
     def _note_path(self) -> str:
-        return f"{self.folder}/_unfinished_swap"
+        return f"{self.folder}/_backup_of_unfinished_swap"

@@ -19,19 +19,19 @@ def read_folder(
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_on_local_disk(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` belongs to the machine's own file system."""
-    file_system, _ = _locate(spark, path)
+    file_system, _ = locate(spark, path)
     return file_system.getUri().getScheme() == "file"
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly in ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -39,20 +39,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Set the content of a small text file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
         stream.write(text.encode())
 
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a small text file; empty if there is no such file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return ""
     with closing(file_system.open(location)) as stream:
@@ -61,11 +61,12 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
+    file_system, location = locate(spark, source)
+    if not file_system.rename(location, locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
 
 
-def _locate(spark: SparkSession, path: str) -> tuple:
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that a path belongs to, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -19,6 +19,7 @@ from tripflow.streaming.runner import PER_ZONE, Pace, Run
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ALERT_SCHEMA = "zone_id bigint, window_start timestamp, current_count bigint"
+_SENT_COLUMNS = ("zone_id", "window_start", "current_count", "muted_before")
 
 
 def write_notifications(
@@ -41,7 +42,7 @@ def write_notifications(
         .groupBy("zone_id")
         .applyInPandasWithState(
             partial(_send_or_mute, cooldown),
-            "zone_id bigint, window_start bigint, current_count bigint, muted_before bigint",
+            ", ".join(f"{name} bigint" for name in _SENT_COLUMNS),
             "last_sent bigint, muted bigint",
             "append",
             GroupStateTimeout.NoTimeout,
@@ -66,4 +67,4 @@ def _send_or_mute(
             last_sent, muted = start, 0
     state.update((last_sent, muted))
     if sent:
-        yield pd.DataFrame(sent, columns=["zone_id", "window_start", "current_count", "muted_before"])
+        yield pd.DataFrame(sent, columns=_SENT_COLUMNS)

@@ -68,7 +68,7 @@ def _new_pairs(
 ) -> DataFrame:
     """The pairs of which at least one side came with this batch."""
     is_new = F.col("batch_id") == batch_id
-    start, end = (F.timestamp_micros(F.lit(time).cast("long")) for time in (events_start, events_end))
+    start, end = (F.timestamp_micros(F.lit(at).cast("long")) for at in (events_start, events_end))
     trips = (
         seen_trips.read(spark)
         .where(is_new | F.col(EVENT_TIME).between(start, end))

@@ -52,7 +52,7 @@ def ingest_feed(
     pace: Pace = EVERY_TEN_SECONDS,
     time_zone: str = "UTC",
 ) -> DataFrame:
-    """Append the fleets' lines to a Parquet folder as typed trips, which the zone jobs can watch."""
+    """Append the fleets' lines to a Parquet folder as typed trips, for the zone jobs to watch."""
     trips = fleet_trips(typed_records(watch_feed(spark, input_dir), time_zone=time_zone))
     return sinks.to_folder(trips, output_dir, Run(pace, checkpoint_dir, STATELESS))
 
@@ -101,7 +101,7 @@ def write_trip_counts(
     delay: int = HOURLY_DELAY,
     time_zone: str = "UTC",
 ) -> DataFrame:
-    """Append each closed hour's trip count to a Parquet folder, marked with the run that wrote it."""
+    """Append each closed hour's trip count to a Parquet folder, with the number of its run."""
     counts = _closing_trip_counts(spark, input_dir, width, delay, time_zone)
     marked = counts.withColumn("emitted_in", F.lit(run_no))
     return sinks.to_folder(marked, output_dir, Run(pace, checkpoint_dir))

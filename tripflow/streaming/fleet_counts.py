@@ -1,15 +1,17 @@
 """A live count over the fleets' separate feeds, which run hours apart."""
 
 from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tripflow.functions.clock import HOUR
 from tripflow.functions.trips import EVENT_TIME, fleet_counts
 from tripflow.operators.records import with_record_names
 from tripflow.operators.windows import flatten_window, time_window, with_watermark
-from tripflow.sources.tables import watch_table
+from tripflow.sources.tables import SCHEMAS
 from tripflow.streaming import sinks
 from tripflow.streaming.feed_jobs import EVERY_TEN_SECONDS, HOURLY_DELAY
 from tripflow.streaming.runner import Pace, Run
@@ -29,14 +31,26 @@ def write_fleet_counts(
     """Append each fleet's trips per hour once the slower feed has passed that hour.
 
     A row counts for the fleet whose folder it came from, whatever its tag. Spark checkpoints only
-    the combined watermark, so after a restart hours close again once both feeds have moved on.
+    the combined watermark and forgets how far each feed had come. So every start sends the feeds'
+    latest drop-offs again, as rows that move their clocks but count for no fleet.
     """
-    feeds = (
-        with_record_names(watch_table(spark, folder, f"{fleet}_trips"), fleet).select(
-            F.lit(fleet).alias("taxi_type"), EVENT_TIME
-        )
-        for fleet, folder in {"yellow": yellow_dir, "green": green_dir}.items()
-    )
-    trips = reduce(DataFrame.unionByName, (with_watermark(feed, delay) for feed in feeds))
+    folders = {"yellow": yellow_dir, "green": green_dir}
+    clocks_dir = f"{checkpoint_dir}/clocks"
+    present = (_dropoffs(spark.read, fleet, folder) for fleet, folder in folders.items())
+    clocks = reduce(DataFrame.union, present).groupBy("taxi_type").agg(F.max(EVENT_TIME))
+    clocks = clocks.toDF("fleet", EVENT_TIME)
+    clocks.write.parquet(clocks_dir, mode="append")
+    reminders = spark.readStream.schema(clocks.schema).parquet(clocks_dir)
+
+    def clocked_feed(fleet: str, folder: str) -> DataFrame:
+        reminder = reminders.where(F.col("fleet") == fleet).select(F.lit(None), EVENT_TIME)
+        return with_watermark(_dropoffs(spark.readStream, fleet, folder).union(reminder), delay)
+
+    trips = reduce(DataFrame.union, starmap(clocked_feed, folders.items()))
     counts = flatten_window(trips.groupBy(time_window(width)).agg(*fleet_counts()))
-    return sinks.to_folder(counts, output_dir, Run(pace, checkpoint_dir))
+    return sinks.to_folder(counts, output_dir, Run(pace, f"{checkpoint_dir}/query"))
+
+
+def _dropoffs(reader: DataFrameReader | DataStreamReader, fleet: str, folder: str) -> DataFrame:
+    feed = reader.schema(SCHEMAS[f"{fleet}_trips"]).parquet(folder, recursiveFileLookup=True)
+    return with_record_names(feed, fleet).select(F.lit(fleet).alias("taxi_type"), EVENT_TIME)

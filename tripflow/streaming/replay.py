@@ -10,13 +10,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tripflow.storage import files
 from tripflow.storage.workspace import new_folder
 
+# Small row groups let all cores share a delivery that lies in a few files.
+_ROW_GROUP_BYTES = 2**20
+
 
 class Replay:
     """Recorded rows that reach watched folders unchanged, in the order of their ``delivery_no``.
 
     It is also a :class:`~tripflow.streaming.runner.Pace`: a job that runs at this pace settles
     each delivery, watermark and output included, before the next one appears. A delivery appears
-    whole because its folder is renamed into place.
+    whole because its folder is renamed into place. Two folders cannot appear at the same instant,
+    so a job that watches several must use :meth:`restart_per_delivery` instead.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -66,7 +70,8 @@ class Replay:
     def _prepare(self, name: str, rows: DataFrame, columns: list[str], file_format: str) -> str:
         prepared, watched = self.folder(f"prepared/{name}"), self.folder(f"watched/{name}")
         staged = rows.select(*columns, F.col("delivery_no").alias("delivery"))
-        staged.write.partitionBy("delivery").format(file_format).save(prepared)
+        writer = staged.write.partitionBy("delivery").option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.save(prepared, file_format)
         files.make_folder(self._spark, watched)
         for entry in files.list_names(self._spark, prepared):
             if entry.startswith("delivery="):

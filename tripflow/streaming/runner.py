@@ -22,9 +22,10 @@ _SEMANTICS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
 }
 
-# A local disk renames atomically and keeps checksums itself; the default manager would start
-# several shell commands for each checkpoint file.
+# A local disk opens files cheaply, renames atomically and keeps checksums itself. The default
+# checkpoint manager would start several shell commands for each file.
 _LOCAL_DISK = {
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -52,7 +53,7 @@ class Pace(Protocol):
 
 @dataclass(frozen=True)
 class Polling:
-    """Look for new files ``every`` so many seconds, for ``timeout`` seconds or, if None, for good."""
+    """Look for new files ``every`` so many seconds, for ``timeout`` seconds; None for good."""
 
     every: int
     timeout: float | None = 600

@@ -84,7 +84,8 @@ def write_sliding_arrivals(
     delay: int = HOURLY_DELAY,
 ) -> DataFrame:
     """Append each zone's arrivals of the last hour, every ten minutes, as those windows close."""
-    counts = window_count(_arrivals(trips, zones, delay), width, ["zone_id"], "arrival_count", slide)
+    arrivals = _arrivals(trips, zones, delay)
+    counts = window_count(arrivals, width, ["zone_id"], "arrival_count", slide)
     return sinks.to_folder(flatten_window(counts), output_dir, Run(pace, checkpoint_dir, PER_ZONE))
 
 

@@ -131,17 +131,21 @@ def test_csv_lines_are_in_utc_and_the_last_hours_stay_open(spark, folders):
     assert text == "2021-11-07T21:00:00.000Z,2021-11-07T22:00:00.000Z,1\n"
 
 
-def test_a_named_table_grows_across_restarts(spark, folders):
+@pytest.mark.parametrize("catalog_forgets", [False, True])
+def test_a_named_table_grows_across_restarts(spark, folders, catalog_forgets):
+    name = f"trend_{catalog_forgets:d}"
     for clock, point in [("01:00", AT_CITIGROUP), ("06:00", NOWHERE), ("11:00", NOWHERE)]:
         folders.add_lines([trip(at(clock), point)])
+        if catalog_forgets:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
         feed_jobs.write_site_trend_table(
-            spark, folders.watched, "trend", folders.checkpoint, pace=ONCE
+            spark, folders.watched, name, folders.checkpoint, pace=ONCE
         )
-    assert rows(spark.table("trend")) == [
+    assert rows(spark.table(name)) == [
         (at("01:00"), at("01:10"), 0, 1),
         (at("06:00"), at("06:10"), 0, 0),
     ]
-    assert all(name.endswith(".csv") for name in spark.table("trend").inputFiles())
+    assert all(path.endswith(".csv") for path in spark.table(name).inputFiles())
 
 
 def test_the_console_shows_sorted_untruncated_rows_up_to_a_limit(spark, folders, capsys):

@@ -166,7 +166,10 @@ def _list_queries() -> None:
 
 def _read_sites(path: str) -> list[Site]:
     """A JSON list of sites to watch instead of the offices, each with name, label and outline."""
-    return [Site(**site) for site in json.loads(Path(path).read_text(encoding="utf-8"))]
+    try:
+        return [Site(**site) for site in json.loads(Path(path).read_text(encoding="utf-8"))]
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _summary(function: Callable) -> str:

@@ -13,6 +13,7 @@ from tripflow.storage.files import is_on_local_disk
 from tripflow.storage.workspace import is_local, new_folder
 
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
+_MIN_LISTING_TASKS = 16
 
 # Results rest on these: a delivery's windows close without waiting for more input, and a union of
 # streams follows the slowest of them.
@@ -123,11 +124,19 @@ class Run:
         checkpoint_dir = self.checkpoint_dir or new_folder(spark, "checkpoint")
         writer = result.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir)
         disk = _LOCAL_DISK if is_on_local_disk(spark, checkpoint_dir) else {}
-        # A query copies the session's settings when it starts.
-        with session_settings(spark, {**_SEMANTICS, **disk, **self.state.settings(spark)}):
-            query = start(self.pace.trigger(writer))
-        try:
-            self.pace.wait(query)
-        finally:
-            query.stop()
+        own_settings = {**_SEMANTICS, **disk, **self.state.settings(spark)}
+        with session_settings(spark, _listing_settings(spark)):
+            # A query copies the settings when it starts, but its sources go on using the session's.
+            with session_settings(spark, own_settings):
+                query = start(self.pace.trigger(writer))
+            try:
+                self.pace.wait(query)
+            finally:
+                query.stop()
         return query
+
+
+def _listing_settings(spark: SparkSession) -> dict[str, int]:
+    """Look up new files in one task per core. One per file takes longer than reading them."""
+    tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}

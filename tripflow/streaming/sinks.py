@@ -42,12 +42,19 @@ def to_folder(result: DataFrame, folder: str, run: Run, file_format: str = "parq
 def to_table(
     result: DataFrame, table: str, run: Run, file_format: str, folder: str | None = None
 ) -> DataFrame:
-    """:func:`to_folder` for a named table, kept in ``folder`` or else in the warehouse."""
+    """:func:`to_folder` for a named table. A new one is kept in ``folder`` or in the warehouse.
+
+    The place is always stated, so that a session whose catalog has forgotten the table takes up
+    its files again.
+    """
     _require_checkpoint(run)
-    options = {"path": folder} if folder else {}
+    spark, options = result.sparkSession, {}
+    if not spark.catalog.tableExists(table):
+        options["path"] = folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/{table}"
+        files.make_folder(spark, options["path"])
     run(result, "append", lambda writer: writer.toTable(table, file_format, **options))
-    result.sparkSession.catalog.refreshTable(table)
-    return result.sparkSession.table(table)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 def fan_out(*callbacks: BatchCallback) -> BatchCallback:

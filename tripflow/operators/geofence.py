@@ -25,7 +25,7 @@ from tripflow.functions.geometry import (
 )
 from tripflow.operators.skew import BROADCAST_LIMIT_BYTES, salted_join
 from tripflow.operators.stages import compiled_apart
-from tripflow.operators.tiling import EDGE_FIELDS, EDGES_PER_TILE, GRID_LEVELS, tile_fences
+from tripflow.operators.tiling import EDGE_COLUMNS, EDGE_FIELDS, GRID_LEVELS, tile_fences
 from tripflow.storage.workspace import materialize_and_measure
 
 _TILE_BYTES = 256
@@ -53,15 +53,17 @@ class FenceIndex:
         usable = fences.where(is_usable(F.col("ring"))).withColumn(
             "fence_bytes", F.octet_length(F.to_json(F.struct(*columns)))
         )
-        edge_count = F.size("tile_edges")
+        level, corner = F.col("tile_level"), Point(F.col("tile_west"), F.col("tile_south"))
+        cell = _cell_key(corner, level, F.lit(list(GRID_LEVELS))[level])
+        row_bytes = F.expr(f"{_TILE_BYTES} + fence_bytes + {_EDGE_BYTES} * size(tile_more_edges)")
         tiles, measured = materialize_and_measure(
-            tile_fences(usable),
-            levels=F.collect_set("tile_level"),
-            most_edges=F.max(edge_count),
-            size=F.sum(edge_count * _EDGE_BYTES + _TILE_BYTES + F.col("fence_bytes")),
+            tile_fences(usable).withColumn("tile_cell", cell),
+            levels=F.collect_set(level),
+            most_edges=F.max("tile_edge_count"),
+            size=F.sum(row_bytes),
         )
         return cls(
-            tiles=_with_join_columns(tiles.drop("fence_bytes")),
+            tiles=tiles.drop("fence_bytes"),
             fence_columns=tuple(columns),
             levels=tuple(sorted(measured["levels"])) or (0,),
             most_edges=measured["most_edges"] or 0,
@@ -146,29 +148,12 @@ class FenceIndex:
             *ends, turn_y = fields
             return ray_crosses(Edge(*ends), point) != (y > turn_y)
 
-        terms = [
-            flips(*(F.col(f"tile_{field}_{slot}") for field in EDGE_FIELDS))
-            for slot in range(min(self.most_edges, EDGES_PER_TILE))
-        ]
-        if self.most_edges > EDGES_PER_TILE:
-            further = F.slice("tile_edges", EDGES_PER_TILE + 1, self.most_edges)
-            flipping = F.filter(further, lambda edge: flips(*map(edge.getField, EDGE_FIELDS)))
-            terms.append(F.size(flipping) % 2 == 1)
-        return in_square & (F.col("tile_is_plain") | reduce(operator.ne, terms, F.col("tile_odd")))
-
-
-def _with_join_columns(tiles: DataFrame) -> DataFrame:
-    """Add each tile's cell, and its first edges as columns. An edge at infinity flips nothing."""
-    level = F.col("tile_level")
-    corner = Point(F.col("tile_west"), F.col("tile_south"))
-    slots = (
-        f"coalesce(get(tile_edges, {slot}).{field}, double('inf')) AS tile_{field}_{slot}"
-        for slot in range(EDGES_PER_TILE)
-        for field in EDGE_FIELDS
-    )
-    is_plain = "size(tile_edges) <=> 0 AS tile_is_plain"
-    cell = _cell_key(corner, level, F.lit(list(GRID_LEVELS))[level])
-    return tiles.selectExpr("*", is_plain, *slots).withColumn("tile_cell", cell)
+        terms = [flips(*map(F.col, names)) for names in EDGE_COLUMNS[: self.most_edges]]
+        if self.most_edges > len(EDGE_COLUMNS):
+            more = F.filter("tile_more_edges", lambda edge: flips(*map(edge.getField, EDGE_FIELDS)))
+            terms.append(F.size(more) % 2 == 1)
+        is_wholly_inside = F.col("tile_edge_count") == 0
+        return in_square & (is_wholly_inside | reduce(operator.ne, terms, F.col("tile_odd")))
 
 
 def _probes(rows: DataFrame, point: Point, cell: Column) -> DataFrame:

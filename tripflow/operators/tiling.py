@@ -28,19 +28,27 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Cells per degree of each grid level, finest first. Powers of two keep cell borders exact.
 GRID_LEVELS = (4096.0, 256.0, 16.0, 1.0)
+
+# A tile's first edges are plain columns, one group per edge; any others go in ``tile_more_edges``.
 EDGES_PER_TILE = 4
+EDGE_FIELDS = ["x1", "y1", "x2", "y2", "turn_y"]
+EDGE_COLUMNS = [[f"tile_{field}_{slot}" for field in EDGE_FIELDS] for slot in range(EDGES_PER_TILE)]
 
 _MAX_CELLS_ACROSS = 192
 # Only rings with more edges than this in a cell of the second grid are worth a look in the first.
 _DENSE_EDGES_PER_CELL = 64
 _MAX_TILES_ACROSS_CELL = 1024
 _TILES_PER_CHUNK = 200_000
-EDGE_FIELDS = ["x1", "y1", "x2", "y2", "turn_y"]
-_TILE_SCHEMA = (
-    "tile_level int not null, tile_west double not null, tile_south double not null,"
-    " tile_size double not null, tile_odd boolean not null,"
-    f" tile_edges array<struct<{', '.join(f'{name}: double not null' for name in EDGE_FIELDS)}>>"
-)
+_TILE_COLUMNS = [
+    "tile_level int",
+    "tile_west double",
+    "tile_south double",
+    "tile_size double",
+    "tile_odd boolean",
+    "tile_edge_count bigint",
+    *(f"{name} double" for names in EDGE_COLUMNS for name in names),
+    f"tile_more_edges array<struct<{', '.join(f'{field}: double' for field in EDGE_FIELDS)}>>",
+]
 
 
 def tile_fences(fences: DataFrame) -> DataFrame:
@@ -57,8 +65,8 @@ def tile_fences(fences: DataFrame) -> DataFrame:
                 for chunk in _chunks(batch):
                     yield from _tiles(chunk)
 
-    schema = StructType([*fences.drop("ring").schema, *StructType.fromDDL(_TILE_SCHEMA)])
-    return fences.mapInArrow(tile_batches, schema)
+    added = StructType.fromDDL(", ".join(f"{column} not null" for column in _TILE_COLUMNS))
+    return fences.mapInArrow(tile_batches, StructType([*fences.drop("ring").schema, *added]))
 
 
 def _chunks(fences: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -83,12 +91,16 @@ def _root_tiles(edges: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
     is_dense = np.bincount(owner) > _DENSE_EDGES_PER_CELL * (1 + extent * GRID_LEVELS[1])
     level = np.maximum(level, ~is_dense)
     half = 2 ** np.ceil(np.log2(np.maximum(extent * 1.01, 1 / np.take(GRID_LEVELS, level))))
-    west, south = np.floor(low / half) * half
+    west, south = np.floor_divide(low, half) * half
     return level, west, south, 2 * half, pad
 
 
 def _tiles(fences: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Quarter the tiles of all fences together, giving out the finished ones at each depth."""
+    """Quarter the tiles of all fences together, giving out the finished ones at each depth.
+
+    ``fence``, ``odd``, ``size``, ``west`` and ``south`` have one entry per unfinished tile;
+    ``edges``, ``turn_y`` and ``tile`` have one per edge that passes through such a tile.
+    """
     edges, tile = edge_arrays(fences["ring"])
     level, west, south, size, pad = _root_tiles(edges, tile)
     has_length = (edges[:2] != edges[2:]).any(0)
@@ -116,21 +128,15 @@ def _tiles(fences: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         needed = odd | (edge_count > 0)
 
         done = needed & ~split
-        own = passes & done[tile]
-        own_edges = pa.StructArray.from_arrays([*edges[:, own], new_turn_y[own]], EDGE_FIELDS)
-        offsets = np.r_[0, np.cumsum(edge_count[done])]
-        carried = fences.drop_columns(["ring"]).take(fence[done])
-        yield pa.record_batch(
-            {
-                **dict(zip(carried.column_names, carried.columns)),
-                "tile_level": level[fence[done]].astype(np.int32),
-                "tile_west": west[done],
-                "tile_south": south[done],
-                "tile_size": size[done],
-                "tile_odd": odd[done],
-                "tile_edges": pa.ListArray.from_arrays(offsets, own_edges),
-            }
-        )
+        if done.any():
+            own = passes & done[tile]
+            carried = fences.drop_columns(["ring"]).take(fence[done])
+            squares = (level[fence].astype(np.int32), west, south, size, odd, edge_count)
+            own_edges = _edge_columns(np.vstack([edges[:, own], new_turn_y[own]]), edge_count[done])
+            yield pa.record_batch(
+                [*carried.columns, *(values[done] for values in squares), *own_edges],
+                [*carried.column_names, *(column.split()[0] for column in _TILE_COLUMNS)],
+            )
 
         left = needed & split
         own = passes & left[tile]
@@ -155,3 +161,17 @@ def _classify(
     to_the_west = np.maximum(from_x, to_x) < x - reach
     turn_y = np.where(x1 > x + reach, y1, np.where(x2 > x + reach, y2, np.inf))
     return beside & ~to_the_east & ~to_the_west, to_the_east & ((y > y1) != (y > y2)), turn_y
+
+
+def _edge_columns(fields: np.ndarray, counts: np.ndarray) -> list:
+    """Lay out the edges of consecutive tiles. A slot left at infinity changes no parity."""
+    tile = np.repeat(np.arange(len(counts)), counts)
+    slot = np.arange(len(tile)) - (np.cumsum(counts) - counts)[tile]
+    fits = slot < EDGES_PER_TILE
+    slots = np.full((EDGES_PER_TILE, len(EDGE_FIELDS), len(counts)), np.inf)
+    slots[slot[fits], :, tile[fits]] = fields[:, fits].T
+    more = pa.ListArray.from_arrays(
+        np.r_[0, np.cumsum(np.maximum(counts - EDGES_PER_TILE, 0))],
+        pa.StructArray.from_arrays(list(fields[:, ~fits]), EDGE_FIELDS),
+    )
+    return [*slots.reshape(-1, len(counts)), more]

@@ -50,3 +50,20 @@ def test_the_ingested_feed_drives_the_zone_jobs(spark, tmp_path):
     ]:
         cli.main([*command.split(), *(f"{tmp_path}/{name}" for name in folders), "--once"], spark)
     assert rows(spark.read.parquet(f"{tmp_path}/sent")) == [(3, at("08:00"), 10, 0)]
+
+
+@pytest.mark.parametrize(
+    ("command", "row_count"),
+    [
+        ("quarantine-lines {0}/trip_lines.parquet {0}/out", 2),
+        ("merge-delivery {0}/out {0}/taxi_trips.parquet 2", 1),
+        ("reconcile-late-lines {0}/out {0}/trip_lines.parquet {0}/late", 1),
+        ("backfill-daily-zone-counts {0}/out {0}/taxi_trips.parquet {0}/zones.parquet 2", 1),
+    ],
+)
+def test_stored_tables_can_be_maintained(spark, tmp_path, command, row_count):
+    trips = [trip(at("09:00")), trip(at("01:00"), delivery_no=2)]
+    lines = [{"delivery_no": record["delivery_no"], "line_text": line(record)} for record in trips]
+    write_tables(tmp_path, taxi_trips=trips, trip_lines=lines, zones=[zone(3, square(ELSEWHERE))])
+    cli.main([word.format(tmp_path) for word in command.split()], spark)
+    assert spark.read.parquet(f"{tmp_path}/out", recursiveFileLookup=True).count() == row_count

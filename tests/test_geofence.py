@@ -6,12 +6,12 @@ from random import Random
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.made_up import frame, ring, rows, square, star, trip, zone
+from tripflow.functions.clock import shifted
 from tripflow.functions.geometry import outline_holds
 from tripflow.functions.trips import dropoff_point
-from tripflow.operators.events import match_events, sound_events
+from tripflow.operators.events import event_attendance, match_events, sound_events
 from tripflow.operators.geofence import FenceIndex
 from tripflow.operators.nearest import nearest_zones
 from tripflow.operators.skew import BROADCAST_LIMIT_BYTES
@@ -132,6 +132,13 @@ def test_events_match_the_same_trips_beyond_the_broadcast_limit(spark, awkward_d
     assert rows(match_events(trips, events, broadcast_limit=0), "event_id", "trip_id") == broadcast
 
 
+def test_attendance_is_the_same_when_busy_spots_are_matched_as_crowds(spark, awkward_dir):
+    trips, events = read_trips(spark, awkward_dir), read_events(spark, awkward_dir)
+    off_beat = events.withColumns({time: shifted(time, 77) for time in ("starts_at", "ends_at")})
+    one_by_one = rows(event_attendance(trips, off_beat))
+    assert rows(event_attendance(trips, off_beat, busy_spot_rows=10)) == one_by_one
+
+
 def test_nearest_zones_are_the_same_beyond_the_broadcast_limit(spark, awkward_dir):
     trips, zones = read_trips(spark, awkward_dir), read_zones(spark, awkward_dir, "building")
     assert rows(nearest_zones(trips, zones, broadcast_limit=0)) == rows(nearest_zones(trips, zones))

@@ -108,7 +108,7 @@ def test_a_backfill_touches_only_the_affected_days_and_can_be_rerun(spark, tmp_p
     corrections.store_daily_zone_counts(table, trips.where("delivery_no = 1"), zones)
     untouched = files_of(tmp_path, "2021-11-07")
     for _ in range(2):
-        corrections.backfill_daily_zone_counts(table, trips, zones, late_delivery_no=2)
+        corrections.backfill_daily_zone_counts(table, trips, zones, delivery_no=2)
         assert rows(table.read()) == [
             (1, 1, 1, False, date(2021, 11, 7)),
             (1, 2, 1, True, date(2021, 11, 8)),

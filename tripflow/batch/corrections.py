@@ -54,20 +54,20 @@ def published_hours(spark: SparkSession, folder: str) -> DatedTable:
     return DatedTable(spark, folder, _HOURS_SCHEMA)
 
 
-def store_published_hours(table: DatedTable, feed: RecordedFeed) -> None:
-    """Fill the table with the hours as the stream published them, late lines left out."""
+def store_published_hours(hours: DatedTable, feed: RecordedFeed) -> None:
+    """Store the hours as the stream published them, late lines left out."""
     as_published = {
         "late_count": F.lit(0).cast("long"),
         "corrected_count": F.col("published_count"),
         "last_late_delivery_no": F.lit(None).cast("int"),
     }
-    table.replace_dates(feed.closed_hours.where("published_count > 0").withColumns(as_published))
+    hours.replace_dates(feed.closed_hours.where("published_count > 0").withColumns(as_published))
 
 
-def reconcile_late_lines(table: DatedTable, feed: RecordedFeed, late_dir: str) -> None:
-    """Keep the dropped lines in ``late_dir`` and correct their hours. A rerun changes nothing."""
-    DatedTable(table.spark, late_dir, feed.late_lines.schema).replace_dates(feed.late_lines)
-    table.upsert(feed.closed_hours.where("late_count > 0"), ["window_start"])
+def reconcile_late_lines(hours: DatedTable, feed: RecordedFeed, late_dir: str) -> None:
+    """Keep the lines dropped as late and correct their hours. A rerun changes nothing."""
+    DatedTable(hours.spark, late_dir, feed.late_lines.schema).replace_dates(feed.late_lines)
+    hours.upsert(feed.closed_hours.where("late_count > 0"), ["window_start"])
 
 
 def daily_zone_counts(spark: SparkSession, folder: str) -> DatedTable:
@@ -75,22 +75,22 @@ def daily_zone_counts(spark: SparkSession, folder: str) -> DatedTable:
     return DatedTable(spark, folder, _DAYS_SCHEMA)
 
 
-def store_daily_zone_counts(table: DatedTable, trips: DataFrame, zones: FenceIndex) -> None:
-    """Fill the table from ``trips``."""
-    table.replace_dates(_count_days(_dated(trips), zones, late_delivery_no=None))
+def store_daily_zone_counts(counts: DatedTable, records: DataFrame, zones: FenceIndex) -> None:
+    """Store the arrivals per zone and date."""
+    counts.replace_dates(_count_days(_dated(records), zones, late_delivery_no=None))
 
 
 def backfill_daily_zone_counts(
-    table: DatedTable, trips: DataFrame, zones: FenceIndex, late_delivery_no: int
+    counts: DatedTable, records: DataFrame, zones: FenceIndex, delivery_no: int
 ) -> None:
-    """Recount, from all ``trips``, just the dates on which one delivery has an arrival.
+    """Recount, from all records, just the dates on which one late delivery has an arrival.
 
-    The counts come from the trips and not from the table, so a rerun gives the same table.
+    Nothing is taken from the stored counts, so a rerun gives the same table.
     """
-    dated = _dated(trips)
-    late = zones.match(dated.where(F.col("delivery_no") == late_delivery_no), dropoff_point())
-    affected = dated.where(on_days(EVENT_TIME, table.days_of(late)))
-    table.replace_dates(_count_days(affected, zones, late_delivery_no))
+    dated = _dated(records)
+    late = zones.match(dated.where(F.col("delivery_no") == delivery_no), dropoff_point())
+    affected = dated.where(on_days(EVENT_TIME, counts.days_of(late)))
+    counts.replace_dates(_count_days(affected, zones, delivery_no))
 
 
 def _dated(trips: DataFrame) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.clock import utc_date
 from tripflow.functions.trips import EVENT_TIME
-from tripflow.sources.layouts import RECORD_COLUMNS, RECORD_TYPES
+from tripflow.sources.layouts import RECORD_COLUMNS, RECORD_SCHEMA
 from tripflow.storage.dated_table import DatedTable
 
 _SCHEMA = (
     "trip_id bigint, first_delivery_no int, copy_count bigint, last_received_at timestamp,"
-    f" delivery_nos array<int>, {', '.join(map(' '.join, RECORD_TYPES.items()))}, dropoff_date date"
+    f" delivery_nos array<int>, {RECORD_SCHEMA}, dropoff_date date"
 )
 
 

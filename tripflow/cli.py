@@ -13,12 +13,14 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tripflow.batch.feed import load_feed, write_feed_reports
+from tripflow.batch import corrections
+from tripflow.batch.feed import load_feed, quarantine_lines, write_feed_reports
+from tripflow.batch.trip_store import merge_delivery, trip_store
 from tripflow.operators.zones import index_zones
 from tripflow.plans.catalogue import QUERIES
 from tripflow.session import build_session
 from tripflow.sources.sites import Site
-from tripflow.sources.tables import SCHEMAS, watch_table
+from tripflow.sources.tables import read_table_at, watch_table
 from tripflow.streaming import feed_jobs, zone_jobs
 from tripflow.streaming.cooldown import write_notifications
 from tripflow.streaming.event_matches import write_event_matches
@@ -49,6 +51,12 @@ JOBS = (
     write_fleet_counts,
     load_feed,
     write_feed_reports,
+    quarantine_lines,
+    merge_delivery,
+    corrections.store_published_hours,
+    corrections.reconcile_late_lines,
+    corrections.store_daily_zone_counts,
+    corrections.backfill_daily_zone_counts,
 )
 
 _HELP = {
@@ -58,6 +66,14 @@ _HELP = {
     "trips": "a watched folder of Parquet trip records",
     "events": "a watched folder of Parquet event zones",
     "zones": "the Parquet table of zones",
+    "records": "the Parquet table of trip records",
+    "lines": "the Parquet table of archived feed lines",
+    "feed": "the Parquet table of archived feed lines",
+    "store": "the folder of the table of distinct records",
+    "hours": "the folder of the table of published hours",
+    "counts": "the folder of the table of daily zone arrivals",
+    "delivery_no": "the number of the delivery",
+    "late_dir": "the folder for the lines that came too late",
     "output_dir": "the folder to write to",
     "checkpoint_dir": "where the job keeps its progress",
     "table": "the name of the table to write to",
@@ -77,7 +93,13 @@ _HELP = {
 _OPENERS: dict[str, Callable[[SparkSession, str], object]] = {
     "trips": partial(watch_table, name="taxi_trips"),
     "events": partial(watch_table, name="event_zones"),
-    "zones": lambda spark, path: index_zones(spark.read.schema(SCHEMAS["zones"]).parquet(path)),
+    "zones": lambda spark, path: index_zones(read_table_at(spark, path, "zones")),
+    "records": partial(read_table_at, name="taxi_trips"),
+    "lines": partial(read_table_at, name="trip_lines"),
+    "feed": lambda spark, path: corrections.RecordedFeed(read_table_at(spark, path, "trip_lines")),
+    "store": trip_store,
+    "hours": corrections.published_hours,
+    "counts": corrections.daily_zone_counts,
 }
 
 
@@ -113,13 +135,14 @@ def _parser() -> argparse.ArgumentParser:
             formatter_class=argparse.ArgumentDefaultsHelpFormatter,
         )
         for parameter in inspect.signature(job).parameters.values():
-            _add_argument(command, parameter.name, parameter.default)
+            _add_argument(command, parameter)
         command.set_defaults(command=partial(_run_job, job))
     return parser
 
 
-def _add_argument(command: argparse.ArgumentParser, name: str, default: object) -> None:
-    add = command.add_argument
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    add, name, default = command.add_argument, parameter.name, parameter.default
+    kind = int if parameter.annotation is int else str
     if name == "pace":
         add("--every", type=int, default=default.every, help="seconds between looks for new files")
         add("--timeout", type=float, default=default.timeout, help="seconds to run; 0 for no end")
@@ -130,9 +153,8 @@ def _add_argument(command: argparse.ArgumentParser, name: str, default: object)
     elif name == "sites":
         add("--sites", type=_read_sites, default=argparse.SUPPRESS, help=_summary(_read_sites))
     elif name in _HELP and default is inspect.Parameter.empty:
-        add(name, help=_HELP[name])
+        add(name, type=kind, help=_HELP[name])
     elif name in _HELP:
-        kind = str if default is None else type(default)
         add("--" + name.replace("_", "-"), type=kind, default=default, help=_HELP[name])
 
 

@@ -33,19 +33,18 @@ def learn_outlines(
     """Each usable zone with its ``stop_count``, its ``drawn_ring`` and a learned ``ring``.
 
     A drop-off within ``reach_m`` of one or more zones' boxes is a stop for the one whose centre is
-    nearest. The new outline is the octagon that leaves out ``trimmed_share`` of the stops on each
-    of its sides. A zone with under ``min_stops`` stops keeps its outline.
+    nearest. The new outline is the octagon that leaves out at least ``trimmed_share`` of the stops
+    on each of its sides. A zone with under ``min_stops`` stops keeps its outline.
     """
     drawn = zones.where(is_usable(F.col("ring"))).select("zone_id", "ring")
     east, north = F.col("east"), F.col("north")
     axes = {"x": east, "y": north, "rising": east + north, "falling": east - north}
-    shares, count = [trimmed_share, 1 - trimmed_share], F.col("count")
     extents = (
         _stop_histogram(trips, drawn, reach_m)
         .groupBy("zone_id")
         .agg(
             F.sum("count").alias("stop_count"),
-            *(F.percentile(axis, shares, count).alias(name) for name, axis in axes.items()),
+            *(_extent(axis, trimmed_share).alias(name) for name, axis in axes.items()),
         )
     )
     stop_count = F.coalesce("stop_count", F.lit(0))
@@ -104,6 +103,18 @@ def _stop_histogram(trips: DataFrame, zones: DataFrame, reach_m: float) -> DataF
     return stops.groupBy(F.col("own_id").alias("zone_id"), "east", "north").count()
 
 
+def _extent(position: Column, trimmed_share: float) -> Column:
+    """An aggregate: from where to where the stops lie along one axis.
+
+    Passing traffic is spread thinly over the whole reach, so the extent also ends one
+    interquartile range beyond the quartiles.
+    """
+    shares = [trimmed_share, 0.25, 0.75, 1 - trimmed_share]
+    quantiles = F.percentile(position, shares, F.col("count"))
+    first, lower, upper, last = (quantiles[at] for at in range(len(shares)))
+    return F.array(F.greatest(first, 2 * lower - upper), F.least(last, 2 * upper - lower))
+
+
 def _octagon(centre: Point) -> Column:
     """The box of the ``x`` and ``y`` extents, one step wider, with its corners cut diagonally."""
     sides = {

@@ -2,6 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +10,9 @@ from tripflow.functions.clock import hour_of_day
 from tripflow.functions.trips import EVENT_TIME
 from tripflow.storage.workspace import materialize
 
-_MAX_STARTS = 20
+_MAX_STARTS = 8
+# A grouping is good enough if it leaves at most this share of the variance within the groups.
+_GOOD_COST_SHARE = 0.8
 
 
 def daily_profiles(arrivals: DataFrame, min_arrivals: int) -> DataFrame:
@@ -46,10 +49,21 @@ def group_profiles(profiles: DataFrame, group_count: int) -> DataFrame:
 
 
 def _k_means(points: DataFrame, group_count: int) -> DataFrame:
-    """Run k-means until no point changes sides, starting over if a group has run empty."""
+    """Run k-means until no point changes sides, and again from other starts while the fit is poor.
+
+    A start can spend its groups on a few outliers, or leave one of them empty.
+    """
+    variances = Summarizer.variance(F.col("features"))
+    count, variance = points.agg(F.count("*"), variances).first()
+    good_cost = _GOOD_COST_SHARE * (count - 1) * variance.toArray().sum()
+    fits = []
     for seed in range(_MAX_STARTS):
         k_means = KMeans(k=group_count, seed=seed, tol=0.0, maxIter=1000, predictionCol="group")
         fitted = k_means.fit(points)
         if sum(size > 0 for size in fitted.summary.clusterSizes) == group_count:
-            return fitted.transform(points)
-    raise RuntimeError(f"no {group_count} non-empty groups were found in {_MAX_STARTS} starts")
+            fits.append(fitted)
+            if fitted.summary.trainingCost <= good_cost:
+                break
+    if not fits:
+        raise RuntimeError(f"no {group_count} non-empty groups were found in {_MAX_STARTS} starts")
+    return min(fits, key=lambda fitted: fitted.summary.trainingCost).transform(points)

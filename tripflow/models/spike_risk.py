@@ -11,6 +11,8 @@ from tripflow.models.linear import training_table, weighted_sum
 from tripflow.operators.spikes import DOUBLING, SpikeRule
 from tripflow.storage.workspace import materialize
 
+_SIGNS = ("previous", "before_previous", "usual_count", "usual_spikes", "within_reach")
+
 
 def spike_probabilities(
     series: DataFrame, training_end: datetime, rule: SpikeRule = DOUBLING
@@ -18,7 +20,8 @@ def spike_probabilities(
     """For each window from ``training_end`` on, ``is_spike`` and the chance given beforehand.
 
     ``series`` has an ``arrival_count`` for every zone and window. A logistic regression weighs the
-    build-up in the two windows before against what the zone did at that time on training days.
+    build-up in the two windows before, what the zone did at that time on training days, and how
+    near that usual count comes to the count that would now be a spike.
     """
     count, is_training = F.col("arrival_count"), F.col("window_start") < instant(training_end)
     in_order = Window.partitionBy("zone_id").orderBy("window_start")
@@ -30,23 +33,25 @@ def spike_probabilities(
         total, days = (F.sum(part).over(same_time) - part for part in (known, counted))
         return F.zeroifnull(F.try_divide(total, days))
 
-    previous = F.lag(count, 1, 0).over(in_order)
-    signs = {
-        "previous": previous,
-        "before_previous": F.lag(count, 2, 0).over(in_order),
-        "usual_count": on_other_days(count),
-        "usual_spikes": 10 * on_other_days(F.col("is_spike").cast("int")),
-    }
-    banded = {name: F.rint(2 * F.log2(1 + sign)) for name, sign in signs.items()}
-    labelled = series.withColumn("is_spike", count >= rule.threshold(previous))
-    windows = materialize(labelled.withColumns(banded))
+    previous, usual = F.col("previous"), F.col("usual_count")
+    described = (
+        series.withColumn("previous", F.lag(count, 1, 0).over(in_order))
+        .withColumn("before_previous", F.lag(count, 2, 0).over(in_order))
+        .withColumn("is_spike", count >= rule.threshold(previous))
+        .withColumn("usual_count", on_other_days(count))
+        .withColumn("usual_spikes", 10 * on_other_days(F.col("is_spike").cast("int")))
+        .withColumn("within_reach", 10 * usual / rule.threshold(previous))
+    )
+    banded = {name: F.rint(2 * F.log2(1 + F.col(name))) for name in _SIGNS}
+    windows = materialize(described.withColumns(banded))
 
     label = F.col("is_spike").cast("int").alias("label")
-    groups = windows.where(is_training).groupBy(*signs, label).agg(F.count("*").alias("weight"))
-    table = training_table(groups, F.array(*signs))
+    groups = windows.where(is_training).groupBy(*_SIGNS, label).agg(F.count("*").alias("weight"))
+    table = training_table(groups, F.array(*_SIGNS))
     log_odds = F.lit(0.0)
     if table is not None:
         fitted = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4).fit(table)
-        log_odds = fitted.intercept + weighted_sum(map(F.col, signs), fitted.coefficients.toArray())
+        weights = fitted.coefficients.toArray()
+        log_odds = fitted.intercept + weighted_sum(map(F.col, _SIGNS), weights)
     probability = (1 / (1 + F.exp(-log_odds))).alias("spike_probability")
     return windows.where(~is_training).select("zone_id", "window_start", "is_spike", probability)

@@ -4,6 +4,8 @@ Joins are keyed on a slot of time as well as on a grid cell, so a trip meets onl
 own place and hours. Long periods use wider slots, which bounds how often an event is copied.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +15,15 @@ from tripflow.functions.rings import rings_overlap
 from tripflow.functions.trips import EVENT_TIME, dropoff_point
 from tripflow.operators.geofence import FenceIndex
 from tripflow.operators.records import timed_trips
-from tripflow.operators.skew import BROADCAST_LIMIT_BYTES, salted_join
+from tripflow.operators.skew import BROADCAST_LIMIT_BYTES, salted_join, split_hot_rows
 from tripflow.storage.workspace import materialize_and_measure
 
 _CROWD_SECONDS = 5 * MINUTE
+_SPOT = ("dropoff_longitude", "dropoff_latitude")
+_CROWD_KEYS = (EVENT_TIME, *_SPOT)
+_BORDERS = ("early_from", "opens_at", "ends_at")
+
+# The boxes of level 0, how many of them an event may span, and how each level widens them.
 _SLOT_SECONDS = 4 * HOUR
 _MAX_SLOTS = 32
 _CELL_DEGREES = 1 / 256
@@ -58,12 +65,14 @@ def match_events(
     ).drop("slot")
 
 
-def event_attendance(trips: DataFrame, events: DataFrame, lead: int = HOUR) -> DataFrame:
+def event_attendance(
+    trips: DataFrame, events: DataFrame, lead: int = HOUR, busy_spot_rows: int = 20_000
+) -> DataFrame:
     """Per event, the arrivals during it, the first of them, and those ``lead`` seconds before.
 
-    Drop-offs at one spot within a few minutes are matched as one crowd, so that a taxi rank is not
-    multiplied by all the events that cover it. A crowd is taken apart again only for an event that
-    begins or ends in the midst of it.
+    Drop-offs at a busy spot within a few minutes are matched as one crowd, so that a taxi rank is
+    not multiplied by all the events that cover it. A crowd is taken apart again only for an event
+    that begins or ends in the midst of it. Every other drop-off is a crowd of one.
     """
     early_from = shifted("starts_at", -lead)
     fences = _distinct_sound_events(events).withColumns(
@@ -73,38 +82,27 @@ def event_attendance(trips: DataFrame, events: DataFrame, lead: int = HOUR) -> D
             "starts_at": window_start(early_from, _CROWD_SECONDS),
         }
     )
-    crowd = [EVENT_TIME, "dropoff_longitude", "dropoff_latitude"]
-    dropoffs = timed_trips(trips).withColumns(
-        {"time": F.col(EVENT_TIME), EVENT_TIME: window_start(EVENT_TIME, _CROWD_SECONDS)}
-    )
-    extent = [F.count("*").alias("size"), F.min("time").alias("first"), F.max("time").alias("last")]
-
-    stages = ["early_from", "opens_at", "ends_at"]
-    first_stage, last_stage = (
-        sum((F.col(time) >= F.col(stage)).cast("int") for stage in stages)
-        for time in ("first", "last")
-    )
-    stage = F.when(first_stage == last_stage, first_stage)
-    tallies = [
-        F.sum(F.when(stage == 2, F.col("size"))).alias("arrival_count"),
-        F.sum(F.when(stage == 1, F.col("size"))).alias("early_count"),
-        F.min(F.when(stage == 2, F.col("first"))).alias("first_arrival"),
-    ]
-    cut_crowd = {name: f"cut_{name}" for name in crowd}
-    cut = (F.when(stage.isNull(), F.col(name)).alias(alias) for name, alias in cut_crowd.items())
-    is_cut = F.isnotnull(cut_crowd[EVENT_TIME])
-    tallied, measured = materialize_and_measure(
-        match_events(dropoffs.groupBy(*crowd).agg(*extent), fences)
-        .groupBy("event_id", *stages, *cut)
-        .agg(*tallies),
-        cuts=F.count_if(is_cut),
+    dropoffs = timed_trips(trips).select(*_CROWD_KEYS)
+    busy, scattered = split_hot_rows(dropoffs, _SPOT, busy_spot_rows)
+    time = F.col(EVENT_TIME)
+    singles = scattered.withColumns({"size": F.lit(1), "first": time, "last": time})
+
+    is_cut = _borders_passed("first") != _borders_passed("last")
+    cut_keys = {name: f"cut_{name}" for name in _CROWD_KEYS}
+    tallies, measured = materialize_and_measure(
+        match_events(_crowds(busy).unionByName(singles), fences)
+        .withColumns({cut: F.when(is_cut, F.col(name)) for name, cut in cut_keys.items()})
+        .groupBy("event_id", *_BORDERS, is_cut.alias("is_cut"), *cut_keys.values())
+        .agg(*_tallies()),
+        cut_crowds=F.count_if("is_cut"),
     )
-    if measured["cuts"]:
-        moments = dropoffs.groupBy(*crowd, "time").agg(*extent)
-        parted = salted_join(moments, tallied.where(is_cut), cut_crowd, F.lit(True))
-        tallied = tallied.unionByName(parted.groupBy("event_id").agg(*tallies), True)
+    counted = tallies.where("NOT is_cut")
+    if measured["cut_crowds"]:
+        moments = salted_join(_crowds(busy, "time"), tallies.where("is_cut"), cut_keys)
+        recounted = moments.groupBy("event_id").agg(*_tallies())
+        counted = counted.unionByName(recounted, allowMissingColumns=True)
     return (
-        tallied.unionByName(events.select("event_id"), allowMissingColumns=True)
+        counted.unionByName(events.select("event_id"), allowMissingColumns=True)
         .groupBy("event_id")
         .agg(
             *(F.zeroifnull(F.sum(name)).alias(name) for name in ("arrival_count", "early_count")),
@@ -113,6 +111,31 @@ def event_attendance(trips: DataFrame, events: DataFrame, lead: int = HOUR) -> D
     )
 
 
+def _crowds(dropoffs: DataFrame, *finer_keys: str) -> DataFrame:
+    """The ``size``, ``first`` and ``last`` time of the drop-offs per spot and few minutes."""
+    times = {"time": F.col(EVENT_TIME), EVENT_TIME: window_start(EVENT_TIME, _CROWD_SECONDS)}
+    return (
+        dropoffs.withColumns(times)
+        .groupBy(*_CROWD_KEYS, *finer_keys)
+        .agg(F.count("*").alias("size"), F.min("time").alias("first"), F.max("time").alias("last"))
+    )
+
+
+def _borders_passed(time: str) -> Column:
+    """1 for a time in the run-up to the joined event, 2 during it, and 0 or 3 outside both."""
+    return sum((F.col(time) >= F.col(border)).cast("int") for border in _BORDERS)
+
+
+def _tallies() -> list[Column]:
+    """An event's figures from crowds that none of its borders cuts."""
+    passed = _borders_passed("first")
+    return [
+        F.sum(F.when(passed == 2, F.col("size"))).alias("arrival_count"),
+        F.sum(F.when(passed == 1, F.col("size"))).alias("early_count"),
+        F.min(F.when(passed == 2, F.col("first"))).alias("first_arrival"),
+    ]
+
+
 def event_conflicts(events: DataFrame) -> DataFrame:
     """The pairs of events whose periods and rings both overlap.
 
@@ -134,7 +157,7 @@ def event_conflicts(events: DataFrame) -> DataFrame:
     visits = boxed.withColumn("level", F.explode(F.lit(list(used["levels"]) or [0])))
     guests = _spread_over_boxes(visits.where("level >= own_level"), "guest")
 
-    def common(extreme, name: str) -> Column:
+    def common(extreme: Callable, name: str) -> Column:
         return extreme(f"guest_{name}", f"host_{name}")
 
     west, south, start = (common(F.greatest, name) for name in ("west", "south", "starts_at"))

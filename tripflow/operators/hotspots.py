@@ -53,8 +53,26 @@ def hotspot_scores(
     mean = sums["plain"] / size
     deviation = math.sqrt(max(sums["squared"] / size - mean**2, 0))
 
+    neighbours = F.col("neighbours")
+    standard_error = deviation * F.sqrt(neighbours * (size - neighbours) / max(size - 1, 1))
+    score = F.try_divide(F.col("neighbourhood_count") - mean * neighbours, standard_error)
+    order = [F.desc("score"), *axes]
+    scored = _neighbourhoods(counts, axes).withColumn("score", score).where("score IS NOT NULL")
+    best = scored.orderBy(*order).limit(top)
+    return best.select(
+        F.row_number().over(Window.orderBy(*order)).alias("hotspot_rank"),
+        "cell_x",
+        "cell_y",
+        F.timestamp_seconds(F.col("hour") * HOUR).alias("window_start"),
+        "neighbourhood_count",
+        "score",
+    )
+
+
+def _neighbourhoods(counts: DataFrame, axes: dict[str, range]) -> DataFrame:
+    """Every cell of the cube, with how many ``neighbours`` it has and what they count in all."""
     # Each count is spread over its neighbours, and a cube of zeros brings in the empty cells.
-    cube = trips.sparkSession.range(1).select(F.lit(0).alias("count"))
+    cube = counts.sparkSession.range(1).select(F.lit(0).alias("count"))
     spread, neighbours = counts, F.lit(1).cast("long")
     for axis, cells in axes.items():
         at, first, last = F.col(axis), F.lit(cells[0]), F.lit(cells[-1])
@@ -62,27 +80,8 @@ def hotspot_scores(
         cube = cube.withColumn(axis, F.explode(F.sequence(first, last)))
         spread = spread.withColumn(axis, F.explode(F.sequence(low, high)))
         neighbours *= high - low + 1
-
-    standard_error = deviation * F.sqrt(neighbours * (size - neighbours) / max(size - 1, 1))
-    score = F.try_divide(F.col("neighbourhood_count") - mean * neighbours, standard_error)
-    order = [F.desc("score"), *axes]
-    return (
-        spread.unionByName(cube)
-        .groupBy(*axes)
-        .agg(F.sum("count").alias("neighbourhood_count"))
-        .withColumn("score", score)
-        .where("score IS NOT NULL")
-        .orderBy(*order)
-        .limit(top)
-        .select(
-            F.row_number().over(Window.orderBy(*order)).alias("hotspot_rank"),
-            "cell_x",
-            "cell_y",
-            F.timestamp_seconds(F.col("hour") * HOUR).alias("window_start"),
-            "neighbourhood_count",
-            "score",
-        )
-    )
+    total = F.sum("count").alias("neighbourhood_count")
+    return spread.unionByName(cube).groupBy(*axes).agg(total).withColumn("neighbours", neighbours)
 
 
 def dense_cell_clusters(

@@ -21,7 +21,7 @@ from tripflow.operators.skew import BROADCAST_LIMIT_BYTES, look_up
 from tripflow.storage.workspace import materialize
 
 # Cells per degree at each step of the search. At the first, four cells cover the globe.
-_GRIDS = (2**-8, 2**2, 2**6, 2**9)
+_GRIDS = (2**-8, 2**2, 2**5, 2**8, 2**10)
 _CANDIDATE_BYTES = 64
 
 

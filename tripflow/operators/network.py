@@ -22,6 +22,7 @@ _STEPS_PER_CHECK = 6
 _MIXED_CHECKS = 20
 # Below every cell number. Cabs that jump pass through this extra node on their way.
 _JUMP_NODE = -(2**62)
+_JUMP_NODE_KEEPS = 0.25
 # A chain's seconds and its number of links share one integer, so that a minimum orders by both.
 _LINK_COUNT_BITS = 24
 
@@ -66,7 +67,11 @@ def open_network(links: DataFrame, broadcast_limit: int) -> Iterator[Network]:
     partitions = min(link_count // _LINKS_PER_PARTITION + 1, most)
     links = links.repartition(partitions, "target")
     # Sizes are known by now, and planning anew after each step would cost more than the step.
-    fixed_plan = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": partitions}
+    fixed_plan = {
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.broadcastTimeout": -1,
+    }
     with session_settings(spark, fixed_plan):
         try:
             yield Network(links.persist(), broadcastable=node_count <= broadcast_limit)
@@ -118,8 +123,8 @@ def flow_ranks(
         .join(cells, F.col("source") == F.col("node"))
         .select("source", "target", (follows / F.col("leaves")).alias("weight"))
         .union(cells.select("node", jump, jumps / F.col("leaves")))
-        .union(cells.select(jump, "node", F.lit(0.75 / cell_count)))
-        .union(trips.sparkSession.range(1).select(jump, jump, F.lit(0.25)))
+        .union(cells.select(jump, "node", F.lit((1 - _JUMP_NODE_KEEPS) / cell_count)))
+        .union(trips.sparkSession.range(1).select(jump, jump, F.lit(_JUMP_NODE_KEEPS)))
     )
     with open_network(links, broadcast_limit) as network:
         visits = _steady_visits(network, cells, 1 / cell_count, tolerance)
@@ -172,7 +177,7 @@ def travel_times(
     timed = trip_links(trips, cells_per_degree).withColumn("seconds", duration())
     usable = timed.where("source != target").where(F.col("seconds").between(*plausible_seconds))
     home = cell_number(*grid_cell(Point(*map(F.lit, destination)), cells_per_degree))
-    costs = trips.sparkSession.range(1).select(home.alias("node"), F.col("id").alias("value"))
+    costs = trips.sparkSession.range(1).select(home.alias("node"), F.lit(0).alias("value"))
     backwards = (
         middle_values(usable, ["source", "target"], "seconds")
         .select("target", "source", F.shiftleft("lower", _LINK_COUNT_BITS) + 1)

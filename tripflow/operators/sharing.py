@@ -56,9 +56,10 @@ def shareable_rides(
     accompanied = _with_partner(boxes.where("rides = 1").select(*reach), rides, reach, max_metres)
 
     in_company = F.when(F.col("rides") > 1, F.col("rides")).otherwise(0)
+    found = accompanied.select(start, F.lit(0).alias("rides"), F.lit(1).alias("shareable"))
     return (
         boxes.select("window_start", "rides", in_company.alias("shareable"))
-        .unionByName(accompanied.select(start, F.lit(1).alias("shareable")), True)
+        .unionByName(found)
         .groupBy("window_start")
         .agg(F.sum("rides").alias("ride_count"), F.sum("shareable").alias("shareable_count"))
     )

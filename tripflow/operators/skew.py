@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.storage.workspace import materialize_and_measure
 
-BROADCAST_LIMIT_BYTES = 128 * 2**20
+BROADCAST_LIMIT_BYTES = 64 * 2**20
 ROWS_PER_PART = 200_000
 _MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_PART = 100
@@ -28,7 +28,7 @@ def look_up(
     if (measured["size"] or 0) <= broadcast_limit:
         return rows.join(F.broadcast(lookup), list(keys), "left")
     renamed = {key: f"lookup_{key}" for key in keys}
-    joined = salted_join(rows, lookup.withColumnsRenamed(renamed), renamed, F.lit(True), "left")
+    joined = salted_join(rows, lookup.withColumnsRenamed(renamed), renamed, how="left")
     return joined.drop(*renamed.values())
 
 
@@ -36,13 +36,13 @@ def salted_join(
     skewed: DataFrame,
     other: DataFrame,
     keys: Mapping[str, str],
-    condition: Column,
+    condition: Column | bool = True,
     how: str = "inner",
     rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
     """An inner or left-sided join by shuffle that spreads each hot key over several tasks."""
     dealt, copied, same_keys = salt_hot_keys(skewed, other, keys, rows_per_part)
-    joined = dealt.join(copied.hint("merge"), [*same_keys, condition], how)
+    joined = dealt.join(copied.hint("merge"), [*same_keys, F.lit(condition)], how)
     return joined.drop("dealt_part", "copied_part")
 
 
@@ -58,7 +58,7 @@ def salt_hot_keys(
     """
     same_keys = [F.col(left) == F.col(right) for left, right in keys.items()]
     skewed_key = F.xxhash64(*keys)
-    hot_keys = _hot_keys(skewed.select(skewed_key.alias("hot_key")), rows_per_part)
+    hot_keys = _hot_keys(skewed, skewed_key, rows_per_part)
     if hot_keys is None:
         return skewed, other, same_keys
 
@@ -75,17 +75,27 @@ def salt_hot_keys(
     return dealt, copied, [*same_keys, F.col("dealt_part") == F.col("copied_part")]
 
 
-def _hot_keys(hashed_keys: DataFrame, rows_per_part: int) -> DataFrame | None:
+def split_hot_rows(
+    rows: DataFrame, keys: Sequence[str], min_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key seems, from a sample, to have over ``min_rows``; and all other rows."""
+    key = F.xxhash64(*keys)
+    hot_keys = _hot_keys(rows, key, min_rows)
+    if hot_keys is None:
+        return rows.where(F.lit(False)), rows
+    is_hot = key == F.col("hot_key")
+    return rows.join(hot_keys, is_hot, "left_semi"), rows.join(hot_keys, is_hot, "left_anti")
+
+
+def _hot_keys(rows: DataFrame, key: Column, rows_per_part: int) -> DataFrame | None:
     """A broadcast of the heaviest keys that need more than one part, or None if none does."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_PART / rows_per_part)
     heaviest = (
-        hashed_keys.sample(fraction, seed=0)
-        .groupBy("hot_key")
+        rows.sample(fraction, seed=0)
+        .groupBy(key.alias("hot_key"))
         .agg(F.ceil(F.count("*") / (fraction * rows_per_part)).alias("part_count"))
         .where("part_count > 1")
         .orderBy(F.desc("part_count"))
     )
-    rows = heaviest.take(_MAX_HOT_KEYS)
-    if not rows:
-        return None
-    return F.broadcast(hashed_keys.sparkSession.createDataFrame(rows, heaviest.schema))
+    found = heaviest.limit(_MAX_HOT_KEYS).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(found)) if found.num_rows else None

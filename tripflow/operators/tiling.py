@@ -27,16 +27,15 @@ from tripflow.functions.rings import edge_arrays
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Cells per degree of each grid level, finest first. Powers of two keep cell borders exact.
-GRID_LEVELS = (4096.0, 256.0, 16.0, 1.0)
+GRID_LEVELS = (1024.0, 256.0, 16.0, 1.0)
+# The widest fence, in degrees, that each level but the last takes.
+_MAX_EXTENTS = (1 / 64, 0.75, 12.0)
 
 # A tile's first edges are plain columns, one group per edge; any others go in ``tile_more_edges``.
 EDGES_PER_TILE = 4
 EDGE_FIELDS = ["x1", "y1", "x2", "y2", "turn_y"]
 EDGE_COLUMNS = [[f"tile_{field}_{slot}" for field in EDGE_FIELDS] for slot in range(EDGES_PER_TILE)]
 
-_MAX_CELLS_ACROSS = 192
-# Only rings with more edges than this in a cell of the second grid are worth a look in the first.
-_DENSE_EDGES_PER_CELL = 64
 _MAX_TILES_ACROSS_CELL = 1024
 _TILES_PER_CHUNK = 200_000
 _TILE_COLUMNS = [
@@ -55,7 +54,7 @@ def tile_fences(fences: DataFrame) -> DataFrame:
     """Replace the ``ring`` of each fence, which must be usable, by one row per tile.
 
     A tile lies within one cell of the grid ``tile_level``. Wide fences use a coarse grid, which
-    bounds their tiles, and intricate ones a fine grid, which bounds the tiles per cell. A cell is
+    bounds their tiles, and small ones a fine grid, so that few of them share a cell. A cell is
     quartered until each tile has at most ``EDGES_PER_TILE`` edges, unless more meet in one spot.
     """
 
@@ -87,9 +86,7 @@ def _root_tiles(edges: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
     globe = np.array([[180.0], [90.0]])
     low, high = np.clip(low - pad, -globe, globe), np.clip(high + pad, -globe, globe)
     extent = (high - low).max(0)
-    level = np.searchsorted(_MAX_CELLS_ACROSS / np.array(GRID_LEVELS[:-1]), extent)
-    is_dense = np.bincount(owner) > _DENSE_EDGES_PER_CELL * (1 + extent * GRID_LEVELS[1])
-    level = np.maximum(level, ~is_dense)
+    level = np.searchsorted(_MAX_EXTENTS, extent)
     half = 2 ** np.ceil(np.log2(np.maximum(extent * 1.01, 1 / np.take(GRID_LEVELS, level))))
     west, south = np.floor_divide(low, half) * half
     return level, west, south, 2 * half, pad

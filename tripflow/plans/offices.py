@@ -6,7 +6,7 @@ from tripflow.functions.clock import HOUR
 from tripflow.functions.trips import EVENT_TIME
 from tripflow.operators import sites, windows
 from tripflow.operators.records import DROPOFF_COLUMNS, fleet_trips, timed_trips
-from tripflow.operators.spikes import DOUBLING, running_window_pairs
+from tripflow.operators.spikes import DOUBLING, SpikeRule, running_window_pairs
 from tripflow.sources.sites import OFFICES
 from tripflow.sources.tables import read_trips
 
@@ -46,7 +46,8 @@ def window_conditional_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spike_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The office buildings' doublings over the whole history, each with its alert message."""
+    """The office buildings' doublings from one hour to the next, each with its alert message."""
+    hourly = SpikeRule(width=HOUR)
     arrivals = sites.site_arrivals(timed_trips(read_trips(spark, data_dir)), OFFICES)
-    pairs = running_window_pairs(arrivals, ["zone"], DOUBLING.width)
-    return sites.site_alerts(pairs, OFFICES, DOUBLING)
+    pairs = running_window_pairs(arrivals, ["zone"], hourly.width)
+    return sites.site_alerts(pairs, OFFICES, hourly)

@@ -31,7 +31,11 @@ edge_pairs AS (
     JOIN event_edges AS a ON a.fence_id = one
     JOIN event_edges AS b ON b.fence_id = other
 )
-SELECT DISTINCT least(one, other) AS event_a, greatest(one, other) AS event_b, overlap_start, overlap_end
+SELECT DISTINCT
+    least(one, other) AS event_a,
+    greatest(one, other) AS event_b,
+    overlap_start,
+    overlap_end
 FROM edge_pairs
 GROUP BY one, other, overlap_start, overlap_end, edge_no
 HAVING bool_or(s > 0 AND s < 1 AND t > 0 AND t < 1) OR count(*) FILTER (ray_crosses) % 2 = 1

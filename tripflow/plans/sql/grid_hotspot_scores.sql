@@ -1,6 +1,10 @@
 WITH
 counts AS (
-    SELECT floor(x * 100) AS cell_x, floor(y * 100) AS cell_y, hour_start AS window_start, count(*) AS n
+    SELECT
+        floor(x * 100) AS cell_x,
+        floor(y * 100) AS cell_y,
+        hour_start AS window_start,
+        count(*) AS n
     FROM fleet_trips
     WHERE has_dropoff
     GROUP BY ALL
@@ -34,6 +38,8 @@ scores AS (
         (SELECT avg(n) AS m, stddev_pop(n) AS s, count(*) AS size FROM study)
     WHERE s > 0
 )
-SELECT (row_number() OVER (ORDER BY score DESC, window_start, cell_x, cell_y))::INT AS hotspot_rank, *
+SELECT
+    (row_number() OVER (ORDER BY score DESC, window_start, cell_x, cell_y))::INT AS hotspot_rank,
+    *
 FROM scores
 QUALIFY hotspot_rank <= 50

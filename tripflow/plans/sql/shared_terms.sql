@@ -6,7 +6,8 @@ line_fields AS (
         *,
         string_split(line_text, ',') AS fields,
         [nullif(f, '') FOR f IN fields] AS texts,
-        [if(regexp_full_match(f, '-?[0-9]{1,9}'), try_cast(f AS INT), NULL) FOR f IN fields] AS ints,
+        [if(regexp_full_match(f, '-?[0-9]{1,9}'), try_cast(f AS INT), NULL) FOR f IN fields]
+            AS ints,
         [
             if(regexp_full_match(f, '-?[0-9]+(\.[0-9]+)?'), try_cast(f AS DOUBLE), NULL)
             FOR f IN fields
@@ -224,7 +225,8 @@ zone_points AS (
     FROM fenced_points JOIN zones ON source = 'zone' AND fence_id = zone_id
 ),
 district_points AS (
-    SELECT min(zone_id) AS district_id, x, y FROM zone_points WHERE zone_kind = 'district' GROUP BY ALL
+    SELECT min(zone_id) AS district_id, x, y
+    FROM zone_points WHERE zone_kind = 'district' GROUP BY ALL
 ),
 event_dropoffs AS (
     SELECT fence_id AS event_id, trip_id, delivery_no, dropoff
@@ -287,7 +289,12 @@ fortnight_hours AS (
     FROM range(336)
 ),
 dense_hourly_arrivals AS (
-    SELECT zone_id, grid.zone_kind, hour_no, window_start, coalesce(arrival_count, 0) AS arrival_count
+    SELECT
+        zone_id,
+        grid.zone_kind,
+        hour_no,
+        window_start,
+        coalesce(arrival_count, 0) AS arrival_count
     FROM (SELECT zone_id, zone_kind, hour_no, window_start FROM zones, fortnight_hours) AS grid
     LEFT JOIN hourly_arrivals USING (zone_id, window_start)
 )

@@ -4,7 +4,8 @@ WITH RECURSIVE runs AS (
     UNION ALL
     SELECT runs.zone_id, runs.window_start, baseline_count, later.window_end, later.current_count
     FROM runs
-    JOIN window_pairs AS later ON later.zone_id = runs.zone_id AND later.window_start = runs.window_end
+    JOIN window_pairs
+        AS later ON later.zone_id = runs.zone_id AND later.window_start = runs.window_end
     WHERE later.current_count >= 10 AND later.current_count >= 2 * baseline_count
 )
 SELECT

@@ -1,5 +1,9 @@
 WITH counts AS (
-    SELECT zone, ten_start AS window_start, ten_start + INTERVAL 10 MINUTE AS window_end, count(*) AS n
+    SELECT
+        zone,
+        hour_start AS window_start,
+        hour_start + INTERVAL 1 HOUR AS window_end,
+        count(*) AS n
     FROM fleet_trips JOIN office_points USING (x, y)
     WHERE dropoff IS NOT NULL
     GROUP BY ALL

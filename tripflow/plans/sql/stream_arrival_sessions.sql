@@ -9,7 +9,11 @@ WITH moments AS (
     WHERE zone_kind IN ('building', 'venue')
     GROUP BY zone_id, dropoff
 )
-SELECT zone_id, min(dropoff) AS first_arrival, max(dropoff) AS last_arrival, sum(n)::BIGINT AS arrival_count
+SELECT
+    zone_id,
+    min(dropoff) AS first_arrival,
+    max(dropoff) AS last_arrival,
+    sum(n)::BIGINT AS arrival_count
 FROM (
     SELECT *, count(*) FILTER (follows_a_pause) OVER (PARTITION BY zone_id ORDER BY dropoff) AS wave
     FROM moments

@@ -10,7 +10,8 @@ WITH kept AS (
 )
 SELECT
     *,
-    (SELECT min(delivery_no) FROM trip_clocks WHERE clock >= silent_from + INTERVAL 2 HOUR) AS emitted_in
+    (SELECT min(delivery_no) FROM trip_clocks WHERE clock >= silent_from + INTERVAL 2 HOUR)
+        AS emitted_in
 FROM kept
 WHERE emitted_in IS NOT NULL AND NOT EXISTS (
     SELECT 1 FROM kept AS later

@@ -21,6 +21,7 @@ SELECT
     count(delivery_no) FILTER (closed_in IS NULL) AS held_count
 FROM settings
 LEFT JOIN (
-    SELECT *, (SELECT min(delivery_no) FROM clocks WHERE clock >= closing_time) AS closed_in FROM fates
+    SELECT *, (SELECT min(delivery_no) FROM clocks WHERE clock >= closing_time) AS closed_in
+    FROM fates
 ) USING (window_minutes, delay_minutes)
 GROUP BY ALL

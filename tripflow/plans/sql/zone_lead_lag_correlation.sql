@@ -1,5 +1,6 @@
 WITH series AS (
-    SELECT zone_id, hour_no, arrival_count AS n FROM dense_hourly_arrivals WHERE zone_kind = 'district'
+    SELECT zone_id, hour_no, arrival_count AS n
+    FROM dense_hourly_arrivals WHERE zone_kind = 'district'
 )
 SELECT
     a.zone_id AS leader_zone_id,

@@ -1,5 +1,7 @@
 WITH
-moments AS (SELECT zone_id, dropoff_date, ten_start, dropoff, count(*) AS n FROM arrivals GROUP BY ALL),
+moments AS (
+    SELECT zone_id, dropoff_date, ten_start, dropoff, count(*) AS n FROM arrivals GROUP BY ALL
+),
 spans AS (
     SELECT
         *,

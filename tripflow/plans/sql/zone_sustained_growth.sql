@@ -6,7 +6,12 @@ steps AS MATERIALIZED (
         ON earlier.zone_id = now.zone_id AND earlier.hour_no + 168 = now.hour_no
 ),
 scores AS (
-    SELECT zone_id, hour_no, window_start, window_start AS growth_start, greatest(excess, 0) AS score
+    SELECT
+        zone_id,
+        hour_no,
+        window_start,
+        window_start AS growth_start,
+        greatest(excess, 0) AS score
     FROM steps
     WHERE hour_no = 168
     UNION ALL

@@ -26,6 +26,7 @@ RECORD_TYPES = {
     "trip_type": "int",
 }
 RECORD_COLUMNS = tuple(RECORD_TYPES)
+RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RECORD_TYPES.items())
 
 # The field order of each fleet's CSV lines, by the tag in a line's first field.
 LAYOUTS = {

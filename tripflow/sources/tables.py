@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.sources.layouts import LAYOUTS, RECORD_TYPES, fleet_column
+from tripflow.sources.layouts import LAYOUTS, RECORD_SCHEMA, RECORD_TYPES, fleet_column
 
 RING_TYPE = "array<struct<longitude: double, latitude: double>>"
 
@@ -17,10 +17,7 @@ SCHEMAS = {
     "trip_lines": (
         "file_name string, line_no bigint, delivery_no int, received_at timestamp, line_text string"
     ),
-    "taxi_trips": (
-        "trip_id bigint, delivery_no int, received_at timestamp, "
-        + ", ".join(f"{name} {kind}" for name, kind in RECORD_TYPES.items())
-    ),
+    "taxi_trips": f"trip_id bigint, delivery_no int, received_at timestamp, {RECORD_SCHEMA}",
     "yellow_trips": _fleet_schema("yellow"),
     "green_trips": _fleet_schema("green"),
     "zones": f"zone_id bigint, zone_label string, zone_kind string, ring {RING_TYPE}",
@@ -32,8 +29,13 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The table ``<data_dir>/<name>.parquet``."""
+    return read_table_at(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A Parquet file, or a folder of them, shaped like a table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

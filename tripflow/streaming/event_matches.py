@@ -69,11 +69,11 @@ def _new_pairs(
     """The pairs of which at least one side came with this batch."""
     is_new = F.col("batch_id") == batch_id
     start, end = (F.timestamp_micros(F.lit(at).cast("long")) for at in (events_start, events_end))
-    trips = (
-        seen_trips.read(spark)
-        .where(is_new | F.col(EVENT_TIME).between(start, end))
-        .select("trip_id", "delivery_no", EVENT_TIME, *dropoff_point(), is_new.alias("new_trip"))
+    all_trips = seen_trips.read(spark).select(
+        "trip_id", "delivery_no", EVENT_TIME, *dropoff_point(), is_new.alias("new_trip")
     )
+    earlier_trips = all_trips.where("NOT new_trip").where(F.col(EVENT_TIME).between(start, end))
+    trips = all_trips.where("new_trip").union(earlier_trips)
 
     first_day, last_day = window_number("starts_at", DAY), window_number("ends_at", DAY)
     days = F.lit(list(trip_days)).cast("array<bigint>")

@@ -15,12 +15,15 @@ from tripflow.storage.workspace import is_local, new_folder
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 _MIN_LISTING_TASKS = 16
 
-# Results rest on these: a delivery's windows close without waiting for more input, and a union of
-# streams follows the slowest of them.
-_SEMANTICS = {
+_ALWAYS = {
+    # A delivery's windows close without waiting for more input.
     "spark.sql.streaming.noDataMicroBatches.enabled": True,
+    # A union of streams follows the slowest of them.
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
+    # Sessions are merged within each task before a busy key is shuffled to one.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
+    # Unlike the default type, this one has statistics by which a filter on time skips files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 # A local disk opens files cheaply, renames atomically and keeps checksums itself. The default
@@ -124,7 +127,7 @@ class Run:
         checkpoint_dir = self.checkpoint_dir or new_folder(spark, "checkpoint")
         writer = result.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir)
         disk = _LOCAL_DISK if is_on_local_disk(spark, checkpoint_dir) else {}
-        own_settings = {**_SEMANTICS, **disk, **self.state.settings(spark)}
+        own_settings = {**_ALWAYS, **disk, **self.state.settings(spark)}
         with session_settings(spark, _listing_settings(spark)):
             # A query copies the settings when it starts, but its sources go on using the session's.
             with session_settings(spark, own_settings):

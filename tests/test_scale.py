@@ -4,15 +4,21 @@ import re
 from datetime import timedelta
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.made_up import at, rows
+from tests.made_up import ELSEWHERE, at, frame, rows, square
+from tripflow.functions.clock import DAY, Period, on_days, window_number
+from tripflow.functions.trips import EVENT_TIME
+from tripflow.operators.correlation import lead_lag_correlations
+from tripflow.operators.events import event_conflicts
 from tripflow.operators.ordering import with_following, with_position
 from tripflow.operators.skew import salt_hot_keys, salted_join
 from tripflow.plans.catalogue import QUERIES
 from tripflow.session import session_settings
+from tripflow.sources.tables import read_trips
 from tripflow.storage import workspace
 
 # The JVM does not compile larger methods.
@@ -85,6 +91,37 @@ def test_blocked_sorts_agree_with_a_whole_sort(spark):
         assert row.following == [value for value in values[position + 1 :] if value is not None][:2]
 
 
+def test_correlations_in_blocks_agree_with_the_whole_matrix(spark):
+    counts = np.random.default_rng(6).poisson(1.5, (9, 24))
+    counts[8] = 2
+    day = Period(at("00:00"), at("00:00", day=8))
+    hourly = spark.createDataFrame(
+        [(zone, at(f"{hour:02}:00"), int(n)) for (zone, hour), n in np.ndenumerate(counts) if n],
+        "zone_id bigint, window_start timestamp, arrival_count bigint",
+    )
+    found = rows(lead_lag_correlations(hourly, day, 9, min_correlation=0.1, zones_per_block=2))
+    matrix = np.corrcoef(counts[:8, :-1], counts[:8, 1:])[:8, 8:]
+    expected = {(a, b): r for (a, b), r in np.ndenumerate(matrix) if a != b and r >= 0.1}
+    assert {(a, b): r for a, b, r in found} == pytest.approx(expected)
+
+
+def test_a_crowded_box_of_events_gives_each_conflict_once(spark):
+    def event(number: int) -> dict:
+        start = at("10:00") + timedelta(seconds=number)
+        period = {"starts_at": start, "ends_at": start + timedelta(seconds=2)}
+        return {"event_id": number, "ring": square(ELSEWHERE), **period}
+
+    conflicts = event_conflicts(frame(spark, "event_zones", map(event, range(3000))))
+    assert rows(conflicts, "event_a", "event_b") == [(n, n + 1) for n in range(2999)]
+
+
+def test_a_filter_on_some_days_reaches_the_scan(spark, small_dir, capsys):
+    days, trips = [18932, 18933, 18940], read_trips(spark, small_dir)
+    chosen = trips.where(on_days(EVENT_TIME, days))
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(" in explained(chosen, "formatted", capsys)
+    assert chosen.count() == trips.where(window_number(EVENT_TIME, DAY).isin(days)).count() > 0
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -57,6 +57,8 @@ def test_every_line_is_either_accepted_or_quarantined(spark, awkward_dir, tmp_pa
     accepted, quarantined = quarantine_lines(lines, str(tmp_path))
     assert not accepted.isEmpty() and not quarantined.isEmpty()
     assert rows(accepted.union(quarantined.drop("reason"))) == rows(lines)
+    with pytest.raises(FileExistsError):
+        quarantine_lines(lines, str(tmp_path))
 
 
 @pytest.mark.parametrize("order", [[1, 2], [1, 2, 2, 1], [2, 1]])

@@ -18,6 +18,7 @@ from tripflow.streaming.cooldown import write_notifications
 from tripflow.streaming.event_matches import write_event_matches
 from tripflow.streaming.fleet_counts import write_fleet_counts
 from tripflow.streaming.runner import Backlog, Polling
+from tripflow.streaming.sinks import BatchFolder
 
 ONCE = Backlog()
 NOWHERE = (None, None)
@@ -157,6 +158,21 @@ def test_the_console_shows_sorted_untruncated_rows_up_to_a_limit(spark, folders,
     assert "only showing top 2 rows" in printed
 
 
+def test_without_a_callback_sparks_console_gets_the_whole_result(spark, folders):
+    folders.add_lines([trip(at(clock), AT_GOLDMAN) for clock in ("09:00", "07:00")])
+    sink = feed_jobs.show_site_arrivals(spark, folders.watched, pace=ONCE).lastProgress.sink
+    assert "Console" in sink.description and sink.numOutputRows == 2
+
+
+def test_a_batch_handed_over_again_is_kept_once(spark, folders):
+    kept = BatchFolder(folders.output, "window_start timestamp, event_count bigint")
+    for clocks in (["01:00", "05:00"], ["09:00"]):
+        folders.add_lines([trip(at(clock)) for clock in clocks])
+        feed_jobs.publish_trip_counts(spark, folders.watched, kept, **folders.resuming)
+        folders.lose_last_commit()
+    assert rows(kept.read(spark).drop("batch_id")) == [(at("01:00"), 1), (at("05:00"), 1)]
+
+
 def test_alerts_are_printed_and_judged_across_batches(spark, folders, capsys):
     for _ in range(2):
         assert "doubled" not in capsys.readouterr().out

@@ -17,7 +17,7 @@ from tripflow.operators.windows import flatten_window, time_window, window_condi
 from tripflow.sources.feed import POINT_FIELDS, read_feed
 from tripflow.sources.sites import OFFICES, Site
 from tripflow.storage.dated_table import DatedTable
-from tripflow.storage.files import read_folder
+from tripflow.storage.files import list_names, read_folder
 from tripflow.storage.workspace import materialize
 
 
@@ -114,11 +114,12 @@ def quarantine_lines(lines: DataFrame, output_dir: str) -> SortedLines:
 
     Both folders come from one pass and one commit, so every line lands in exactly one of them.
     """
+    if list_names(lines.sparkSession, output_dir):
+        raise FileExistsError(f"{output_dir} is not empty")
     verdict = F.when(F.isnull("reason"), "accepted").otherwise("quarantined")
     judged = with_rejection_reason(lines).withColumn("verdict", verdict)
-    folder = f"{output_dir}/lines"
-    judged.write.partitionBy("verdict").parquet(folder, mode="overwrite")
-    stored = read_folder(lines.sparkSession, folder, judged.schema)
+    judged.write.partitionBy("verdict").parquet(output_dir, mode="append")
+    stored = read_folder(lines.sparkSession, output_dir, judged.schema)
     return SortedLines(
         accepted=stored.where("verdict = 'accepted'").drop("verdict", "reason"),
         quarantined=stored.where("verdict = 'quarantined'").drop("verdict"),

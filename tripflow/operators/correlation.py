@@ -23,7 +23,7 @@ def lead_lag_correlations(
     zone_count: int,
     min_correlation: float = 0.5,
     lag_hours: int = 1,
-    zones_per_block: int = 500,
+    zones_per_block: int = 128,
 ) -> DataFrame:
     """Ordered pairs of zones whose hourly counts correlate when the follower's are taken later.
 

@@ -167,4 +167,10 @@ def _probes(rows: DataFrame, point: Point, cell: Column) -> DataFrame:
 
 
 def _cell_key(point: Point, level: Column | int, cells_per_degree: Column | float) -> Column:
-    return cell_number(*grid_cell(point, cells_per_degree)) * len(GRID_LEVELS) + level
+    """One number for a level and the point's cell in it.
+
+    Going by way of the finest cell keeps a tiny negative coordinate from being rounded to zero.
+    """
+    finest = Point(*(F.floor(coordinate * GRID_LEVELS[0]) for coordinate in point))
+    cell = grid_cell(finest, cells_per_degree / GRID_LEVELS[0])
+    return cell_number(*cell) * len(GRID_LEVELS) + level

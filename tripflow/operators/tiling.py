@@ -27,9 +27,9 @@ from tripflow.functions.rings import edge_arrays
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Cells per degree of each grid level, finest first. Powers of two keep cell borders exact.
-GRID_LEVELS = (1024.0, 256.0, 16.0, 1.0)
+GRID_LEVELS = (1024.0, 256.0, 16.0, 1.0, 1 / 16)
 # The widest fence, in degrees, that each level but the last takes.
-_MAX_EXTENTS = (1 / 64, 0.75, 12.0)
+_MAX_EXTENTS = (1 / 64, 0.75, 8.0, 64.0)
 
 # A tile's first edges are plain columns, one group per edge; any others go in ``tile_more_edges``.
 EDGES_PER_TILE = 4

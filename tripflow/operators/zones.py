@@ -55,7 +55,10 @@ def zone_tags(trips: DataFrame, zones: DataFrame, area_tolerance: float = 0.001)
 
 
 def arrivals_by_kind(trips: DataFrame, zones: DataFrame, width: int) -> DataFrame:
-    """Per zone kind and window: the trips ending in any such zone, their hits, and their share."""
+    """Per zone kind and window: the trips ending in any such zone, their hits, and their share.
+
+    Each figure takes a scan of its own, of at most four columns, but no trip is ever shuffled.
+    """
     index = index_zones(zones.where(F.isnotnull("zone_kind")), "zone_kind")
     timed = timed_trips(trips).withColumn("window_start", window_start(EVENT_TIME, width))
     hits = index.match(timed, dropoff_point()).withColumnRenamed("zone_id", "hit_id")

@@ -1,5 +1,6 @@
 """Where a stream's results go: the console, a callback, a folder or a named table."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -92,7 +93,15 @@ class BatchFolder:
     schema: str
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{self.folder}/batch_id={batch_id}", mode="overwrite")
+        spark, target = batch.sparkSession, f"{self.folder}/batch_id={batch_id}"
+        if files.exists(spark, target):
+            # A stateful query saves its state only if its batch is computed.
+            batch.write.save(format="noop", mode="append")
+        else:
+            # Readers skip a name with a leading underscore, so they never see half a batch.
+            attempt = f"{self.folder}/_attempt-{uuid.uuid4().hex}"
+            batch.write.parquet(attempt)
+            files.move(spark, attempt, target)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all batches, with their ``batch_id``."""
@@ -101,7 +110,7 @@ class BatchFolder:
     def read_last(self, spark: SparkSession) -> DataFrame:
         """The rows of the newest batch: the final result of a query that emits whole results."""
         names = files.list_names(spark, self.folder)
-        last = max((int(name.removeprefix("batch_id=")) for name in names), default=0)
+        last = max((int(name.partition("=")[2]) for name in names if "=" in name), default=0)
         return files.read_folder(spark, f"{self.folder}/batch_id={last}", self.schema)
 
 

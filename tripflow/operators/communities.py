@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.geometry import cell_number, cell_of_number
 from tripflow.operators.network import BROADCAST_LIMIT_NODES, Network, open_network, trip_links
-from tripflow.storage.workspace import materialize, materialize_and_measure
+from tripflow.storage.workspace import materialize, materialize_and_measure, materialize_as_table
 
 # Cells stop moving once a turn for each half of them has gained less modularity than this.
 _MIN_SWEEP_GAIN = 0.002
@@ -80,6 +80,7 @@ def _move_cells(network: Network, members: DataFrame, ends: int) -> DataFrame:
                 F.sum(F.when(is_own, fit)).alias("own_fit"),
                 F.max(F.struct(fit, is_own, "option")).option.alias("choice"),
             ),
+            materialize_as_table,
             # This sum differs from the modularity by a constant.
             fit=F.sum("own_fit"),
         )

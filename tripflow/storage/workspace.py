@@ -5,7 +5,7 @@ That folder outlives any executor, so whatever is put there survives their loss.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -49,8 +49,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
-    """:func:`materialize`, giving also some aggregates of the rows at no further pass."""
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` for a loop that joins its rows to themselves.
+
+    Spark knows a table's true size. A checkpoint inherits the estimate for the plan behind it,
+    which such a loop squares each time, until planning takes longer than the work.
+    """
+    folder = new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_and_measure(
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, /, **measures: Column
+) -> tuple[DataFrame, dict]:
+    """Compute and ``keep`` rows, giving also some aggregates of them at no further pass."""
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
-    return materialize(rows.observe(observation, *named)), observation.get
+    return keep(rows.observe(observation, *named)), observation.get

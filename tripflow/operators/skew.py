@@ -54,7 +54,8 @@ def salt_hot_keys(
     ``keys`` maps columns of ``skewed`` to their equals in ``other``; the two share no column name.
     A hot key's rows are dealt into parts of about ``rows_per_part``, and only that key's rows of
     ``other`` are copied to each part. The heaviest keys are found from a sample, which decides
-    where rows meet and never which rows do. The salt is a hash, so a retried task deals the same.
+    where rows meet and never which rows do. The salt is a hash of the row, so a retried task deals
+    the same; it also means that ``skewed`` needs an id if many of its rows are equal.
     """
     same_keys = [F.col(left) == F.col(right) for left, right in keys.items()]
     skewed_key = F.xxhash64(*keys)

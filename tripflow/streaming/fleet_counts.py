@@ -12,10 +12,13 @@ from tripflow.functions.trips import EVENT_TIME, fleet_counts
 from tripflow.operators.records import with_record_names
 from tripflow.operators.windows import flatten_window, time_window, with_watermark
 from tripflow.sources.tables import SCHEMAS
+from tripflow.storage.files import read_folder
 from tripflow.streaming import sinks
 from tripflow.streaming.feed_jobs import EVERY_TEN_SECONDS, HOURLY_DELAY
 from tripflow.streaming.runner import Pace, Run
 
+_CLOCK_SCHEMA = f"fleet string, {EVENT_TIME} timestamp"
+
 
 def write_fleet_counts(
     spark: SparkSession,
@@ -36,11 +39,8 @@ def write_fleet_counts(
     """
     folders = {"yellow": yellow_dir, "green": green_dir}
     clocks_dir = f"{checkpoint_dir}/clocks"
-    present = (_dropoffs(spark.read, fleet, folder) for fleet, folder in folders.items())
-    clocks = reduce(DataFrame.union, present).groupBy("taxi_type").agg(F.max(EVENT_TIME))
-    clocks = clocks.toDF("fleet", EVENT_TIME)
-    clocks.write.parquet(clocks_dir, mode="append")
-    reminders = spark.readStream.schema(clocks.schema).parquet(clocks_dir)
+    _note_clocks(spark, folders, clocks_dir)
+    reminders = spark.readStream.schema(_CLOCK_SCHEMA).parquet(clocks_dir)
 
     def clocked_feed(fleet: str, folder: str) -> DataFrame:
         reminder = reminders.where(F.col("fleet") == fleet).select(F.lit(None), EVENT_TIME)
@@ -51,6 +51,19 @@ def write_fleet_counts(
     return sinks.to_folder(counts, output_dir, Run(pace, f"{checkpoint_dir}/query"))
 
 
+def _note_clocks(spark: SparkSession, folders: dict[str, str], clocks_dir: str) -> None:
+    """Append each feed's latest drop-off, looking only for ones later than that noted before."""
+    noted = read_folder(spark, clocks_dir, _CLOCK_SCHEMA)
+    known = dict(noted.groupBy("fleet").agg(F.unix_micros(F.max(EVENT_TIME))).collect())
+    for fleet, folder in folders.items():
+        present = _dropoffs(spark.read, fleet, folder)
+        if known.get(fleet) is not None:
+            present = present.where(F.col(EVENT_TIME) > F.timestamp_micros(F.lit(known[fleet])))
+        noted = noted.union(present)
+    clocks = noted.groupBy("fleet").agg(F.max(EVENT_TIME).alias(EVENT_TIME))
+    clocks.write.parquet(clocks_dir, mode="append")
+
+
 def _dropoffs(reader: DataFrameReader | DataStreamReader, fleet: str, folder: str) -> DataFrame:
     feed = reader.schema(SCHEMAS[f"{fleet}_trips"]).parquet(folder, recursiveFileLookup=True)
     return with_record_names(feed, fleet).select(F.lit(fleet).alias("taxi_type"), EVENT_TIME)

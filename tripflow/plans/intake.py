@@ -9,14 +9,12 @@ from tripflow.batch.trip_store import merge_delivery, trip_store
 from tripflow.functions.clock import HOUR, local_text
 from tripflow.operators import false_alarms, quality
 from tripflow.operators.lateness import delay_sweep
-from tripflow.operators.records import feed_dropoffs, timed_lines, typed_records, union_fleets
-from tripflow.operators.sites import site_arrivals
-from tripflow.operators.spikes import DOUBLING, running_window_pairs
+from tripflow.operators.records import timed_lines, typed_records, union_fleets
 from tripflow.operators.windows import flatten_window, window_count
 from tripflow.operators.zones import index_zones
-from tripflow.sources.feed import POINT_FIELDS, TIME_FIELDS, read_feed, split_lines
+from tripflow.plans.offices import spike_filter
+from tripflow.sources.feed import TIME_FIELDS, read_feed, split_lines
 from tripflow.sources.layouts import FLEETS, RECORD_COLUMNS
-from tripflow.sources.sites import OFFICES
 from tripflow.sources.tables import read_lines, read_table, read_trips, read_zones
 from tripflow.storage.workspace import new_folder
 
@@ -73,10 +71,8 @@ def feed_file_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The office buildings' alerts, marked where missing feed files may have caused them."""
-    lines = read_lines(spark, data_dir)
-    arrivals = site_arrivals(feed_dropoffs(split_lines(lines, POINT_FIELDS)), OFFICES)
-    alerts = running_window_pairs(arrivals, ["zone"], DOUBLING.width).where(DOUBLING.fires())
-    return false_alarms.with_feed_coverage(alerts, quality.feed_files(lines))
+    files = quality.feed_files(read_lines(spark, data_dir))
+    return false_alarms.with_feed_coverage(spike_filter(spark, data_dir), files)
 
 
 def resent_record_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

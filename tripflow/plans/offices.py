@@ -1,14 +1,15 @@
-"""The steps of the office watch, one by one, over the stored trips instead of the live feed."""
+"""The steps of the office watch, one by one, over stored tables instead of the live feed."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.functions.clock import HOUR
 from tripflow.functions.trips import EVENT_TIME
 from tripflow.operators import sites, windows
-from tripflow.operators.records import DROPOFF_COLUMNS, fleet_trips, timed_trips
-from tripflow.operators.spikes import DOUBLING, SpikeRule, running_window_pairs
+from tripflow.operators.records import DROPOFF_COLUMNS, feed_dropoffs, fleet_trips, timed_trips
+from tripflow.operators.spikes import DOUBLING, running_window_pairs
+from tripflow.sources.feed import POINT_FIELDS, split_lines
 from tripflow.sources.sites import OFFICES
-from tripflow.sources.tables import read_trips
+from tripflow.sources.tables import read_lines, read_trips
 
 
 def filter_trip_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +47,7 @@ def window_conditional_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spike_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The office buildings' doublings from one hour to the next, each with its alert message."""
-    hourly = SpikeRule(width=HOUR)
-    arrivals = sites.site_arrivals(timed_trips(read_trips(spark, data_dir)), OFFICES)
-    pairs = running_window_pairs(arrivals, ["zone"], hourly.width)
-    return sites.site_alerts(pairs, OFFICES, hourly)
+    """The windows in which an office building's arrivals doubled, over the archived feed."""
+    dropoffs = feed_dropoffs(split_lines(read_lines(spark, data_dir), POINT_FIELDS))
+    pairs = running_window_pairs(sites.site_arrivals(dropoffs, OFFICES), ["zone"], DOUBLING.width)
+    return pairs.where(DOUBLING.fires())

@@ -1,24 +1 @@
-WITH counts AS (
-    SELECT
-        zone,
-        hour_start AS window_start,
-        hour_start + INTERVAL 1 HOUR AS window_end,
-        count(*) AS n
-    FROM fleet_trips JOIN office_points USING (x, y)
-    WHERE dropoff IS NOT NULL
-    GROUP BY ALL
-)
-SELECT
-    now.zone,
-    now.window_start,
-    now.window_end,
-    coalesce(earlier.n, 0) AS previous_count,
-    now.n AS current_count,
-    format(
-        'The number of arrivals to {} has doubled from {} to {} at {}',
-        label, previous_count, current_count, make_timestamp(epoch_us(now.window_end))
-    ) AS message
-FROM counts AS now
-JOIN offices USING (zone)
-LEFT JOIN counts AS earlier ON earlier.zone = now.zone AND earlier.window_end = now.window_start
-WHERE current_count >= 10 AND current_count >= 2 * previous_count
+SELECT * FROM office_spikes

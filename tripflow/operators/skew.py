@@ -9,7 +9,7 @@ from tripflow.storage.workspace import materialize_and_measure
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 ROWS_PER_PART = 200_000
-_MAX_HOT_KEYS = 10_000
+_HOT_KEY_BYTES = 24
 _SAMPLED_ROWS_PER_PART = 100
 
 
@@ -53,7 +53,7 @@ def salt_hot_keys(
 
     ``keys`` maps columns of ``skewed`` to their equals in ``other``; the two share no column name.
     A hot key's rows are dealt into parts of about ``rows_per_part``, and only that key's rows of
-    ``other`` are copied to each part. The heaviest keys are found from a sample, which decides
+    ``other`` are copied to each part. The hot keys are found from a sample, which decides
     where rows meet and never which rows do. The salt is a hash of the row, so a retried task deals
     the same; it also means that ``skewed`` needs an id if many of its rows are equal.
     """
@@ -89,14 +89,16 @@ def split_hot_rows(
 
 
 def _hot_keys(rows: DataFrame, key: Column, rows_per_part: int) -> DataFrame | None:
-    """A broadcast of the heaviest keys that need more than one part, or None if none does."""
+    """All keys that need more than one part, broadcast if they prove few; None if there is none."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_PART / rows_per_part)
-    heaviest = (
+    heavy = (
         rows.sample(fraction, seed=0)
         .groupBy(key.alias("hot_key"))
         .agg(F.ceil(F.count("*") / (fraction * rows_per_part)).alias("part_count"))
         .where("part_count > 1")
-        .orderBy(F.desc("part_count"))
     )
-    found = heaviest.limit(_MAX_HOT_KEYS).toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(found)) if found.num_rows else None
+    if heavy.isEmpty():
+        return None
+    # Both sides of the join must see the same keys, whatever is retried.
+    heavy, measured = materialize_and_measure(heavy, size=F.count("*") * _HOT_KEY_BYTES)
+    return F.broadcast(heavy) if measured["size"] <= BROADCAST_LIMIT_BYTES else heavy

@@ -16,7 +16,11 @@ from tripflow.llm.perfect_hash import PerfectHash
 DIGESTS_PER_SHARD = 200_000
 
 _DIGEST_WORDS = 4
-_SHARDS = f"shard bigint, level_bits array<bigint>, bits binary, digests binary, winners array<{DOC_KEY_TYPE}>"
+_WINNER = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
+_SHARDS = (
+    "shard bigint, level_bits array<bigint>, bits binary, digests binary,"
+    f" winners array<{DOC_KEY_TYPE}>"
+)
 _ANSWERS = f"digest binary, copies bigint, winner {DOC_KEY_TYPE}, is_known boolean"
 
 
@@ -58,7 +62,7 @@ def _build_shard(entries: pa.Table) -> pa.Table:
     keys = _as_keys(b"".join(entries["digest"].to_pylist()))
     function = PerfectHash.build(keys)
     by_slot = np.argsort(function.slots(keys))
-    winners = entries["winner"].combine_chunks().take(by_slot)
+    winners = entries["winner"].combine_chunks().cast(_WINNER).take(by_slot)
     return pa.table(
         {
             "shard": entries["shard"][:1],
@@ -71,13 +75,14 @@ def _build_shard(entries: pa.Table) -> pa.Table:
 
 
 def _probe_shard(questions: pa.Table, shard: pa.Table) -> pa.Table:
-    winners, is_known = questions["winner"].combine_chunks(), np.zeros(len(questions), bool)
+    winners = questions["winner"].combine_chunks().cast(_WINNER)
+    is_known = np.zeros(len(questions), bool)
     if len(shard) and len(questions):
         keys = _as_keys(b"".join(questions["digest"].to_pylist()))
         (stored,) = shard.select(["level_bits", "bits", "digests"]).to_pylist()
         slots = PerfectHash(stored["level_bits"], np.frombuffer(stored["bits"], "<u8")).slots(keys)
         is_known = (slots >= 0) & (_as_keys(stored["digests"])[slots] == keys).all(axis=1)
-        in_slots = shard["winners"][0].values.cast(winners.type)
+        in_slots = shard["winners"][0].values.cast(_WINNER)
         choices = np.where(is_known, len(winners) + slots, np.arange(len(winners)))
         winners = pa.concat_arrays([winners, in_slots]).take(choices)
     answers = questions.select(["digest", "copies"]).append_column("winner", winners)

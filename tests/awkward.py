@@ -51,13 +51,20 @@ def tables(seed: int, trip_count: int = 2500) -> dict[str, list[dict]]:
         ]
         for fleet in FLEETS
     }
-    return {
+    made = {
         "taxi_trips": trips,
         "trip_lines": [_feed_row(random, record) for record in trips],
         "zones": _zones(random),
         "event_zones": _events(random),
         **feeds,
     }
+    ahead = [timedelta(0)] * 8 + [timedelta(microseconds=1), timedelta(days=9000)]
+    made["unchecked_trips"] = [
+        record | {"dropoff_datetime": time and time + random.choice(ahead)}
+        for record in trips
+        for time in [record["dropoff_datetime"]]
+    ]
+    return made
 
 
 def _lattice(random: Random, reach: int = 12) -> tuple[float, float]:

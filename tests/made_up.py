@@ -55,6 +55,7 @@ _COLUMNS = {
         "ring": _RING,
     },
 }
+_COLUMNS["unchecked_trips"] = _COLUMNS["taxi_trips"]
 
 
 def at(clock: str, day: int = 7) -> datetime:

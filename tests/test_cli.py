@@ -2,11 +2,13 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.made_up import ELSEWHERE, at, line, rows, square, trip, write_tables, zone
+from tests.made_up import ELSEWHERE, at, line, rows, square, table, trip, write_tables, zone
 from tripflow import cli
 from tripflow.plans.catalogue import QUERIES
+from tripflow.streaming.zone_tables import ArrivalCounts
 
 
 @pytest.mark.parametrize("job", cli.JOBS, ids=lambda job: job.__name__)
@@ -52,6 +54,29 @@ def test_the_ingested_feed_drives_the_zone_jobs(spark, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/sent")) == [(3, at("08:00"), 10, 0)]
 
 
+def test_the_ingested_feed_is_matched_and_counted_also_after_lost_commits(spark, tmp_path):
+    period = {"starts_at": at("08:00"), "ends_at": at("09:00")}
+    fair = {"event_id": 7, "delivery_no": 1, "ring": square(ELSEWHERE), **period}
+    write_tables(tmp_path, zones=[zone(3, square(ELSEWHERE))])
+    for name in ("feed", "events"):
+        (tmp_path / name).mkdir()
+    pq.write_table(table("event_zones", [fair]), tmp_path / "events" / "a.parquet")
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / "feed" / name).write_text(f"{line(trip(at('08:01')))}\n" * 2)
+        for command, *folders in [
+            ("ingest-feed", "feed", "trips", "c1"),
+            ("write-event-matches", "trips", "events", "pairs", "c2"),
+            ("upsert-zone-counts", "trips", "zones.parquet", "counts", "c3"),
+        ]:
+            cli.main([command, *(f"{tmp_path}/{name}" for name in folders), "--once"], spark)
+        for commit in tmp_path.glob("c?/**/commits/*"):
+            commit.unlink()
+    pairs = rows(spark.read.parquet(f"{tmp_path}/pairs"), "event_id", "trip_id", "matched_in")
+    assert pairs == [(7, 0, 1), (7, 1, 1), (7, 2, 2), (7, 3, 2)]
+    counts = ArrivalCounts(spark, f"{tmp_path}/counts", "zone_id", 3600).read()
+    assert rows(counts) == [(3, at("08:00"), 4, 1, 2)]
+
+
 @pytest.mark.parametrize(
     ("command", "row_count"),
     [

@@ -1,5 +1,6 @@
 """Reading the raw feed. All lines here, damaged or not, are made up for the tests."""
 
+import math
 from datetime import UTC, datetime
 
 import pytest
@@ -7,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.made_up import AT_CITIGROUP, AT_GOLDMAN, at, line, rows, trip
 from tripflow.functions.clock import HOUR, local_text
-from tripflow.functions.fields import read_field
+from tripflow.functions.fields import read_field, write_field
 from tripflow.operators.records import feed_dropoffs, fleet_trips, timed_lines, typed_records
 from tripflow.operators.sites import with_site_flags
 from tripflow.operators.windows import flatten_window, window_count
-from tripflow.sources.feed import POINT_FIELDS, TIME_FIELDS, read_feed
+from tripflow.sources.feed import POINT_FIELDS, TIME_FIELDS, field_name, read_feed
 from tripflow.sources.sites import OFFICES
 
 MIXED_FEED = [
@@ -68,8 +69,9 @@ def test_the_tag_decides_the_layout_even_if_the_length_disagrees(spark, tmp_path
 
 def test_no_character_but_the_comma_is_special(spark, tmp_path):
     fields = ('"a', "\0b\\", " ", "#")
-    (tmp_path / "feed.csv").write_text(",".join(fields) + ",surplus" * 30_000)
-    assert rows(read_feed(spark, str(tmp_path), TIME_FIELDS)) == [fields]
+    (tmp_path / "feed.csv").write_text(",".join(fields) + ",surplus" * 300_000)
+    raw = read_feed(spark, str(tmp_path), TIME_FIELDS)
+    assert rows(raw, *map(field_name, range(TIME_FIELDS))) == [fields]
 
 
 def test_numbers_must_have_their_exact_form(spark):
@@ -79,6 +81,13 @@ def test_numbers_must_have_their_exact_form(spark):
     assert whole_numbers == [-12, 999_999_999, None, None]
 
 
+def test_every_finite_number_is_written_so_that_it_reads_back_equal(spark):
+    finite = [0.0, -7.5, 1e7, -1.2345678e7, 1.5e-4, -5e-324, 1.7976931348623157e308, 0.1 + 0.2]
+    numbers = spark.createDataFrame(zip([*finite, math.nan, -math.inf, None]), "number double")
+    read_back = numbers.select(read_field(write_field(F.col("number"), "double"), "double"))
+    assert read_back.toArrow()[0].to_pylist() == [*finite, None, None, None]
+
+
 def test_times_must_be_real_and_complete(spark):
     unreadable = ["2021-02-29 00:00:00", "2021-11-07 24:00:00", "2021-11-07 08:00", "2021-11-07"]
     times = parse(spark, ["2021-11-07 01:30:00", *unreadable], "timestamp")

@@ -15,7 +15,8 @@ from tripflow.functions.trips import EVENT_TIME
 from tripflow.operators.correlation import lead_lag_correlations
 from tripflow.operators.events import event_conflicts
 from tripflow.operators.ordering import with_following, with_position
-from tripflow.operators.skew import salt_hot_keys, salted_join
+from tripflow.operators.runs import nest_runs
+from tripflow.operators.skew import salt_hot_keys, salted_join, split_hot_rows
 from tripflow.plans.catalogue import QUERIES
 from tripflow.session import session_settings
 from tripflow.sources.tables import read_trips
@@ -59,6 +60,31 @@ def test_joins_are_keyed_and_generated_code_can_be_compiled(spark, small_dir, ca
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < MAX_METHOD_BYTES
 
 
+@pytest.mark.parametrize(
+    ("name", "unwanted"),
+    [
+        ("trip_zone_tags", r"\bExchange"),
+        ("hourly_any_zone_arrivals", r"hashpartitioning\([^)]*(trip_id|row_no|dropoff_)"),
+        ("resent_record_spikes", r"hashpartitioning\([^)]*fare_amount"),
+    ],
+)
+def test_trips_are_scanned_once_and_not_shuffled_whole(spark, small_dir, capsys, name, unwanted):
+    plan = explained(QUERIES[name](spark, small_dir), "formatted", capsys)
+    assert plan.count("taxi_trips.parquet") == 1 and not re.search(unwanted, plan)
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    crowded = spark.range(60_000).selectExpr("id", "id % 12000 AS key")
+    assert split_hot_rows(crowded, ["key"], min_rows=2)[1].isEmpty()
+
+
+def test_runs_that_span_batches_are_nested_whole(spark):
+    flat = spark.range(0, 20, numPartitions=1).selectExpr("id div 7 AS run", "nullif(id, 8) AS n")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        nested = nest_runs(flat, "run", ["n"], "entries").select("entries.n").collect()
+    assert [row.n for row in nested] == [[*range(7)], [7, *range(9, 14)], [*range(14, 20)]]
+
+
 @pytest.fixture
 def sides(spark) -> tuple[DataFrame, DataFrame]:
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS key"

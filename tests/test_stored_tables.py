@@ -9,9 +9,13 @@ import pytest
 from tests.made_up import AT_GOLDMAN, at, frame, line, rows, square, trip, zone
 from tripflow.batch import corrections
 from tripflow.batch.feed import load_feed, quarantine_lines, write_feed_reports
-from tripflow.batch.trip_store import merge_delivery, trip_store
+from tripflow.batch.feed_export import export_feed
+from tripflow.batch.feed_repair import repair_lines
+from tripflow.batch.trip_store import TripStore, merge_delivery
 from tripflow.operators.zones import index_zones
 from tripflow.sources.tables import read_lines
+from tripflow.storage import files
+from tripflow.storage.batch_table import BatchTable
 from tripflow.storage.dated_table import DatedTable
 
 STORE_COLUMNS = ("trip_id", "first_delivery_no", "copy_count", "last_received_at")
@@ -40,6 +44,42 @@ def test_loading_keeps_undated_rows_and_can_be_rerun(spark, feed_dir, tmp_path):
     files_of(tmp_path / "trips", "2021-11-08")
 
 
+def test_a_load_replaces_only_the_rows_of_its_own_files(spark, tmp_path):
+    def load(name, *times):
+        (tmp_path / name).mkdir(exist_ok=True)
+        (tmp_path / name / "feed.csv").write_text("\n".join(line(trip(time)) for time in times))
+        loaded = load_feed(spark, str(tmp_path / name), str(tmp_path / "trips"))
+        return [time for (time,) in rows(loaded, "dropoff_datetime")]
+
+    first, second = [at("08:00"), at("08:00"), None], [at("23:00"), at("01:00", day=8)]
+    load("first day", *first)
+    both = [*first[:2], *second, None]
+    assert load("second day", *second) == both
+    assert load("first day", *first) == both
+    assert load("second day", at("22:00")) == [*first[:2], at("22:00"), None]
+
+
+def test_an_export_writes_a_file_a_minute_and_can_be_rerun(spark, tmp_path):
+    trips = [trip(at("08:05:59.9"), vendor_id="a,b"), trip(at("08:05"), taxi_type="green")]
+    trips += [trip(at("08:06"))] * 2 + [trip(None), trip(at("09:00"), taxi_type="livery")]
+    for _ in range(2):
+        export_feed(frame(spark, "taxi_trips", trips), str(tmp_path))
+        assert {path.name: path.read_text().splitlines() for path in tmp_path.iterdir()} == {
+            "feed-2021-11-07-0805.csv": [line(trips[1]), line(trips[0] | {"vendor_id": None})],
+            "feed-2021-11-07-0806.csv": [line(trips[2])] * 2,
+        }
+
+
+def test_repaired_lines_are_written_as_a_feed_beside_their_origins(spark, tmp_path):
+    sound = line(trip(at("08:00"), taxi_type="green", store_and_fwd_flag="N"))
+    damaged = sound.replace("green", " YELLOW ").replace(",", ";")
+    texts = [sound, damaged, damaged.replace("08:00", "25:00"), sound.replace("green", "livery")]
+    lines = frame(spark, "trip_lines", [{"file_name": "f", "line_text": text} for text in texts])
+    origins = repair_lines(lines, str(tmp_path))
+    assert rows(origins) == [("f", 1, "separator,spelling,layout", sound, damaged)]
+    assert rows(spark.read.text(f"{tmp_path}/feed")) == [(sound,)]
+
+
 def test_a_rerun_replaces_all_four_reports(spark, feed_dir, tmp_path):
     reports = write_feed_reports(spark, str(feed_dir), str(tmp_path / "out"))
     assert rows(reports.hourly_trips, "event_count") == [(1,), (1,), (10,)]
@@ -71,7 +111,7 @@ def test_merging_deliveries_again_or_out_of_order_gives_the_same_store(spark, tm
         trip(at("05:00"), vendor_id="a"),
         trip(at("05:00"), vendor_id="A", delivery_no=2),
     ]
-    store = trip_store(spark, str(tmp_path))
+    store = TripStore(spark, str(tmp_path))
     for delivery_no in order:
         merge_delivery(store, frame(spark, "taxi_trips", records), delivery_no)
     assert rows(store.read(), *STORE_COLUMNS) == [
@@ -93,14 +133,46 @@ def test_a_swap_that_was_cut_short_loses_no_stored_row(spark, tmp_path, monkeypa
     table = DatedTable(spark, str(tmp_path), "key int, dropoff_date date")
     table.upsert(one_row(1, day=7), ["key"])
     with monkeypatch.context() as patch, pytest.raises(OSError, match="cut short"):
-        patch.setattr(DatedTable, "replace_dates", crash_halfway)
+        patch.setattr(DatedTable, "_overwrite_dates", crash_halfway)
         table.upsert(one_row(2, day=7), ["key"])
+    assert rows(table.read(), "key") == [(1,), (2,)]
     table.upsert(one_row(3, day=8), ["key"])
-    assert rows(table.read(), "key") == [(1,), (3,)]
+    assert rows(spark.read.parquet(str(tmp_path)), "key") == [(1,), (2,), (3,)]
     table.upsert(one_row(2, day=7), ["key"])
     assert rows(table.read(), "key") == [(1,), (2,), (3,)]
 
 
+def test_a_batch_that_was_cut_short_is_hidden_until_the_next_write(spark, tmp_path, monkeypatch):
+    def batch(value):
+        return spark.createDataFrame([(1, value, 5), (2, value, 6)], "key int, value int, day long")
+
+    def move_or_crash(spark, source, target, move=files.move):
+        if "day=6" in target:
+            raise OSError("cut short")
+        move(spark, source, target)
+
+    table = BatchTable(spark, str(tmp_path), "key int, value int")
+    table.add(batch(10), 0)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="cut short"):
+        patch.setattr(files, "move", move_or_crash)
+        table.add(batch(11), 1)
+    assert rows(table.latest(["key"])) == [(1, 10, 5), (2, 10, 6)]
+    table.add(batch(99), 1)
+    assert rows(table.latest(["key"])) == [(1, 11, 5), (2, 11, 6)]
+    assert all("day=6" in path for path in table.read([6, 7]).inputFiles())
+
+
+def test_a_late_copy_adds_one_row_and_rewrites_no_file(spark, tmp_path):
+    trips = [trip(at(f"05:{minute:02}")) for minute in range(50)]
+    records = frame(spark, "taxi_trips", [*trips, trips[0] | {"delivery_no": 2}])
+    store = TripStore(spark, str(tmp_path))
+    merge_delivery(store, records, 1)
+    before = set(tmp_path.rglob("*.parquet"))
+    merge_delivery(store, records, 2)
+    assert before < set(tmp_path.rglob("*.parquet")) and store.table.read().count() == 51
+    assert rows(store.read(), "copy_count", "dropoff_datetime")[-1] == (2, at("05:00"))
+
+
 def test_a_backfill_touches_only_the_affected_days_and_can_be_rerun(spark, tmp_path):
     arrivals = [trip(at("10:00", day), AT_GOLDMAN) for day in (7, 8)]
     late = [trip(at("11:00", 8), AT_GOLDMAN, delivery_no=2), trip(at("11:00", 7), delivery_no=2)]

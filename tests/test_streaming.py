@@ -1,7 +1,9 @@
 """Live jobs: late rows, restarts, crashes, sinks and pacing, on made-up feeds."""
 
+import inspect
 import itertools
 import time
+from datetime import UTC, datetime
 from functools import partial
 from pathlib import Path
 
@@ -10,13 +12,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.made_up import AT_CITIGROUP, AT_GOLDMAN, at, line, rows, square, table, trip, zone
+from tripflow import cli
+from tripflow.operators.geofence import FenceIndex
 from tripflow.operators.zones import index_zones
 from tripflow.sources.layouts import fleet_column
 from tripflow.sources.tables import watch_table
-from tripflow.streaming import feed_jobs, zone_jobs
+from tripflow.storage.batch_table import BatchTable
+from tripflow.storage.files import list_names
+from tripflow.storage.workspace import shared_folder
+from tripflow.streaming import feed_jobs, zone_jobs, zone_tables
+from tripflow.streaming.clock_guard import write_guarded_trip_counts
+from tripflow.streaming.console import recorded_console
 from tripflow.streaming.cooldown import write_notifications
 from tripflow.streaming.event_matches import write_event_matches
 from tripflow.streaming.fleet_counts import write_fleet_counts
+from tripflow.streaming.replay import Replay
 from tripflow.streaming.runner import Backlog, Polling
 from tripflow.streaming.sinks import BatchFolder
 
@@ -158,10 +168,73 @@ def test_the_console_shows_sorted_untruncated_rows_up_to_a_limit(spark, folders,
     assert "only showing top 2 rows" in printed
 
 
-def test_without_a_callback_sparks_console_gets_the_whole_result(spark, folders):
-    folders.add_lines([trip(at(clock), AT_GOLDMAN) for clock in ("09:00", "07:00")])
-    sink = feed_jobs.show_site_arrivals(spark, folders.watched, pace=ONCE).lastProgress.sink
-    assert "Console" in sink.description and sink.numOutputRows == 2
+def test_sparks_own_console_shows_sorted_untruncated_rows_up_to_a_limit(spark, folders):
+    folders.add_lines([trip(at(c), AT_GOLDMAN) for c in ("09:00", "07:00", "08:00", "08:30")])
+    with recorded_console(spark) as tables:
+        query = feed_jobs.show_site_arrivals(spark, folders.watched, max_rows=2, pace=ONCE)
+    sink = query.lastProgress.sink
+    assert "Console" in sink.description and sink.numOutputRows == 3
+    # The session's clocks are three and a half hours behind.
+    assert tables == [
+        [
+            ["2021-11-07 03:30:00", "2021-11-07 04:30:00", "1"],
+            ["2021-11-07 04:30:00", "2021-11-07 05:30:00", "2"],
+        ]
+    ]
+
+
+def test_a_row_dated_before_1970_counts_until_its_window_has_closed(spark, folders):
+    early = datetime(1969, 12, 31, 22, tzinfo=UTC)
+    for _ in range(2):
+        folders.add_lines([trip(early), trip(at("01:00"))])
+        counts = feed_jobs.write_trip_counts(spark, *folders, pace=ONCE)
+        assert rows(counts, "window_start", "event_count") == [(early, 1)]
+
+
+def test_a_line_of_any_width_counts(spark, folders):
+    wide = line(trip(at("01:00"))) + ",surplus" * 300_000
+    Path(folders.watched, "wide.csv").write_text(f"{wide}\n{line(trip(at('05:00')))}")
+    counts = feed_jobs.write_trip_counts(spark, *folders, pace=ONCE)
+    assert rows(counts, "window_start", "event_count") == [(at("01:00"), 1)]
+
+
+def test_only_the_three_watching_jobs_end_by_default():
+    paces = {job.__name__: inspect.signature(job).parameters.get("pace") for job in cli.JOBS}
+    assert {name: p.default for name, p in paces.items() if p and p.default.timeout} == {
+        "publish_trip_counts": Polling(every=10, timeout=600),
+        "show_site_arrivals": Polling(every=600, timeout=600),
+        "show_site_trend": Polling(every=600, timeout=600),
+    }
+
+
+@pytest.mark.parametrize("replayed", [False, True])
+def test_a_deadline_that_interrupts_a_batch_is_an_error(spark, replayed):
+    pace = Polling(every=1, timeout=0.5)
+    replay = Replay(spark, pace)
+    recorded = table("trip_lines", [{"delivery_no": 1, "line_text": line(trip(at("01:00")))}])
+    feed_dir = replay.add_lines(spark.createDataFrame(recorded))
+    if not replayed:
+        replay.deliver_all()
+    with pytest.raises(TimeoutError, match="still at work"):
+        feed_jobs.publish_trip_counts(
+            spark, feed_dir, lambda *_: time.sleep(4), pace=replay if replayed else pace
+        )
+
+
+def test_a_clock_far_ahead_is_set_aside_once_and_closes_no_window(spark, folders, tmp_path):
+    def run(run_no):
+        trips = watch_table(spark, folders.watched, "taxi_trips")
+        places = (folders.output, f"{tmp_path}/aside", folders.checkpoint)
+        counts = write_guarded_trip_counts(trips, *places, run_no=run_no, pace=ONCE)
+        return rows(counts.drop("window_end"))
+
+    first = [trip(at("23:00"), received_at=at("01:00")), trip(at("01:10"))]
+    folders.add_rows(first)
+    assert run(1) == []
+    folders.add_rows([trip(at("01:20")), trip(at("03:00"), received_at=at("02:00"))])
+    assert run(2) == [(at("01:00"), 2, 2)]
+    set_aside = tuple(table("taxi_trips", first).to_pylist()[0].values())
+    assert rows(spark.read.parquet(f"{tmp_path}/aside")) == [set_aside]
 
 
 def test_a_batch_handed_over_again_is_kept_once(spark, folders):
@@ -271,29 +344,73 @@ def test_the_cooldown_is_remembered_across_restarts_and_crashes(spark, folders):
 
 def test_a_replayed_batch_is_not_upserted_twice(folders, zone_job):
     folders.add_rows([trip(at("01:05"), AT_GOLDMAN), trip(at("01:05", day=9), AT_GOLDMAN)])
-    zone_job(zone_jobs.upsert_zone_counts)
+    zone_job(zone_tables.upsert_zone_counts)
     folders.add_rows([trip(at(clock), AT_GOLDMAN, delivery_no=2) for clock in ("01:30", "02:00")])
-    zone_job(zone_jobs.upsert_zone_counts)
+    zone_job(zone_tables.upsert_zone_counts)
     folders.lose_last_commit()
-    assert rows(zone_job(zone_jobs.upsert_zone_counts)) == [
+    assert rows(zone_job(zone_tables.upsert_zone_counts)) == [
         (1, at("01:00"), 2, 1, 2),
         (1, at("02:00"), 1, 2, 2),
         (1, at("01:00", day=9), 1, 1, 1),
     ]
 
 
-def test_a_late_trip_joins_two_sessions(spark, folders, zones):
-    results = []
-    for clocks in (["01:00", "01:10", "01:15:01"], ["01:05"]):
-        folders.add_rows([trip(at(clock), AT_GOLDMAN) for clock in clocks])
-        zone_jobs.publish_arrival_sessions(
-            watch_table(spark, folders.watched, "taxi_trips"),
-            zones,
-            lambda batch, _: results.append(rows(batch)),
-            **folders.resuming,
-        )
-    assert len(results[0]) == 3
-    assert results[1] == [(1, at("01:00"), at("01:10"), 3), (1, at("01:15:01"), at("01:15:01"), 1)]
+def test_a_late_trip_joins_two_sessions_across_midnight(folders, zone_job):
+    folders.add_rows([trip(t, AT_GOLDMAN) for t in (at("23:52"), at("00:02", 8), at("00:07:01", 8))])
+    assert zone_job(zone_tables.write_arrival_sessions).count() == 3
+    folders.add_rows([trip(at("23:57"), AT_GOLDMAN)])
+    for _ in range(2):
+        assert rows(zone_job(zone_tables.write_arrival_sessions)) == [
+            (1, at("23:52"), at("00:02", 8), 3),
+            (1, at("00:07:01", 8), at("00:07:01", 8), 1),
+        ]
+        folders.lose_last_commit()
+
+
+def test_an_alert_is_raised_revised_and_withdrawn(folders, zone_job):
+    for number, (time_, count) in enumerate([(at("00:00", 8), 10), (at("23:50"), 5), (at("23:59"), 1)]):
+        folders.add_rows([trip(time_, AT_GOLDMAN, delivery_no=number)] * count)
+        log = zone_job(zone_tables.write_alert_revisions)
+        folders.lose_last_commit()
+    assert rows(log) == [
+        (0, 1, at("00:00", 8), "raised", 0, 10),
+        (1, 1, at("00:00", 8), "revised", 5, 10),
+        (2, 1, at("00:00", 8), "withdrawn", 6, 10),
+    ]
+
+
+def test_a_catalogue_too_large_to_broadcast_gives_the_same_alerts(spark, folders):
+    fences = spark.createDataFrame(table("zones", [zone(1, square(AT_GOLDMAN))]))
+    index = FenceIndex.build(fences.select("zone_id", "ring"), broadcast_limit=0)
+    crowd = [trip(at(f"01:05:{second:02}"), AT_GOLDMAN) for second in range(40)]
+    folders.add_rows([*crowd, trip(at("09:00"), NOWHERE)])
+    trips = watch_table(spark, folders.watched, "taxi_trips")
+    alerts = zone_jobs.write_zone_alerts(trips, index, folders.output, folders.checkpoint, pace=ONCE)
+    assert rows(alerts) == [(1, at("01:00"), at("01:10"), 0, 40, 0)]
+
+
+def test_a_batch_reads_only_its_own_days_and_leaves_no_scratch(
+    spark, folders, zone_job, tmp_path, monkeypatch
+):
+    def noting_read(table, days=None, read=BatchTable.read):
+        found = read(table, days)
+        if days is not None:
+            read_days.update(Path(path).parent.parent.name for path in found.inputFiles())
+        return found
+
+    monkeypatch.setattr(BatchTable, "read", noting_read)
+    registry, scratch = Folders(tmp_path / "events"), list_names(spark, shared_folder(spark))
+    for day in (1, 9, 5):
+        period = {"starts_at": at("01:00", day), "ends_at": at("02:00", day)}
+        registry.add_rows([{"event_id": day, "ring": square(AT_GOLDMAN), **period}], "event_zones")
+        folders.add_rows([trip(at("01:30", day), AT_GOLDMAN)])
+        read_days = set()
+        zone_job(zone_tables.upsert_zone_counts)
+        trips = watch_table(spark, folders.watched, "taxi_trips")
+        events = watch_table(spark, registry.watched, "event_zones")
+        pairs = write_event_matches(trips, events, registry.output, registry.checkpoint, pace=ONCE)
+        assert read_days == {f"day={18931 + day}"}
+    assert pairs.count() == 3 and list_names(spark, shared_folder(spark)) == scratch
 
 
 def test_trips_and_events_match_once_whichever_comes_first(spark, folders, tmp_path):

@@ -54,13 +54,26 @@ def load_feed(
 ) -> DataFrame:
     """Load the fleets' lines into one typed table, stored by drop-off date.
 
-    A rerun replaces the dates that the input holds. Feed files cover minutes, so each task writes
+    Each row keeps the path of its ``source_file``. New files are appended, and a file that was
+    loaded before replaces its own rows and no others. Feed files cover minutes, so each task writes
     few dates and no shuffle is needed.
     """
-    trips = fleet_trips(typed_records(read_feed(spark, input_dir), time_zone=time_zone))
+    raw = read_feed(spark, input_dir)
+    trips = fleet_trips(typed_records(raw, time_zone=time_zone, keep=["source_file"]))
     dated = trips.withColumn("dropoff_date", utc_date(EVENT_TIME))
     table = DatedTable(spark, output_dir, dated.schema)
-    table.replace_dates(dated)
+    listing = spark.read.format("binaryFile").load(input_dir, recursiveFileLookup=True)
+    loaded_now = listing.select(F.col("_metadata.file_path").alias("source_file"))
+
+    def stored(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(loaded_now, "source_file", how)
+
+    known = table.read().select("source_file", "dropoff_date").distinct()
+    if reloaded_days := table.days_of(stored(known, "left_semi")):
+        days = {*reloaded_days, *table.days_of(dated)}
+        table.rewrite(days, lambda rows: stored(rows, "left_anti").unionByName(dated))
+    else:
+        table.append(dated)
     return table.read()
 
 

@@ -3,55 +3,81 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.clock import utc_date
-from tripflow.functions.trips import EVENT_TIME
+from tripflow.functions.clock import DAY, window_number
+from tripflow.functions.trips import DIGEST_COLUMNS, EVENT_TIME, record_digest
+from tripflow.operators.skew import BROADCAST_LIMIT_BYTES
 from tripflow.sources.layouts import RECORD_COLUMNS, RECORD_SCHEMA
-from tripflow.storage.dated_table import DatedTable
+from tripflow.storage.batch_table import BatchTable
+from tripflow.storage.scratch import Scratch
 
 _SCHEMA = (
-    "trip_id bigint, first_delivery_no int, copy_count bigint, last_received_at timestamp,"
-    f" delivery_nos array<int>, {RECORD_SCHEMA}, dropoff_date date"
+    "digest_high bigint, digest_low bigint, is_update boolean,"
+    " first_copy struct<delivery_no: int, received_at: timestamp, trip_id: bigint>,"
+    f" copy_count bigint, last_received_at timestamp, {RECORD_SCHEMA}"
 )
 
 
-def trip_store(spark: SparkSession, folder: str) -> DatedTable:
-    """The table in ``folder``. Copies share their drop-off date, so it is split by that."""
-    return DatedTable(spark, folder, _SCHEMA)
+class TripStore:
+    """The table in ``folder``, split by drop-off day, which all copies of a record share.
 
-
-def merge_delivery(store: DatedTable, records: DataFrame, delivery_no: int) -> None:
-    """Insert the new records of one delivery, and count its copies of stored ones.
-
-    A record keeps the ``trip_id`` of its earliest copy and the numbers of the deliveries that
-    brought it. So deliveries can be merged in any order, and merging one again changes nothing.
+    A record is written once. A delivery that brings it again adds a narrow update under its digest,
+    so a late row costs one row and not a rewrite of its day.
     """
-    delivered = records.where(F.col("delivery_no") == delivery_no).withColumns(
-        {
-            "first_delivery_no": F.col("delivery_no"),
-            "last_received_at": F.col("received_at"),
-            "dropoff_date": utc_date(EVENT_TIME),
-        }
-    )
-    earliest = F.min(F.struct("first_delivery_no", "received_at", "trip_id"))
-    stored_copies, new_copies = F.zeroifnull(F.sum("copy_count")), F.count("delivery_no")
-    earlier = F.coalesce(F.max("delivery_nos"), F.array())
-    is_news = (new_copies > 0) & ~F.array_contains(earlier, delivery_no)
 
-    def merged(stored: DataFrame) -> DataFrame:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.table = BatchTable(spark, folder, _SCHEMA)
+
+    def read(self) -> DataFrame:
+        """Each distinct record, with its earliest copy, its number of copies and its last receipt."""
+        rows = self.table.read()
+        updates = rows.where("is_update").groupBy(*DIGEST_COLUMNS)
+        updates = updates.agg(
+            F.min("first_copy").alias("first_other"),
+            F.sum("copy_count").alias("other_count"),
+            F.max("last_received_at").alias("last_other"),
+        )
+        earliest = F.least("first_copy", "first_other")
         return (
-            stored.unionByName(delivered, allowMissingColumns=True)
-            # Leading with a digest lets the sort settle on one number before comparing 22 columns.
-            .groupBy(F.xxhash64(*RECORD_COLUMNS), *RECORD_COLUMNS, "dropoff_date")
-            .agg(
+            rows.where("NOT is_update")
+            .join(updates, list(DIGEST_COLUMNS), "left")
+            .select(
                 earliest.trip_id.alias("trip_id"),
-                earliest.first_delivery_no.alias("first_delivery_no"),
-                (stored_copies + F.when(is_news, new_copies).otherwise(0)).alias("copy_count"),
-                F.max("last_received_at").alias("last_received_at"),
-                F.when(is_news, F.array_append(earlier, delivery_no))
-                .otherwise(earlier)
-                .alias("delivery_nos"),
+                earliest.delivery_no.alias("first_delivery_no"),
+                (F.col("copy_count") + F.zeroifnull("other_count")).alias("copy_count"),
+                F.greatest("last_received_at", "last_other").alias("last_received_at"),
+                *RECORD_COLUMNS,
             )
-            .select(*stored.columns)
         )
 
-    store.rewrite(store.days_of(delivered), merged)
+
+def merge_delivery(store: TripStore, records: DataFrame, delivery_no: int) -> None:
+    """Insert the new records of one delivery, and count its copies of stored ones.
+
+    A record keeps the ``trip_id`` of its earliest copy. Deliveries can be merged in any order, and
+    merging one again changes nothing. Of the stored rows, only the touched days' digests are read.
+    """
+    if store.table.holds(delivery_no):
+        return
+    distinct = (
+        records.where(F.col("delivery_no") == delivery_no)
+        # Leading with the digest lets the sort settle on one number before comparing 22 columns.
+        .groupBy(*record_digest(), *RECORD_COLUMNS)
+        .agg(
+            F.min(F.struct("delivery_no", "received_at", "trip_id")).alias("first_copy"),
+            F.count("*").alias("copy_count"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        .withColumn("day", window_number(EVENT_TIME, DAY))
+    )
+    with Scratch() as scratch:
+        delivered = scratch.store(distinct, days=F.collect_set("day"))
+        digests = delivered.select(*DIGEST_COLUMNS).broadcast_up_to(BROADCAST_LIMIT_BYTES)
+        known = scratch.store(
+            store.table.read([*delivered.measures["days"], None])
+            .where("NOT is_update")
+            .join(digests, list(DIGEST_COLUMNS), "left_semi")
+            .select(*DIGEST_COLUMNS, F.lit(True).alias("is_update"))
+        ).broadcast_up_to(BROADCAST_LIMIT_BYTES)
+        marked = delivered.rows.join(known, list(DIGEST_COLUMNS), "left").fillna(False, "is_update")
+        if_new = {name: F.when(~F.col("is_update"), F.col(name)) for name in RECORD_COLUMNS}
+        store.table.add(marked.withColumns(if_new), delivery_no)

@@ -15,15 +15,19 @@ from pyspark.sql import SparkSession
 
 from tripflow.batch import corrections
 from tripflow.batch.feed import load_feed, quarantine_lines, write_feed_reports
-from tripflow.batch.trip_store import merge_delivery, trip_store
+from tripflow.batch.feed_export import export_feed
+from tripflow.batch.feed_repair import repair_lines
+from tripflow.batch.trip_store import TripStore, merge_delivery
 from tripflow.operators.zones import index_zones
 from tripflow.plans.catalogue import QUERIES
 from tripflow.session import build_session
 from tripflow.sources.sites import Site
 from tripflow.sources.tables import read_table_at, watch_table
-from tripflow.streaming import feed_jobs, zone_jobs
+from tripflow.streaming import feed_jobs, zone_jobs, zone_tables
+from tripflow.streaming.clock_guard import write_guarded_trip_counts
 from tripflow.streaming.cooldown import write_notifications
 from tripflow.streaming.event_matches import write_event_matches
+from tripflow.streaming.fence_counts import update_fence_counts
 from tripflow.streaming.fleet_counts import write_fleet_counts
 from tripflow.streaming.runner import Backlog, Polling
 
@@ -44,12 +48,17 @@ JOBS = (
     zone_jobs.write_zone_silences,
     zone_jobs.write_sliding_arrivals,
     zone_jobs.write_hourly_peaks,
-    zone_jobs.upsert_zone_counts,
-    zone_jobs.publish_arrival_sessions,
+    zone_tables.upsert_zone_counts,
+    zone_tables.write_alert_revisions,
+    zone_tables.write_arrival_sessions,
     write_notifications,
     write_event_matches,
     write_fleet_counts,
+    write_guarded_trip_counts,
+    update_fence_counts,
     load_feed,
+    export_feed,
+    repair_lines,
     write_feed_reports,
     quarantine_lines,
     merge_delivery,
@@ -74,6 +83,7 @@ _HELP = {
     "counts": "the folder of the table of daily zone arrivals",
     "delivery_no": "the number of the delivery",
     "late_dir": "the folder for the lines that came too late",
+    "quarantine_dir": "the folder for the rows that are set aside",
     "output_dir": "the folder to write to",
     "checkpoint_dir": "where the job keeps its progress",
     "table": "the name of the table to write to",
@@ -81,6 +91,7 @@ _HELP = {
     "width": "the length of a window in seconds",
     "slide": "the seconds between the starts of two windows",
     "delay": "the seconds by which the watermark trails the newest drop-off",
+    "lead": "the seconds by which a drop-off may be dated after its receipt",
     "gap": "the longest pause within a wave, in seconds",
     "cooldown": "the least seconds between two notifications of a zone",
     "quiet_windows": "how many empty windows make a silence",
@@ -97,7 +108,7 @@ _OPENERS: dict[str, Callable[[SparkSession, str], object]] = {
     "records": partial(read_table_at, name="taxi_trips"),
     "lines": partial(read_table_at, name="trip_lines"),
     "feed": lambda spark, path: corrections.RecordedFeed(read_table_at(spark, path, "trip_lines")),
-    "store": trip_store,
+    "store": TripStore,
     "hours": corrections.published_hours,
     "counts": corrections.daily_zone_counts,
 }

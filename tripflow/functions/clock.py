@@ -27,7 +27,7 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment)
 
 
-def interval(seconds: int) -> str:
+def interval(seconds: float) -> str:
     """A length of time in the form that Spark's windows, watermarks and triggers take."""
     return f"{seconds} seconds"
 

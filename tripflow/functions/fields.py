@@ -1,4 +1,4 @@
-"""Strict reading of the feed's text fields.
+"""Strict reading and writing of the feed's text fields.
 
 A plain cast would accept ``nan``, ``1e3``, padded numbers and dates without a time, and so let
 shifted or damaged fields through. Here a field must have the exact form of its type.
@@ -7,7 +7,7 @@ shifted or damaged fields through. Here a field must have the exact form of its
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripflow.functions.clock import from_wall_clock
+from tripflow.functions.clock import from_wall_clock, utc_text
 
 # What a readable field of each type looks like.
 _FORMS = {
@@ -25,3 +25,25 @@ def read_field(text: Column, type_name: str, time_zone: str = "UTC") -> Column:
     if type_name == "timestamp":
         return from_wall_clock(well_formed.try_cast("timestamp_ntz"), time_zone)
     return well_formed.try_cast(type_name)
+
+
+def write_field(value: Column, type_name: str) -> Column:
+    """The text that :func:`read_field` reads back as ``value``; empty if there is none.
+
+    Times are rounded down to whole seconds.
+    """
+    writers = {"timestamp": utc_text, "double": _without_exponent}
+    text = writers[type_name](value) if type_name in writers else value.cast("string")
+    form = _FORMS.get(type_name, r"[^,\r\n]*")
+    return F.coalesce(F.regexp_extract(text, rf"\A{form}\z", 0), F.lit(""))
+
+
+def _without_exponent(number: Column) -> Column:
+    """A double's digits with the point in its place: ``1.5E-4`` becomes ``0.00015``."""
+    text = number.cast("string")
+    digits = F.translate(F.substring_index(text, "E", 1), "-.", "")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    padded = F.concat(F.repeat(F.lit("0"), -exponent), digits, F.repeat(F.lit("0"), exponent))
+    point = F.greatest(exponent, F.lit(0)) + 2
+    moved = F.concat(F.when(number < 0, "-").otherwise(""), F.overlay(padded, F.lit("."), point, 0))
+    return F.when(text.contains("E"), moved).otherwise(text)

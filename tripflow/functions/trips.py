@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.clock import seconds_between
 from tripflow.functions.geometry import Point
-from tripflow.sources.layouts import FLEETS
+from tripflow.sources.layouts import FLEETS, RECORD_COLUMNS
 
 EVENT_TIME = "dropoff_datetime"
+DIGEST_COLUMNS = ("digest_high", "digest_low")
 
 
 def is_fleet_trip(*fleets: str) -> Column:
@@ -30,6 +31,13 @@ def duration() -> Column:
     return seconds_between("pickup_datetime", "dropoff_datetime")
 
 
+def record_digest() -> list[Column]:
+    """128 bits, as ``DIGEST_COLUMNS``, that only the copies of one record share."""
+    # The hash skips nulls, so their places are hashed too.
+    nulls = sum(F.isnull(name).cast("long") * 2**at for at, name in enumerate(RECORD_COLUMNS))
+    return [F.xxhash64(F.lit(name), nulls, *RECORD_COLUMNS).alias(name) for name in DIGEST_COLUMNS]
+
+
 def fleet_counts() -> list[Column]:
     """One aggregate ``<fleet>_count`` per fleet."""
     return [F.count_if(is_fleet_trip(fleet)).alias(f"{fleet}_count") for fleet in FLEETS]

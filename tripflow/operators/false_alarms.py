@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.clock import shifted, window_start
-from tripflow.functions.trips import EVENT_TIME
-from tripflow.operators.records import timed_trips
+from tripflow.functions.trips import EVENT_TIME, record_digest
+from tripflow.operators.records import DROPOFF_COLUMNS, timed_trips
 from tripflow.operators.spikes import DOUBLING, SpikeRule, in_window_before, with_previous_count
 from tripflow.operators.zones import zone_arrivals
-from tripflow.sources.layouts import RECORD_COLUMNS
 
 
 def with_feed_coverage(
@@ -43,7 +42,8 @@ def spikes_changed_by_copies(
     ``effect`` is ``invented`` for a spike that only the copies make, and ``hidden`` for one that
     copies in the window before cover up.
     """
-    records = timed_trips(trips).groupBy(*RECORD_COLUMNS).agg(F.count("*").alias("copies"))
+    by_record = timed_trips(trips).groupBy(*record_digest(), *DROPOFF_COLUMNS)
+    records = by_record.agg(F.count("*").alias("copies"))
     counts = (
         zone_arrivals(records, zones)
         .groupBy("zone_id", window_start(EVENT_TIME, rule.width).alias("window_start"))

@@ -23,6 +23,7 @@ from tripflow.functions.geometry import (
     is_valid,
     ray_crosses,
 )
+from tripflow.operators.runs import nest_runs
 from tripflow.operators.skew import BROADCAST_LIMIT_BYTES, salted_join
 from tripflow.operators.stages import compiled_apart
 from tripflow.operators.tiling import EDGE_COLUMNS, EDGE_FIELDS, GRID_LEVELS, tile_fences
@@ -91,6 +92,20 @@ class FenceIndex:
         pairs = self._join(probes, self.tiles, on, test, "left" if keep_unmatched else "inner")
         return pairs.select(*dict.fromkeys([*rows.columns, *self.fence_columns]))
 
+    def gather(self, rows: DataFrame, point: Point, *columns: Column | str) -> DataFrame:
+        """Every input row once, as ``columns`` and the array of all ``fences`` that hold its point.
+
+        The first fence column must not be null. With a broadcast index a row's matches come out
+        next to each other, and are gathered there without a shuffle.
+        """
+        names = rows.select(*columns).columns
+        numbered = rows.select(*columns, *point, F.monotonically_increasing_id().alias("row_no"))
+        matches = self.match(numbered, point, keep_unmatched=True)
+        matches = matches.select("row_no", *names, *self.fence_columns)
+        if not self.broadcastable:
+            matches = matches.repartition("row_no").sortWithinPartitions("row_no")
+        return nest_runs(matches, "row_no", self.fence_columns, "fences")
+
     def lowest(self, rows: DataFrame, point: Point, column: str, name: str) -> DataFrame:
         """Every input row once, with ``name`` the least ``column`` among its fences, or null.
 
@@ -127,11 +142,10 @@ class FenceIndex:
     ) -> DataFrame:
         keys = {"probe_cell": "tile_cell", **{name: f"tile_key_{name}" for name in on}}
         tiles = tiles.withColumnsRenamed(keys)
-        if not self.broadcastable and not probes.isStreaming:
+        if not self.broadcastable:
             return salted_join(probes, tiles, keys, test, how)
         same_keys = [F.col(left) == F.col(right) for left, right in keys.items()]
-        tiles = F.broadcast(tiles) if self.broadcastable else tiles.hint("merge")
-        return probes.join(tiles, [*same_keys, test], how)
+        return probes.join(F.broadcast(tiles), [*same_keys, test], how)
 
     @cached_property
     def _holds(self) -> Column:

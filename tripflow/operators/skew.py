@@ -9,6 +9,7 @@ from tripflow.storage.workspace import materialize_and_measure
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 ROWS_PER_PART = 200_000
+STREAM_PARTS = 16
 _HOT_KEY_BYTES = 24
 _SAMPLED_ROWS_PER_PART = 100
 
@@ -56,8 +57,20 @@ def salt_hot_keys(
     ``other`` are copied to each part. The hot keys are found from a sample, which decides
     where rows meet and never which rows do. The salt is a hash of the row, so a retried task deals
     the same; it also means that ``skewed`` needs an id if many of its rows are equal.
+
+    A stream cannot be sampled ahead, so each of its keys is dealt into ``STREAM_PARTS`` parts.
     """
     same_keys = [F.col(left) == F.col(right) for left, right in keys.items()]
+
+    def salted(left: DataFrame, right: DataFrame, parts: Column) -> tuple:
+        dealt_part = F.pmod(F.xxhash64(*skewed.columns), parts).alias("dealt_part")
+        copied_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("copied_part")
+        dealt = left.select(*skewed.columns, dealt_part)
+        copied = right.select(*other.columns, copied_part)
+        return dealt, copied, [*same_keys, F.col("dealt_part") == F.col("copied_part")]
+
+    if skewed.isStreaming:
+        return salted(skewed, other, F.lit(STREAM_PARTS).cast("long"))
     skewed_key = F.xxhash64(*keys)
     hot_keys = _hot_keys(skewed, skewed_key, rows_per_part)
     if hot_keys is None:
@@ -66,14 +79,11 @@ def salt_hot_keys(
     other_key = F.xxhash64(
         *(F.col(right).cast(skewed.schema[left].dataType) for left, right in keys.items())
     )
-    part_count = F.coalesce("part_count", F.lit(1))
-    dealt = skewed.join(hot_keys, skewed_key == F.col("hot_key"), "left").select(
-        *skewed.columns, F.pmod(F.xxhash64(*skewed.columns), part_count).alias("dealt_part")
-    )
-    copied = other.join(hot_keys, other_key == F.col("hot_key"), "left").select(
-        *other.columns, F.explode(F.sequence(F.lit(0), part_count - 1)).alias("copied_part")
+    return salted(
+        skewed.join(hot_keys, skewed_key == F.col("hot_key"), "left"),
+        other.join(hot_keys, other_key == F.col("hot_key"), "left"),
+        F.coalesce("part_count", F.lit(1)),
     )
-    return dealt, copied, [*same_keys, F.col("dealt_part") == F.col("copied_part")]
 
 
 def split_hot_rows(

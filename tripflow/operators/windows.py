@@ -1,20 +1,42 @@
 """Aggregates over event-time windows, for batch tables and streams alike."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.clock import interval
+from tripflow.functions.clock import DAY, interval, shifted
 from tripflow.functions.trips import EVENT_TIME
 
+_LEAST_LEAD = 2_100 * 365 * DAY
 
-def with_watermark(rows: DataFrame, delay: int) -> DataFrame:
-    """Let a stream close its windows ``delay`` seconds behind the newest drop-off in ``rows``.
 
-    Later rows for a closed window are dropped. A batch table is left as it is.
+@dataclass(frozen=True)
+class Watermark:
+    """Lets a stream close its windows ``delay`` seconds behind the newest drop-off.
+
+    Later rows for a closed window are dropped. Spark's own watermark starts in 1970 and would drop
+    older rows even from the first batch. So between :meth:`on` and :meth:`off` times run ahead by
+    over two thousand years, in whole ``period`` seconds; all windows must repeat with that period.
     """
-    return rows.withWatermark(EVENT_TIME, interval(delay))
+
+    delay: int
+    period: int
+
+    def on(self, rows: DataFrame) -> DataFrame:
+        """The rows with their drop-off times moved ahead, and watermarked."""
+        ahead = rows.withColumn(EVENT_TIME, shifted(EVENT_TIME, self._lead))
+        return ahead.withWatermark(EVENT_TIME, interval(self.delay))
+
+    def off(self, result: DataFrame) -> DataFrame:
+        """What was made of such rows, with all its timestamp columns moved back."""
+        times = (name for name, kind in result.dtypes if kind == "timestamp")
+        return result.withColumns({name: shifted(name, -self._lead) for name in times})
+
+    @property
+    def _lead(self) -> int:
+        return (_LEAST_LEAD // self.period + 1) * self.period
 
 
 def time_window(width: int, slide: int | None = None, time: str = EVENT_TIME) -> Column:
@@ -36,6 +58,12 @@ def window_count(
     return rows.groupBy(*keys, time_window(width, slide)).agg(F.count("*").alias(name))
 
 
+def closing_window_count(rows: DataFrame, width: int, delay: int) -> DataFrame:
+    """The ``event_count`` of each flattened window, on a stream that closes them after ``delay``."""
+    watermark = Watermark(delay, width)
+    return watermark.off(flatten_window(window_count(watermark.on(rows), width)))
+
+
 def window_conditional_counts(
     rows: DataFrame, width: int, flags: Mapping[str, Column]
 ) -> DataFrame:

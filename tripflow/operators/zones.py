@@ -1,6 +1,6 @@
 """Trips and the standing zones that they end in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.clock import window_start
@@ -41,9 +41,8 @@ def zone_tags(trips: DataFrame, zones: DataFrame, area_tolerance: float = 0.001)
     Areas within ``area_tolerance`` of the least, as a share of it, tie; the lowest id wins.
     """
     index = index_zones(zones.withColumn("area", ring_area_m2(F.col("ring"))), "area")
-    matches = index.match(fleet_trips(trips), dropoff_point(), keep_unmatched=True)
-    hit = F.when(F.isnotnull("zone_id"), F.struct("zone_id", "area"))
-    tagged = matches.groupBy("trip_id").agg(F.sort_array(F.collect_list(hit)).alias("hits"))
+    gathered = index.gather(fleet_trips(trips), dropoff_point(), "trip_id")
+    tagged = gathered.withColumn("hits", F.sort_array("fences"))
     small_enough = F.array_min("hits.area") * (1 + area_tolerance)
     smallest = F.get(F.filter("hits", lambda zone: zone.area <= small_enough), 0)
     return tagged.select(
@@ -57,24 +56,23 @@ def zone_tags(trips: DataFrame, zones: DataFrame, area_tolerance: float = 0.001)
 def arrivals_by_kind(trips: DataFrame, zones: DataFrame, width: int) -> DataFrame:
     """Per zone kind and window: the trips ending in any such zone, their hits, and their share.
 
-    Each figure takes a scan of its own, of at most four columns, but no trip is ever shuffled.
+    One scan counts the trips by window and by the kinds of their zones; the rest works on that.
     """
-    index = index_zones(zones.where(F.isnotnull("zone_kind")), "zone_kind")
-    timed = timed_trips(trips).withColumn("window_start", window_start(EVENT_TIME, width))
-    hits = index.match(timed, dropoff_point()).withColumnRenamed("zone_id", "hit_id")
-    # A trip counts at its lowest zone of a kind, which spares a distinct count over all trips.
-    is_lower = F.col("zone_id") < F.col("hit_id")
-    first_hits = index.unmatched(hits, dropoff_point(), on=["zone_kind"], where=is_lower)
-
-    keys = ["zone_kind", "window_start"]
-    hit_counts = hits.groupBy(*keys).agg(F.count("*").alias("hit_count"))
-    trip_counts = first_hits.groupBy(*keys).agg(F.count("*").alias("trip_count"))
-    totals = timed.groupBy("window_start").agg(F.count("*").alias("total"))
-    share = F.col("trip_count") / F.col("total")
+    index = FenceIndex.build(zones.where(F.isnotnull("zone_kind")).select("zone_kind", "ring"))
+    start = window_start(EVENT_TIME, width).alias("window_start")
+    hits = index.gather(timed_trips(trips), dropoff_point(), start)
+    zones_of_kind = F.size(F.filter("kinds", lambda kind: kind == F.col("zone_kind")))
     return (
-        trip_counts.join(hit_counts, keys)
-        .join(totals, "window_start")
-        .select(*keys, "trip_count", "hit_count", share.alias("trip_share"))
+        hits.groupBy("window_start", F.col("fences.zone_kind").alias("kinds"))
+        .count()
+        .withColumn("total", F.sum("count").over(Window.partitionBy("window_start")))
+        .withColumn("zone_kind", F.explode(F.array_distinct("kinds")))
+        .groupBy("zone_kind", "window_start")
+        .agg(
+            F.sum("count").alias("trip_count"),
+            F.sum(F.col("count") * zones_of_kind).alias("hit_count"),
+            (F.sum("count") / F.max("total")).alias("trip_share"),
+        )
     )
 
 

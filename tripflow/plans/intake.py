@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tripflow.batch import corrections
 from tripflow.batch.feed import load_feed, quarantine_lines, write_feed_reports
-from tripflow.batch.trip_store import merge_delivery, trip_store
+from tripflow.batch.feed_export import export_feed
+from tripflow.batch.feed_repair import repair_lines
+from tripflow.batch.trip_store import TripStore, merge_delivery
 from tripflow.functions.clock import HOUR, local_text
 from tripflow.operators import false_alarms, quality
 from tripflow.operators.lateness import delay_sweep
@@ -22,15 +24,15 @@ _LOCAL_TIME_ZONE = "America/New_York"
 
 
 def csv_prefix_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four fields that both layouts begin with, for each line of any tag that holds a time."""
+    """The four fields that both layouts begin with, for each non-empty line; null if unreadable."""
     raw = read_feed(spark, _as_csv_files(spark, data_dir), TIME_FIELDS)
-    records = typed_records(raw, RECORD_COLUMNS[:TIME_FIELDS])
-    return records.dropna("all", subset=["pickup_datetime", "dropoff_datetime"])
+    return typed_records(raw, RECORD_COLUMNS[:TIME_FIELDS])
 
 
 def normalize_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table, stored by day, into which the mixed CSV feed is loaded."""
-    return load_feed(spark, _as_csv_files(spark, data_dir), new_folder(spark, "trips"))
+    trips = load_feed(spark, _as_csv_files(spark, data_dir), new_folder(spark, "trips"))
+    return trips.drop("source_file")
 
 
 def union_trip_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +41,15 @@ def union_trip_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_fleets(feeds, keep=["delivery_no"])
 
 
+def minute_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two fleets' stored trips, as read back from the minute files that they are written to."""
+    folder = new_folder(spark, "feed")
+    export_feed(union_trip_types(spark, data_dir), folder)
+    lines = typed_records(read_feed(spark, folder), keep=["source_file", "fields_found"])
+    file_name = F.substring_index("source_file", "/", -1).alias("file_name")
+    return lines.select(file_name, F.col("fields_found").alias("field_count"), *RECORD_COLUMNS)
+
+
 def local_time_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per hour of real time, taking the feed's times as New York wall-clock times."""
     lines = timed_lines(split_lines(read_lines(spark, data_dir), TIME_FIELDS), _LOCAL_TIME_ZONE)
@@ -59,6 +70,12 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.quarantined.select("file_name", "line_no", "reason", "line_text")
 
 
+def feed_line_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed lines that become placeable trips once their separator or tag is put right."""
+    repaired = repair_lines(read_lines(spark, data_dir), new_folder(spark, "repairs"))
+    return repaired.drop("original_text")
+
+
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each field of each layout is missing, unreadable or readable, and its range."""
     return quality.field_profile(read_lines(spark, data_dir))
@@ -88,7 +105,7 @@ def trip_plausibility_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct records in the trip store after each delivery has been merged into it."""
-    records, store = read_trips(spark, data_dir), trip_store(spark, new_folder(spark, "store"))
+    records, store = read_trips(spark, data_dir), TripStore(spark, new_folder(spark, "store"))
     for delivery_no in _delivery_numbers(records):
         merge_delivery(store, records, delivery_no)
     return store.read().select("trip_id", "first_delivery_no", "copy_count", "last_received_at")

@@ -5,15 +5,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions.fields import read_field
 from tripflow.operators.ordering import with_position
-from tripflow.sources.layouts import FLEETS, fleet_column
+from tripflow.session import session_settings
+from tripflow.sources.layouts import FLEETS, RECORD_COLUMNS, fleet_column
 from tripflow.sources.sites import OFFICES
-from tripflow.sources.tables import read_lines, read_table
+from tripflow.sources.tables import read_lines, read_table, watch_table
 from tripflow.storage.files import read_folder
 from tripflow.streaming import feed_jobs
+from tripflow.streaming.clock_guard import write_guarded_trip_counts
+from tripflow.streaming.console import recorded_console
 from tripflow.streaming.fleet_counts import write_fleet_counts
 from tripflow.streaming.replay import Replay
-from tripflow.streaming.runner import Backlog
+from tripflow.streaming.runner import Backlog, Polling
 from tripflow.streaming.sinks import BatchFolder
 
 _WINDOW = "window_start timestamp, window_end timestamp"
@@ -26,7 +30,7 @@ def csv_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed trips that watching the feed's folder yields, each file being read once."""
     replay, feed_dir = _recorded_feed(spark, data_dir)
     folders = (feed_dir, replay.output_dir, replay.checkpoint_dir)
-    return feed_jobs.ingest_feed(spark, *folders, pace=replay)
+    return feed_jobs.ingest_feed(spark, *folders, pace=replay).select(*RECORD_COLUMNS)
 
 
 def hourly_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +41,38 @@ def hourly_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return received.read(spark).drop("batch_id")
 
 
+def processing_time_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per closed hour from one job that polls its folder by the clock, with their batch."""
+    replay = Replay(spark, Polling(every=0.25, timeout=feed_jobs.WATCH_SECONDS))
+    feed_dir = replay.add_lines(read_lines(spark, data_dir))
+    received = BatchFolder(replay.output_dir, _COUNTS)
+    feed_jobs.publish_trip_counts(spark, feed_dir, received, pace=replay)
+    return received.read(spark)
+
+
+def console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that Spark's console showed of the office buildings' running hourly arrivals."""
+    replay, feed_dir = _recorded_feed(spark, data_dir)
+    delivery_nos = replay.outstanding()
+    in_utc = session_settings(spark, {"spark.sql.session.timeZone": "UTC"})
+    with in_utc, recorded_console(spark) as tables:
+        feed_jobs.show_site_arrivals(spark, feed_dir, pace=replay)
+    printed = [
+        (delivery_no, position, cells)
+        for delivery_no, table in zip(delivery_nos, tables, strict=True)
+        for position, cells in enumerate(table, 1)
+    ]
+    schema = "delivery_no int, row_position bigint, cells array<string>"
+    start, end, count = (F.col("cells")[at] for at in range(3))
+    return spark.createDataFrame(printed, schema).select(
+        "delivery_no",
+        "row_position",
+        read_field(start, "timestamp").alias("window_start"),
+        read_field(end, "timestamp").alias("window_end"),
+        count.cast("long").alias("event_count"),
+    )
+
+
 def hourly_zone_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop-offs per hour at either office building: the sorted table as it is last shown."""
     replay, feed_dir = _recorded_feed(spark, data_dir)
@@ -125,6 +161,17 @@ def stream_dedup_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_jobs.write_distinct_trip_counts(spark, *folders, pace=replay)
 
 
+def stream_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per closed hour, with those dated over an hour after their receipt set aside."""
+    replay = Replay(spark)
+    trips_dir = replay.add_rows("trips", read_table(spark, data_dir, "unchecked_trips"))
+    trips = watch_table(spark, trips_dir, "unchecked_trips")
+    folders = (replay.output_dir, replay.folder("quarantine"), replay.checkpoint_dir)
+    return replay.restart_per_delivery(
+        lambda number: write_guarded_trip_counts(trips, *folders, run_no=number, pace=Backlog())
+    )
+
+
 def stream_two_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fleet's trips per hour, for the hours that the slower of their two feeds has passed."""
     replay, input_dirs = Replay(spark), []

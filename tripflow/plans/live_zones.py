@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators.records import DROPOFF_COLUMNS
 from tripflow.operators.zones import index_zones
-from tripflow.sources.tables import read_events, read_trips, read_zones, watch_table
+from tripflow.sources.tables import read_events, read_lines, read_trips, read_zones, watch_table
 from tripflow.storage.files import make_folder
-from tripflow.streaming import zone_jobs
+from tripflow.streaming import zone_jobs, zone_tables
 from tripflow.streaming.cooldown import write_notifications
 from tripflow.streaming.event_matches import write_event_matches
+from tripflow.streaming.fence_counts import update_fence_counts
 from tripflow.streaming.replay import Replay
 from tripflow.streaming.runner import Backlog
-from tripflow.streaming.sinks import BatchFolder
-
-_SESSIONS = "zone_id bigint, first_arrival timestamp, last_arrival timestamp, arrival_count bigint"
 
 
 def stream_all_zone_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,17 +53,29 @@ def stream_hourly_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_zone_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of arrivals per zone and hour after every delivery has updated it."""
-    return _run_through(spark, data_dir, zone_jobs.upsert_zone_counts)
+    return _run_through(spark, data_dir, zone_tables.upsert_zone_counts)
 
 
 def stream_arrival_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waves of arrivals at buildings and venues, each ending after five quiet minutes."""
-    replay, trips = _recorded_trips(spark, data_dir)
-    zones = index_zones(read_zones(spark, data_dir, "building", "venue"))
-    sessions = BatchFolder(replay.output_dir, _SESSIONS)
-    replay.deliver_all()
-    zone_jobs.publish_arrival_sessions(trips, zones, sessions, pace=Backlog())
-    return sessions.read_last(spark)
+    return _run_through(spark, data_dir, zone_tables.write_arrival_sessions, "building", "venue")
+
+
+def stream_alert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The doubling alerts that each delivery raised at once, revised or withdrew."""
+    return _run_through(spark, data_dir, zone_tables.write_alert_revisions)
+
+
+def feed_to_fence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly arrivals at every zone and event, kept up to date from the raw feed."""
+    replay, zones = Replay(spark), index_zones(read_zones(spark, data_dir))
+    feed_dir = replay.add_lines(read_lines(spark, data_dir))
+    events_dir = replay.add_rows("events", read_events(spark, data_dir))
+    events = watch_table(spark, events_dir, "event_zones")
+    folders = (replay.output_dir, replay.checkpoint_dir)
+    return replay.restart_per_delivery(
+        lambda _: update_fence_counts(spark, feed_dir, zones, events, *folders)
+    )
 
 
 def stream_event_zone_match(spark: SparkSession, data_dir: str) -> DataFrame:

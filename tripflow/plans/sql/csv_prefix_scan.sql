@@ -4,4 +4,4 @@ SELECT
     times[3] AS pickup_datetime,
     times[4] AS dropoff_datetime
 FROM line_fields
-WHERE pickup_datetime IS NOT NULL OR dropoff_datetime IS NOT NULL
+WHERE line_text <> ''

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.clock import DAY, HOUR, WEEK, Period, instant
 from tripflow.functions.trips import EVENT_TIME
-from tripflow.operators import activity, series, surges
+from tripflow.operators import activity, incidents, series, surges
 from tripflow.operators.correlation import lead_lag_correlations
 from tripflow.operators.spikes import DOUBLING
 from tripflow.operators.zones import arrival_counts, zone_arrivals
@@ -52,6 +52,11 @@ def spike_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spike_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spikes that one crowd set off in nested and overlapping zones, merged into incidents."""
+    return incidents.spike_incidents(read_trips(spark, data_dir), read_zones(spark, data_dir))
+
+
 def spike_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each spike stays at twice the level it rose from, and how high it peaks."""
     return surges.surge_durations(previous_window_count(spark, data_dir))

@@ -1,7 +1,7 @@
 """The raw feed: folders of headerless CSV files in which both fleets' layouts are mixed.
 
 Fields are read by position, as text, into ``field_0``, ``field_1`` and so on. Nothing is quoted,
-trimmed or inferred; absent and empty fields are null and surplus ones are skipped.
+trimmed or inferred; absent and empty fields are null and surplus ones are never split off.
 :func:`tripflow.operators.records.typed_records` then gives them their names and types.
 """
 
@@ -15,36 +15,22 @@ TIME_FIELDS = 4
 POINT_FIELDS = 12
 ALL_FIELDS = max(map(len, LAYOUTS.values()))
 
-_CSV_OPTIONS = {
-    "sep": ",",
-    "header": False,
-    # Nothing is quoted, so the quote is a character that cannot occur within a line.
-    "quote": "\r",
-    # A line with more fields than this would stop the job instead of being cut short.
-    "maxColumns": 200_000,
-    "mode": "PERMISSIVE",
-    "recursiveFileLookup": True,
-}
-
 
 def field_name(position: int) -> str:
     """The raw column that holds the field at a position, counted from 0."""
     return f"field_{position}"
 
 
-def raw_schema(field_count: int) -> str:
-    """The fixed schema of a line's first fields."""
-    return ", ".join(f"{field_name(position)} string" for position in range(field_count))
-
-
 def read_feed(spark: SparkSession, folder: str, field_count: int = ALL_FIELDS) -> DataFrame:
-    """The first fields of every line that is now in or below ``folder``."""
-    return spark.read.schema(raw_schema(field_count)).options(**_CSV_OPTIONS).csv(folder)
+    """The first fields and ``source_file`` of every non-empty line in or below ``folder``."""
+    text = spark.read.text(folder, recursiveFileLookup=True)
+    lines = text.select(F.col("value").alias("line_text"), "_metadata.file_path")
+    return _first_fields(lines.withColumnRenamed("file_path", "source_file"), field_count)
 
 
 def watch_feed(spark: SparkSession, folder: str, field_count: int = ALL_FIELDS) -> DataFrame:
-    """:func:`read_feed` as a stream that reads each new file once."""
-    return spark.readStream.schema(raw_schema(field_count)).options(**_CSV_OPTIONS).csv(folder)
+    """A stream of the first fields of every non-empty line, reading each new file once."""
+    return _first_fields(watch_feed_lines(spark, folder), field_count)
 
 
 def watch_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +50,7 @@ def split_lines(lines: DataFrame, field_count: int = ALL_FIELDS) -> DataFrame:
         .selectExpr("*", "size(fields) AS fields_found", *fields)
         .drop("fields")
     )
+
+
+def _first_fields(lines: DataFrame, field_count: int) -> DataFrame:
+    return split_lines(lines.where("line_text != ''"), field_count).drop("line_text")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripflow.sources.layouts import LAYOUTS, RECORD_SCHEMA, RECORD_TYPES, fleet_column
 
 RING_TYPE = "array<struct<longitude: double, latitude: double>>"
+_TRIP_SCHEMA = f"trip_id bigint, delivery_no int, received_at timestamp, {RECORD_SCHEMA}"
 
 
 def _fleet_schema(fleet: str) -> str:
@@ -17,7 +18,8 @@ SCHEMAS = {
     "trip_lines": (
         "file_name string, line_no bigint, delivery_no int, received_at timestamp, line_text string"
     ),
-    "taxi_trips": f"trip_id bigint, delivery_no int, received_at timestamp, {RECORD_SCHEMA}",
+    "taxi_trips": _TRIP_SCHEMA,
+    "unchecked_trips": _TRIP_SCHEMA,
     "yellow_trips": _fleet_schema("yellow"),
     "green_trips": _fleet_schema("green"),
     "zones": f"zone_id bigint, zone_label string, zone_kind string, ring {RING_TYPE}",

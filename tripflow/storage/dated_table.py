@@ -1,14 +1,17 @@
 """A Parquet table split by date, in which a change rewrites only the dates that it touches."""
 
+import json
+import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.storage import files
-from tripflow.storage.workspace import materialize, scratch_folder
+from tripflow.storage.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -26,11 +29,10 @@ class DatedTable:
     def read(self, days: Collection[int | None] | None = None) -> DataFrame:
         """The stored rows: all of them, or only those in the folders of some days."""
         rows = files.read_folder(self.spark, self.folder, self.schema)
-        if days is None:
-            return rows
-        day = F.unix_date(self.date_column)
-        listed = day.isin([number for number in days if number is not None])
-        return rows.where(listed | day.isNull() if None in days else listed)
+        if swap := self._unfinished_swap():
+            untouched = rows.where(~self._is_on(swap["days"]))
+            rows = untouched.unionByName(self._read_staged(swap["staged"]))
+        return rows if days is None else rows.where(self._is_on(days))
 
     def days_of(self, rows: DataFrame) -> list[int | None]:
         """The distinct days that ``rows`` are on."""
@@ -38,48 +40,70 @@ class DatedTable:
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Let ``rows`` take the place of the dates they are on. Other dates' files stay."""
-        writer = rows.write.partitionBy(self.date_column)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, mode="overwrite")
+        self._finish_swap()
+        self._overwrite_dates(rows)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows``, replacing stored rows with the same keys. A key has only one date."""
-        rows = materialize(rows)
-
-        def upserted(stored: DataFrame) -> DataFrame:
-            merged = stored.join(rows, list(keys), "left_anti").unionByName(rows)
-            # Rebalancing gathers each date in few files, yet still splits a very large one.
-            return merged.hint("rebalance", self.date_column)
-
-        self.rewrite(self.days_of(rows), upserted)
+        with Scratch() as scratch:
+            new = scratch.store(rows).rows
+            self.rewrite(
+                self.days_of(new),
+                lambda stored: stored.join(new, list(keys), "left_anti").unionByName(new),
+            )
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` in files of their own."""
+        self._finish_swap()
+        rows.write.partitionBy(self.date_column).parquet(self.folder, mode="append")
 
     def rewrite(
         self, days: Collection[int | None], change: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Replace the rows of some days by what ``change`` makes of them.
 
-        Swapping a date's files is not atomic. The old rows are therefore kept in the shared folder
-        until the swap is over, and the next rewrite restores them if it was cut short.
+        Swapping a date's files is not atomic, so the new rows are first staged inside the table's
+        folder. If the swap is cut short, :meth:`read` takes them from there, and the next write
+        finishes it.
         """
-        self._restore()
+        self._finish_swap()
         if not days:
             return
-        if not files.exists(self.spark, self.folder):
-            self.replace_dates(change(self.read()))
+        staged = f"_staged-{uuid.uuid4().hex}"
+        # Rebalancing gathers each date in few files, yet still splits a very large one.
+        changed = change(self.read(days)).hint("rebalance", self.date_column)
+        changed.write.parquet(f"{self.folder}/{staged}/rows")
+        files.write_note(self.spark, self._note_path, json.dumps({"staged": staged, "days": [*days]}))
+        self._finish_swap()
+        file_system, location = files.locate(self.spark, f"{self.folder}/{staged}")
+        file_system.delete(location, True)
+
+    def _finish_swap(self) -> None:
+        if not (swap := self._unfinished_swap()):
             return
-        with scratch_folder(self.spark, "backup") as backup:
-            self.read(days).write.option("parquet.enable.dictionary", False).parquet(backup)
-            files.write_note(self.spark, self._note_path, backup)
-            self.replace_dates(change(self._read_backup(backup)))
-            files.write_note(self.spark, self._note_path, "")
+        rows = self._read_staged(swap["staged"])
+        self._overwrite_dates(rows)
+        for day in set(swap["days"]) - set(self.days_of(rows)):
+            name = files.NULL_PARTITION if day is None else date(1970, 1, 1) + timedelta(day)
+            nothing = rows.drop(self.date_column).limit(0)
+            nothing.write.parquet(f"{self.folder}/{self.date_column}={name}", mode="overwrite")
+        files.write_note(self.spark, self._note_path, "")
+
+    def _overwrite_dates(self, rows: DataFrame) -> None:
+        writer = rows.write.partitionBy(self.date_column)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, mode="overwrite")
+
+    def _unfinished_swap(self) -> dict:
+        return json.loads(files.read_note(self.spark, self._note_path) or "{}")
 
-    def _restore(self) -> None:
-        if backup := files.read_note(self.spark, self._note_path):
-            self.replace_dates(self._read_backup(backup))
-            files.write_note(self.spark, self._note_path, "")
+    def _read_staged(self, staged: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{staged}/rows")
 
-    def _read_backup(self, backup: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(backup)
+    def _is_on(self, days: Collection[int | None]) -> Column:
+        day = F.unix_date(self.date_column)
+        listed = day.isin([number for number in days if number is not None])
+        return F.when(day.isNull(), None in days).otherwise(listed)
 
     @property
     def _note_path(self) -> str:
-        return f"{self.folder}/_backup_of_unfinished_swap"
+        return f"{self.folder}/_unfinished_swap"

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# What Spark calls the folder of the rows whose partition column is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_folder(
     spark: SparkSession, folder: str, schema: StructType | str, file_format: str = "parquet"
@@ -13,6 +16,11 @@ def read_folder(
     """The rows that a job wrote to ``folder``; none if it has not written anything yet."""
     if exists(spark, folder):
         return spark.read.schema(schema).format(file_format).load(folder)
+    return no_rows(spark, schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
 
@@ -66,6 +74,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from its root, as a task outside the JVM has to be given it."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that a path belongs to, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -7,11 +7,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tripflow.storage.files import locate
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
@@ -35,18 +38,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A :func:`new_folder` that is removed again if the block succeeds, and kept if it fails."""
-    folder = new_folder(spark, purpose)
-    yield folder
-    file_system, location = locate(spark, folder)
-    file_system.delete(location, True)
+def freeing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, whatever was materialized in it. Nothing may read that later."""
+    token = _made_in_scope.set([])
+    try:
+        yield
+    finally:
+        for folder in _made_in_scope.get():
+            file_system, location = locate(spark, folder)
+            file_system.delete(location, True)
+        _made_in_scope.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, store them reliably and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _made_in_scope.get([]).append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
@@ -57,6 +66,7 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
+    _made_in_scope.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

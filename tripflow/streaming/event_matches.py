@@ -1,11 +1,11 @@
 """Join a stream of trips to a stream of temporary geofences, whichever side comes first.
 
 No row is ever too late, so both sides must be remembered for good. A stream-to-stream join would
-hold every trip in the state store. Here both go to Parquet instead, and a batch reads back only
-the stretch of time that its new rows can match.
+hold every trip in the state store. Here both go to Parquet, split by day, and a batch reads back
+only the days that its new rows can match.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.clock import DAY, window_number
@@ -13,12 +13,23 @@ from tripflow.functions.geometry import is_valid
 from tripflow.functions.trips import EVENT_TIME, dropoff_point
 from tripflow.operators.events import match_events, sound_events
 from tripflow.operators.records import timed_trips
-from tripflow.sources.tables import SCHEMAS
+from tripflow.sources.tables import RING_TYPE
+from tripflow.storage.batch_table import BatchTable
+from tripflow.storage.scratch import Scratch
 from tripflow.streaming import sinks
 from tripflow.streaming.feed_jobs import EVERY_TEN_MINUTES
 from tripflow.streaming.runner import STATELESS, Pace, Run
 
-_PAIR_SCHEMA = "event_id bigint, trip_id bigint, dropoff_datetime timestamp, matched_in int"
+PAIR_SCHEMA = "event_id bigint, trip_id bigint, dropoff_datetime timestamp, matched_in int"
+_TRIP_SCHEMA = (
+    "trip_id bigint, delivery_no int, dropoff_datetime timestamp,"
+    " dropoff_longitude double, dropoff_latitude double"
+)
+_EVENT_SCHEMA = (
+    f"event_id bigint, delivery_no int, starts_at timestamp, ends_at timestamp, ring {RING_TYPE}"
+)
+# An event is filed under each of its days. A longer one is filed under none, and always read.
+_MAX_FILED_DAYS = 31
 
 
 def write_event_matches(
@@ -29,60 +40,63 @@ def write_event_matches(
     *,
     pace: Pace = EVERY_TEN_MINUTES,
 ) -> DataFrame:
-    """Write each pair of an event and a trip to it once, with the delivery that completed it."""
+    """Write each pair of an event and a trip to it once, with the delivery that completed it.
+
+    A trip without a ``trip_id`` fails the job.
+    """
     spark = trips.sparkSession
-    pairs = sinks.BatchFolder(output_dir, _PAIR_SCHEMA)
-    seen_trips = sinks.BatchFolder(f"{checkpoint_dir}/trips", SCHEMAS["taxi_trips"])
-    seen_events = sinks.BatchFolder(f"{checkpoint_dir}/events", SCHEMAS["event_zones"])
+    pairs = sinks.BatchFolder(output_dir, PAIR_SCHEMA)
+    seen_trips = BatchTable(spark, f"{checkpoint_dir}/trips", _TRIP_SCHEMA)
+    seen_events = BatchTable(spark, f"{checkpoint_dir}/events", _EVENT_SCHEMA)
 
     point = dropoff_point()
+    trip_id = F.coalesce("trip_id", F.raise_error("a trip has no trip_id")).alias("trip_id")
     trips = timed_trips(trips).where(is_valid(point))
-    trips = trips.select("trip_id", "delivery_no", EVENT_TIME, *point)
+    trips = trips.select(trip_id, "delivery_no", EVENT_TIME, *point)
     events = sound_events(events).select("event_id", "delivery_no", "starts_at", "ends_at", "ring")
+    trip_day = window_number(EVENT_TIME, DAY)
+    first_day, last_day = window_number("starts_at", DAY), window_number("ends_at", DAY)
+    event_days = F.when(last_day - first_day < _MAX_FILED_DAYS, F.sequence(first_day, last_day))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        trip_times, event_times = Observation(), Observation()
-        new_trips = batch.where("trip_id IS NOT NULL").select(*trips.columns)
-        new_events = batch.where("event_id IS NOT NULL").select(*events.columns)
-        days = F.collect_set(window_number(EVENT_TIME, DAY)).alias("trip_days")
-        start = F.unix_micros(F.min("starts_at")).alias("events_start")
-        end = F.unix_micros(F.max("ends_at")).alias("events_end")
-        seen_trips(new_trips.observe(trip_times, days), batch_id)
-        seen_events(new_events.observe(event_times, start, end), batch_id)
-        reach = {**trip_times.get, **event_times.get}
-        pairs(_new_pairs(spark, seen_trips, seen_events, batch_id, **reach), batch_id)
+        with Scratch() as scratch:
+            new = scratch.store(
+                batch,
+                trip_days=F.collect_set(trip_day),
+                periods=F.collect_set(F.when(~F.col("is_trip"), F.array(first_day, last_day))),
+            )
+            new_trips, new_events = new.rows.where("is_trip"), new.rows.where("NOT is_trip")
+            filed_under = F.explode_outer(event_days).alias("day")
+            seen_trips.add(new_trips.select(*trips.columns, trip_day.alias("day")), batch_id)
+            seen_events.add(new_events.select(*events.columns, filed_under), batch_id)
+        pairs(_new_pairs(seen_trips, seen_events, batch_id, **new.measures), batch_id)
 
-    both = trips.unionByName(events, allowMissingColumns=True)
-    sinks.to_callback(both, "append", on_batch, Run(pace, f"{checkpoint_dir}/query", STATELESS))
+    both = trips.withColumn("is_trip", F.lit(True)).unionByName(
+        events.withColumn("is_trip", F.lit(False)), allowMissingColumns=True
+    )
+    sinks.to_tables(both, on_batch, Run(pace, f"{checkpoint_dir}/query", STATELESS))
     return pairs.read(spark).drop("batch_id")
 
 
 def _new_pairs(
-    spark: SparkSession,
-    seen_trips: sinks.BatchFolder,
-    seen_events: sinks.BatchFolder,
+    seen_trips: BatchTable,
+    seen_events: BatchTable,
     batch_id: int,
     trip_days: list[int],
-    events_start: int | None,
-    events_end: int | None,
+    periods: list[list[int]],
 ) -> DataFrame:
     """The pairs of which at least one side came with this batch."""
-    is_new = F.col("batch_id") == batch_id
-    start, end = (F.timestamp_micros(F.lit(at).cast("long")) for at in (events_start, events_end))
-    all_trips = seen_trips.read(spark).select(
-        "trip_id", "delivery_no", EVENT_TIME, *dropoff_point(), is_new.alias("new_trip")
+    is_new, batch_so_far = F.col("batch_id") == batch_id, F.col("batch_id") <= batch_id
+    event_days = [d for d in seen_trips.days() if any(first <= d <= last for first, last in periods)]
+    days = {*trip_days, *event_days}
+    trips = (
+        seen_trips.read(days)
+        .where(batch_so_far & (is_new | F.col("day").isin(event_days)))
+        .withColumn("new_trip", is_new)
     )
-    earlier_trips = all_trips.where("NOT new_trip").where(F.col(EVENT_TIME).between(start, end))
-    trips = all_trips.where("new_trip").union(earlier_trips)
-
-    first_day, last_day = window_number("starts_at", DAY), window_number("ends_at", DAY)
-    days = F.lit(list(trip_days)).cast("array<bigint>")
     events = (
-        seen_events.read(spark)
-        .where(
-            F.col("starts_at").between(start, end)
-            | F.exists(days, lambda day: day.between(first_day, last_day))
-        )
+        seen_events.read({*days, None})
+        .where(batch_so_far)
         .groupBy("event_id", "starts_at", "ends_at", "ring")
         .agg(F.min("delivery_no").alias("event_delivery_no"), F.every(is_new).alias("new_event"))
     )

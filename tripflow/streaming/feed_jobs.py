@@ -6,6 +6,7 @@ holds when it stops, and resumes from its checkpoint without losing or repeating
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,12 @@ from tripflow.operators.records import feed_dropoffs, fleet_trips, timed_lines,
 from tripflow.operators.sites import ends_at_any_site, site_alerts, site_arrivals, site_trend
 from tripflow.operators.spikes import DOUBLING, SpikeRule, closed_window_pairs, running_window_pairs
 from tripflow.operators.windows import (
+    Watermark,
+    closing_window_count,
     flatten_window,
     in_window_order,
     time_window,
     window_count,
-    with_watermark,
 )
 from tripflow.sources.feed import (
     POINT_FIELDS,
@@ -30,12 +32,15 @@ from tripflow.sources.feed import (
     watch_feed_lines,
 )
 from tripflow.sources.sites import OFFICES, Site
+from tripflow.sources.tables import SCHEMAS
 from tripflow.streaming import sinks
 from tripflow.streaming.runner import STATELESS, UNBOUNDED, Pace, Polling, Run
 from tripflow.streaming.sinks import BatchCallback
 
 EVERY_TEN_SECONDS = Polling(every=10)
 EVERY_TEN_MINUTES = Polling(every=10 * MINUTE)
+# The three jobs that only show counts end by themselves; all others run until they are stopped.
+WATCH_SECONDS = 10 * MINUTE
 
 # How far behind the newest drop-off the hourly and the ten-minute windows close.
 HOURLY_DELAY = HOUR
@@ -52,9 +57,27 @@ def ingest_feed(
     pace: Pace = EVERY_TEN_SECONDS,
     time_zone: str = "UTC",
 ) -> DataFrame:
-    """Append the fleets' lines to a Parquet folder as typed trips, for the zone jobs to watch."""
+    """Append the fleets' lines to a Parquet folder as typed trips, for the zone jobs to watch.
+
+    Each batch is a delivery, numbered from 1, and its trips get ids above all earlier ones. A batch
+    is published once, whole, so a replay changes no id.
+    """
+    stored = sinks.BatchFolder(output_dir, SCHEMAS["taxi_trips"])
+
+    def number_and_store(batch: DataFrame, batch_id: int) -> None:
+        earlier = (stored.read_batch(spark, number) for number in reversed(range(batch_id)))
+        next_ids = (trips.agg(F.max("trip_id") + 1).first()[0] for trips in earlier)
+        numbered = batch.select(
+            (next(filter(None, next_ids), 0) + F.monotonically_increasing_id()).alias("trip_id"),
+            F.lit(batch_id + 1).alias("delivery_no"),
+            F.current_timestamp().alias("received_at"),
+            "*",
+        )
+        stored(numbered, batch_id)
+
     trips = fleet_trips(typed_records(watch_feed(spark, input_dir), time_zone=time_zone))
-    return sinks.to_folder(trips, output_dir, Run(pace, checkpoint_dir, STATELESS))
+    sinks.to_tables(trips, number_and_store, Run(pace, checkpoint_dir, STATELESS))
+    return stored.read(spark).drop("batch_id")
 
 
 def publish_trip_counts(
@@ -63,7 +86,7 @@ def publish_trip_counts(
     on_batch: BatchCallback = sinks.print_rows,
     *,
     checkpoint_dir: str | None = None,
-    pace: Pace = EVERY_TEN_SECONDS,
+    pace: Pace = replace(EVERY_TEN_SECONDS, timeout=WATCH_SECONDS),
     width: int = HOUR,
     delay: int = HOURLY_DELAY,
     time_zone: str = "UTC",
@@ -124,11 +147,12 @@ def write_distinct_trip_counts(
     aggregate, which unlike ``dropDuplicates`` merges a flood of one line before the shuffle.
     """
     raw = split_lines(watch_feed_lines(spark, input_dir), TIME_FIELDS)
-    lines = with_watermark(timed_lines(raw, time_zone, keep=["line_text"]), delay)
+    watermark = Watermark(delay, width)
+    lines = watermark.on(timed_lines(raw, time_zone, keep=["line_text"]))
     digest = F.unhex(F.sha2("line_text", 256)).alias("digest")
     distinct = lines.groupBy(time_window(width), digest).count()
     counts = flatten_window(distinct.groupBy("window").agg(F.count("*").alias("event_count")))
-    return sinks.to_folder(counts, output_dir, Run(pace, checkpoint_dir, UNBOUNDED))
+    return sinks.to_folder(watermark.off(counts), output_dir, Run(pace, checkpoint_dir, UNBOUNDED))
 
 
 def show_site_arrivals(
@@ -138,7 +162,7 @@ def show_site_arrivals(
     also: BatchCallback | None = None,
     max_rows: int = 100,
     checkpoint_dir: str | None = None,
-    pace: Pace = EVERY_TEN_MINUTES,
+    pace: Pace = replace(EVERY_TEN_MINUTES, timeout=WATCH_SECONDS),
     sites: Sequence[Site] = OFFICES,
     width: int = HOUR,
     time_zone: str = "UTC",
@@ -166,7 +190,7 @@ def write_site_arrivals(
     Only those trips move the watermark.
     """
     arrivals = _dropoffs(spark, input_dir, time_zone).where(ends_at_any_site(sites))
-    counts = flatten_window(window_count(with_watermark(arrivals, delay), width))
+    counts = closing_window_count(arrivals, width, delay)
     return sinks.to_folder(counts, output_dir, Run(pace, checkpoint_dir))
 
 
@@ -177,7 +201,7 @@ def show_site_trend(
     also: BatchCallback | None = None,
     max_rows: int = 100_000,
     checkpoint_dir: str | None = None,
-    pace: Pace = EVERY_TEN_MINUTES,
+    pace: Pace = replace(EVERY_TEN_MINUTES, timeout=WATCH_SECONDS),
     sites: Sequence[Site] = OFFICES,
     width: int = TREND_WIDTH,
     time_zone: str = "UTC",
@@ -200,8 +224,7 @@ def publish_site_trend_updates(
     time_zone: str = "UTC",
 ) -> StreamingQuery:
     """Hand ``on_batch`` the sites' new totals for just the open windows that a batch touched."""
-    trips = with_watermark(_dropoffs(spark, input_dir, time_zone), delay)
-    trend = site_trend(trips, sites, width)
+    trend = _closing_trend(_dropoffs(spark, input_dir, time_zone), sites, width, delay)
     return sinks.to_callback(trend, "update", on_batch, Run(pace, checkpoint_dir))
 
 
@@ -219,8 +242,7 @@ def write_site_trend_table(
     time_zone: str = "UTC",
 ) -> DataFrame:
     """Append the sites' counts of each closed ten-minute window to a named table stored as CSV."""
-    trips = with_watermark(_dropoffs(spark, input_dir, time_zone), delay)
-    trend = site_trend(trips, sites, width)
+    trend = _closing_trend(_dropoffs(spark, input_dir, time_zone), sites, width, delay)
     return sinks.to_table(trend, table, Run(pace, checkpoint_dir), "csv", table_dir)
 
 
@@ -259,9 +281,10 @@ def log_site_alerts(
     time_zone: str = "UTC",
 ) -> DataFrame:
     """Append each alert's sentence to a folder of text files once, when its window closes."""
-    trips = with_watermark(_dropoffs(spark, input_dir, time_zone), delay)
+    watermark = Watermark(delay, rule.width)
+    trips = watermark.on(_dropoffs(spark, input_dir, time_zone))
     pairs = closed_window_pairs(site_arrivals(trips, sites), ["zone"], rule.width)
-    messages = site_alerts(pairs, sites, rule).select("message")
+    messages = site_alerts(watermark.off(pairs), sites, rule).select("message")
     return sinks.to_folder(messages, output_dir, Run(pace, checkpoint_dir), "text")
 
 
@@ -269,7 +292,12 @@ def _closing_trip_counts(
     spark: SparkSession, input_dir: str, width: int, delay: int, time_zone: str
 ) -> DataFrame:
     lines = timed_lines(watch_feed(spark, input_dir, TIME_FIELDS), time_zone)
-    return flatten_window(window_count(with_watermark(lines, delay), width))
+    return closing_window_count(lines, width, delay)
+
+
+def _closing_trend(trips: DataFrame, sites: Sequence[Site], width: int, delay: int) -> DataFrame:
+    watermark = Watermark(delay, width)
+    return watermark.off(site_trend(watermark.on(trips), sites, width))
 
 
 def _dropoffs(spark: SparkSession, input_dir: str, time_zone: str) -> DataFrame:

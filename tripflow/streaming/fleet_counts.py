@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tripflow.functions.clock import HOUR
 from tripflow.functions.trips import EVENT_TIME, fleet_counts
 from tripflow.operators.records import with_record_names
-from tripflow.operators.windows import flatten_window, time_window, with_watermark
+from tripflow.operators.windows import Watermark, flatten_window, time_window
 from tripflow.sources.tables import SCHEMAS
 from tripflow.storage.files import read_folder
 from tripflow.streaming import sinks
@@ -41,14 +41,15 @@ def write_fleet_counts(
     clocks_dir = f"{checkpoint_dir}/clocks"
     _note_clocks(spark, folders, clocks_dir)
     reminders = spark.readStream.schema(_CLOCK_SCHEMA).parquet(clocks_dir)
+    watermark = Watermark(delay, width)
 
     def clocked_feed(fleet: str, folder: str) -> DataFrame:
         reminder = reminders.where(F.col("fleet") == fleet).select(F.lit(None), EVENT_TIME)
-        return with_watermark(_dropoffs(spark.readStream, fleet, folder).union(reminder), delay)
+        return watermark.on(_dropoffs(spark.readStream, fleet, folder).union(reminder))
 
     trips = reduce(DataFrame.union, starmap(clocked_feed, folders.items()))
     counts = flatten_window(trips.groupBy(time_window(width)).agg(*fleet_counts()))
-    return sinks.to_folder(counts, output_dir, Run(pace, f"{checkpoint_dir}/query"))
+    return sinks.to_folder(watermark.off(counts), output_dir, Run(pace, f"{checkpoint_dir}/query"))
 
 
 def _note_clocks(spark: SparkSession, folders: dict[str, str], clocks_dir: str) -> None:

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from threading import Timer
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripflow.storage import files
 from tripflow.storage.workspace import new_folder
-
-# Small row groups let all cores share a delivery that lies in a few files.
-_ROW_GROUP_BYTES = 2**20
+from tripflow.streaming.runner import Polling
 
 
 class Replay:
@@ -21,10 +20,13 @@ class Replay:
     each delivery, watermark and output included, before the next one appears. A delivery appears
     whole because its folder is renamed into place. Two folders cannot appear at the same instant,
     so a job that watches several must use :meth:`restart_per_delivery` instead.
+
+    With ``polling``, the job looks for files by the clock and has to settle them all in its time.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, polling: Polling | None = None) -> None:
         self._spark = spark
+        self._polling = polling or Polling(every=0)
         self._root = new_folder(spark, "replay")
         self._moves: dict[int, list[tuple[str, str]]] = defaultdict(list)
         self.output_dir = self.folder("output")
@@ -43,9 +45,13 @@ class Replay:
         """Prepare rows as Parquet files. Gives the folder they will appear in."""
         return self._prepare(name, rows, rows.columns, "parquet")
 
+    def outstanding(self) -> list[int]:
+        """The numbers of the deliveries that have not appeared yet, in order."""
+        return sorted(self._moves)
+
     def deliveries(self) -> Iterator[int]:
         """Make one delivery appear at each step, in all folders, and give its number."""
-        for self.delivery_no in sorted(self._moves):
+        for self.delivery_no in self.outstanding():
             for prepared, watched in self._moves.pop(self.delivery_no):
                 files.move(self._spark, prepared, watched)
             yield self.delivery_no
@@ -61,17 +67,23 @@ class Replay:
         return [job(delivery_no) for delivery_no in self.deliveries()][-1]
 
     def trigger(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer
+        return self._polling.trigger(writer)
 
     def wait(self, query: StreamingQuery) -> None:
-        for _ in self.deliveries():
-            query.processAllAvailable()
+        deadline = Timer(self._polling.timeout, query.stop)
+        deadline.start()
+        try:
+            for _ in self.deliveries():
+                query.processAllAvailable()
+                if not query.isActive:
+                    raise query.exception() or self._polling.interruption()
+        finally:
+            deadline.cancel()
 
     def _prepare(self, name: str, rows: DataFrame, columns: list[str], file_format: str) -> str:
         prepared, watched = self.folder(f"prepared/{name}"), self.folder(f"watched/{name}")
         staged = rows.select(*columns, F.col("delivery_no").alias("delivery"))
-        writer = staged.write.partitionBy("delivery").option("parquet.block.size", _ROW_GROUP_BYTES)
-        writer.save(prepared, file_format)
+        staged.write.partitionBy("delivery").save(prepared, file_format)
         files.make_folder(self._spark, watched)
         for entry in files.list_names(self._spark, prepared):
             if entry.startswith("delivery="):

@@ -1,5 +1,6 @@
 """Start a streaming query, keep it going at some pace, and stop it."""
 
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -14,6 +15,8 @@ from tripflow.storage.workspace import is_local, new_folder
 
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 _MIN_LISTING_TASKS = 16
+# How long past its deadline a query may take to end a look for new files.
+_GRACE_SECONDS = 2
 
 _ALWAYS = {
     # A delivery's windows close without waiting for more input.
@@ -26,8 +29,8 @@ _ALWAYS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# A local disk opens files cheaply, renames atomically and keeps checksums itself. The default
-# checkpoint manager would start several shell commands for each file.
+# For a local master only. Its own disk opens files cheaply, renames atomically and keeps checksums
+# itself, and the default checkpoint manager would start several shell commands for each file.
 _LOCAL_DISK = {
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -57,16 +60,30 @@ class Pace(Protocol):
 
 @dataclass(frozen=True)
 class Polling:
-    """Look for new files ``every`` so many seconds, for ``timeout`` seconds; None for good."""
+    """Look for new files ``every`` so many seconds, for good or for ``timeout`` seconds.
 
-    every: int
-    timeout: float | None = 600
+    If the timeout finds the query at work, the job fails rather than return part of its result.
+    """
+
+    every: float
+    timeout: float | None = None
 
     def trigger(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.trigger(processingTime=interval(self.every))
 
     def wait(self, query: StreamingQuery) -> None:
-        query.awaitTermination(self.timeout)
+        if query.awaitTermination(self.timeout):
+            return
+        give_up = time.monotonic() + _GRACE_SECONDS
+        while not query.status["message"].startswith("Waiting for"):
+            if time.monotonic() > give_up:
+                raise self.interruption()
+            if query.awaitTermination(0.02):
+                return
+
+    def interruption(self) -> TimeoutError:
+        """The error for work that this timeout cuts short."""
+        return TimeoutError(f"the job was still at work when its {self.timeout} seconds were over")
 
 
 @dataclass(frozen=True)
@@ -84,6 +101,21 @@ class Backlog:
         query.awaitTermination()
 
 
+@dataclass(frozen=True)
+class Alongside:
+    """Run while ``job`` runs at the same ``pace``, then finish whatever input that job has seen."""
+
+    pace: Pace
+    job: Callable[[], object]
+
+    def trigger(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return self.pace.trigger(writer)
+
+    def wait(self, query: StreamingQuery) -> None:
+        self.job()
+        query.processAllAvailable()
+
+
 @dataclass(frozen=True)
 class StateSize:
     """How much state a query holds, as its share of the session's shuffle partitions.
@@ -126,7 +158,7 @@ class Run:
         spark = result.sparkSession
         checkpoint_dir = self.checkpoint_dir or new_folder(spark, "checkpoint")
         writer = result.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir)
-        disk = _LOCAL_DISK if is_on_local_disk(spark, checkpoint_dir) else {}
+        disk = _LOCAL_DISK if is_local(spark) and is_on_local_disk(spark, checkpoint_dir) else {}
         own_settings = {**_ALWAYS, **disk, **self.state.settings(spark)}
         with session_settings(spark, _listing_settings(spark)):
             # A query copies the settings when it starts, but its sources go on using the session's.

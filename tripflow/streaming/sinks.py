@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.storage import files
+from tripflow.storage.workspace import freeing_intermediates
 from tripflow.streaming.runner import Run
 
 BatchCallback = Callable[[DataFrame, int], None]
@@ -18,6 +19,17 @@ def to_callback(result: DataFrame, mode: str, on_batch: BatchCallback, run: Run)
     return run(result, mode, lambda writer: writer.foreachBatch(on_batch).start())
 
 
+def to_tables(rows: DataFrame, update: Callable[[DataFrame, int], object], run: Run) -> None:
+    """Let ``update`` work each batch into stored tables, freeing its intermediates afterwards."""
+    _require_checkpoint(run)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with freeing_intermediates(batch.sparkSession):
+            update(batch, batch_id)
+
+    to_callback(rows, "append", on_batch, run)
+
+
 def to_console(
     result: DataFrame, max_rows: int, run: Run, also: BatchCallback | None = None
 ) -> StreamingQuery:
@@ -111,7 +123,11 @@ class BatchFolder:
         """The rows of the newest batch: the final result of a query that emits whole results."""
         names = files.list_names(spark, self.folder)
         last = max((int(name.partition("=")[2]) for name in names if "=" in name), default=0)
-        return files.read_folder(spark, f"{self.folder}/batch_id={last}", self.schema)
+        return self.read_batch(spark, last)
+
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        return files.read_folder(spark, f"{self.folder}/batch_id={batch_id}", self.schema)
 
 
 def _require_checkpoint(run: Run) -> None:

@@ -6,20 +6,20 @@ ends, so a quiet zone holds nothing back. Arrivals are counted per window before
 keyed by zone alone, so a busy zone brings no more rows to such a step than a quiet one.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tripflow.functions.clock import HOUR, MINUTE, interval, shifted, utc_date
+from tripflow.functions.clock import HOUR, shifted
 from tripflow.functions.trips import EVENT_TIME, dropoff_point
 from tripflow.operators.geofence import FenceIndex
 from tripflow.operators.records import timed_trips
 from tripflow.operators.spikes import DOUBLING, SpikeRule, closed_window_pairs
-from tripflow.operators.windows import flatten_window, time_window, window_count, with_watermark
-from tripflow.storage.dated_table import DatedTable
+from tripflow.operators.windows import Watermark, flatten_window, time_window, window_count
 from tripflow.streaming import sinks
 from tripflow.streaming.feed_jobs import EVERY_TEN_MINUTES, HOURLY_DELAY, TREND_DELAY, TREND_WIDTH
-from tripflow.streaming.runner import PER_ZONE, UNBOUNDED, Pace, Run
+from tripflow.streaming.runner import PER_ZONE, Pace, Run
 
 
 def write_zone_alerts(
@@ -34,8 +34,9 @@ def write_zone_alerts(
     delay: int = TREND_DELAY,
 ) -> DataFrame:
     """Append each zone's spikes to a Parquet folder once, when their window closes."""
-    pairs = closed_window_pairs(_arrivals(trips, zones, delay), ["zone_id"], rule.width)
-    alerts = pairs.where(rule.fires()).withColumn("emitted_in", F.lit(run_no))
+    watermark = Watermark(delay, rule.width)
+    pairs = closed_window_pairs(_arrivals(trips, zones, watermark), ["zone_id"], rule.width)
+    alerts = watermark.off(pairs).where(rule.fires()).withColumn("emitted_in", F.lit(run_no))
     return sinks.to_folder(alerts, output_dir, Run(pace, checkpoint_dir, PER_ZONE))
 
 
@@ -56,8 +57,9 @@ def write_zone_silences(
     That is a sliding span whose last arrival lies in its first window. The watermark closes the
     span, so the alert needs no timer and no further trip to the zone.
     """
+    watermark = Watermark(delay, width)
     windows = (
-        _arrivals(trips, zones, delay)
+        _arrivals(trips, zones, watermark)
         .groupBy("zone_id", time_window(width))
         .agg(F.max(EVENT_TIME).alias("last_arrival"))
     )
@@ -69,7 +71,7 @@ def write_zone_silences(
         .where("last_arrival < silent_from")
         .select("zone_id", "silent_from", "last_arrival", F.lit(run_no).alias("emitted_in"))
     )
-    return sinks.to_folder(silences, output_dir, Run(pace, checkpoint_dir, PER_ZONE))
+    return sinks.to_folder(watermark.off(silences), output_dir, Run(pace, checkpoint_dir, PER_ZONE))
 
 
 def write_sliding_arrivals(
@@ -84,9 +86,10 @@ def write_sliding_arrivals(
     delay: int = HOURLY_DELAY,
 ) -> DataFrame:
     """Append each zone's arrivals of the last hour, every ten minutes, as those windows close."""
-    arrivals = _arrivals(trips, zones, delay)
-    counts = window_count(arrivals, width, ["zone_id"], "arrival_count", slide)
-    return sinks.to_folder(flatten_window(counts), output_dir, Run(pace, checkpoint_dir, PER_ZONE))
+    watermark = Watermark(delay, slide)
+    arrivals = _arrivals(trips, zones, watermark)
+    counts = flatten_window(window_count(arrivals, width, ["zone_id"], "arrival_count", slide))
+    return sinks.to_folder(watermark.off(counts), output_dir, Run(pace, checkpoint_dir, PER_ZONE))
 
 
 def write_hourly_peaks(
@@ -100,7 +103,8 @@ def write_hourly_peaks(
     delay: int = TREND_DELAY,
 ) -> DataFrame:
     """Roll closed ten-minute counts up into each zone's hours, with the earliest busiest window."""
-    counts = window_count(_arrivals(trips, zones, delay), width, ["zone_id"])
+    watermark = Watermark(delay, math.lcm(width, HOUR))
+    counts = window_count(_arrivals(trips, zones, watermark), width, ["zone_id"])
     busiest_first = F.struct((-F.col("event_count")).alias("rank"), "window.start")
     peaks = (
         counts.withColumn("candidate", busiest_first)
@@ -114,69 +118,8 @@ def write_hourly_peaks(
             F.col("peak.start").alias("peak_start"),
         )
     )
-    return sinks.to_folder(peaks, output_dir, Run(pace, checkpoint_dir, PER_ZONE))
-
-
-def upsert_zone_counts(
-    trips: DataFrame,
-    zones: FenceIndex,
-    output_dir: str,
-    checkpoint_dir: str,
-    *,
-    pace: Pace = EVERY_TEN_MINUTES,
-    width: int = HOUR,
-) -> DataFrame:
-    """Keep a stored table of arrivals per zone and hour up to date, however late trips come.
-
-    A batch carries totals and not increments, so storing it twice changes nothing.
-    """
-    totals = (
-        _arrivals(trips, zones)
-        .groupBy("zone_id", time_window(width))
-        .agg(
-            F.count("*").alias("arrival_count"),
-            F.min("delivery_no").alias("first_delivery_no"),
-            F.max("delivery_no").alias("last_delivery_no"),
-        )
-    )
-    dated = flatten_window(totals).drop("window_end")
-    dated = dated.withColumn("dropoff_date", utc_date("window_start"))
-    table = DatedTable(trips.sparkSession, output_dir, dated.schema)
-
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        table.upsert(changed, ["zone_id", "window_start"])
-
-    sinks.to_callback(dated, "update", store, Run(pace, checkpoint_dir, UNBOUNDED))
-    return table.read().drop("dropoff_date")
-
-
-def publish_arrival_sessions(
-    trips: DataFrame,
-    zones: FenceIndex,
-    on_batch: sinks.BatchCallback = sinks.print_rows,
-    *,
-    checkpoint_dir: str | None = None,
-    pace: Pace = EVERY_TEN_MINUTES,
-    gap: int = 5 * MINUTE,
-) -> StreamingQuery:
-    """After each batch hand over all waves of arrivals that follow each other within ``gap``.
-
-    No trip is too late, so a straggler may join two waves. Each task merges its own arrivals into
-    waves before they are shuffled by zone.
-    """
-    sessions = (
-        _arrivals(trips, zones)
-        .groupBy("zone_id", F.session_window(EVENT_TIME, interval(gap)))
-        .agg(
-            F.min(EVENT_TIME).alias("first_arrival"),
-            F.max(EVENT_TIME).alias("last_arrival"),
-            F.count("*").alias("arrival_count"),
-        )
-        .drop("session_window")
-    )
-    return sinks.to_callback(sessions, "complete", on_batch, Run(pace, checkpoint_dir, UNBOUNDED))
+    return sinks.to_folder(watermark.off(peaks), output_dir, Run(pace, checkpoint_dir, PER_ZONE))
 
 
-def _arrivals(trips: DataFrame, zones: FenceIndex, delay: int | None = None) -> DataFrame:
-    timed = timed_trips(trips)
-    return zones.match(timed if delay is None else with_watermark(timed, delay), dropoff_point())
+def _arrivals(trips: DataFrame, zones: FenceIndex, watermark: Watermark) -> DataFrame:
+    return zones.match(watermark.on(timed_trips(trips)), dropoff_point())

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import connect, select
 from tests.made_up import ELSEWHERE, at, frame, rows, square, trip, write_tables, zone
-from tripflow.models.outlines import learn_outlines
+from tripflow.models import rhythms
+from tripflow.models.outlines import compare_outlines, learn_outlines
 from tripflow.models.rhythms import group_profiles
 from tripflow.models.stands import place_stands
 from tripflow.operators.quality import ring_report
@@ -201,6 +202,16 @@ def test_few_distinct_profiles_each_form_a_group(spark):
     assert rows(group_profiles(profiles, 4)) == [(1, 1), (2, 2), (3, 1)]
 
 
+def test_the_farthest_profiles_seed_the_groups_if_random_starts_fail(spark, monkeypatch):
+    monkeypatch.setattr(rhythms, "_RANDOM_STARTS", 0)
+    shares = [(number, [number % 3 + number / 100, 0.0]) for number in range(9)]
+    profiles = spark.createDataFrame(shares, "zone_id bigint, profile array<double>")
+    assert rows(group_profiles(profiles, 3)) == [(number, number % 3) for number in range(9)]
+    unrelated = spark.createDataFrame(enumerate(np.eye(24).tolist()), profiles.schema)
+    with pytest.warns(UserWarning, match="96% of the variance"):
+        group_profiles(unrelated, 2)
+
+
 def test_stands_lie_amid_their_dropoffs_and_beat_a_grid(spark, data_dir):
     in_city = IN_CITY.format("")
     points = select(data_dir, f"SELECT x, y FROM fleet_trips WHERE has_dropoff AND {in_city}")
@@ -277,16 +288,36 @@ def test_a_learned_outline_moves_to_the_kerb(spark, tmp_path):
     outlines = [square(ELSEWHERE, 0.0003), square((x + 0.0013, y), 0.0003), []]
     data_dir = write_tables(
         tmp_path,
-        taxi_trips=[trip(None, stop) for stop in kerb],
+        taxi_trips=[trip(at("10:00", day), stop) for stop in kerb for day in (7, 13)],
         zones=[zone(zone_id, outline) for zone_id, outline in enumerate(outlines)],
     )
     busy, neighbour = learning.learned_zone_outlines(spark, data_dir).orderBy("zone_id").collect()
     assert busy.is_redrawn and busy.stop_count == 400 and busy.outline_wkt.startswith("POLYGON ((")
     assert busy.drawn_count == 0 and busy.learned_count >= 380
-    assert busy.learned_area_m2 < busy.drawn_area_m2
+    assert busy.learned_area_m2 < busy.drawn_area_m2 and busy.density_gain > 0
     assert not neighbour.is_redrawn and neighbour.learned_area_m2 == neighbour.drawn_area_m2
 
 
+@pytest.mark.parametrize("passing", [600, 200_000])
+def test_only_a_kerb_redraws_an_outline_whatever_the_passing_traffic(spark, passing):
+    def scattered(count, west, width, height, seed):
+        return spark.range(count, numPartitions=2).select(
+            F.lit("yellow").alias("taxi_type"),
+            (x + west + width * F.rand(seed)).alias("dropoff_longitude"),
+            (y + height * (F.rand(seed + 10) - 0.5)).alias("dropoff_latitude"),
+        )
+
+    x, y = ELSEWHERE
+    traffic = scattered(passing, -0.002, 0.008, 0.004, seed=100)
+    kerb = scattered(passing // 10, 0.0005, 0.0001, 0.0002, seed=200)
+    buildings = [zone(0, square(ELSEWHERE, 0.0003)), zone(1, square((x + 0.004, y), 0.0003))]
+    outlines = learn_outlines(traffic.union(kerb), frame(spark, "zones", buildings))
+    held_out = scattered(1000, 0.0005, 0.0001, 0.0002, seed=300)
+    served, passed = compare_outlines(held_out, outlines).orderBy("zone_id").collect()
+    assert served.learned_count >= 950 and served.learned_area_m2 < 700
+    assert not passed.is_redrawn
+
+
 def test_learned_outlines_are_sound_fences(spark, data_dir):
     outlines = learn_outlines(read_trips(spark, data_dir), read_zones(spark, data_dir, "building"))
     statuses = ring_report(outlines.where("is_redrawn").select("ring"))

@@ -1,11 +1,12 @@
 """Redraw fences around the spots where cabs really stop for a building."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.geometry import (
     METRES_PER_DEGREE_X,
     METRES_PER_DEGREE_Y,
+    Box,
     Point,
     is_usable,
     ring_area_m2,
@@ -19,6 +20,7 @@ from tripflow.operators.records import fleet_trips
 from tripflow.storage.workspace import materialize
 
 _STEP_M = 4.0
+_PATCH_STEPS = 3
 # The south-west, south-east, north-east and north-west corners, as signs of (x, y).
 _CORNERS = ((-1, -1), (1, -1), (1, 1), (-1, 1))
 
@@ -28,38 +30,44 @@ def learn_outlines(
     zones: DataFrame,
     reach_m: float = 50,
     trimmed_share: float = 0.02,
-    min_stops: int = 20,
+    min_lift: float = 3,
 ) -> DataFrame:
     """Each usable zone with its ``stop_count``, its ``drawn_ring`` and a learned ``ring``.
 
-    A drop-off within ``reach_m`` of one or more zones' boxes is a stop for the one whose centre is
-    nearest. The new outline is the octagon that leaves out at least ``trimmed_share`` of the stops
-    on each of its sides. A zone with under ``min_stops`` stops keeps its outline.
+    A drop-off within ``reach_m`` of one or more zones' boxes belongs to the one whose centre is
+    nearest. A band of the same width further out shows how dense the passing traffic is. Stops are
+    what exceeds that background, in patches that are beyond doubt ``min_lift`` times as dense. The
+    new outline is the octagon that leaves out at least ``trimmed_share`` of the stops on each of its
+    sides. A zone without such a patch keeps its outline, however heavy the traffic.
     """
     drawn = zones.where(is_usable(F.col("ring"))).select("zone_id", "ring")
     east, north = F.col("east"), F.col("north")
     axes = {"x": east, "y": north, "rising": east + north, "falling": east - north}
+    dropoffs = _dropoff_histogram(trips, drawn, reach_m)
     extents = (
-        _stop_histogram(trips, drawn, reach_m)
+        _excess(dropoffs.join(_background(trips, drawn, reach_m), "zone_id"), min_lift)
         .groupBy("zone_id")
         .agg(
             F.sum("count").alias("stop_count"),
             *(_extent(axis, trimmed_share).alias(name) for name, axis in axes.items()),
         )
     )
-    stop_count = F.coalesce("stop_count", F.lit(0))
-    learned = F.when(stop_count >= min_stops, _octagon(ring_box(F.col("ring")).centre))
+    learned = F.when(F.isnotnull("stop_count"), _octagon(ring_box(F.col("ring")).centre))
     return drawn.join(extents, "zone_id", "left").select(
         "zone_id",
-        stop_count.alias("stop_count"),
-        (stop_count >= min_stops).alias("is_redrawn"),
+        F.zeroifnull("stop_count").alias("stop_count"),
+        F.isnotnull("stop_count").alias("is_redrawn"),
         F.col("ring").alias("drawn_ring"),
         F.coalesce(learned, "ring").alias("ring"),
     )
 
 
 def compare_outlines(trips: DataFrame, outlines: DataFrame) -> DataFrame:
-    """The learned outlines as WKT, with the area and the drop-offs of old and new side by side."""
+    """The learned outlines as WKT, with the area and the drop-offs of old and new side by side.
+
+    ``trips`` should be ones that the outlines were not learned from. ``density_gain`` is how many
+    more of them the new outline holds per 1,000 square metres, so mere size earns nothing.
+    """
     outlines = materialize(outlines)
     both = outlines.selectExpr(
         "zone_id", "stack(2, false, drawn_ring, true, ring) AS (is_learned, ring)"
@@ -79,11 +87,42 @@ def compare_outlines(trips: DataFrame, outlines: DataFrame) -> DataFrame:
         "outline_wkt": ring_text(F.col("ring")),
     }
     compared = outlines.join(counts, "zone_id", "left").fillna(0)
-    return compared.withColumns(described).drop("drawn_ring", "ring")
+    old, new = (F.try_divide(f"{side}_count", f"{side}_area_m2") for side in ("drawn", "learned"))
+    measured = compared.withColumns(described).drop("drawn_ring", "ring")
+    return measured.withColumn("density_gain", 1000 * (F.zeroifnull(new) - F.zeroifnull(old)))
+
+
+def _background(trips: DataFrame, zones: DataFrame, reach_m: float) -> DataFrame:
+    """Per zone, the drop-offs per square step in the band from one to two reaches around its box."""
+    inner, outer = (ring_box(F.col("ring")).widened(times * reach_m) for times in (1, 2))
+    squares = (ring_area_m2(outer.ring) - ring_area_m2(inner.ring)) / _STEP_M**2
+    bands = zones.withColumns({**inner._asdict(), "squares": squares, "ring": outer.ring})
+    in_band = ~Box(*map(F.col, Box._fields)).holds(dropoff_point())
+    return (
+        FenceIndex.build(bands)
+        .match(fleet_trips(trips), dropoff_point())
+        .groupBy("zone_id")
+        # One assumed drop-off keeps an empty band from making any handful look like a crowd.
+        .agg(F.try_divide(F.count_if(in_band) + 1, F.max("squares")).alias("background"))
+    )
+
+
+def _excess(histogram: DataFrame, min_lift: float) -> DataFrame:
+    """The positions in dense patches, with the background taken off their ``count``."""
+    corner = (F.floor(F.col(axis) / _PATCH_STEPS) for axis in ("east", "north"))
+    in_patch = F.sum("count").over(Window.partitionBy("zone_id", *corner))
+    level = min_lift * _PATCH_STEPS**2 * F.col("background")
+    # Counts scatter by their square root, and by a little more where they are small.
+    is_dense = in_patch >= level + 3 * F.sqrt(level) + 3
+    return (
+        histogram.withColumn("is_dense", is_dense)
+        .withColumn("count", F.round(F.col("count") - F.col("background")).try_cast("long"))
+        .where("is_dense AND count > 0")
+    )
 
 
-def _stop_histogram(trips: DataFrame, zones: DataFrame, reach_m: float) -> DataFrame:
-    """The number of stops per zone and position, in steps ``east`` and ``north`` of its centre."""
+def _dropoff_histogram(trips: DataFrame, zones: DataFrame, reach_m: float) -> DataFrame:
+    """The drop-offs per zone and position, in steps ``east`` and ``north`` of its centre."""
     box, point = ring_box(F.col("ring")), dropoff_point()
     centred = zones.withColumns({"centre_x": box.centre.x, "centre_y": box.centre.y})
     index = FenceIndex.build(centred.withColumn("ring", box.widened(reach_m).ring))

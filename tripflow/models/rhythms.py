@@ -1,18 +1,23 @@
 """Group zones by how their arrivals spread over the hours of the day."""
 
+import math
+import warnings
+from collections.abc import Iterator
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.clock import hour_of_day
 from tripflow.functions.trips import EVENT_TIME
 from tripflow.storage.workspace import materialize
 
-_MAX_STARTS = 8
-# A grouping is good enough if it leaves at most this share of the variance within the groups.
+_RANDOM_STARTS = 8
+# The share of the variance left within the groups at which the search ends, and the most allowed.
 _GOOD_COST_SHARE = 0.8
+MAX_COST_SHARE = 0.9
 
 
 def daily_profiles(arrivals: DataFrame, min_arrivals: int) -> DataFrame:
@@ -51,19 +56,51 @@ def group_profiles(profiles: DataFrame, group_count: int) -> DataFrame:
 def _k_means(points: DataFrame, group_count: int) -> DataFrame:
     """Run k-means until no point changes sides, and again from other starts while the fit is poor.
 
-    A start can spend its groups on a few outliers, or leave one of them empty.
+    A random start can spend its groups on a few outliers, or leave one of them empty. If all do,
+    the profiles farthest apart are the last start. Profiles that have no grouping within the bound
+    get the best one found, with a warning.
     """
     variances = Summarizer.variance(F.col("features"))
     count, variance = points.agg(F.count("*"), variances).first()
-    good_cost = _GOOD_COST_SHARE * (count - 1) * variance.toArray().sum()
-    fits = []
-    for seed in range(_MAX_STARTS):
+    total_cost = (count - 1) * variance.toArray().sum()
+    best_cost, best = math.inf, None
+    for cost, grouped in _fits(points, group_count):
+        if cost < best_cost:
+            best_cost, best = cost, grouped
+        if cost <= _GOOD_COST_SHARE * total_cost:
+            break
+    if best_cost > MAX_COST_SHARE * total_cost:
+        warnings.warn(f"the groups leave {best_cost / total_cost:.0%} of the variance", stacklevel=3)
+    return best
+
+
+def _fits(points: DataFrame, group_count: int) -> Iterator[tuple[float, DataFrame]]:
+    """Settled groupings without an empty group, each with its sum of squared distances."""
+    for seed in range(_RANDOM_STARTS):
         k_means = KMeans(k=group_count, seed=seed, tol=0.0, maxIter=1000, predictionCol="group")
         fitted = k_means.fit(points)
         if sum(size > 0 for size in fitted.summary.clusterSizes) == group_count:
-            fits.append(fitted)
-            if fitted.summary.trainingCost <= good_cost:
-                break
-    if not fits:
-        raise RuntimeError(f"no {group_count} non-empty groups were found in {_MAX_STARTS} starts")
-    return min(fits, key=lambda fitted: fitted.summary.trainingCost).transform(points)
+            yield fitted.summary.trainingCost, fitted.transform(points)
+    yield _fit_from_farthest(points, group_count)
+
+
+def _fit_from_farthest(points: DataFrame, group_count: int) -> tuple[float, DataFrame]:
+    """Lloyd's steps, in which a missing group starts at the profile farthest from all centres."""
+    centres, cost = [points.orderBy("zone_id").first().profile], math.inf
+    while True:
+        costs = F.array(*(_squared_distance(centre) for centre in centres))
+        nearest = {"cost": F.array_min(costs), "group": F.array_position(costs, F.array_min(costs))}
+        grouped = points.withColumns(nearest)
+        if len(centres) < group_count:
+            centres.append(grouped.orderBy(F.desc("cost"), "zone_id").first().profile)
+            continue
+        totals = grouped.groupBy("group").agg(Summarizer.mean(F.col("features")), F.sum("cost"))
+        _, means, own_costs = zip(*sorted(totals.collect()))
+        if len(means) == group_count and sum(own_costs) >= cost:
+            return cost, grouped
+        centres, cost = [mean.toArray().tolist() for mean in means], sum(own_costs)
+
+
+def _squared_distance(centre: list[float]) -> Column:
+    squares = F.zip_with("profile", F.lit(centre), lambda own, other: (own - other) ** 2)
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)

@@ -85,9 +85,10 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_zone_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each building's fence redrawn around where cabs stop for it, compared with the old one."""
-    trips = read_trips(spark, data_dir)
-    return compare_outlines(trips, learn_outlines(trips, read_zones(spark, data_dir, "building")))
+    """Each building's fence redrawn around where cabs stop for it, and tried on held-out days."""
+    training, held_out = _split(read_trips(spark, data_dir))
+    outlines = learn_outlines(training, read_zones(spark, data_dir, "building"))
+    return compare_outlines(held_out, outlines)
 
 
 def _split(trips: DataFrame) -> tuple[DataFrame, DataFrame]:

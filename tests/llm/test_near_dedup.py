@@ -4,7 +4,6 @@ import itertools
 import random
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -13,6 +12,7 @@ from tripflow.llm import queries, statements
 from tripflow.llm.components import connected_components
 from tripflow.llm.minhash import Similarity
 from tripflow.llm.near_dedup import drop_near_copies, find_near_copies
+from tripflow.llm.prefix_filter import rare_shingles
 from tripflow.storage.scratch import Scratch
 
 TRIPLES = Similarity(shingle_words=3, min_percent=85)
@@ -52,15 +52,17 @@ def test_the_given_documents_equal_their_statement(spark, small_dir):
 
 def test_chains_the_threshold_and_odd_rows(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "Two\tWords", "two words more", "é", "É"]
-    texts += [numbered("at", 0, 102), numbered("at", 0, 87), numbered("below", 0, 102), numbered("below", 0, 86)]
+    texts += [numbered("at", 0, 102), numbered("at", 0, 87)]
+    texts += [numbered("below", 0, 102), numbered("below", 0, 86)]
     texts += [numbered("chain", 6 * step, 6 * step + 100) for step in range(25)]
     texts += [prose(0, 100_000), prose(0, 90_000), "spam " * 50_000, "spam spam spam"]
     random.Random(0).shuffle(texts)
-    repeated = [(500, prose(1)), (500, prose(1)), (500, prose(2)), (None, prose(2)), (None, prose(3))]
+    repeated = zip([500, 500, 500, None, None], map(prose, [1, 1, 2, 2, 3]))
     assert_exact(spark, [*enumerate(texts, -5), *repeated], TRIPLES)
 
 
-def test_links_that_bypass_every_pivot_are_found_in_tiles(spark, no_broadcasts):
+@pytest.mark.parametrize("block_weight", [10_000, 1_000], ids=["tiles", "rare shingles"])
+def test_links_that_bypass_every_pivot_are_found(spark, no_broadcasts, block_weight):
     draw, base, texts = random.Random(0), words(0, 100), []
     for copy in range(150):
         changed = set(draw.sample(range(100), 4))
@@ -68,11 +70,20 @@ def test_links_that_bypass_every_pivot_are_found_in_tiles(spark, no_broadcasts):
         texts += [" ".join(own), " ".join([*own, "tail"])][: 1 + (copy >= 100)]
     # With so few and short bands, most twins meet only in buckets that others lead.
     coarse = Similarity(shingle_words=3, min_percent=98, band_slots=1)
-    assert_exact(spark, list(enumerate(texts)), coarse, block_weight=10_000)
+    assert_exact(spark, list(enumerate(texts)), coarse, block_weight=block_weight)
+
+
+def test_rare_shingles_keep_a_pair_at_the_threshold_and_drop_the_crowd(spark):
+    crowd = [f"{numbered('common', 0, 60)} {numbered(f'own{at}-', 0, 40)}" for at in range(50)]
+    texts = [numbered("common", 0, 102), numbered("common", 0, 87), *crowd]
+    with Scratch() as scratch:
+        nodes = frame(spark, enumerate(texts), "node bigint, text string")
+        first, *others = sorted(rare_shingles(scratch, nodes, TRIPLES).collect())
+    assert first.node == 0 and {node for node, _ in others} == {1} and (1, first.shingle) in others
 
 
 def test_one_whole_row_of_each_group_stays(spark):
-    records = [(3, prose(0)), (2, prose(0) + " end"), (2, prose(0) + " end"), (4, prose(1)), (5, None), (6, "")]
+    records = [(3, prose(0)), *[(2, prose(0) + " end")] * 2, (4, prose(1)), (5, None), (6, "")]
     docs = documents(spark, records)
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
@@ -86,7 +97,7 @@ def test_tables_without_words(spark, records):
 
 def test_the_bayesian_test_passes_pairs_at_the_threshold_and_prunes_distant_ones():
     def sketches(size):
-        return TRIPLES.sketch(pa.array([numbered(f"w{pair}-", 0, size + 2) for pair in range(2000)]))
+        return TRIPLES.sketch(pa.array(numbered(f"w{pair}-", 0, size + 2) for pair in range(2000)))
 
     (_, whole, whole_bands), (_, close, close_bands), (_, distant, _) = map(sketches, (100, 85, 50))
     assert (whole == close).mean() == pytest.approx(0.85, abs=0.005)

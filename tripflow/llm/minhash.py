@@ -88,13 +88,17 @@ class Similarity:
                 break
         return alive
 
+    def hashed_sets(self, texts: pa.StringArray) -> Iterator[np.ndarray]:
+        """Each text's set, as 64-bit hashes."""
+        shingles = _Shingles(texts, self.shingle_words)
+        return shingles.sets(shingles.hashes())
+
     def sketch(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each text, the size of its set, its signature, and the keys of its bands."""
-        shingles = _Shingles(texts, self.shingle_words)
         multipliers = scramble(np.arange(1, self.slots + 1, dtype=np.uint64)).astype(np.uint32) | 1
         minima = np.full((len(texts), self.slots), 2**32 - 1, np.uint32)
         sizes = np.zeros(len(texts), np.int64)
-        for row, hashes in enumerate(shingles.sets(shingles.hashes())):
+        for row, hashes in enumerate(self.hashed_sets(texts)):
             sizes[row], values = len(hashes), hashes.astype(np.uint32) | 1
             for start in range(0, len(values), _SHINGLES_AT_ONCE):
                 permuted = values[start : start + _SHINGLES_AT_ONCE, None] * multipliers

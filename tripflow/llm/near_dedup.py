@@ -68,7 +68,7 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_weight: int) -> Data
             .mapInArrow(partial(_sketch, similarity=similarity), _SKETCHES)
             .withColumn("node", F.monotonically_increasing_id())
         ).rows
-        same_in_copies = (F.first(name).alias(name) for name in ("n_shingles", "signature", "bands"))
+        same_in_copies = (F.first(c).alias(c) for c in ("n_shingles", "signature", "bands"))
         nodes = scratch.store(
             sketches.where("n_shingles > 0")
             .groupBy("digest")
@@ -78,9 +78,10 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_weight: int) -> Data
 
         placed = scratch.store(_with_component(nodes.select("digest", "node", "doc"), roots)).rows
         winners = placed.groupBy("component").agg(F.min(seniority)["doc"].alias("winner"))
-        by_text = join_skewed(placed, scratch.store(winners), "component").select("digest", "winner")
+        by_text = join_skewed(placed, scratch.store(winners), "component")
+        by_text = scratch.store(by_text.select("digest", "winner"))
         grouped = join_skewed(
-            sketches.select("doc", "digest", "n_shingles"), scratch.store(by_text), "digest", how="left"
+            sketches.select("doc", "digest", "n_shingles"), by_text, "digest", how="left"
         )
         winner = F.coalesce("winner", "doc").alias("winner")
         return store(grouped.select("doc", "n_shingles", winner)).rows
@@ -114,7 +115,7 @@ def _with_component(nodes: DataFrame, roots: Stored) -> DataFrame:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    for batch in (part for whole in batches for part in by_size([whole], "text", _TEXT_BYTES_AT_ONCE)):
+    for batch in by_size(batches, "text", _TEXT_BYTES_AT_ONCE):
         sizes, signatures, bands = similarity.sketch(batch["text"])
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * similarity.bands
         yield pa.record_batch(

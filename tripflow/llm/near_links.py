@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from tripflow.llm.batches import by_size, run_starts, whole_groups
 from tripflow.llm.frames import join_even, join_skewed, shuffle_width
 from tripflow.llm.minhash import ExactSets, Similarity
+from tripflow.llm.prefix_filter import rare_shingles
 from tripflow.storage.scratch import Scratch, Stored
 
 BUCKET = ("band", "bucket")
 # A tile has two blocks. A member weighs its shingles and a fixed amount for its signature.
 BLOCK_WEIGHT = 100_000
 _MEMBER_WEIGHT = 200
+_CROWD_BLOCKS = 16
 _TEXT_BYTES_AT_ONCE = 2 * 2**20
 _LINKS = "node bigint, other bigint"
 
@@ -57,10 +59,28 @@ def remaining_links(
     """Enough links to join the ``component`` of any two linked ``members`` of a bucket.
 
     A bucket's heaviest component needs no look within itself, so its blocks meet only the blocks of
-    the other members. Of buckets with the same members, only the first is searched.
+    the other members. Of buckets with the same members, only the first is searched. Where the other
+    members fill many blocks, all are bucketed anew by their rare shingles, which loses no link.
     """
-    weighed = members.withColumn("weight", F.col("n_shingles") + _MEMBER_WEIGHT)
-    buckets = scratch.store(_divided_buckets(weighed, block_weight))
+    is_crowded = F.col("minor_blocks") > _CROWD_BLOCKS
+    buckets = scratch.store(_divided_buckets(members, block_weight), crowds=F.count_if(is_crowded))
+    laid_out = join_skewed(members, buckets, *BUCKET)
+    placed = _in_tiles(laid_out.where(~is_crowded))
+    if buckets.measures["crowds"]:
+        crowd = laid_out.where(is_crowded).select("node", "n_shingles", "component").distinct()
+        crowd = scratch.store(crowd)
+        texts = join_even(candidates.rows, crowd, "node").select("node", "text")
+        rare = join_even(rare_shingles(scratch, texts, similarity), crowd, "node")
+        # As members of the first band, they leave no pair to an earlier one.
+        regrouped = scratch.store(rare.withColumns({"band": F.lit(0), "bucket": F.col("shingle")}))
+        buckets = scratch.store(_divided_buckets(regrouped.rows, block_weight))
+        placed = placed.union(_in_tiles(join_skewed(regrouped.rows, buckets, *BUCKET)))
+    tiles = join_even(placed, candidates, "node").repartition("tile").sortWithinPartitions("tile")
+    return tiles.mapInArrow(partial(_search_tiles, similarity=similarity), _LINKS)
+
+
+def _in_tiles(members: DataFrame) -> DataFrame:
+    """Each member once for every ``tile`` in which its block meets another of its bucket."""
     draw = F.xxhash64("node")
     is_major = F.col("component") == F.col("major")
     block = F.when(is_major, F.col("minor_blocks") + F.pmod(draw, "major_blocks")).otherwise(
@@ -68,21 +88,19 @@ def remaining_links(
     )
     met_blocks = F.col("minor_blocks") + F.when(is_major, 0).otherwise(F.col("major_blocks"))
     tile = F.xxhash64(*BUCKET, F.least("block", "met"), F.greatest("block", "met"))
-    placed = (
-        join_skewed(members, buckets, *BUCKET)
-        .withColumn("block", block)
+    return (
+        members.withColumn("block", block)
         .withColumn("met", F.explode(F.sequence(F.lit(0), met_blocks - 1)))
         .where("met != block")
         .select(tile.alias("tile"), "band", "node", "component")
     )
-    tiles = join_even(placed, candidates, "node").repartition("tile").sortWithinPartitions("tile")
-    return tiles.mapInArrow(partial(_search_tiles, similarity=similarity), _LINKS)
 
 
 def _divided_buckets(members: DataFrame, block_weight: int) -> DataFrame:
     """The buckets with several components: the ``major`` one, and the blocks of it and the rest."""
     shares = members.groupBy(*BUCKET, "component").agg(
-        F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("node")).alias("roster")
+        F.sum(F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"),
+        F.bit_xor(F.xxhash64("node")).alias("roster"),
     )
     buckets = shares.groupBy(*BUCKET).agg(
         F.max(F.struct("weight", "component"))["component"].alias("major"),

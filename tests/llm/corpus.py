@@ -20,7 +20,7 @@ ODD_TEXTS = [
     " two  words\n",
     "ÉCOLE école Straße İstanbul ΟΔΥΣΣΕΥΣ e\u0301 \u0301x",
     "no\u00a0break\u2003space\u0085next\u2028line\x1cgroup \u00a0 end",
-    "日本語のテキスト 🙂👩‍👩‍👧 \x00 nul",
+    "日本語のテキスト 🙂👩\u200d👩\u200d👧 \x00 nul",
     "it's they'll WE'VE 'd 12345 3.14 a</w> <|endoftext|>x <|startoftext|> <|ENDOFTEXT|>",
     "trailing spaces   \n\n  and  \t tabs  ",
 ]
@@ -38,7 +38,9 @@ def words(seed: int, count: int) -> list[str]:
     """Words of made-up prose."""
     draw = random.Random(seed)
     return [
-        draw.choice(_LITTLE_WORDS) if draw.random() < 0.35 else "".join(draw.choices(_SYLLABLES, k=3))
+        "".join(draw.choices(_SYLLABLES, k=3))
+        if draw.random() >= 0.35
+        else draw.choice(_LITTLE_WORDS)
         for _ in range(count)
     ]
 

@@ -50,7 +50,7 @@ def test_only_large_equal_payloads_revisit_the_smallest_id(spark):
 
 
 @pytest.mark.parametrize("compression", ["gzip", "none"])
-def test_records_survive_files_and_archive_and_payloads_are_stored_once(spark, tmp_path, compression):
+def test_records_survive_files_and_archive_with_each_payload_once(spark, tmp_path, compression):
     original = page_records(pages(spark, PAGES))
     write_warc(original, f"{tmp_path}/warc", compression)
     write_archive(read_warc(spark, f"{tmp_path}/warc"), f"{tmp_path}/archive")
@@ -87,7 +87,8 @@ def test_a_damaged_payload_fails_the_read(spark, tmp_path):
     write_archive(records(spark, [(b"WARC/1.1\r\n\r\n", b"sound")]), str(tmp_path))
     for path in (tmp_path / "payloads").glob("*.parquet"):
         table = pq.read_table(path)
-        pq.write_table(table.set_column(1, "payload", pa.array([b"rotten"] * len(table), pa.binary())), path)
+        rotten = pa.array([b"rotten"] * len(table), pa.binary())
+        pq.write_table(table.set_column(1, "payload", rotten), path)
         path.with_name(f".{path.name}.crc").unlink()
     with pytest.raises(PySparkException, match="damaged payload"):
         read_archive(spark, str(tmp_path)).collect()

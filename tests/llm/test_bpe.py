@@ -1,8 +1,8 @@
 """BPE by trie traversal, against merging pair by pair and against the tokenizers library."""
 
-import hashlib
-import itertools
 import random
+from hashlib import sha256
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ def by_library(name, texts):
 
 def by_merging(word, merges):
     tokens = list(word)
-    while found := [(merges.index(p), at) for at, p in enumerate(itertools.pairwise(tokens)) if p in merges]:
+    while found := [(merges.index(p), at) for at, p in enumerate(pairwise(tokens)) if p in merges]:
         _, at = min(found)
         tokens[at : at + 2] = ["".join(tokens[at : at + 2])]
     return tokens
@@ -42,9 +42,10 @@ def test_the_trie_walk_equals_merging_for_all_short_words(seed):
         if "".join(pair) not in tokens and len("".join(pair)) < 7:
             merges.append(pair)
             tokens.append("".join(pair))
-    words = ["".join(w) for size in range(1, 10) for w in itertools.product("ab", repeat=size)]
+    words = ["".join(w) for size in range(1, 10) for w in product("ab", repeat=size)]
     found = MergeTable({token: at for at, token in enumerate(tokens)}, merges).encode_words(words)
-    assert [[tokens[at] for at in ids] for ids in found.to_pylist()] == [by_merging(w, merges) for w in words]
+    for word, ids in zip(words, found.to_pylist(), strict=True):
+        assert [tokens[at] for at in ids] == by_merging(word, merges)
 
 
 def test_a_shared_prefix_is_worked_out_once(monkeypatch):
@@ -58,7 +59,7 @@ def test_a_shared_prefix_is_worked_out_once(monkeypatch):
 def test_random_unicode_encodes_and_decodes_as_in_the_library(name):
     draw = random.Random(0)
     parts = [*"aaeetsSΣİ1'.!-é \n\x1c\x85\u00a0\u0301", "'ll", "<|endoftext|>", "</w>"]
-    parts += [chr(draw.choice([draw.randrange(0xD800), draw.randrange(0xE000, 0x20000)])) for _ in range(20)]
+    parts += map(chr, draw.sample(range(0xD800), 10) + draw.sample(range(0xE000, 0x20000), 10))
     texts = ["".join(draw.choices(parts, k=draw.randrange(16))) for _ in range(5000)]
     texts += [f"a{chr(code)}b {chr(code)}" for code in range(0x3100)]
     ids = [row.tolist() for row in BpeEncoder(read_tokenizer(name)).encode(pa.array(texts))]
@@ -69,7 +70,7 @@ def test_random_unicode_encodes_and_decodes_as_in_the_library(name):
 def test_the_given_documents(spark, small_dir):
     doc_ids, texts = zip(*given(small_dir, "documents", "doc_id", "text"))
     expected = [
-        (doc_id, len(ids), *(hashlib.sha256(x).hexdigest() for x in (np.array(ids, "<u4"), text.encode())))
+        (doc_id, len(ids), sha256(np.uint32(ids)).hexdigest(), sha256(text.encode()).hexdigest())
         for doc_id, (ids, text) in zip(doc_ids, by_library(WORD_TOKENIZER, texts))
     ]
     assert sorted(bag(queries.bpe_round_trip(spark, small_dir)).elements()) == sorted(expected)

@@ -21,7 +21,7 @@ def sha256(text):
 
 
 def test_each_reply_is_an_example_with_all_earlier_turns_and_only_itself_trainable(spark):
-    said = [("user", "hi"), ("assistant", "é🙂"), ("user", "more"), ("assistant", "</s>"), ("user", "bye")]
+    said = zip(["user", "assistant"] * 3, ["hi", "é🙂", "more", "</s>", "bye"])
     table = turns(spark, [(1, at, *turn) for at, turn in reversed(list(enumerate(said)))])
     examples = expand_targets(table).withColumn("trained", trainable_text())
     first, second = examples.orderBy("n_turns").collect()
@@ -67,7 +67,8 @@ def test_odd_conversations_read_back_whole(spark):
         written = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in own)
         replies = "".join(text or "" for _, role, text in own if role == "assistant")
         expected.append((key, len(own), sha256(written), len(replies), sha256(replies)))
-    assert bag(chat_digests(turns(spark, records)).drop("formatted_chars")) == dict.fromkeys(expected, 1)
+    found = chat_digests(turns(spark, records)).drop("formatted_chars")
+    assert bag(found) == dict.fromkeys(expected, 1)
 
 
 def test_no_turns_give_no_examples(spark):

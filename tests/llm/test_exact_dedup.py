@@ -13,8 +13,10 @@ from tripflow.llm.exact_dedup import History, build_index, drop_exact_copies, fi
 from tripflow.llm.perfect_hash import PerfectHash
 
 LONG = prose(0, 100_000)
-TEXTS = [*ODD_TEXTS, "Same", "SAME", "é", "É", "same ", LONG, *ODD_TEXTS[4:], "sane", LONG.upper(), "same"]
-RECORDS = [*enumerate(TEXTS), (90, "tie"), (90, "tie"), (90, "TIE"), (90, "own"), (None, "sane"), (None, "x")]
+TEXTS = [*ODD_TEXTS, "Same", "SAME", "é", "É", "same ", LONG]
+TEXTS += [*ODD_TEXTS[4:], "sane", LONG.upper(), "same"]
+ODD_IDS = [(90, "tie"), (90, "tie"), (90, "TIE"), (90, "own"), (None, "sane"), (None, "x")]
+RECORDS = [*enumerate(TEXTS), *ODD_IDS]
 
 
 def by_brute_force(records):
@@ -64,7 +66,8 @@ def test_odd_rows_through_shuffled_joins(spark, no_broadcasts):
 
 
 def test_texts_with_one_digest_are_told_apart_by_their_bytes(spark):
-    found = find_exact_copies(documents(spark, RECORDS), digest=lambda text: bytes([len(text) % 3]) * 32)
+    docs = documents(spark, RECORDS)
+    found = find_exact_copies(docs, digest=lambda text: bytes([len(text) % 3]) * 32)
     assert bag(found.drop("text_sha256")) == Counter(by_brute_force(RECORDS))
 
 
@@ -74,7 +77,7 @@ def test_a_stored_history_removes_its_repeats_and_the_rest_group_among_themselve
     history = History(earlier.where("doc_id < 3"), spark.read.parquet(f"{tmp_path}/index"))
     arrivals = documents(spark, [(7, "Old"), (8, "new"), (9, "NEW"), (9, "NEW"), (10, "withdrawn")])
     verdicts = find_exact_copies(arrivals, history).select("doc_id", "keep_id", "kept").collect()
-    assert sorted(verdicts) == [(7, 2, False), (8, 9, False), (9, 9, False), (9, 9, True), (10, 10, True)]
+    assert sorted(verdicts) == [(7, 2, 0), (8, 9, 0), (9, 9, 0), (9, 9, 1), (10, 10, 1)]
     kept = drop_exact_copies(arrivals, history)
     assert kept.columns == arrivals.columns
     assert sorted(row.doc_id for row in kept.collect()) == [9, 10]

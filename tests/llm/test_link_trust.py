@@ -40,7 +40,8 @@ def test_the_longest_fitting_rule_wins(spark):
 def test_only_anchors_with_a_host_are_links(spark):
     html = """<A class=x HREF = 'HTTPS://One.test/a'><a href=//two.test><a href="/local">
         <a data-href="http://no.test"><link href="http://style.test/"><a href="http://one.test#">"""
-    assert spark.range(1).select(urls.linked_hosts(F.lit(html))).first()[0] == ["one.test", "two.test"]
+    (hosts,) = spark.range(1).select(urls.linked_hosts(F.lit(html))).first()
+    assert hosts == ["one.test", "two.test"]
 
 
 def test_scores_equal_personalised_pagerank_by_matrix_powers(spark, no_broadcasts):

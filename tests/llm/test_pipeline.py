@@ -20,7 +20,7 @@ def corpus(spark, records):
 def test_every_stages_decisions_take_effect(spark, tmp_path):
     large = [(at, prose(at), "large") for at in range(80)]
     small = [(at, prose(at), None) for at in range(100, 120)]
-    faults = [(200, " | ".join(words(0, 90))), (90, prose(100).lower()), (201, prose(101) + " Thanks.")]
+    faults = [(200, " | ".join(words(0, 90))), (90, prose(100).lower()), (201, prose(101) + " Ok.")]
     faults += [(None, prose(102)), (103, prose(103)), *enumerate(ODD_TEXTS, 300)]
     docs = corpus(spark, [*large, *small, *((*fault, None) for fault in faults)])
     docs.write.parquet(f"{tmp_path}/documents.parquet")

@@ -10,7 +10,7 @@ from tests.llm.corpus import ODD_TEXTS, bag, documents, given, prose, runs_pytho
 from tripflow.llm import queries
 from tripflow.llm.quality import BAD, drop_low_quality, fit_label_model, judge_quality
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -22,13 +22,15 @@ def by_brute_force(doc_id, text):
     repeated = len({at + k for at, w in enumerate(windows) if counts[w] > 1 for k in range(8)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(own) < 20 or 100 * repeated > 30 * len(own)
-    return doc_id, len(own), sum(map(len, own)), symbols, len(lines) - len(set(lines)), repeated, failed
+    repeated_lines = len(lines) - len(set(lines))
+    return doc_id, len(own), sum(map(len, own)), symbols, repeated_lines, repeated, failed
 
 
 def test_base_signals_of_given_and_odd_texts(spark, small_dir):
     twice = " ".join(map(str, [*range(15), *range(15)]))
-    texts = [*ODD_TEXTS, "a " * 8, "a " * 9, "x\nx\r\n x\n \n \nx\n\u00a0\n\u00a0", "#" * 300_000, "A" * 300_000]
-    texts += [f"{twice} {prose(0, 70)}", f"{twice} {prose(0, 69)}", prose(0, 19), prose(1, 40_000) * 2]
+    texts = [*ODD_TEXTS, "a " * 8, "a " * 9, "x\nx\r\n x\n \n \nx\n\u00a0\n\u00a0"]
+    texts += [f"{twice} {prose(0, 70)}", f"{twice} {prose(0, 69)}", prose(0, 19)]
+    texts += ["#" * 300_000, "A" * 300_000, prose(1, 40_000) * 2]
     records = [*given(small_dir, "documents", "doc_id", "text"), *((None, text) for text in texts)]
     records += records[:2]
     judged = judge_quality(documents(spark, records))

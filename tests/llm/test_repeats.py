@@ -50,14 +50,14 @@ def test_passages_around_the_threshold_and_odd_rows(spark):
             texts.append(before + mark * bool(before) + passage + mark * bool(after) + after)
     halves, long_text = noise(draw, 600), prose(1, 60_000)
     texts += [halves, halves[:300], halves[300:], long_text, long_text[262_000:262_400]]
-    texts += ["é" * 200, "z" * 401, "a" * 300_000, "b" + "a" * 400 + "b", "x" + "ab c" * 2_000 + "y"]
+    texts += ["é" * 200, "z" * 401, "a" * 300_000, f"b{'a' * 400}b", f"x{'ab c' * 2_000}y"]
     texts += ["q" * 5_000 + "r" * 5_000, "q" * 150 + "r" * 250, noise(draw, 130) * 30]
     repeated = [(7, prose(2)), (7, prose(2)), (7, prose(3)), (None, prose(4)), (None, prose(4)[5:])]
     assert_exact(spark, [*enumerate(texts, 100), *repeated], 400)
 
 
 @pytest.mark.parametrize(("length", "crowd_size"), [(3, 1000), (20, 2)])
-def test_dense_repeats_in_crowds_and_through_shuffled_joins(spark, no_broadcasts, length, crowd_size):
+def test_dense_repeats_in_crowds_and_shuffled_joins(spark, no_broadcasts, length, crowd_size):
     draw = random.Random(length)
     alphabet = "ab" if length > 10 else "abcdefghijklmnopqrstuvwxyz\x00"
     texts = [noise(draw, draw.randrange(400), alphabet) for _ in range(150)]

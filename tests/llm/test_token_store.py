@@ -53,7 +53,8 @@ def test_bad_input_for_a_code_is_refused():
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
 def test_encoding_by_chunks_equals_encoding_whole_texts(name):
     draw = random.Random(0)
-    parts = [*"ab1'.,é\n\t\x1c\x85\u00a0\u1680\u2003\u205f\u3000", " ", " ", "  ", "'s", "<|endoftext|>"]
+    spaces = "  \n\t\x1c\x85\u00a0\u1680\u2003\u205f\u3000"
+    parts = [*"ab1'.,é", *spaces, "  ", "'s", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(5000)]
     encoder = LibraryEncoder(read_tokenizer(name))
     found = encoder.encode(pa.array(["skipped", *texts])[1:])
@@ -64,8 +65,9 @@ def test_encoding_by_chunks_equals_encoding_whole_texts(name):
 def test_the_given_documents_read_back_in_order(spark, small_dir):
     doc_ids, texts = zip(*sorted(given(small_dir, "documents", "doc_id", "text")))
     ids = [np.array([*own, 0], "<u4") for own in library_ids(BYTE_TOKENIZER, texts)]
-    expected = zip(doc_ids, accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
-    assert sorted(map(tuple, queries.stored_token_ids(spark, small_dir).collect())) == list(expected)
+    starts = accumulate(map(len, ids), initial=0)
+    expected = list(zip(doc_ids, starts, map(len, ids), map(zlib.crc32, ids)))
+    assert sorted(queries.stored_token_ids(spark, small_dir).collect()) == expected
 
 
 def test_odd_rows_random_access_leftovers_and_damage(spark, tmp_path):
@@ -75,14 +77,16 @@ def test_odd_rows_random_access_leftovers_and_damage(spark, tmp_path):
     write_token_store(documents(spark, ordered[::-1]), str(folder), BYTE_TOKENIZER, end_id=50256)
     expected = [[*ids, 50256] for ids in library_ids(BYTE_TOKENIZER, [text for _, text in ordered])]
     concatenated = b"".join(path.read_bytes() for path in sorted(folder.glob("*.ids")))
-    assert np.frombuffer(concatenated, "<u2").tolist() == [token for ids in expected for token in ids]
+    assert concatenated == np.concatenate(expected).astype("<u2").tobytes()
 
     # A made-up leftover of a task that died.
     (folder / "shard-000000000-lost.ids").write_bytes(b"half")
     found = read_token_store(spark, str(folder)).orderBy("start").collect()
-    assert [(row.doc_id, row.ids) for row in found] == [(a, b) for (a, _), b in zip(ordered, expected)]
+    assert [row.doc_id for row in found] == [doc_id for doc_id, _ in ordered]
+    assert [row.ids for row in found] == expected
     last = read_manifest(spark, str(folder)).orderBy("first_doc").collect()[-1]
-    assert Shard(str(folder), last.shard, last.id_bytes).tokens(last.n_docs - 1).tolist() == expected[-1]
+    last_shard = Shard(str(folder), last.shard, last.id_bytes)
+    assert last_shard.tokens(last.n_docs - 1).tolist() == expected[-1]
 
     with pytest.raises(FileExistsError):
         write_token_store(documents(spark, []), str(folder), BYTE_TOKENIZER)

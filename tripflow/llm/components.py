@@ -15,7 +15,8 @@ def connected_components(scratch: Scratch, links: DataFrame) -> Stored:
     pre-aggregate, so a node with very many links is no hot spot.
     """
     first, second = (links[at] for at in range(2))
-    downward = links.where(first != second).select(F.greatest(first, second), F.least(first, second))
+    proper = links.where(first != second)
+    downward = proper.select(F.greatest(first, second), F.least(first, second))
     edges = scratch.store(downward.toDF("node", "root").distinct())
     step, next_step, idle_steps = _large_star, _small_star, 0
     while edges.count and idle_steps < 2:

@@ -111,7 +111,7 @@ def score_hosts(
                 scratch.free(*superseded)
                 walk, superseded = table.rows, [table]
 
-        sums = (F.sum(F.when(F.col("kind") == kind, F.col("score"))).alias(kind) for kind in _SCORES)
+        sums = (F.sum(F.when(F.col("kind") == k, F.col("score"))).alias(k) for k in _SCORES)
         raw = scratch.store(walk.groupBy("host").agg(*sums), **{k: F.sum(k) for k in _SCORES})
         scaled = {kind: F.col(kind) * (raw.count / (raw.measures[kind] or 1)) for kind in _SCORES}
         return store(raw.rows.withColumns(scaled))

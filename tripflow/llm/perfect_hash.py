@@ -34,10 +34,10 @@ class PerfectHash:
             levels.append(np.bincount(places, minlength=size) == 1)
             keys = keys[~levels[-1][places]]
         bits = np.concatenate([np.zeros(0, bool), *levels])
-        return cls([len(level) for level in levels], np.packbits(bits, bitorder="little").view("<u8"))
+        return cls(list(map(len, levels)), np.packbits(bits, bitorder="little").view("<u8"))
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
-        """The slot of each key. An unknown key gets -1 or any slot, so check what the slot holds."""
+        """The slot of each key. An unknown key gets -1 or any slot, so check what that holds."""
         set_before = offsets_of(np.bitwise_count(self.words))
         slots, pending = np.full(len(keys), -1), np.arange(len(keys))
         for level, (size, start) in enumerate(zip(self.level_bits, offsets_of(self.level_bits))):

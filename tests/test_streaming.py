@@ -356,7 +356,8 @@ def test_a_replayed_batch_is_not_upserted_twice(folders, zone_job):
 
 
 def test_a_late_trip_joins_two_sessions_across_midnight(folders, zone_job):
-    folders.add_rows([trip(t, AT_GOLDMAN) for t in (at("23:52"), at("00:02", 8), at("00:07:01", 8))])
+    times = (at("23:52"), at("00:02", 8), at("00:07:01", 8))
+    folders.add_rows([trip(dropoff, AT_GOLDMAN) for dropoff in times])
     assert zone_job(zone_tables.write_arrival_sessions).count() == 3
     folders.add_rows([trip(at("23:57"), AT_GOLDMAN)])
     for _ in range(2):
@@ -368,8 +369,9 @@ def test_a_late_trip_joins_two_sessions_across_midnight(folders, zone_job):
 
 
 def test_an_alert_is_raised_revised_and_withdrawn(folders, zone_job):
-    for number, (time_, count) in enumerate([(at("00:00", 8), 10), (at("23:50"), 5), (at("23:59"), 1)]):
-        folders.add_rows([trip(time_, AT_GOLDMAN, delivery_no=number)] * count)
+    deliveries = [(at("00:00", 8), 10), (at("23:50"), 5), (at("23:59"), 1)]
+    for number, (dropoff, count) in enumerate(deliveries):
+        folders.add_rows([trip(dropoff, AT_GOLDMAN, delivery_no=number)] * count)
         log = zone_job(zone_tables.write_alert_revisions)
         folders.lose_last_commit()
     assert rows(log) == [
@@ -385,7 +387,7 @@ def test_a_catalogue_too_large_to_broadcast_gives_the_same_alerts(spark, folders
     crowd = [trip(at(f"01:05:{second:02}"), AT_GOLDMAN) for second in range(40)]
     folders.add_rows([*crowd, trip(at("09:00"), NOWHERE)])
     trips = watch_table(spark, folders.watched, "taxi_trips")
-    alerts = zone_jobs.write_zone_alerts(trips, index, folders.output, folders.checkpoint, pace=ONCE)
+    alerts = zone_jobs.write_zone_alerts(trips, index, folders.output, **folders.resuming)
     assert rows(alerts) == [(1, at("01:00"), at("01:10"), 0, 40, 0)]
 
 

@@ -52,7 +52,8 @@ def test_a_row_counts_only_in_its_own_fleets_feed(answer):
 
 
 def test_tags_are_in_numeric_order_and_nearly_equal_areas_tie(answer):
-    zones = [zone(10, square(HERE)), zone(9, square(HERE, 0.0010004)), zone(2, square(HERE, 0.001001))]
+    halves = {10: 0.001, 9: 0.0010004, 2: 0.001001}
+    zones = [zone(number, square(HERE, half)) for number, half in halves.items()]
     trips = [trip(None, HERE), trip(None, (None, None)), trip(None, HERE, taxi_type="livery")]
     assert answer("trip_zone_tags", taxi_trips=trips, zones=zones) == [
         (0, 3, "2,9,10", 9),
@@ -71,21 +72,25 @@ def test_a_trip_counts_once_per_kind_and_all_trips_make_the_share(answer):
 
 def test_the_excluded_side_and_25_metres_beyond_a_fence_are_near(answer):
     west, east = ((HERE[0] + side, HERE[1]) for side in (-0.001, 0.001))
-    trips = [trip(None, point) for point in (HERE, east, west, east_of(east, 24.9), east_of(east, 25.1))]
+    points = (HERE, east, west, east_of(east, 24.9), east_of(east, 25.1))
+    trips = [trip(None, point) for point in points]
     zones = [*one_zone(), zone(2, square(THERE)), zone(3, [])]
     assert answer("zone_near_misses", taxi_trips=trips, zones=zones) == [(1, 2, 2), (2, 0, 0)]
 
 
 def test_flows_use_the_lowest_district_and_the_median_of_positive_durations(answer):
-    zones = [zone(n, square(centre), "district") for n, centre in ((5, HERE), (4, HERE), (6, THERE))]
+    centres = {5: HERE, 4: HERE, 6: THERE}
+    zones = [zone(number, square(centre), "district") for number, centre in centres.items()]
     trips = [ride(at("01:00"), seconds, HERE, THERE) for seconds in (0, 100, 201)]
     trips += [ride(at("01:00"), -5, THERE, THERE), ride(at("01:00"))]
-    assert answer("zone_flow_matrix", taxi_trips=trips, zones=zones) == [(4, 6, 3, 150.5), (6, 6, 1, None)]
+    flows = answer("zone_flow_matrix", taxi_trips=trips, zones=zones)
+    assert flows == [(4, 6, 3, 150.5), (6, 6, 1, None)]
 
 
 def test_takings_round_each_amount_and_skip_absurd_ones(answer):
     trips = arrivals("01:00", "02:00", total_amount=0.125, tip_amount=math.nan)
-    trips += arrivals("03:00", taxi_type="green", total_amount=2e9, tip_amount=-0.125, passenger_count=None)
+    odd = {"total_amount": 2e9, "tip_amount": -0.125, "passenger_count": None}
+    trips += arrivals("03:00", taxi_type="green", **odd)
     assert answer("trip_revenue_rollup", taxi_trips=trips, zones=one_zone("borough")) == [
         (0, None, None, None, 3, 2, 26, -13),
         (1, 1, None, None, 3, 2, 26, -13),
@@ -105,7 +110,8 @@ def test_the_net_flow_starts_anew_each_day(answer):
 
 
 def test_the_next_pickup_is_strictly_later_and_another_trips(answer):
-    trips = [*arrivals("01:00"), ride(at("01:00")), ride(at("01:00:30.9"), None), ride(at("01:00:30.9"))]
+    soon = at("01:00:30.9")
+    trips = [*arrivals("01:00"), ride(at("01:00")), ride(soon, None), ride(soon)]
     trips.append(ride(at("05:00"), -60, HERE, HERE))
     assert answer("zone_next_pickup_wait", taxi_trips=trips, zones=one_zone("terminal")) == [
         (0, 1, 2, 30),
@@ -116,7 +122,8 @@ def test_the_next_pickup_is_strictly_later_and_another_trips(answer):
 def test_a_trip_is_in_progress_from_its_pickup_until_before_its_dropoff(answer):
     trips = [ride(at("01:00"), 120), ride(at("01:00:59"), 2, taxi_type="green")]
     trips += [ride(at("01:05:01"), 59), ride(at("01:00"), 86_401), ride(at("01:07"), 0.5)]
-    assert answer("trips_in_progress", taxi_trips=trips) == [(at("01:00"), 1, 0), (at("01:01"), 1, 1)]
+    minutes = answer("trips_in_progress", taxi_trips=trips)
+    assert minutes == [(at("01:00"), 1, 0), (at("01:01"), 1, 1)]
 
 
 def test_partners_are_within_300_seconds_and_metres_and_never_copies(answer):
@@ -143,7 +150,7 @@ def test_growth_adds_up_over_empty_hours_and_restarts_after_an_alarm(answer):
 
 def test_the_usual_count_is_the_median_of_seven_days_with_empty_ones(answer):
     counts = {1: 5, 2: 6, 3: 7, 4: 30, 8: 10, 9: 11}
-    trips = [record for day, count in counts.items() for record in arrivals("09:00", day=day) * count]
+    trips = [trip(at("09:00", day), HERE) for day, count in counts.items() for _ in range(count)]
     assert answer("seasonal_arrival_anomalies", taxi_trips=trips, zones=one_zone()) == [
         (1, at("09:00", 8), 10, 5, 30)
     ]
@@ -216,7 +223,8 @@ def test_the_audits_limits_are_themselves_plausible(answer):
     month_later = at("01:00") + timedelta(hours=720)
     trips = [ride(at("01:00"), 21_600), trip(at("01:00"), received_at=month_later)]
     faulty = [ride(at("01:00"), 21_601), ride(at("01:00"), 0), trip(None, (0.0, 0.0))]
-    faulty += [trip(at("00:59:59"), received_at=month_later), trip(at("01:00"), received_at=at("00:59"))]
+    faulty.append(trip(at("00:59:59"), received_at=month_later))
+    faulty.append(trip(at("01:00"), received_at=at("00:59")))
     trips += [record | {"vendor_id": None} for record in faulty]
     assert answer("trip_plausibility_audit", taxi_trips=trips) == [
         ("1", 2, 0, 0, 0, 0, 2),

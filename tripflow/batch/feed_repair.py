@@ -40,7 +40,8 @@ def repaired_lines(lines: DataFrame) -> DataFrame:
         {"repairs": F.concat_ws(",", *applied), "line_text": text}
     )
     keep = ["file_name", "line_no", "repairs", "line_text", "original_text"]
-    trips = timed_trips(typed_records(split_lines(changed, POINT_FIELDS), DROPOFF_COLUMNS, keep=keep))
+    raw = split_lines(changed, POINT_FIELDS)
+    trips = timed_trips(typed_records(raw, DROPOFF_COLUMNS, keep=keep))
     placed = trips.where(is_valid(dropoff_point())).select(*keep)
     return placed.withColumnRenamed("line_text", "repaired_text")
 

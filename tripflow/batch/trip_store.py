@@ -28,7 +28,7 @@ class TripStore:
         self.table = BatchTable(spark, folder, _SCHEMA)
 
     def read(self) -> DataFrame:
-        """Each distinct record, with its earliest copy, its number of copies and its last receipt."""
+        """Each distinct record, with its earliest copy, its copy count and its last receipt."""
         rows = self.table.read()
         updates = rows.where("is_update").groupBy(*DIGEST_COLUMNS)
         updates = updates.agg(

@@ -37,7 +37,7 @@ def learn_outlines(
     A drop-off within ``reach_m`` of one or more zones' boxes belongs to the one whose centre is
     nearest. A band of the same width further out shows how dense the passing traffic is. Stops are
     what exceeds that background, in patches that are beyond doubt ``min_lift`` times as dense. The
-    new outline is the octagon that leaves out at least ``trimmed_share`` of the stops on each of its
+    new outline is the octagon that leaves out at least ``trimmed_share`` of the stops on all its
     sides. A zone without such a patch keeps its outline, however heavy the traffic.
     """
     drawn = zones.where(is_usable(F.col("ring"))).select("zone_id", "ring")
@@ -93,7 +93,7 @@ def compare_outlines(trips: DataFrame, outlines: DataFrame) -> DataFrame:
 
 
 def _background(trips: DataFrame, zones: DataFrame, reach_m: float) -> DataFrame:
-    """Per zone, the drop-offs per square step in the band from one to two reaches around its box."""
+    """Per zone, the drop-offs per square step between one and two reaches from its box."""
     inner, outer = (ring_box(F.col("ring")).widened(times * reach_m) for times in (1, 2))
     squares = (ring_area_m2(outer.ring) - ring_area_m2(inner.ring)) / _STEP_M**2
     bands = zones.withColumns({**inner._asdict(), "squares": squares, "ring": outer.ring})

@@ -70,7 +70,8 @@ def _k_means(points: DataFrame, group_count: int) -> DataFrame:
         if cost <= _GOOD_COST_SHARE * total_cost:
             break
     if best_cost > MAX_COST_SHARE * total_cost:
-        warnings.warn(f"the groups leave {best_cost / total_cost:.0%} of the variance", stacklevel=3)
+        share = best_cost / total_cost
+        warnings.warn(f"the groups leave {share:.0%} of the variance", stacklevel=3)
     return best
 
 

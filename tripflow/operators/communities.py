@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.geometry import cell_number, cell_of_number
 from tripflow.operators.network import BROADCAST_LIMIT_NODES, Network, open_network, trip_links
-from tripflow.storage.workspace import materialize, materialize_and_measure, materialize_as_table
+from tripflow.storage.workspace import (
+    free,
+    materialize,
+    materialize_and_measure,
+    materialize_as_table,
+)
 
 # Cells stop moving once a turn for each half of them has gained less modularity than this.
 _MIN_SWEEP_GAIN = 0.002
@@ -62,7 +67,7 @@ def _move_cells(network: Network, members: DataFrame, ends: int) -> DataFrame:
 
     A different half of the cells moves in each sweep; neighbours would otherwise swap for ever.
     """
-    best, fits = members, []
+    best, fits, superseded = members, [], []
     for sweep in count():
         options = members.withColumnRenamed("community", "option")
         totals = options.groupBy("option").agg(F.sum("degree").alias("total"))
@@ -87,6 +92,8 @@ def _move_cells(network: Network, members: DataFrame, ends: int) -> DataFrame:
         fits.append(measured["fit"])
         if fits[-1] == max(fits):
             best = members
+            free(*superseded[:-1])
+        superseded.append(choices)
         if sweep >= 2 and max(fits) - max(fits[:-2]) < _MIN_SWEEP_GAIN:
             return best
         moves = F.pmod(F.xxhash64("node"), 2) == sweep % 2

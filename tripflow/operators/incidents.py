@@ -19,7 +19,7 @@ from tripflow.storage.workspace import materialize
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_INCIDENTS = "window_start timestamp, lead_zone_id bigint, zone_ids array<bigint>, trip_count bigint"
+_INCIDENTS = "window_start timestamp, lead_zone_id long, zone_ids array<long>, trip_count long"
 
 
 def spike_incidents(

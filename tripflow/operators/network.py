@@ -14,7 +14,7 @@ from tripflow.functions.trips import dropoff_point, duration, pickup_point
 from tripflow.operators.records import routed_trips
 from tripflow.operators.summaries import middle_values
 from tripflow.session import session_settings
-from tripflow.storage.workspace import materialize, materialize_and_measure
+from tripflow.storage.workspace import free, materialize, materialize_and_measure
 
 BROADCAST_LIMIT_NODES = 1_000_000
 _LINKS_PER_PARTITION = 50_000
@@ -148,13 +148,16 @@ def _steady_visits(
     swing = (change - F.col("last_change")) / scale
     unknown = F.lit(None).cast("double")
     start = nodes.select("node", F.lit(even_share), unknown, unknown)
+    visits = None
     for check in count():
+        superseded = visits
         start = start.toDF("node", "value", "last_value", "last_change")
         visits, measured = materialize_and_measure(
             network.propagate(start, F.sum(value * F.col("weight"))),
             moving=F.count_if(~(F.abs(change) <= tolerance * value).eqNullSafe(True)),
             mix=F.try_divide(F.sum(swing * change / scale), F.sum(swing * swing)),
         )
+        free(superseded)
         if not measured["moving"]:
             return visits.select("node", value)
         mix = (measured["mix"] or 0) if check < _MIXED_CHECKS else 0
@@ -188,7 +191,9 @@ def travel_times(
     with open_network(backwards, broadcast_limit) as network:
         while True:
             stepped = network.propagate(costs.select("node", "value"), cheapest)
-            costs, measured = materialize_and_measure(stepped, improved=improved)
+            stepped, measured = materialize_and_measure(stepped, improved=improved)
+            free(costs)
+            costs = stepped
             if not measured["improved"]:
                 break
     return costs.select(

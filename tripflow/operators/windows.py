@@ -59,7 +59,7 @@ def window_count(
 
 
 def closing_window_count(rows: DataFrame, width: int, delay: int) -> DataFrame:
-    """The ``event_count`` of each flattened window, on a stream that closes them after ``delay``."""
+    """The ``event_count`` of each flat window, on a stream that closes them after ``delay``."""
     watermark = Watermark(delay, width)
     return watermark.off(flatten_window(window_count(watermark.on(rows), width)))
 

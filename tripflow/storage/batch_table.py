@@ -31,7 +31,7 @@ class BatchTable:
         return [None if name == files.NULL_PARTITION else int(name) for name in names if name]
 
     def read(self, days: Collection[int | None] | None = None) -> DataFrame:
-        """All versions of the rows, with ``day`` and ``batch_id``. Other days are not even listed."""
+        """All versions of the rows, with ``day`` and ``batch_id``. Other days are not listed."""
         schema = f"{self.schema}, {DAY_COLUMN} bigint, batch_id bigint"
         wanted = (day for day in self.days() if days is None or day in days)
         names = (files.NULL_PARTITION if day is None else day for day in wanted)

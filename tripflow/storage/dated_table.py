@@ -73,7 +73,8 @@ class DatedTable:
         # Rebalancing gathers each date in few files, yet still splits a very large one.
         changed = change(self.read(days)).hint("rebalance", self.date_column)
         changed.write.parquet(f"{self.folder}/{staged}/rows")
-        files.write_note(self.spark, self._note_path, json.dumps({"staged": staged, "days": [*days]}))
+        swap = {"staged": staged, "days": list(days)}
+        files.write_note(self.spark, self._note_path, json.dumps(swap))
         self._finish_swap()
         file_system, location = files.locate(self.spark, f"{self.folder}/{staged}")
         file_system.delete(location, True)

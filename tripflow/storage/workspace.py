@@ -8,12 +8,14 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tripflow.storage.files import locate
 
-_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_made_in_scope: ContextVar[list[DataFrame]] = ContextVar("made_in_scope")
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,24 +40,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def freeing_intermediates(spark: SparkSession) -> Iterator[None]:
+def freeing_intermediates() -> Iterator[None]:
     """Remove, when the block ends, whatever was materialized in it. Nothing may read that later."""
     token = _made_in_scope.set([])
     try:
         yield
     finally:
-        for folder in _made_in_scope.get():
-            file_system, location = locate(spark, folder)
-            file_system.delete(location, True)
+        free(*_made_in_scope.get())
         _made_in_scope.reset(token)
 
 
+def free(*superseded: DataFrame | None) -> None:
+    """Remove the files behind rows that were materialized here. Anything else is left alone."""
+    for rows in superseded:
+        if rows in _folder_of:
+            file_system, location = locate(rows.sparkSession, _folder_of.pop(rows))
+            file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, store them reliably and cut their lineage."""
     shared_folder(rows.sparkSession)
     stored = rows.checkpoint()
-    _made_in_scope.get([]).append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
-    return stored
+    return _noted(stored, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
@@ -66,8 +73,7 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
-    _made_in_scope.get([]).append(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _noted(rows.sparkSession.read.schema(rows.schema).parquet(folder), folder)
 
 
 def materialize_and_measure(
@@ -77,3 +83,9 @@ def materialize_and_measure(
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
     return keep(rows.observe(observation, *named)), observation.get
+
+
+def _noted(rows: DataFrame, folder: str) -> DataFrame:
+    _folder_of[rows] = folder
+    _made_in_scope.get([]).append(rows)
+    return rows

@@ -87,7 +87,7 @@ def _new_pairs(
 ) -> DataFrame:
     """The pairs of which at least one side came with this batch."""
     is_new, batch_so_far = F.col("batch_id") == batch_id, F.col("batch_id") <= batch_id
-    event_days = [d for d in seen_trips.days() if any(first <= d <= last for first, last in periods)]
+    event_days = [day for day in seen_trips.days() if any(a <= day <= b for a, b in periods)]
     days = {*trip_days, *event_days}
     trips = (
         seen_trips.read(days)

@@ -25,9 +25,9 @@ def update_fence_counts(
     width: int = HOUR,
     time_zone: str = "UTC",
 ) -> DataFrame:
-    """Take in the feed files and events that are new, and bring all fences' hourly counts up to date.
+    """Take in the new feed files and events, and bring all fences' hourly counts up to date.
 
-    The steps pass their rows on through ``trips``, ``matches``, ``zone-counts`` and ``event-counts``
+    The steps pass rows on through ``trips``, ``matches``, ``zone-counts`` and ``event-counts``
     under ``output_dir``. Each has a checkpoint of its own, so the job may be stopped anywhere.
     """
 

@@ -24,7 +24,7 @@ def to_tables(rows: DataFrame, update: Callable[[DataFrame, int], object], run:
     _require_checkpoint(run)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with freeing_intermediates(batch.sparkSession):
+        with freeing_intermediates():
             update(batch, batch_id)
 
     to_callback(rows, "append", on_batch, run)

@@ -21,11 +21,11 @@ from tripflow.streaming import sinks
 from tripflow.streaming.feed_jobs import EVERY_TEN_MINUTES
 from tripflow.streaming.runner import STATELESS, Pace, Run
 
-_COUNTS = "window_start timestamp, arrival_count bigint, first_delivery_no int, last_delivery_no int"
+_COUNTS = "window_start timestamp, arrival_count long, first_delivery_no int, last_delivery_no int"
 _SESSION_COLUMNS = ("first_arrival", "last_arrival", "arrival_count")
 _SESSIONS = (
     "zone_id bigint,"
-    " sessions array<struct<first_arrival: timestamp, last_arrival: timestamp, arrival_count: bigint>>"
+    " sessions array<struct<first_arrival timestamp, last_arrival timestamp, arrival_count long>>"
 )
 _REVISIONS = (
     "delivery_no int, zone_id bigint, window_start timestamp, change_kind string,"

@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding of documents, with shared prefixes encoded once.
 
-A task reduces its texts to their distinct words and encodes those in one walk of their trie (see
-:mod:`tripflow.llm.bpe_trie`). Nothing is shuffled. The ``tokenizers`` library only normalises and
-splits the distinct chunks of text, so that Unicode is treated exactly as it was in training.
+A task reduces its texts to the distinct words that are new to it, and encodes those in one walk of
+their trie (:mod:`tripflow.llm.bpe_trie`). Nothing is shuffled. The ``tokenizers`` library only
+normalises and splits chunks of text, so that Unicode is treated exactly as it was in training.
 """
 
 import json
@@ -15,7 +15,6 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,7 +23,13 @@ from tokenizers import Tokenizer
 from tripflow.llm.batches import by_size, offsets_of
 from tripflow.llm.bpe_trie import MergeTable
 from tripflow.llm.frames import boxed, text_or_empty, unboxed
-from tripflow.llm.tokenizing import TEXT_BYTES_AT_ONCE, encode_by_chunk, read_tokenizer
+from tripflow.llm.tokenizing import (
+    TEXT_BYTES_AT_ONCE,
+    ChunkCache,
+    PerWorker,
+    added_tokens_fit_chunks,
+    read_tokenizer,
+)
 
 _DOCS_PER_BATCH = 256
 _CHARACTER_NORMALISERS = ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")
@@ -39,7 +44,7 @@ _KEEP_WORDS = {
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``docs`` with the ``ids`` of each whole ``text``, by a BPE file of the ``tokenizers`` library.
+    """``docs`` with the ``ids`` of each whole ``text``, by a ``tokenizers`` file of a BPE model.
 
     No special tokens are added, but their strings in a text give their ids. A null text is empty
     and has no ids. Every row and column passes through, except that ``ids`` replaces a column of
@@ -48,7 +53,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = read_tokenizer(tokenizer_path)
     _check_model(json.loads(definition)["model"])
     texts = boxed(docs, text=text_or_empty())
-    encode = partial(_encode, definition=docs.sparkSession.sparkContext.broadcast(definition))
+    encode = partial(_encode, encoder=PerWorker(docs.sparkSession, BpeEncoder, definition))
     schema = StructType([texts.schema["row"], *StructType.fromDDL("ids array<int>")])
     return unboxed(texts.mapInArrow(encode, schema), {"ids": F.col("ids")})
 
@@ -59,14 +64,11 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     Null ids give the empty text, and ids that the vocabulary lacks are skipped. A tokenizer without
     a decoder gives its tokens with spaces between them.
     """
-    definition = encoded.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    decoder = PerWorker(encoded.sparkSession, BpeDecoder, read_tokenizer(tokenizer_path))
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = None
-        for ids in batches:
-            decoder = decoder or BpeDecoder(definition.value)
-            yield decoder.decode(ids)
+    def decode(ids: pa.Array) -> pa.Array:
+        return decoder.get().decode(ids)
 
     return encoded.withColumn("decoded", decode("ids"))
 
@@ -82,17 +84,17 @@ class BpeEncoder:
         self._table = MergeTable(model["vocab"], merges, model["end_of_word_suffix"] or "")
         steps = _text_steps(parsed)
         self._normaliser, self._splitter = steps.normalizer, steps.pre_tokenizer
-        self._drops_spaces = _drops_spaces(parsed)
+        by_chunk = _splits_into_words(parsed) and added_tokens_fit_chunks(parsed)
+        self._cache = ChunkCache(self._encode_chunks) if by_chunk else None
         self._added = _added_tokens(parsed)
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
     def encode(self, texts: pa.StringArray) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        if self._drops_spaces:
-            return encode_by_chunk(pc.ascii_split_whitespace(texts), self._encode_chunks)
-        whole = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts)
-        return encode_by_chunk(whole, self._encode_chunks)
+        if self._cache is not None:
+            return self._cache.encode(texts)
+        return (ids.values.to_numpy() for ids in self._encode_chunks(texts))
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.LargeListArray:
         added_numbers = {text: number for number, text in enumerate(self._added)}
@@ -168,8 +170,8 @@ def _text_steps(definition: dict) -> Tokenizer:
     return Tokenizer.from_str(json.dumps(definition | no_model))
 
 
-def _drops_spaces(definition: dict) -> bool:
-    """Whether white space only parts words, so that the chunks between it encode on their own."""
+def _splits_into_words(definition: dict) -> bool:
+    """Whether white space and punctuation part words, so that chunks encode on their own."""
     normaliser, splitter = definition["normalizer"], definition["pre_tokenizer"] or {}
     steps = normaliser.get("normalizers", [normaliser]) if normaliser else []
     return splitter.get("pretokenizers", [splitter])[:1] == [_KEEP_WORDS] and all(
@@ -177,12 +179,10 @@ def _drops_spaces(definition: dict) -> bool:
     )
 
 
-def _encode(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterator[pa.RecordBatch]:
-    encoder = None
+def _encode(batches: Iterator[pa.RecordBatch], encoder: PerWorker) -> Iterator[pa.RecordBatch]:
     for portion in by_size(batches, "text", TEXT_BYTES_AT_ONCE):
-        encoder = encoder or BpeEncoder(definition.value)
         done = 0
-        for ids in batched(encoder.encode(portion["text"]), _DOCS_PER_BATCH):
+        for ids in batched(encoder.get().encode(portion["text"]), _DOCS_PER_BATCH):
             offsets = offsets_of([len(row) for row in ids]).astype(np.int32)
             lists = pa.ListArray.from_arrays(offsets, np.concatenate(ids))
             yield pa.record_batch({"row": portion["row"][done : done + len(ids)], "ids": lists})

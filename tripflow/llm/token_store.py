@@ -27,14 +27,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.batches import by_size, offsets_of
 from tripflow.llm.elias_fano import EliasFano
 from tripflow.llm.frames import text_or_empty
-from tripflow.llm.tokenizing import TEXT_BYTES_AT_ONCE, LibraryEncoder, read_tokenizer
+from tripflow.llm.tokenizing import TEXT_BYTES_AT_ONCE, LibraryEncoder, PerWorker, read_tokenizer
 from tripflow.storage.files import exists, locate, make_folder
 from tripflow.storage.scratch import Scratch
 
@@ -59,7 +59,7 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     write = partial(
         _write_shards,
         folder=_absolute(spark, folder),
-        definition=spark.sparkContext.broadcast(definition),
+        encoder=PerWorker(spark, LibraryEncoder, definition),
         end_id=end_id,
         id_bytes=2 if max(end_id, _largest_id(definition)) < 2**16 else 4,
     )
@@ -129,7 +129,7 @@ def _largest_id(definition: str) -> int:
 def _write_shards(
     batches: Iterator[pa.RecordBatch],
     folder: str,
-    definition: Broadcast,
+    encoder: PerWorker,
     end_id: int,
     id_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
@@ -139,14 +139,13 @@ def _write_shards(
     portions = by_size(batches, "text", TEXT_BYTES_AT_ONCE)
     if (portion := next(portions, None)) is None:
         return
-    encoder = LibraryEncoder(definition.value)
     files, root = FileSystem.from_uri(folder)
     name = f"shard-{TaskContext.get().partitionId():09}-{uuid.uuid4().hex}"
     doc_ids, lengths, checksum = [], [], 0
     with files.open_output_stream(f"{root}/{name}.ids", buffer_size=2**20) as stream:
         while portion is not None:
             doc_ids.extend(portion["doc_id"].to_pylist())
-            for ids in encoder.encode(portion["text"]):
+            for ids in encoder.get().encode(portion["text"]):
                 written = np.append(ids, end_id).astype(f"<u{id_bytes}")
                 stream.write(written)
                 checksum = zlib.crc32(written, checksum)
@@ -174,7 +173,7 @@ def _read_shards(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
         doc_ids, bounds = shard.doc_ids(), np.fromiter(shard.bounds, np.int64)
         first = checksum = 0
         while first < len(doc_ids):
-            stop = min(int(np.searchsorted(bounds, bounds[first] + _TOKENS_PER_BATCH)), len(doc_ids))
+            stop = int(np.searchsorted(bounds[:-1], bounds[first] + _TOKENS_PER_BATCH))
             tokens = shard.tokens(first, stop - first)
             checksum = zlib.crc32(tokens, checksum)
             offsets = (bounds[first : stop + 1] - bounds[first]).astype(np.int32)

@@ -2,20 +2,28 @@
 
 import json
 import os
+import string
 from collections.abc import Callable, Iterator
-from itertools import chain
+from functools import cached_property
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tripflow.llm.batches import offsets_of
 
-# How much text is encoded at once. The more, the fewer of its chunks are new.
-TEXT_BYTES_AT_ONCE = 32 * 2**20
+TEXT_BYTES_AT_ONCE = 16 * 2**20
 
-_CHUNKS_PER_CALL = 4096
+_REMEMBERED_BYTES = 48 * 2**20
+_CHUNKS_PER_CALL = 256
+_MARKS = ",.;:!?"
+# The last but one byte, in UTF-8, of each white-space character beyond ASCII.
+_WIDE_SPACE_BYTES = b"\x80\x81\x9a\xa0\xc2"
 
 
 def read_tokenizer(path: str) -> str:
@@ -23,77 +31,139 @@ def read_tokenizer(path: str) -> str:
     return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text(encoding="utf-8")
 
 
-def encode_by_chunk(
-    chunks: pa.ListArray, encode: Callable[[pa.Array], pa.LargeListArray]
-) -> Iterator[np.ndarray]:
-    """For each list of chunks, the ids of all of them, with every distinct chunk encoded once."""
-    distinct = chunks.flatten().dictionary_encode()
-    starts = offsets_of(chunks.value_lengths().to_numpy())
-    del chunks
-    ids = encode(distinct.dictionary)
-    for start, stop in zip(starts, starts[1:]):
-        yield ids.take(distinct.indices[start:stop]).flatten().to_numpy()
+class PerWorker:
+    """What ``build`` makes of a tokenizer's definition, made once in each Python worker."""
+
+    def __init__(self, spark: SparkSession, build: Callable[[str], Any], definition: str) -> None:
+        self._build = build
+        # A worker keeps a broadcast's value from task to task, and with it what is added there.
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def get(self) -> Any:
+        """The worker's own encoder or decoder."""
+        shared = self._shared.value
+        if "built" not in shared:
+            shared["built"] = self._build(shared["definition"])
+        return shared["built"]
+
+
+class ChunkCache:
+    """Encodes texts chunk by chunk, passing on only the chunks that it has not met before.
+
+    A chunk ends before white space, and between an ASCII letter and a punctuation mark. The chunks
+    met first, which include all common ones, are remembered up to a fixed number of bytes.
+    """
+
+    def __init__(self, encode_chunks: Callable[[pa.Array], pa.LargeListArray]) -> None:
+        self._encode_chunks = encode_chunks
+        self._chunks = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.large_list(pa.int32()))
+
+    def encode(self, texts: pa.StringArray) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        starts, chunks = _cut_into_chunks(texts)
+        ids = self._ids_of(chunks.dictionary)
+        for start, stop in zip(starts, starts[1:]):
+            yield ids.take(chunks.indices[start:stop]).flatten().to_numpy()
+
+    def _ids_of(self, distinct: pa.Array) -> pa.LargeListArray:
+        found = pc.index_in(self._chunks, distinct).fill_null(len(distinct)).to_numpy()
+        places = np.full(len(distinct) + 1, -1)
+        places[found] = np.arange(len(found))
+        new = np.flatnonzero(places[:-1] < 0)
+        places[new] = len(found) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode_chunks(distinct.take(new))])
+        if self._chunks.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._chunks, self._ids = pa.concat_arrays([self._chunks, distinct.take(new)]), ids
+        return ids.take(places[:-1])
+
+
+def added_tokens_fit_chunks(definition: dict) -> bool:
+    """Whether no added token of a tokenizer can reach across the border of two chunks."""
+    return not any(
+        set(token["content"]) & set(_MARKS + string.whitespace)
+        or any(map(token.get, ("lstrip", "rstrip", "single_word")))
+        for token in definition["added_tokens"]
+    )
 
 
 class LibraryEncoder:
     """Encodes whole texts with the ``tokenizers`` library, adding no special tokens.
 
-    A plain byte-level tokenizer never merges across a space that precedes a word. Its texts are cut
-    there, so that the library sees each distinct chunk once. Any other tokenizer gets whole texts.
+    No piece of the byte-level split pattern crosses the border of two chunks, and none looks
+    behind. So a plain byte-level tokenizer sees each chunk once; any other gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _cuts_at_spaces(json.loads(definition))
+        parsed, self._cache = json.loads(definition), None
+        if _is_plain_byte_level(parsed) and added_tokens_fit_chunks(parsed):
+            self._cache = ChunkCache(self._encode_chunks)
 
     def encode(self, texts: pa.StringArray) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        if self._cuts_at_spaces:
-            return encode_by_chunk(_cut_before_words(texts), self._encode_chunks)
-        encode = self._tokenizer.encode
-        return (np.array(encode(t.as_py(), add_special_tokens=False).ids, np.int32) for t in texts)
+        if self._cache is not None:
+            return self._cache.encode(texts)
+        return (self._encode_text(text.as_py()) for text in texts)
+
+    def _encode_text(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.int32)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.LargeListArray:
-        lengths, ids = [], [np.zeros(0, np.int32)]
-        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            texts = chunks[start : start + _CHUNKS_PER_CALL].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            lengths.extend(map(len, encodings))
-            ids.append(np.fromiter(chain.from_iterable(e.ids for e in encodings), np.int32))
-        return pa.LargeListArray.from_arrays(offsets_of(lengths), np.concatenate(ids))
-
-
-def _cuts_at_spaces(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    takes_spaces = (
-        " " in token["content"] or token["lstrip"] or token["rstrip"]
-        for token in definition["added_tokens"]
-    )
+        """Chunks of a space and a word stay apart when joined, so many of them share one call."""
+        is_word = pc.match_substring_regex(chunks, r"^ [\pL\pN\pP]+$").to_numpy(False)
+        order = np.argsort(~is_word, kind="stable")
+        ordered, words = chunks.take(order), int(is_word.sum())
+        borders = [*range(0, words, _CHUNKS_PER_CALL), *range(words, len(chunks) + 1)]
+        texts = ordered.to_pylist()
+        calls = (self._encode_text("".join(texts[a:b])) for a, b in zip(borders, borders[1:]))
+        ids = np.concatenate([np.zeros(0, np.int32), *calls])
+        chunk_starts = offsets_of(pc.binary_length(ordered).to_numpy())
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), chunk_starts)
+        return pa.LargeListArray.from_arrays(offsets, ids).take(np.argsort(order))
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes of text each id stands for."""
+        vocabulary = self._tokenizer.get_vocab()
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[token_id] = len(token.content.encode())
+        return sizes
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not definition["model"].get("dropout")
-        and not any(takes_spaces)
+        and model["type"] == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
     )
 
 
-def _cut_before_words(texts: pa.StringArray) -> pa.ListArray:
-    """Each text in chunks, cut before every space that follows a visible ASCII character.
+def _cut_into_chunks(texts: pa.StringArray) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """The chunks of all texts, and before them the number of each text's first chunk."""
 
-    No piece of the byte-level split pattern runs from such a character on into a space, and none
-    looks behind, so the chunks split exactly as the whole text does.
-    """
-    texts = texts.cast(pa.large_string())
-    _, offsets, content = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
+    def among(characters: bytes) -> np.ndarray:
+        return np.frombuffer(data.translate(bytes(byte in characters for byte in range(256))), bool)
+
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    data, bounds = b"".join(encoded), offsets_of(list(map(len, encoded)))
+    del encoded
+    is_space = among(string.whitespace.encode())
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
-    is_cut[bounds - bounds[0]] = True
+    is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+    is_cut[2:-1] &= ~among(_WIDE_SPACE_BYTES)[:-2]
+    is_cut[1:-1] |= among(_MARKS.encode())[1:] & among(string.ascii_letters.encode())[:-1]
+    is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return pa.LargeListArray.from_arrays(np.searchsorted(cuts, bounds - bounds[0]), chunks)
+    return np.searchsorted(cuts, bounds), chunks.dictionary_encode()

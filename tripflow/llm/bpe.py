@@ -17,17 +17,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tripflow.llm.batches import by_size, offsets_of
 from tripflow.llm.bpe_trie import MergeTable
-from tripflow.llm.frames import boxed, text_or_empty, unboxed
+from tripflow.llm.frames import boxed, map_columns, text_or_empty
 from tripflow.llm.tokenizing import (
     TEXT_BYTES_AT_ONCE,
     ChunkCache,
     PerWorker,
     added_tokens_fit_chunks,
+    id_bytes,
     read_tokenizer,
 )
 
@@ -50,12 +50,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     and has no ids. Every row and column passes through, except that ``ids`` replaces a column of
     that name. An empty table gives an empty one.
     """
-    definition = read_tokenizer(tokenizer_path)
-    _check_model(json.loads(definition)["model"])
-    texts = boxed(docs, text=text_or_empty())
-    encode = partial(_encode, encoder=PerWorker(docs.sparkSession, BpeEncoder, definition))
-    schema = StructType([texts.schema["row"], *StructType.fromDDL("ids array<int>")])
-    return unboxed(texts.mapInArrow(encode, schema), {"ids": F.col("ids")})
+    encode = partial(_encode, encoder=_encoder(docs, tokenizer_path))
+    return map_columns(boxed(docs, text=text_or_empty()), encode, "ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -66,11 +62,31 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     decoder = PerWorker(encoded.sparkSession, BpeDecoder, read_tokenizer(tokenizer_path))
 
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        return decoder.get().decode(ids)
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _DOCS_PER_BATCH):
+                rows, ids = batch.slice(start, _DOCS_PER_BATCH).columns
+                yield pa.record_batch({"row": rows, "decoded": decoder.get().decode(ids)})
+
+    id_lists = boxed(encoded, ids=F.col("ids").cast("array<int>"))
+    return map_columns(id_lists, decode, "decoded string")
 
-    return encoded.withColumn("decoded", decode("ids"))
+
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Encode and decode in one pass, to see what a tokenizer keeps of each text.
+
+    Adds ``id_bytes``, the ids as little-endian unsigned 32-bit integers, and ``decoded``.
+    """
+    encoder = _encoder(docs, tokenizer_path)
+    decoder = PerWorker(docs.sparkSession, BpeDecoder, read_tokenizer(tokenizer_path))
+
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, ids in (batch.columns for batch in _encode(batches, encoder)):
+            packed, decoded = pa.array(id_bytes(ids), pa.binary()), decoder.get().decode(ids)
+            yield pa.record_batch({"row": rows, "id_bytes": packed, "decoded": decoded})
+
+    texts = boxed(docs, text=text_or_empty())
+    return map_columns(texts, both_ways, "id_bytes binary, decoded string")
 
 
 class BpeEncoder:
@@ -136,11 +152,6 @@ class BpeDecoder:
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids."""
-        starts = range(0, len(ids), _DOCS_PER_BATCH)
-        texts = (self._decode(ids[start : start + _DOCS_PER_BATCH]) for start in starts)
-        return pa.chunked_array(texts, pa.string()).combine_chunks()
-
-    def _decode(self, ids: pa.ListArray) -> pa.StringArray:
         places = pc.index_in(ids.flatten(), self._ids)
         bounds = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
         if places.null_count:
@@ -151,6 +162,12 @@ class BpeDecoder:
         return pa.array(map(self._decoder.decode, tokens.to_pylist()), pa.string())
 
 
+def _encoder(docs: DataFrame, tokenizer_path: str) -> PerWorker:
+    definition = read_tokenizer(tokenizer_path)
+    _check_model(json.loads(definition)["model"])
+    return PerWorker(docs.sparkSession, BpeEncoder, definition)
+
+
 def _check_model(model: dict) -> None:
     unsupported = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
     if model["type"] != "BPE" or any(map(model.get, unsupported)):

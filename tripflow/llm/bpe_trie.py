@@ -1,9 +1,8 @@
 """Byte-pair encoding of many words at once, by a depth-first walk of their trie.
 
-A sequence of tokens is the encoding of its text exactly if every two neighbours, encoded on their
-own, stay as they are. The encoding of a prefix is thus known from its last token: the only token
-that ends there and may follow the last token of what comes before it. That token is the state of a
-trie node. It is worked out once, and all the words below the node inherit it.
+Take the last token off a text's encoding, and what is left is the encoding of the rest of the text.
+So a prefix is known by its last token, which follows from the last tokens of shorter prefixes. That
+token is the state of a trie node. It is worked out once, and all words below the node inherit it.
 """
 
 from array import array

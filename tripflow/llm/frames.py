@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripflow.operators.skew import salted_join
 from tripflow.storage.scratch import Stored, store
@@ -54,6 +55,13 @@ def unboxed(rows: DataFrame, added: Mapping[str, Column] | None = None) -> DataF
     )
 
 
+def map_columns(rows: DataFrame, function: Callable, added: str) -> DataFrame:
+    """Unbox rows after a ``function`` of Arrow batches that gives ``row`` and ``added`` columns."""
+    fields = StructType.fromDDL(added)
+    mapped = rows.mapInArrow(function, StructType([rows.schema["row"], *fields]))
+    return unboxed(mapped, {name: F.col(name) for name in fields.names})
+
+
 def join_even(rows: DataFrame, table: Stored, *keys: str, how: str = "inner") -> DataFrame:
     """Join on keys that few rows share: by broadcast if the table is small, else by shuffle."""
     return rows.join(table.broadcast_up_to(BROADCAST_LIMIT_BYTES), list(keys), how)
@@ -63,6 +71,11 @@ def join_skewed(rows: DataFrame, table: Stored, *keys: str, how: str = "inner")
     """Join on keys that any share of ``rows`` may have: by broadcast, else with hot keys salted."""
     if table.size <= BROADCAST_LIMIT_BYTES:
         return join_even(rows, table, *keys, how=how)
+    return join_salted(rows, table, *keys, how=how)
+
+
+def join_salted(rows: DataFrame, table: Stored, *keys: str, how: str = "inner") -> DataFrame:
+    """Join a table that grows as ``rows`` do, by sorting both sides with their hot keys salted."""
     renamed = {key: f"table_{key}" for key in keys}
     joined = salted_join(rows, table.rows.withColumnsRenamed(renamed), renamed, how=how)
     return joined.drop(*renamed.values())

@@ -3,16 +3,14 @@
 Long outputs, such as texts and token ids, are given as sizes and digests.
 """
 
-import hashlib
 import zlib
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.archive import read_archive, write_archive
-from tripflow.llm.bpe import decode_documents, encode_documents
+from tripflow.llm.bpe import round_trip
 from tripflow.llm.chat import ChatTemplate, expand_targets, trainable_text
 from tripflow.llm.exact_dedup import find_exact_copies
 from tripflow.llm.frames import text_bytes
@@ -23,6 +21,7 @@ from tripflow.llm.near_dedup import find_near_copies
 from tripflow.llm.quality import judge_quality
 from tripflow.llm.repeats import remove_repeats
 from tripflow.llm.token_store import read_token_store, write_token_store
+from tripflow.llm.tokenizing import id_bytes
 from tripflow.llm.urls import ALLOW, BLOCK, UrlRule
 from tripflow.llm.warc import header_field, page_records
 from tripflow.storage.workspace import new_folder
@@ -108,7 +107,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
     @F.arrow_udf("long")
     def crc32(ids: pa.Array) -> pa.Array:
-        return pa.array(map(zlib.crc32, _as_bytes(ids)), pa.int64())
+        return pa.array(map(zlib.crc32, id_bytes(ids)), pa.int64())
 
     folder = new_folder(spark, "tokens")
     write_token_store(_texts(spark, data_dir), folder, BYTE_TOKENIZER)
@@ -122,16 +121,10 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids, and the text that they decode to."""
-
-    @F.arrow_udf("string")
-    def sha256(ids: pa.Array) -> pa.Array:
-        return pa.array((hashlib.sha256(row).hexdigest() for row in _as_bytes(ids)), pa.string())
-
-    encoded = encode_documents(_texts(spark, data_dir), WORD_TOKENIZER)
-    return decode_documents(encoded, WORD_TOKENIZER).select(
+    return round_trip(_texts(spark, data_dir), WORD_TOKENIZER).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        sha256("ids").alias("ids_sha256"),
+        F.expr("length(id_bytes) div 4").alias("n_tokens"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -155,8 +148,3 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-
-
-def _as_bytes(ids: pa.ListArray) -> Iterator[bytes]:
-    """Each list of ids as little-endian unsigned 32-bit integers."""
-    return (row.values.to_numpy().astype("<u4").tobytes() for row in ids)

@@ -35,7 +35,7 @@ from tripflow.llm.batches import by_size, offsets_of
 from tripflow.llm.elias_fano import EliasFano
 from tripflow.llm.frames import text_or_empty
 from tripflow.llm.tokenizing import TEXT_BYTES_AT_ONCE, LibraryEncoder, PerWorker, read_tokenizer
-from tripflow.storage.files import exists, locate, make_folder
+from tripflow.storage.files import exists, full_uri, make_folder
 from tripflow.storage.scratch import Scratch
 
 _SHARD = "shard string, id_bytes int, n_docs bigint, n_tokens bigint, crc32 bigint"
@@ -58,7 +58,7 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     definition = read_tokenizer(tokenizer_path)
     write = partial(
         _write_shards,
-        folder=_absolute(spark, folder),
+        folder=full_uri(spark, folder),
         encoder=PerWorker(spark, LibraryEncoder, definition),
         end_id=end_id,
         id_bytes=2 if max(end_id, _largest_id(definition)) < 2**16 else 4,
@@ -88,7 +88,7 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     """
     manifest = read_manifest(spark, folder)
     spread = manifest.repartitionByRange(max(1, manifest.count()), "shard")
-    read = partial(_read_shards, folder=_absolute(spark, folder))
+    read = partial(_read_shards, folder=full_uri(spark, folder))
     return spread.mapInArrow(read, "doc_id bigint, start bigint, ids array<int>")
 
 
@@ -114,11 +114,6 @@ class Shard:
             return np.frombuffer(stream.read_at(stop - start, start), f"<u{self._id_bytes}")
 
 
-def _absolute(spark: SparkSession, folder: str) -> str:
-    file_system, location = locate(spark, folder)
-    return file_system.makeQualified(location).toUri().toASCIIString()
-
-
 def _largest_id(definition: str) -> int:
     parsed = json.loads(definition)
     vocabulary = parsed["model"]["vocab"]

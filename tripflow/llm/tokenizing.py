@@ -31,6 +31,11 @@ def read_tokenizer(path: str) -> str:
     return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text(encoding="utf-8")
 
 
+def id_bytes(ids: pa.ListArray) -> Iterator[bytes]:
+    """Each list of ids as little-endian unsigned 32-bit integers."""
+    return (row.values.to_numpy().astype("<u4").tobytes() for row in ids)
+
+
 class PerWorker:
     """What ``build`` makes of a tokenizer's definition, made once in each Python worker."""
 

@@ -32,8 +32,9 @@ _MARGINS = (
 _SPANS = "doc_id bigint, text_hash bigint, start int, end int"
 _PACKS = (
     "bucket bigint, doc_id array<bigint>, text_hash array<bigint>, start array<int>,"
-    " end array<int>, digest array<binary>"
+    " end array<int>"
 )
+_DIGEST_PACKS = f"{_PACKS}, digest array<binary>"
 _SETTLED = -1
 
 
@@ -57,13 +58,25 @@ def repeated_stretches(
 
     # A crowd is compared wherever its anchors lie. What is distinct there is then dealt out by
     # its own digest, which spreads even one passage in a third of all documents evenly.
+    stretches = scratch.store(stretches).rows
     strings = margins.measures["crowded"] * sampling.window
     buckets = max(shuffle_width(anchored), strings // _STRINGS_PER_BUCKET)
     deal = partial(_deal_crowds, sampling=sampling, buckets=buckets)
-    packs = scratch.store(margins.rows.where(is_crowded).mapInArrow(deal, _PACKS)).rows
+    packs = scratch.store(margins.rows.where(is_crowded).mapInArrow(deal, _DIGEST_PACKS)).rows
+    scratch.free(margins)
     is_settled = F.col("bucket") == _SETTLED
     settled = packs.where(is_settled).select(F.inline(F.arrays_zip(*stretches.columns)))
-    met = packs.where(~is_settled).groupBy("bucket").applyInArrow(_with_equal_digests, _SPANS)
+
+    def with_equal_digests(packs: pa.Table) -> pa.Table:
+        return _with_equal_digests(packs, buckets)
+
+    met = (
+        packs.where(~is_settled)
+        .groupBy("bucket")
+        .applyInArrow(with_equal_digests, _PACKS)
+        .groupBy("bucket")
+        .applyInArrow(_merge_strings, _SPANS)
+    )
     return stretches.union(settled).union(met)
 
 
@@ -101,24 +114,16 @@ class _Comparison:
     def repeated(self) -> pa.RecordBatch:
         """For each anchor, the range that its repeated strings cover. They all overlap."""
         rows = np.flatnonzero(self._most_lead >= 0)
-        return self.spans(rows, self._least_lead[rows], self._most_lead[rows])
-
-    def spans(
-        self, rows: np.ndarray, least_lead: np.ndarray | int, most_lead: np.ndarray | int
-    ) -> pa.RecordBatch:
-        """The ranges that some anchors' strings cover, from one lead to another."""
-        starts = self._batch["start"].to_numpy()[rows]
-        spans = self._batch.select(["doc_id", "text_hash"]).take(rows)
-        spans = spans.append_column("start", pa.array(starts - most_lead, pa.int32()))
-        ends = starts - least_lead + self._sampling.length
-        return spans.append_column("end", pa.array(ends, pa.int32()))
+        leads = self._least_lead[rows], self._most_lead[rows]
+        return _spans(self._batch, rows, *leads, self._sampling)
 
     def digests(self, rows: np.ndarray, lead: int) -> list[bytes]:
         """A 128-bit digest of some anchors' strings."""
         first, label = self._before - lead, lead.to_bytes(4)
+        columns = rows, self._after[rows], self._ranks[rows]
         return [
             xxhash.xxh3_128_digest(label + self._margins[row][first : first + size], rank)
-            for row, size, rank in np.column_stack([rows, self._after[rows], self._ranks[rows]]).tolist()
+            for row, size, rank in zip(*(column.tolist() for column in columns))
         ]
 
     def _sorted(self, side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,6 +138,37 @@ class _Comparison:
         return order, differs.argmax(axis=1) - 8
 
 
+def _merge_twins(
+    batch: pa.RecordBatch, sampling: Sampling
+) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """One of each set of anchors with the same surroundings, by rank; and the ranges of all twins.
+
+    Inside a long repeat every anchor has a twin, so only a repeat's ends are left to compare.
+    """
+    margins = batch["margins"].dictionary_encode().indices.to_numpy()
+    lowest, highest, ranks = (batch[name].to_numpy() for name in ("min_lead", "max_lead", "rank"))
+    keys = np.array([margins, lowest, highest, ranks])
+    order = np.lexsort(keys)
+    starts = np.flatnonzero(np.concatenate([[True], np.diff(keys[:, order]).any(axis=0), [True]]))
+    twins = order[np.repeat(np.diff(starts) > 1, np.diff(starts))]
+    ranges = _spans(batch, twins, lowest[twins], highest[twins], sampling)
+    return batch.take(order[starts[:-1]]), ranges
+
+
+def _spans(
+    batch: pa.RecordBatch,
+    rows: np.ndarray,
+    least_lead: np.ndarray | int,
+    most_lead: np.ndarray | int,
+    sampling: Sampling,
+) -> pa.RecordBatch:
+    """The ranges that some anchors' strings cover, from one lead to another."""
+    starts = batch["start"].to_numpy()[rows]
+    spans = batch.select(["doc_id", "text_hash"]).take(rows)
+    spans = spans.append_column("start", pa.array(starts - most_lead, pa.int32()))
+    return spans.append_column("end", pa.array(starts - least_lead + sampling.length, pa.int32()))
+
+
 def _cut_margins(batches: Iterator[pa.RecordBatch], sampling: Sampling) -> Iterator[pa.RecordBatch]:
     """For each anchor, the bytes on both sides of its core, and the leads that fit in the text."""
     before, length = sampling.window - 1, sampling.length
@@ -143,8 +179,8 @@ def _cut_margins(batches: Iterator[pa.RecordBatch], sampling: Sampling) -> Itera
         owners = np.repeat(np.arange(len(batch)), batch["anchors"].value_lengths())
         starts, cores = anchors["start"].to_numpy(), anchors["core_bytes"].to_numpy()
         margins = [
-            padded[owner][at : at + before] + padded[owner][at + before + core : at + before + length]
-            for owner, at, core in np.column_stack([owners, starts, cores]).tolist()
+            padded[row][at : at + before] + padded[row][at + before + core : at + before + length]
+            for row, at, core in np.column_stack([owners, starts, cores]).tolist()
         ]
         overhang = starts + length - np.fromiter(map(len, texts), np.int32)[owners]
         doc_ids, text_hashes = batch["doc"].take(owners).flatten()
@@ -166,10 +202,12 @@ def _compare_within_ranks(
     batches: Iterator[pa.RecordBatch], sampling: Sampling
 ) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "rank"):
-        comparison = _Comparison(batch, sampling)
+        distinct, twinned = _merge_twins(batch, sampling)
+        variants = np.diff(run_starts(distinct["rank"].to_numpy()))
+        comparison = _Comparison(distinct.filter(np.repeat(variants > 1, variants)), sampling)
         for lead in range(sampling.window):
             comparison.compare(lead)
-        yield comparison.repeated()
+        yield from (twinned, comparison.repeated())
 
 
 def _deal_crowds(
@@ -177,15 +215,16 @@ def _deal_crowds(
 ) -> Iterator[pa.RecordBatch]:
     """Per batch, a pack of what repeats within it, and its distinct strings packed by bucket."""
     for batch in by_size(batches, "margins", _MARGIN_BYTES_AT_ONCE):
-        comparison = _Comparison(batch, sampling)
+        distinct, twinned = _merge_twins(batch, sampling)
+        comparison = _Comparison(distinct, sampling)
         strings, dealt_to = [], []
         for lead in range(sampling.window):
             rows = comparison.compare(lead)
             digests = comparison.digests(rows, lead)
-            spans = comparison.spans(rows, lead, lead)
+            spans = _spans(distinct, rows, lead, lead, sampling)
             strings.append(spans.append_column("digest", pa.array(digests, pa.binary())))
             dealt_to.append(np.frombuffer(b"".join(digests), np.int64)[::2] % buckets)
-        repeated = comparison.repeated()
+        repeated = pa.concat_batches([twinned, comparison.repeated()])
         strings.append(repeated.append_column("digest", pa.nulls(len(repeated), pa.binary())))
         dealt_to.append(np.full(len(repeated), _SETTLED))
         yield _packed(pa.concat_batches(strings), np.concatenate(dealt_to))
@@ -199,8 +238,24 @@ def _packed(rows: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": buckets[order][starts[:-1]], **lists})
 
 
-def _with_equal_digests(packs: pa.Table) -> pa.Table:
-    lists = packs.drop_columns("bucket")
-    strings = pa.table({n: lists[n].combine_chunks().flatten() for n in lists.column_names})
-    names = strings["digest"].combine_chunks().dictionary_encode().indices.to_numpy()
-    return strings.drop_columns("digest").filter(np.bincount(names)[names] > 1)
+def _unpacked(packs: pa.Table) -> pa.RecordBatch:
+    names = packs.drop_columns("bucket").column_names
+    return pa.record_batch({name: packs[name].combine_chunks().flatten() for name in names})
+
+
+def _with_equal_digests(packs: pa.Table, buckets: int) -> pa.Table:
+    """The strings of one bucket that are there more than once, packed anew by their document."""
+    strings = _unpacked(packs)
+    names = strings["digest"].dictionary_encode().indices.to_numpy()
+    repeated = strings.drop_columns("digest").filter(np.bincount(names)[names] > 1)
+    return pa.table(_packed(repeated, repeated["text_hash"].to_numpy() % buckets))
+
+
+def _merge_strings(packs: pa.Table) -> pa.Table:
+    """One range for the strings of a document that start in the same stretch of their length."""
+    strings = _unpacked(packs)
+    starts, ends = strings["start"].to_numpy(), strings["end"].to_numpy()
+    placed = pa.table(strings).append_column("stretch", pa.array(starts // (ends - starts)))
+    by_stretch = placed.group_by(["doc_id", "text_hash", "stretch"], use_threads=False)
+    merged = by_stretch.aggregate([("start", "min"), ("end", "max")]).drop_columns("stretch")
+    return merged.rename_columns({"start_min": "start", "end_max": "end"})

@@ -13,15 +13,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.frames import join_skewed
+from tripflow.llm.frames import join_salted
 from tripflow.storage.scratch import Scratch, Stored
 
 
-def shared_prefixes(scratch: Scratch, suffixes: Stored, symbol: Sequence[str]) -> Stored:
-    """The suffixes whose first ``depth`` symbols also begin another, with ``rank`` and ``copies``.
+def shared_prefixes(scratch: Scratch, suffixes: DataFrame, symbol: Sequence[str]) -> DataFrame:
+    """The ``position``, ``rank`` and ``copies`` of suffixes whose first symbols also begin another.
 
-    ``suffixes`` has a unique ``position``, the ``symbol`` columns, ``depth`` and any others, which
-    are carried along. Positions are consecutive within a sequence and skip one between sequences.
+    ``suffixes`` has a unique ``position``, the ``symbol`` columns, and as ``depth`` the number of
+    symbols to compare. Positions are consecutive within a sequence and skip between sequences.
     ``depth`` has to follow from the symbols that it covers, and ``position + depth`` may not
     decrease along a sequence.
     """
@@ -30,13 +30,11 @@ def shared_prefixes(scratch: Scratch, suffixes: Stored, symbol: Sequence[str]) -
     while (ranked.measures["deepest"] or 0) > span:
         pairs = scratch.store(_rank_pairs(ranked.rows, span))
         settled.append((ranked, span))
-        ranked, span = _rerank(scratch, pairs, ("head", "offset", "tail")), 2 * span
+        ranked, span = _rerank(scratch, pairs.rows, ("head", "offset", "tail")), 2 * span
         scratch.free(pairs)
     settled.append((ranked, span))
     deep_enough = (table.rows.where(F.col("depth") <= span) for table, span in settled)
-    shared = scratch.store(reduce(DataFrame.unionByName, deep_enough).drop("position", "depth"))
-    scratch.free(*(table for table, _ in settled))
-    return shared
+    return reduce(DataFrame.unionByName, deep_enough).drop("depth")
 
 
 def _rank_pairs(ranked: DataFrame, span: int) -> DataFrame:
@@ -55,13 +53,13 @@ def _rank_pairs(ranked: DataFrame, span: int) -> DataFrame:
     return heads.join(tails.hint("merge"), "tail_position").drop("tail_position", "copies")
 
 
-def _rerank(scratch: Scratch, suffixes: Stored, key: Sequence[str]) -> Stored:
+def _rerank(scratch: Scratch, suffixes: DataFrame, key: Sequence[str]) -> Stored:
     """Give equal keys one rank, and discard the suffixes whose key is unique."""
     ranks = scratch.store(
-        suffixes.rows.groupBy(*key)
+        suffixes.groupBy(*key)
         .agg(F.min("position").alias("rank"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    ranked = scratch.store(join_skewed(suffixes.rows, ranks, *key).drop(*key), deepest=F.max("depth"))
+    ranked = scratch.store(join_salted(suffixes, ranks, *key).drop(*key), deepest=F.max("depth"))
     scratch.free(ranks)
     return ranked

@@ -13,25 +13,30 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.llm.anchors import Sampling
 from tripflow.llm.batches import by_size, offsets_of
-from tripflow.llm.frames import boxed, doc_key, join_even, text_bytes, unboxed
+from tripflow.llm.frames import DOC_KEY_TYPE, boxed, doc_key, join_even, text_bytes, unboxed
 from tripflow.llm.margins import CROWD_SIZE, repeated_stretches
 from tripflow.llm.prefix_doubling import shared_prefixes
-from tripflow.storage.scratch import Scratch, store
+from tripflow.storage.scratch import Scratch, Stored, store
 
 _TEXT_BYTES_AT_ONCE = 4 * 2**20
-_POSITIONS_PER_TASK = 2**36
+# A document's suffixes are kept in pages, so that the doubling need only carry their positions.
+_PAGE_POSITIONS = 1024
+_PAGES_PER_TASK = 2**28
 _PAST_THE_END = 2**30
-_SUFFIXES = (
-    "doc_id bigint, text_hash bigint, position bigint,"
-    " start int, depth int, core_bytes int, run_bytes int, phrase binary"
+_NAME = ("name_high", "name_low")
+_PAGES = (
+    f"doc {DOC_KEY_TYPE}, page bigint, start array<int>, depth array<int>, core_bytes array<int>,"
+    " name_high array<bigint>, name_low array<bigint>, runs array<struct<start: int, end: int>>"
 )
+_RANGES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _CUT = "removed array<struct<start: int, end: int>>, remaining binary"
 
 
@@ -53,69 +58,95 @@ def remove_repeats(
     keyed = boxed(docs, doc=doc_key(), text=text_bytes())
     texts = keyed.drop("row").where(F.length("text") >= min_length)
     with Scratch() as scratch:
-        phrases = texts.mapInArrow(partial(_sample_suffixes, sampling=sampling), _SUFFIXES)
-        name = {f"name_{half}": F.xxhash64(F.lit(half), "phrase") for half in range(2)}
-        suffixes = scratch.store(phrases.withColumns(name).drop("phrase"))
-        runs = scratch.store(
-            suffixes.rows.where("run_bytes > 0").selectExpr(
-                "doc_id", "text_hash", "start", "start + run_bytes AS end"
-            )
-        )
-        shared = shared_prefixes(scratch, suffixes, list(name))
-        scratch.free(suffixes)
-        anchored = join_even(texts, scratch.store(_by_document(shared.rows, "anchors")), "doc")
-        stretches = repeated_stretches(scratch, anchored, sampling, crowd_size).union(runs.rows)
-        found = store(_by_document(stretches, "stretches"))
+        anchors, runs = _shared_anchors(scratch, texts, sampling)
+        anchored = join_even(texts, anchors, "doc")
+        stretches = repeated_stretches(scratch, anchored, sampling, crowd_size)
+        by_document = stretches.union(runs.rows).groupBy("doc_id", "text_hash")
+        gathered = by_document.agg(F.collect_set(F.struct("start", "end")).alias("stretches"))
+        found = store(gathered.select(F.struct("doc_id", "text_hash").alias("doc"), "stretches"))
 
     schema = StructType([keyed.schema["row"], *StructType.fromDDL(_CUT)])
     cut = join_even(keyed, found, "doc", how="left").mapInArrow(_cut_out, schema)
     return unboxed(cut, {"removed": F.col("removed"), "remaining": F.col("remaining")})
 
 
-def _by_document(rows: DataFrame, name: str) -> DataFrame:
-    """A document's distinct rows as one array, which has at most an entry for each anchor."""
-    key = ["doc_id", "text_hash"]
-    gathered = rows.groupBy(*key).agg(F.collect_set(F.struct(*rows.drop(*key).columns)).alias(name))
-    return gathered.select(F.struct(*key).alias("doc"), name)
+def _shared_anchors(
+    results: Scratch, texts: DataFrame, sampling: Sampling
+) -> tuple[Stored, Stored]:
+    """Each document's ``anchors`` whose core is shared, and the ranges of all periodic runs."""
+    with Scratch() as scratch:
+        sample = partial(_sample_suffixes, sampling=sampling)
+        pages = scratch.store(texts.mapInArrow(sample, _PAGES)).rows
+        entries = pages.select("page", F.posexplode(F.arrays_zip("depth", *_NAME)))
+        position = F.col("page") * _PAGE_POSITIONS + F.col("pos")
+        suffixes = entries.select(position.alias("position"), "col.*")
+        shared = shared_prefixes(scratch, suffixes, _NAME)
+
+        def anchor(suffix: Column) -> Column:
+            slot = (suffix["position"] % _PAGE_POSITIONS).cast("int")
+            return F.struct(
+                *(F.col(name)[slot].alias(name) for name in ("start", "core_bytes")),
+                *(suffix[name].alias(name) for name in ("rank", "copies")),
+            )
+
+        by_page = shared.groupBy(F.expr(f"position div {_PAGE_POSITIONS}").alias("page"))
+        anchors = (
+            by_page.agg(F.sort_array(F.collect_list(F.struct(*shared.columns))).alias("shared"))
+            .join(pages, "page")
+            .groupBy("doc")
+            .agg(F.flatten(F.collect_set(F.transform("shared", anchor))).alias("anchors"))
+        )
+        return results.store(anchors), results.store(pages.select("doc.*", F.inline("runs")))
 
 
 def _sample_suffixes(
     batches: Iterator[pa.RecordBatch], sampling: Sampling
 ) -> Iterator[pa.RecordBatch]:
-    position = TaskContext.get().partitionId() * _POSITIONS_PER_TASK
+    next_page = TaskContext.get().partitionId() * _PAGES_PER_TASK
     for batch in by_size(batches, "text", _TEXT_BYTES_AT_ONCE):
-        numbers, phrases = zip(*(_suffixes_of(text.as_py(), sampling) for text in batch["text"]))
-        owners = np.repeat(np.arange(len(batch)), [len(own) for own in phrases])
-        positions = position + np.arange(len(owners)) + owners
-        position += len(owners) + len(batch)
-        columns = [*np.hstack(numbers).astype(np.int32), pa.concat_arrays(phrases)]
-        names = [field.split()[0] for field in _SUFFIXES.split(",")]
-        yield pa.record_batch([*batch["doc"].take(owners).flatten(), positions, *columns], names)
+        numbers, runs = zip(*(_suffixes_of(text.as_py(), sampling) for text in batch["text"]))
+        # A text's last page is never full, which leaves a gap before the next text's positions.
+        pages = [
+            (owner, min(_PAGE_POSITIONS, own.shape[1] - first), [] if first else runs[owner])
+            for owner, own in enumerate(numbers)
+            for first in range(0, own.shape[1] + 1, _PAGE_POSITIONS)
+        ]
+        owners, sizes, page_runs = map(list, zip(*pages))
+        offsets, (*places, high, low) = offsets_of(sizes).astype(np.int32), np.hstack(numbers)
+        flat = zip(("start", "depth", "core_bytes", *_NAME), (*np.int32(places), high, low))
+        yield pa.record_batch(
+            {
+                "doc": batch["doc"].take(owners),
+                "page": next_page + np.arange(len(pages)),
+                **{name: pa.ListArray.from_arrays(offsets, values) for name, values in flat},
+                "runs": pa.array(page_runs, _RANGES),
+            }
+        )
+        next_page += len(pages)
 
 
-def _suffixes_of(text: bytes, sampling: Sampling) -> tuple[np.ndarray, pa.BinaryArray]:
-    """A text's sampled suffixes: rows of start, depth, core_bytes and run_bytes, and the phrases."""
+def _suffixes_of(text: bytes, sampling: Sampling) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """A text's suffixes as rows of start, depth, core_bytes and name, and its periodic runs."""
     anchors = sampling.anchors(text)
-    starts = anchors[:-1]
-    core_ends = np.searchsorted(anchors, starts + sampling.core)
-    depths = np.where(core_ends < len(anchors), core_ends - np.arange(len(starts)), _PAST_THE_END)
-    cores = anchors.take(core_ends, mode="clip") - starts
-    buffers = [None, pa.py_buffer(anchors.astype(np.int32)), pa.py_buffer(text)]
-    phrases = pa.BinaryArray.from_buffers(pa.binary(), len(starts), buffers)
-
     # A periodic run, which may have an anchor at every byte, repeats itself. Its middle holds no
     # string that its ends lack, so only the ends are kept for other documents to match.
-    run_bytes, is_kept = np.zeros_like(starts), np.ones(len(starts), bool)
+    runs, is_kept = [], np.ones(len(anchors) - 1, bool)
     for first, last in sampling.periodic_runs(text, anchors):
-        run_bytes[first] = anchors[last] - anchors[first]
+        runs.append((anchors[first], anchors[last]))
         end_phrases = 2 * sampling.length // (anchors[first + 1] - anchors[first])
         is_kept[first + end_phrases : last - end_phrases] = False
-    numbers = np.stack([starts, depths, cores, run_bytes])
-    return (numbers, phrases) if is_kept.all() else (numbers[:, is_kept], phrases.filter(is_kept))
+
+    (kept,) = is_kept.nonzero()
+    starts = anchors[kept]
+    core_ends = anchors.searchsorted(starts + sampling.core)
+    depths = np.where(core_ends < len(anchors), core_ends - kept, _PAST_THE_END)
+    cores = anchors.take(core_ends, mode="clip") - starts
+    phrases = (text[a:b] for a, b in zip(starts.tolist(), anchors[kept + 1].tolist()))
+    names = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, phrases)), "<i8")
+    return np.array([starts, depths, cores, names[::2], names[1::2]]), runs
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ranges_type = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
     for batch in by_size(batches, "text", _TEXT_BYTES_AT_ONCE):
         starts, ends = (side.to_numpy() for side in batch["stretches"].flatten().flatten())
         bounds = offsets_of(batch["stretches"].value_lengths().fill_null(0).to_numpy())
@@ -124,7 +155,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             {
                 "row": batch["row"],
-                "removed": pa.array(removed, ranges_type),
+                "removed": pa.array(removed, _RANGES),
                 "remaining": pa.array(remaining, pa.binary()),
             }
         )

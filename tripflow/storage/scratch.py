@@ -81,20 +81,26 @@ class Scratch:
 
 def _write(rows: DataFrame, folder: str, measures: dict[str, Column]) -> Stored:
     spark = rows.sparkSession
-    sizes = (F.lit(_bytes(F.col(field.name), field.dataType)) for field in rows.schema)
+    quoted = (F.col(f"`{name.replace('`', '``')}`") for name in rows.columns)
+    sizes = {f.name: _bytes(column, f.dataType) for column, f in zip(quoted, rows.schema)}
+    varying = {name: size for name, size in sizes.items() if isinstance(size, Column)}
     observation = Observation()
     observed = rows.observe(
         observation,
         F.count("*").alias("row_count"),
-        *(F.sum(size).alias(f"bytes of {name}") for name, size in zip(rows.columns, sizes)),
+        *(F.sum(size).alias(f"bytes of {name}") for name, size in varying.items()),
         *(measure.alias(name) for name, measure in measures.items()),
     )
     with session_settings(spark, _WRITE_SETTINGS):
         observed.write.parquet(folder)
     found = dict(observation.get)
     written = spark.read.schema(rows.schema).parquet(folder)
-    column_bytes = {name: found.pop(f"bytes of {name}") or 0 for name in rows.columns}
-    return Stored(written, found.pop("row_count"), column_bytes, found)
+    count = found.pop("row_count")
+    column_bytes = {
+        name: (found.pop(f"bytes of {name}") or 0) if name in varying else size * count
+        for name, size in sizes.items()
+    }
+    return Stored(written, count, column_bytes, found)
 
 
 def _bytes(value: Column, kind: DataType) -> Column | int:

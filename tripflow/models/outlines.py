@@ -34,29 +34,33 @@ def learn_outlines(
 ) -> DataFrame:
     """Each usable zone with its ``stop_count``, its ``drawn_ring`` and a learned ``ring``.
 
-    A drop-off within ``reach_m`` of one or more zones' boxes belongs to the one whose centre is
-    nearest. A band of the same width further out shows how dense the passing traffic is. Stops are
-    what exceeds that background, in patches that are beyond doubt ``min_lift`` times as dense. The
-    new outline is the octagon that leaves out at least ``trimmed_share`` of the stops on all its
-    sides. A zone without such a patch keeps its outline, however heavy the traffic.
+    A drop-off within ``reach_m`` of one or more zones' boxes is a stop for the one whose centre is
+    nearest. A band of the same width further out shows how dense the passing traffic is.
+    ``excess_count`` is the stops above that background, in patches that are beyond doubt
+    ``min_lift`` times as dense. The new outline is the octagon that leaves out at least
+    ``trimmed_share`` of that excess on each side. A zone without any keeps its outline, however
+    heavy the traffic.
     """
     drawn = zones.where(is_usable(F.col("ring"))).select("zone_id", "ring")
     east, north = F.col("east"), F.col("north")
     axes = {"x": east, "y": north, "rising": east + north, "falling": east - north}
-    dropoffs = _dropoff_histogram(trips, drawn, reach_m)
+    stops = _stop_histogram(trips, drawn, reach_m)
     extents = (
-        _excess(dropoffs.join(_background(trips, drawn, reach_m), "zone_id"), min_lift)
+        _with_excess(stops.join(_background(trips, drawn, reach_m), "zone_id"), min_lift)
         .groupBy("zone_id")
         .agg(
             F.sum("count").alias("stop_count"),
+            F.sum("excess").alias("excess_count"),
             *(_extent(axis, trimmed_share).alias(name) for name, axis in axes.items()),
         )
     )
-    learned = F.when(F.isnotnull("stop_count"), _octagon(ring_box(F.col("ring")).centre))
+    is_redrawn = F.zeroifnull("excess_count") > 0
+    learned = F.when(is_redrawn, _octagon(ring_box(F.col("ring")).centre))
     return drawn.join(extents, "zone_id", "left").select(
         "zone_id",
         F.zeroifnull("stop_count").alias("stop_count"),
-        F.isnotnull("stop_count").alias("is_redrawn"),
+        F.zeroifnull("excess_count").alias("excess_count"),
+        is_redrawn.alias("is_redrawn"),
         F.col("ring").alias("drawn_ring"),
         F.coalesce(learned, "ring").alias("ring"),
     )
@@ -107,22 +111,19 @@ def _background(trips: DataFrame, zones: DataFrame, reach_m: float) -> DataFrame
     )
 
 
-def _excess(histogram: DataFrame, min_lift: float) -> DataFrame:
-    """The positions in dense patches, with the background taken off their ``count``."""
+def _with_excess(histogram: DataFrame, min_lift: float) -> DataFrame:
+    """Add ``excess``: a position's count less the background in a dense patch, elsewhere 0."""
     corner = (F.floor(F.col(axis) / _PATCH_STEPS) for axis in ("east", "north"))
     in_patch = F.sum("count").over(Window.partitionBy("zone_id", *corner))
     level = min_lift * _PATCH_STEPS**2 * F.col("background")
     # Counts scatter by their square root, and by a little more where they are small.
     is_dense = in_patch >= level + 3 * F.sqrt(level) + 3
-    return (
-        histogram.withColumn("is_dense", is_dense)
-        .withColumn("count", F.round(F.col("count") - F.col("background")).try_cast("long"))
-        .where("is_dense AND count > 0")
-    )
+    above = F.round(F.col("count") - F.col("background")).try_cast("long")
+    return histogram.withColumn("excess", F.greatest(F.when(is_dense, above), F.lit(0)))
 
 
-def _dropoff_histogram(trips: DataFrame, zones: DataFrame, reach_m: float) -> DataFrame:
-    """The drop-offs per zone and position, in steps ``east`` and ``north`` of its centre."""
+def _stop_histogram(trips: DataFrame, zones: DataFrame, reach_m: float) -> DataFrame:
+    """The number of stops per zone and position, in steps ``east`` and ``north`` of its centre."""
     box, point = ring_box(F.col("ring")), dropoff_point()
     centred = zones.withColumns({"centre_x": box.centre.x, "centre_y": box.centre.y})
     index = FenceIndex.build(centred.withColumn("ring", box.widened(reach_m).ring))
@@ -143,13 +144,13 @@ def _dropoff_histogram(trips: DataFrame, zones: DataFrame, reach_m: float) -> Da
 
 
 def _extent(position: Column, trimmed_share: float) -> Column:
-    """An aggregate: from where to where the stops lie along one axis.
+    """An aggregate: from where to where the excess stops lie along one axis.
 
     Passing traffic is spread thinly over the whole reach, so the extent also ends one
     interquartile range beyond the quartiles.
     """
     shares = [trimmed_share, 0.25, 0.75, 1 - trimmed_share]
-    quantiles = F.percentile(position, shares, F.col("count"))
+    quantiles = F.percentile(position, shares, F.col("excess"))
     first, lower, upper, last = (quantiles[at] for at in range(len(shares)))
     return F.array(F.greatest(first, 2 * lower - upper), F.least(last, 2 * upper - lower))
 

@@ -23,7 +23,6 @@ from tripflow.llm.batches import by_size, offsets_of
 from tripflow.llm.bpe_trie import MergeTable
 from tripflow.llm.frames import boxed, map_columns, text_or_empty
 from tripflow.llm.tokenizing import (
-    TEXT_BYTES_AT_ONCE,
     ChunkCache,
     PerWorker,
     added_tokens_fit_chunks,
@@ -31,6 +30,7 @@ from tripflow.llm.tokenizing import (
     read_tokenizer,
 )
 
+_TEXT_BYTES_AT_ONCE = 4 * 2**20
 _DOCS_PER_BATCH = 256
 _CHARACTER_NORMALISERS = ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")
 # The steps by which a word-end tokenizer squeezes white space and then leaves it out.
@@ -197,7 +197,7 @@ def _splits_into_words(definition: dict) -> bool:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], encoder: PerWorker) -> Iterator[pa.RecordBatch]:
-    for portion in by_size(batches, "text", TEXT_BYTES_AT_ONCE):
+    for portion in by_size(batches, "text", _TEXT_BYTES_AT_ONCE):
         done = 0
         for ids in batched(encoder.get().encode(portion["text"]), _DOCS_PER_BATCH):
             offsets = offsets_of([len(row) for row in ids]).astype(np.int32)

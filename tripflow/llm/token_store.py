@@ -34,12 +34,13 @@ from pyspark.sql import functions as F
 from tripflow.llm.batches import by_size, offsets_of
 from tripflow.llm.elias_fano import EliasFano
 from tripflow.llm.frames import text_or_empty
-from tripflow.llm.tokenizing import TEXT_BYTES_AT_ONCE, LibraryEncoder, PerWorker, read_tokenizer
+from tripflow.llm.tokenizing import LibraryEncoder, PerWorker, read_tokenizer
 from tripflow.storage.files import exists, full_uri, make_folder
 from tripflow.storage.scratch import Scratch
 
 _SHARD = "shard string, id_bytes int, n_docs bigint, n_tokens bigint, crc32 bigint"
 _MANIFEST = f"{_SHARD}, first_doc bigint, first_token bigint"
+_TEXT_BYTES_AT_ONCE = 16 * 2**20
 _TOKENS_PER_BATCH = 2**20
 
 
@@ -131,7 +132,7 @@ def _write_shards(
     """Write one partition as one shard, and describe it."""
     # Spark gives a task one core, so the library is not to start threads for all of them.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    portions = by_size(batches, "text", TEXT_BYTES_AT_ONCE)
+    portions = by_size(batches, "text", _TEXT_BYTES_AT_ONCE)
     if (portion := next(portions, None)) is None:
         return
     files, root = FileSystem.from_uri(folder)

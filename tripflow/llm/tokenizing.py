@@ -17,8 +17,6 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tripflow.llm.batches import offsets_of
 
-TEXT_BYTES_AT_ONCE = 16 * 2**20
-
 _REMEMBERED_BYTES = 48 * 2**20
 _CHUNKS_PER_CALL = 256
 _MARKS = ",.;:!?"

@@ -46,3 +46,12 @@ def test_query_equals_its_statement(request, results, name, tables):
 @pytest.mark.parametrize("name", UNSTATED)
 def test_open_ended_query_has_no_rows_without_input(results, name, tables):
     assert results[name, tables].result().num_rows == 0
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir"])
+@pytest.mark.parametrize("name", ["processing_time_trigger"])
+def test_polling_by_the_clock_gives_the_hourly_counts(request, results, name, tables):
+    expected = connect(request.getfixturevalue(tables)).sql(statement("hourly_trip_counts"))
+    polled = results[name, tables].result().sort_by("window_start")
+    assert_same_rows(polled.drop_columns("batch_id"), expected.to_arrow_table())
+    assert polled["batch_id"].to_pylist() == sorted(polled["batch_id"].to_pylist())

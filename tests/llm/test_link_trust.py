@@ -45,7 +45,7 @@ def test_only_anchors_with_a_host_are_links(spark):
 
 
 def test_scores_equal_personalised_pagerank_by_matrix_powers(spark, no_broadcasts):
-    draw, size, rounds = random.Random(1), 30, 7
+    draw, size, iterations = random.Random(1), 30, 7
     links = {(draw.randrange(size - 3), draw.randrange(size)) for _ in range(60)}
     links = sorted(links | {(0, at) for at in range(1, 20)} | {(at, 1) for at in range(2, 25)})
     weights = np.zeros((size, 2))
@@ -53,14 +53,15 @@ def test_scores_equal_personalised_pagerank_by_matrix_powers(spark, no_broadcast
     edges = frame(spark, [(f"h{a}", f"h{b}") for a, b in links], "source string, target string")
     seeds = [(f"h{at}", *row) for at, row in enumerate(weights.tolist())]
     seeds = frame(spark, seeds, "host string, trust double, distrust double")
-    scores = score_hosts(edges, seeds, Propagation(rounds=rounds, edges_per_part=4))
+    scores = score_hosts(edges, seeds, Propagation(iterations=iterations, edges_per_part=4))
     found = {host: rest for host, *rest in scores.rows.collect()}
 
     adjacency = np.zeros((size, size))
     adjacency[*zip(*links)] = 1
     for kind, arcs in enumerate((adjacency, adjacency.T)):
         step = 0.85 * (arcs / np.maximum(arcs.sum(axis=1, keepdims=True), 1)).T
-        walk = sum(np.linalg.matrix_power(step, n) for n in range(rounds + 1)) @ weights[:, kind]
+        paths = sum(np.linalg.matrix_power(step, links) for links in range(iterations + 1))
+        walk = paths @ weights[:, kind]
         assert [found[f"h{at}"][kind] for at in range(size)] == pytest.approx(walk / walk.mean())
 
 
@@ -80,7 +81,7 @@ def test_linking_to_a_blocked_host_is_punished_but_being_linked_from_it_is_not(s
         (8, "http://alone.test/", "<a " * 300_000),
     ]
     rules = [UrlRule(BLOCK, "spam.test"), UrlRule(ALLOW, "good.test")]
-    judged = judge_urls(pages(spark, records), rules, Propagation(rounds=4))
+    judged = judge_urls(pages(spark, records), rules, Propagation(iterations=4))
     found = judged.orderBy("page_id").collect()
     assert [row.page_id for row in found] == [None, 1, 2, 3, 4, 5, 6, 6, 8]
     assert [row.page_id for row in found if row.verdict == BLOCK] == [1, 2, 3]
@@ -89,4 +90,4 @@ def test_linking_to_a_blocked_host_is_punished_but_being_linked_from_it_is_not(s
 
 
 def test_no_pages_give_no_verdicts(spark):
-    assert judge_urls(pages(spark, []), [], Propagation(rounds=2)).collect() == []
+    assert judge_urls(pages(spark, []), [], Propagation(iterations=2)).collect() == []

@@ -18,21 +18,21 @@ from tripflow.llm.urls import ALLOW, BLOCK, UrlRule
 from tripflow.storage.scratch import Scratch, Stored, store
 
 _SCORES = ("trust", "distrust")
-_ROUNDS_PER_TABLE = 5
+_STEPS_PER_TABLE = 5
 
 
 @dataclass(frozen=True)
 class Propagation:
     """How scores spread and what they decide.
 
-    ``rounds`` steps follow every path of up to that many links, which leaves out a share of
-    ``damping ** (rounds + 1)`` of the walk at most. A host is blocked if its distrust is above its
+    Paths of up to ``iterations`` links are followed, which leaves out a share of at most
+    ``damping ** (iterations + 1)`` of the walk. A host is blocked if its distrust is above its
     trust and reaches ``min_distrust``, where 1 is the mean over all hosts. A host with more than
     ``edges_per_part`` edges has them split over several tasks.
     """
 
     damping: float = 0.85
-    rounds: int = 20
+    iterations: int = 20
     min_distrust: float = 1.0
     edges_per_part: int = 200_000
 
@@ -104,9 +104,9 @@ def score_hosts(
         nodes, arcs = _walk_graph(scratch, edges, seeds, propagation.edges_per_part)
         restarts = nodes.rows.select("kind", "host", "parts", F.col("seed").alias("score"))
         walk, superseded = restarts, []
-        for step in range(1, propagation.rounds + 1):
+        for step in range(1, propagation.iterations + 1):
             walk = _step(walk, arcs, restarts, propagation.damping)
-            if step % _ROUNDS_PER_TABLE == 0 and step < propagation.rounds:
+            if step % _STEPS_PER_TABLE == 0 and step < propagation.iterations:
                 table = scratch.store(walk)
                 scratch.free(*superseded)
                 walk, superseded = table.rows, [table]

@@ -1,6 +1,6 @@
 """Distributed prefix doubling: which suffixes of a sequence begin alike.
 
-Suffixes share a rank while their first ``span`` symbols are equal. Each round pairs a position's
+Suffixes share a rank while their first ``span`` symbols are equal. Each step pairs a position's
 rank with the rank ``span`` places on, sorts the pairs and ranks them anew, which doubles ``span``.
 A suffix leaves as soon as its rank is its own, or when it has been compared as far as asked. The
 suffixes that share a rank are an interval of the suffix array; the order of the intervals is never
@@ -40,7 +40,7 @@ def shared_prefixes(scratch: Scratch, suffixes: DataFrame, symbol: Sequence[str]
 def _rank_pairs(ranked: DataFrame, span: int) -> DataFrame:
     """Each unsettled suffix's rank as ``head``, and the rank ``offset`` places on as ``tail``.
 
-    In a suffix's last round the two overlap, so that they cover its depth exactly. If the later
+    In a suffix's last step the two overlap, so that they cover its depth exactly. If the later
     suffix has left, it was unique, and so is this one.
     """
     tails = ranked.select(F.col("position").alias("tail_position"), F.col("rank").alias("tail"))

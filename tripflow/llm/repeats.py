@@ -1,6 +1,6 @@
 """Removal of long repeated passages, by a sparse suffix array built with prefix doubling.
 
-A suffix for every byte would mean sorting the corpus some twenty times over in each round. Instead
+A suffix for every byte would mean sorting the corpus some twenty times over in each step. Instead
 suffixes start at content-defined anchors, one in about fifty bytes, and their symbols are the
 phrases between anchors, named by 128 bits of hash (:mod:`tripflow.llm.anchors`). Prefix doubling
 finds the suffixes that agree far enough to lie in a repeat (:mod:`tripflow.llm.prefix_doubling`),

@@ -1,5 +1,7 @@
 """Counts that tell prose from junk, in built-in Spark functions only."""
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,11 +10,12 @@ from tripflow.llm.frames import WORD, let
 REPEAT_WINDOW_WORDS = 8
 
 _SYMBOL = r"[#*$%&|<>]"
-_PLAIN_WORD = r"""(?<!\S)[\p{Ps}\p{Pi}"'¿¡]?\p{L}[\p{Ll}\p{Lo}\p{Lm}\p{M}'’-]*+\p{P}?(?!\S)"""
+_PLAIN_WORD = r"""["'(¿¡«“„]?+\p{L}[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}'’-]*+[.,;:!?")»”…。，]?+"""
+_PLAIN_WORDS = rf"(?<!\S)(?:{_PLAIN_WORD}(?:\s++|\z))++"
 _SHOUTED_WORD = r"(?<!\S)\p{Lu}{2,}+\p{P}*+(?!\S)"
-_LITTLE_WORD = r"(?<!\S)\p{Ll}{1,3}+[,.]?(?!\S)"
 _MARK_RUN = r"[!?#*$%&|<>~^=_+]{2,}+"
-_SENTENCE_END = r"""[\p{L}\p{N}\p{M}\p{Pe}][.!?…。！？।][\p{Pf}\p{Pe}"']?[ \t\r]*+(?:\n|\z)"""
+_SENTENCE_END = r"""[\p{L}\p{N}\p{M}\p{Pe}][.!?…。！？।][\p{Pf}\p{Pe}"']?\z"""
+_LITTLE_WORD_CHARS = 3
 
 
 def text_signals(text: Column) -> Column:
@@ -30,43 +33,62 @@ def text_signals(text: Column) -> Column:
         The words in eight-word windows that the text has more than once, the first time included.
     ``n_plain_words``, ``n_shouted_words``, ``n_little_words``
         Words of letters with at most a leading capital and one closing mark; words in capitals;
-        lower-case words of up to three letters, which stand in for any language's function words.
+        plain words of up to three characters, which stand in for any language's function words.
     ``n_mark_runs``
         Runs such as ``!!`` or ``###``.
     """
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    # Most words are plain, so the other patterns need only look at the little that is left.
+    rest = F.regexp_replace(text, _PLAIN_WORDS, "")
+
+    def ends_a_sentence(line: Column) -> Column:
+        return F.substring(F.rtrim(line, F.lit(" \t\r")), -3, 3).rlike(_SENTENCE_END)
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(words: Column, lines: Column, rest: Column) -> Column:
+        short_words = F.filter(words, lambda word: F.length(word) <= _LITTLE_WORD_CHARS)
+        short_in_rest = F.regexp_count(rest, F.lit(rf"(?<!\S)\S{{1,{_LITTLE_WORD_CHARS}}}+(?!\S)"))
         found = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+            "n_symbols": F.regexp_count(rest, F.lit(_SYMBOL)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
-            "n_sentence_lines": F.regexp_count(text, F.lit(_SENTENCE_END)),
-            "n_plain_words": F.regexp_count(text, F.lit(_PLAIN_WORD)),
-            "n_shouted_words": F.regexp_count(text, F.lit(_SHOUTED_WORD)),
-            "n_little_words": F.regexp_count(text, F.lit(_LITTLE_WORD)),
-            "n_mark_runs": F.regexp_count(text, F.lit(_MARK_RUN)),
+            "n_sentence_lines": F.size(F.filter(lines, ends_a_sentence)),
+            "n_plain_words": F.size(words) - F.regexp_count(rest, F.lit(WORD)),
+            "n_shouted_words": F.regexp_count(rest, F.lit(_SHOUTED_WORD)),
+            "n_little_words": F.size(short_words) - short_in_rest,
+            "n_mark_runs": F.regexp_count(rest, F.lit(_MARK_RUN)),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in found.items()))
 
-    return let(words, lambda words: let(lines, lambda lines: counts(words, lines)))
+    parts = F.struct(words.alias("words"), lines.alias("lines"), rest.alias("rest"))
+    return let(parts, lambda parts: counts(parts["words"], parts["lines"], parts["rest"]))
 
 
 def _repeat_words(words: Column) -> Column:
     def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + at] for at in range(REPEAT_WINDOW_WORDS)))
+        return F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW_WORDS))
+
+    count = F.size(words) - REPEAT_WINDOW_WORDS + 1
+    windows = F.transform(F.sequence(F.lit(1), count), window)
+    covered = let(let(windows, _repeated_starts), _covered_words)
+    # Most texts repeat nothing, which hashes show far more cheaply than sorting the windows.
+    may_repeat = F.size(F.array_distinct(F.slice(_window_hashes(words), 1, count))) < count
+    return F.when(count < 2, 0).when(may_repeat, covered).otherwise(0)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of the window that starts at each word, by doubling the width."""
+
+    def doubled(hashes: Column, width: int) -> Column:
+        def paired(halves: Column) -> Column:
+            return F.transform(halves, lambda half, at: F.xxhash64(half, F.get(halves, at + width)))
 
-    def covered(windows: Column) -> Column:
-        # Most texts repeat nothing, which a hash set shows more cheaply than a sort.
-        repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(repeats, let(_repeated_starts(windows), _covered_words)).otherwise(0)
+        return let(hashes, paired)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW_WORDS), window)
-    return F.when(F.size(words) > REPEAT_WINDOW_WORDS, let(windows, covered)).otherwise(0)
+    return reduce(doubled, (1, 2, 4), words)
 
 
 def _repeated_starts(windows: Column) -> Column:

@@ -415,6 +415,14 @@ def test_a_batch_reads_only_its_own_days_and_leaves_no_scratch(
     assert pairs.count() == 3 and list_names(spark, shared_folder(spark)) == scratch
 
 
+def test_a_trip_without_an_id_fails_the_event_match(spark, folders, tmp_path):
+    folders.add_rows([trip(at("01:00"), trip_id=None)])
+    trips = watch_table(spark, folders.watched, "taxi_trips")
+    events = watch_table(spark, Folders(tmp_path / "events").watched, "event_zones")
+    with pytest.raises(StreamingQueryException, match="no trip_id"):
+        write_event_matches(trips, events, folders.output, **folders.resuming)
+
+
 def test_trips_and_events_match_once_whichever_comes_first(spark, folders, tmp_path):
     def event(event_id, delivery_no, point):
         period = {"starts_at": at("01:00"), "ends_at": at("02:00")}

@@ -64,8 +64,9 @@ def test_dense_repeats_in_crowds_and_shuffled_joins(spark, no_broadcasts, length
     assert_exact(spark, list(enumerate(texts)), length, crowd_size=crowd_size)
 
 
-def test_no_documents(spark):
-    assert_exact(spark, [], 400)
+@pytest.mark.parametrize("copies", [0, 2, 5], ids=["no documents", "one pair", "one crowd"])
+def test_nothing_but_whole_copies(spark, copies):
+    assert_exact(spark, list(enumerate([prose(5)] * copies)), 400, crowd_size=3)
 
 
 @for_all(st.data(), st.integers(2, 120))

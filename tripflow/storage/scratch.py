@@ -16,6 +16,8 @@ _WRITE_SETTINGS = {
     # A written table is never recomputed, so the shuffles behind it can go at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Arrow batches lie outside the heap, on both sides, and long texts would make them large.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
@@ -111,6 +113,8 @@ def _bytes(value: Column, kind: DataType) -> Column | int:
         return sum((_bytes(value[f.name], f.dataType) for f in kind), 2 * _SLOT_BYTES)
     if isinstance(kind, ArrayType):
         header = F.lit(3 * _SLOT_BYTES).cast("long")
+        if isinstance(item_bytes := _bytes(value[0], kind.elementType), int):
+            return header + F.coalesce(F.array_size(value), F.lit(0)).cast("long") * item_bytes
         total = F.aggregate(value, header, lambda size, item: size + _bytes(item, kind.elementType))
         return F.coalesce(total, header)
     return _SLOT_BYTES

@@ -23,6 +23,8 @@ def by_size(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Itera
                 held, room = [], limit
     if held:
         yield _joined(held)
+    # The worker outlives the task, and would otherwise sit on its peak memory.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -37,6 +39,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         held.append(batch[last_group:])
     if held:
         yield _joined(held)
+    pa.default_memory_pool().release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -31,6 +31,7 @@ from tripflow.llm.tokenizing import (
 )
 
 _TEXT_BYTES_AT_ONCE = 4 * 2**20
+_REMEMBERED_BYTES = 24 * 2**20
 _DOCS_PER_BATCH = 256
 _CHARACTER_NORMALISERS = ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")
 # The steps by which a word-end tokenizer squeezes white space and then leaves it out.
@@ -101,7 +102,7 @@ class BpeEncoder:
         steps = _text_steps(parsed)
         self._normaliser, self._splitter = steps.normalizer, steps.pre_tokenizer
         by_chunk = _splits_into_words(parsed) and added_tokens_fit_chunks(parsed)
-        self._cache = ChunkCache(self._encode_chunks) if by_chunk else None
+        self._cache = ChunkCache(self._encode_chunks, _REMEMBERED_BYTES) if by_chunk else None
         self._added = _added_tokens(parsed)
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
@@ -204,3 +205,4 @@ def _encode(batches: Iterator[pa.RecordBatch], encoder: PerWorker) -> Iterator[p
             lists = pa.ListArray.from_arrays(offsets, np.concatenate(ids))
             yield pa.record_batch({"row": portion["row"][done : done + len(ids)], "ids": lists})
             done += len(ids)
+        pa.default_memory_pool().release_unused()

@@ -13,7 +13,7 @@ import pyarrow as pa
 
 _START = -1
 _NEVER = 2**62
-_REMEMBERED_PAIRS = 2**19
+_REMEMBERED_PAIRS = 2**18
 
 
 class MergeTable:

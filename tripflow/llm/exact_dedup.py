@@ -7,11 +7,12 @@ compared with its winner's.
 """
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.digest_index import index_digests, look_up_digests
@@ -95,17 +96,11 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _fingerprints(docs: DataFrame, digest: Digest) -> DataFrame:
-    return _texts(docs).select("doc", _of_lowered("text", digest).alias("digest"))
-
-
-def _of_lowered(column: str, function: Digest = bytes) -> Column:
-    """A function of a binary column's bytes with A-Z lower-cased."""
-
     @F.arrow_udf("binary")
-    def of_lowered(texts: pa.Array) -> pa.Array:
-        return pa.array((function(text.as_py().lower()) for text in texts), pa.binary())
+    def digest_of(texts: pa.Array) -> pa.Array:
+        return pa.array((digest(text.as_py().lower()) for text in texts), pa.binary())
 
-    return of_lowered(column)
+    return _texts(docs).select("doc", digest_of("text").alias("digest"))
 
 
 def _by_digest(prints: DataFrame) -> DataFrame:
@@ -121,14 +116,16 @@ def _refuted(
     originals = join_even(known_texts.toDF("winner", "original"), winners, "winner").distinct()
     copies = scratch.store(join_even(texts, losers, "doc")).rows
     compared = join_skewed(copies, scratch.store(originals), "winner", how="left")
-    differing = compared.where("NOT text <=> original").select(
-        "doc",
-        _of_lowered("text").alias("text"),
-        F.isnull("original").alias("is_orphan"),
-        F.coalesce("original", F.lit(b"")).alias("original"),
-    )
-    is_refuted = F.col("is_orphan") | (F.col("text") != _of_lowered("original"))
-    return scratch.store(differing.where(is_refuted).select("doc", "text").distinct())
+    differing = compared.where("NOT text <=> original").select("doc", "text", "original")
+    refuted = differing.mapInArrow(_unequal_when_lowered, differing.drop("original").schema)
+    return scratch.store(refuted.distinct())
+
+
+def _unequal_when_lowered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        text, original = (pc.ascii_lower(batch[c].view(pa.string())) for c in ("text", "original"))
+        lowered = pa.record_batch({"doc": batch["doc"], "text": text.view(pa.binary())})
+        yield lowered.filter(pc.not_equal(text, original).fill_null(True))
 
 
 def _regrouped(scratch: Scratch, claims: DataFrame, strays: Stored) -> DataFrame:

@@ -25,7 +25,7 @@ BUCKET = ("band", "bucket")
 BLOCK_WEIGHT = 100_000
 _MEMBER_WEIGHT = 200
 _CROWD_BLOCKS = 16
-_TEXT_BYTES_AT_ONCE = 2 * 2**20
+_TEXT_BYTES_AT_ONCE = 2**19
 _LINKS = "node bigint, other bigint"
 
 

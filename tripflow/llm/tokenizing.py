@@ -54,11 +54,13 @@ class ChunkCache:
     """Encodes texts chunk by chunk, passing on only the chunks that it has not met before.
 
     A chunk ends before white space, and between an ASCII letter and a punctuation mark. The chunks
-    met first, which include all common ones, are remembered up to a fixed number of bytes.
+    met first, which include all common ones, are remembered up to ``max_bytes``.
     """
 
-    def __init__(self, encode_chunks: Callable[[pa.Array], pa.LargeListArray]) -> None:
-        self._encode_chunks = encode_chunks
+    def __init__(
+        self, encode_chunks: Callable[[pa.Array], pa.LargeListArray], max_bytes: int
+    ) -> None:
+        self._encode_chunks, self._max_bytes = encode_chunks, max_bytes
         self._chunks = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.int32()))
 
@@ -76,7 +78,7 @@ class ChunkCache:
         new = np.flatnonzero(places[:-1] < 0)
         places[new] = len(found) + np.arange(len(new))
         ids = pa.concat_arrays([self._ids, self._encode_chunks(distinct.take(new))])
-        if self._chunks.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+        if self._chunks.nbytes + ids.nbytes <= self._max_bytes:
             self._chunks, self._ids = pa.concat_arrays([self._chunks, distinct.take(new)]), ids
         return ids.take(places[:-1])
 
@@ -103,7 +105,7 @@ class LibraryEncoder:
         self._tokenizer.no_padding()
         parsed, self._cache = json.loads(definition), None
         if _is_plain_byte_level(parsed) and added_tokens_fit_chunks(parsed):
-            self._cache = ChunkCache(self._encode_chunks)
+            self._cache = ChunkCache(self._encode_chunks, _REMEMBERED_BYTES)
 
     def encode(self, texts: pa.StringArray) -> Iterator[np.ndarray]:
         """The ids of each text."""

@@ -39,9 +39,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ``ids`` and their number, ``n_tokens``."""
+    """Replace each text by its token ``ids`` and their number, ``n_tokens``, in a stored table."""
     encoded = encode_documents(docs, WORD_TOKENIZER).drop("text")
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    return store(encoded.withColumn("n_tokens", F.size("ids").cast("long"))).rows
 
 
 STAGES = [
@@ -63,4 +63,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             kept = scratch.store(stage(spark, docs, sf_dir))
             scratch.free(*superseded)
             docs, superseded = kept.rows, [kept]
-        return store(last_stage(spark, docs, sf_dir)).rows
+        return last_stage(spark, docs, sf_dir)

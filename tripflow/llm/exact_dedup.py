@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.digest_index import index_digests, look_up_digests
-from tripflow.llm.frames import doc_key, join_even, join_skewed, keep_documents, text_bytes
+from tripflow.llm.frames import (
+    doc_key,
+    join_even,
+    join_selective,
+    join_skewed,
+    keep_documents,
+    text_bytes,
+)
 from tripflow.storage.scratch import Scratch, Stored, store
 
 Digest = Callable[[bytes], bytes]
@@ -113,8 +120,8 @@ def _refuted(
     """The ``doc`` and lower-cased ``text`` of supposed copies whose winner differs or is gone."""
     losers = scratch.store(claims.where("doc != winner").select("doc", "winner").distinct())
     winners = scratch.store(losers.rows.select("winner").distinct())
-    originals = join_even(known_texts.toDF("winner", "original"), winners, "winner").distinct()
-    copies = scratch.store(join_even(texts, losers, "doc")).rows
+    originals = join_selective(known_texts.toDF("winner", "original"), winners, "winner").distinct()
+    copies = scratch.store(join_selective(texts, losers, "doc")).rows
     compared = join_skewed(copies, scratch.store(originals), "winner", how="left")
     differing = compared.where("NOT text <=> original").select("doc", "text", "original")
     refuted = differing.mapInArrow(_unequal_when_lowered, differing.drop("original").schema)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripflow.llm import sieve
 from tripflow.operators.skew import salted_join
 from tripflow.storage.scratch import Stored, store
 
@@ -67,6 +68,21 @@ def join_even(rows: DataFrame, table: Stored, *keys: str, how: str = "inner") ->
     return rows.join(table.broadcast_up_to(BROADCAST_LIMIT_BYTES), list(keys), how)
 
 
+def join_selective(rows: DataFrame, table: Stored, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left-sided :func:`join_even` of wide ``rows``, most of which match nothing.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is broadcast instead, and
+    only the rows that pass it are shuffled. With too many keys even for that, all rows are.
+    """
+    if table.size <= BROADCAST_LIMIT_BYTES or table.count > sieve.MAX_KEYS:
+        return join_even(rows, table, key, how=how)
+    likely, unmatched = sieve.sift(rows, table.rows, key)
+    joined = join_even(likely, table, key, how=how)
+    if how in ("left", "left_anti"):
+        return joined.unionByName(unmatched, allowMissingColumns=True)
+    return joined
+
+
 def join_skewed(rows: DataFrame, table: Stored, *keys: str, how: str = "inner") -> DataFrame:
     """Join on keys that any share of ``rows`` may have: by broadcast, else with hot keys salted."""
     if table.size <= BROADCAST_LIMIT_BYTES:
@@ -83,7 +99,7 @@ def join_salted(rows: DataFrame, table: Stored, *keys: str, how: str = "inner")
 
 def without_documents(docs: DataFrame, dropped: Stored) -> DataFrame:
     """The rows of ``docs`` whose :func:`doc_key` is not in the ``doc`` column of ``dropped``."""
-    return unboxed(join_even(boxed(docs, doc=doc_key()), dropped, "doc", how="left_anti"))
+    return unboxed(join_selective(boxed(docs, doc=doc_key()), dropped, "doc", how="left_anti"))
 
 
 def keep_documents(docs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -98,7 +114,7 @@ def keep_documents(docs: DataFrame, groups: DataFrame) -> DataFrame:
     kept = without_documents(docs, irregular.select("doc"))
     if not irregular.measures["repeated_winners"]:
         return kept
-    repeated = join_even(boxed(docs, doc=doc_key()), irregular, "doc").where("wins")
+    repeated = join_selective(boxed(docs, doc=doc_key()), irregular, "doc").where("wins")
     first = F.min_by("row", F.to_json("row")).alias("row")
     return kept.union(unboxed(repeated.groupBy("doc").agg(first)))
 

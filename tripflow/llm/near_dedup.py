@@ -20,6 +20,7 @@ from tripflow.llm.frames import (
     DOC_KEY_TYPE,
     doc_key,
     join_even,
+    join_selective,
     join_skewed,
     keep_documents,
     text_or_empty,
@@ -100,7 +101,7 @@ def _link_nodes(
     members = scratch.store(join_skewed(banded, scratch.store(shared), *BUCKET)).rows
     wanted = join_even(nodes, scratch.store(members.select("node").distinct()), "node")
     wanted = scratch.store(wanted.select("doc", "node", "signature", "bands"))
-    fetched = join_even(texts, wanted.select("doc"), "doc", how="left_semi")
+    fetched = join_selective(texts, wanted.select("doc"), "doc", how="left_semi")
     candidates = scratch.store(join_even(fetched.distinct(), wanted, "doc").drop("doc"))
 
     roots = connected_components(scratch, pivot_links(scratch, members, candidates, similarity))

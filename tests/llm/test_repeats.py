@@ -56,6 +56,15 @@ def test_passages_around_the_threshold_and_odd_rows(spark):
     assert_exact(spark, [*enumerate(texts, 100), *repeated], 400)
 
 
+def test_shared_beginnings_and_endings_stay_unless_they_are_long_enough(spark):
+    draw, texts = random.Random(1), []
+    for size in range(290, 410):
+        beginning, ending = noise(draw, size), noise(draw, size)
+        marks = "XY" if size % 2 else "WXYZ"
+        texts += [f"{beginning}{mark}{noise(draw, 200)}{mark}{ending}" for mark in marks]
+    assert_exact(spark, list(enumerate(texts)), 400, crowd_size=3)
+
+
 @pytest.mark.parametrize(("length", "crowd_size"), [(3, 1000), (20, 2)])
 def test_dense_repeats_in_crowds_and_shuffled_joins(spark, no_broadcasts, length, crowd_size):
     draw = random.Random(length)

@@ -47,8 +47,10 @@ def repeated_stretches(
     whose core is shared, each with start, core_bytes, rank and copies.
     """
     is_crowded = F.col("copies") > crowd_size
+    # Near a text's end an anchor can have a whole core, yet no room for a whole string.
+    has_room = F.col("min_lead") <= F.col("max_lead")
     margins = scratch.store(
-        anchored.mapInArrow(partial(_cut_margins, sampling=sampling), _MARGINS),
+        anchored.mapInArrow(partial(_cut_margins, sampling=sampling), _MARGINS).where(has_room),
         crowded=F.count_if(is_crowded),
     )
     by_rank = margins.rows.where(~is_crowded).repartition("rank").sortWithinPartitions("rank")

@@ -8,12 +8,14 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, bag, documents, frame, prose, stated, words
-from tripflow.llm import queries, statements
+from tripflow.llm import near_links, queries, statements
 from tripflow.llm.components import connected_components
 from tripflow.llm.minhash import Similarity
 from tripflow.llm.near_dedup import drop_near_copies, find_near_copies
 from tripflow.llm.prefix_filter import rare_shingles
+from tripflow.storage.files import locate
 from tripflow.storage.scratch import Scratch
+from tripflow.storage.workspace import shared_folder
 
 TRIPLES = Similarity(shingle_words=3, min_percent=85)
 
@@ -73,6 +75,36 @@ def test_links_that_bypass_every_pivot_are_found(spark, no_broadcasts, block_wei
     assert_exact(spark, list(enumerate(texts)), coarse, block_weight=block_weight)
 
 
+def test_scratch_tables_stay_smaller_than_one_sketch_of_each_text(spark, monkeypatch):
+    file_system, folder = locate(spark, shared_folder(spark))
+    sizes, store = [file_system.getContentSummary(folder).getLength()], Scratch.store
+
+    def measured_store(scratch, rows, /, **measures):
+        table = store(scratch, rows, **measures)
+        sizes.append(file_system.getContentSummary(folder).getLength())
+        return table
+
+    monkeypatch.setattr(Scratch, "store", measured_store)
+    texts, similarity = [*map(prose, range(3000)), prose(0), prose(1) + " end"], Similarity()
+    kept = drop_near_copies(documents(spark, enumerate(texts)), similarity)
+    assert bag(kept, "doc_id") == Counter((at,) for at in range(3000))
+    assert max(sizes) - sizes[0] < len(texts) * (similarity.slots + 8 * similarity.bands)
+
+
+def test_texts_are_sent_only_to_tiles_in_which_they_may_be_linked(spark, monkeypatch):
+    sent, search = spark.sparkContext.accumulator(0), near_links._search_tiles
+
+    def counted_search(batches, similarity):
+        batches = list(batches)
+        sent.add(sum(map(len, batches)))
+        return search(batches, similarity)
+
+    monkeypatch.setattr(near_links, "_search_tiles", counted_search)
+    texts = [f"{numbered('common', 0, 70)} {numbered(f'own{at}-', 0, 30)}" for at in range(200)]
+    assert_exact(spark, list(enumerate([*texts, texts[-1] + " end"])), TRIPLES)
+    assert sent.value <= 2
+
+
 def test_rare_shingles_keep_a_pair_at_the_threshold_and_drop_the_crowd(spark):
     crowd = [f"{numbered('common', 0, 60)} {numbered(f'own{at}-', 0, 40)}" for at in range(50)]
     texts = [numbered("common", 0, 102), numbered("common", 0, 87), *crowd]

@@ -3,14 +3,16 @@
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
 from hypothesis import given as for_all
 from hypothesis import strategies as st
 
-from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, documents, given, prose
+from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, documents, frame, given, prose
 from tripflow.llm.anchors import Sampling
+from tripflow.llm.queries import repeated_passages
 from tripflow.llm.repeats import remove_repeats
 
 
@@ -78,6 +80,28 @@ def test_nothing_but_whole_copies(spark, copies):
     assert_exact(spark, list(enumerate([prose(5)] * copies)), 400, crowd_size=3)
 
 
+def test_the_report_tells_a_texts_size_from_the_bytes_that_it_loses(spark, tmp_path):
+    # Made-up passages, one byte apart in size. Both have many words, but only bytes count.
+    goes, stays = prose(6)[:400], prose(7)[:399]
+    assert min(len(goes.split()), len(stays.split())) > 50
+    texts = [f"A{goes}B", f"é{goes}C{goes}D", f"E{stays}F", f"G{stays}H", None]
+    docs = frame(spark, enumerate(texts), "doc_id bigint, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+
+    def digest(text):
+        return sha256(text.encode()).hexdigest()
+
+    report = repeated_passages(spark, str(tmp_path))
+    assert report.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    assert sorted(map(tuple, report.collect())) == [
+        (0, 402, 400, 1, digest("AB")),
+        (1, 804, 800, 2, digest("éCD")),
+        (2, 401, 0, 0, digest(texts[2])),
+        (3, 401, 0, 0, digest(texts[3])),
+        (4, 0, 0, 0, digest("")),
+    ]
+
+
 @for_all(st.data(), st.integers(2, 120))
 def test_every_string_decides_the_core_of_an_early_anchor(data, length):
     def some_bytes(least, most):

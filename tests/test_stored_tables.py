@@ -6,14 +6,17 @@ from pathlib import Path
 
 import pytest
 
-from tests.made_up import AT_GOLDMAN, at, frame, line, rows, square, trip, zone
+from tests.effort import effort
+from tests.made_up import AT_GOLDMAN, at, frame, line, rows, square, trip, write_tables, zone
 from tripflow.batch import corrections
 from tripflow.batch.feed import load_feed, quarantine_lines, write_feed_reports
 from tripflow.batch.feed_export import export_feed
 from tripflow.batch.feed_repair import repair_lines
 from tripflow.batch.trip_store import TripStore, merge_delivery
 from tripflow.operators.zones import index_zones
-from tripflow.sources.tables import read_lines
+from tripflow.plans.intake import trip_dedup_merge
+from tripflow.sources.layouts import RECORD_COLUMNS
+from tripflow.sources.tables import read_lines, read_trips
 from tripflow.storage import files
 from tripflow.storage.batch_table import BatchTable
 from tripflow.storage.dated_table import DatedTable
@@ -173,6 +176,37 @@ def test_a_late_copy_adds_one_row_and_rewrites_no_file(spark, tmp_path):
     assert rows(store.read(), "copy_count", "dropoff_datetime")[-1] == (2, at("05:00"))
 
 
+def test_a_merge_does_not_read_a_delivery_back(spark, tmp_path):
+    for number in (1, 2):
+        trips = [trip(at("05:00"), fare_amount=n / number, delivery_no=number) for n in range(500)]
+        frame(spark, "taxi_trips", trips).write.parquet(f"{tmp_path}/taxi_trips.parquet", "append")
+    with effort(spark) as spent:
+        counts = rows(trip_dedup_merge(spark, str(tmp_path)), "copy_count")
+    assert counts == [(1,)] * 500 + [(2,)] * 250
+    # The input for its days and its records, the first delivery's digests, and the store twice.
+    assert spent["rows_read"] < 5000
+
+
+def test_odd_records_are_copies_only_if_all_their_columns_are_equal(spark, tmp_path):
+    # Made-up records that barely differ, all under one id.
+    variants = [{"vendor_id": text} for text in (None, "", " ", "a", "A")]
+    variants += [{"extra": 1.0}, {"mta_tax": 1.0}, {"extra": math.nan}, {"taxi_type": None}]
+    odd = [trip(time, **columns) for columns in variants for time in (at("05:00"), None)]
+    records = [record | {"delivery_no": number} for record in odd for number in (1, 1, 3)]
+    zeros = [(1, 0.0), (1, -0.0), (2, -0.0)]
+    records += [trip(at("05:00", 9), extra=zero, delivery_no=number) for number, zero in zeros]
+    data_dir = write_tables(tmp_path / "data", taxi_trips=[r | {"trip_id": 7} for r in records])
+    merged = rows(trip_dedup_merge(spark, data_dir))
+    assert [row[:3] for row in merged] == [(7, 1, 3)] * (len(odd) + 1)
+
+    trips, store = read_trips(spark, data_dir), TripStore(spark, str(tmp_path / "store"))
+    for delivery_no in (1, 2, 3, 4):
+        merge_delivery(store, trips, delivery_no)
+    stored = store.read()
+    assert rows(stored, *STORE_COLUMNS) == merged
+    assert trips.select(*RECORD_COLUMNS).subtract(stored.select(*RECORD_COLUMNS)).isEmpty()
+
+
 def test_a_backfill_touches_only_the_affected_days_and_can_be_rerun(spark, tmp_path):
     arrivals = [trip(at("10:00", day), AT_GOLDMAN) for day in (7, 8)]
     late = [trip(at("11:00", 8), AT_GOLDMAN, delivery_no=2), trip(at("11:00", 7), delivery_no=2)]

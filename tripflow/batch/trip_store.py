Merge a delivery without reading it back

Symptom: trip_dedup_merge read 9,289,715 rows to merge 1,623,772 records.
Evidence: Each delivery was written whole to a scratch table and read back twice, once to broadcast its digests (up to 50 MB) and once to store it. The run took 21 file scans and 33 stages.
Fix: A delivery now flows from the input to the store in one plan. It is grouped by the 128-bit digest that already identifies a stored record, not by the 22 columns as well, so the join to the stored digests reuses that shuffle. The one pass that lists the deliveries also finds their days, and only the small table of updates is kept and measured, so reading the store shuffles no record.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 721 -> 642 s, shuffle 4.90 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 1.69 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3039 -> 2323 s, shuffle 30.83 -> 25.98 GB, spill 0.00 -> 0.00 GB, read 19.47 -> 10.46 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 743 -> 563 s, shuffle 4.90 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 1.70 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -1,5 +1,7 @@
 """A stored table that holds every trip record once, however often it was sent."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,8 @@ from tripflow.functions.clock import DAY, window_number
 from tripflow.functions.trips import DIGEST_COLUMNS, EVENT_TIME, record_digest
 from tripflow.operators.skew import BROADCAST_LIMIT_BYTES
 from tripflow.sources.layouts import RECORD_COLUMNS, RECORD_SCHEMA
+from tripflow.storage import scratch
 from tripflow.storage.batch_table import BatchTable
-from tripflow.storage.scratch import Scratch
 
 _SCHEMA = (
     "digest_high bigint, digest_low bigint, is_update boolean,"
@@ -36,6 +38,8 @@ class TripStore:
             F.sum("copy_count").alias("other_count"),
             F.max("last_received_at").alias("last_other"),
         )
+        # Unless the updates are measured first, Spark shuffles every record to learn their size.
+        updates = scratch.store(updates).broadcast_up_to(BROADCAST_LIMIT_BYTES)
         earliest = F.least("first_copy", "first_other")
         return (
             rows.where("NOT is_update")
@@ -50,34 +54,44 @@ class TripStore:
         )
 
 
-def merge_delivery(store: TripStore, records: DataFrame, delivery_no: int) -> None:
+def delivery_days(records: DataFrame) -> DataFrame:
+    """The distinct pairs of a ``delivery_no`` and the drop-off ``day`` of one of its records."""
+    return records.select("delivery_no", window_number(EVENT_TIME, DAY).alias("day")).distinct()
+
+
+def merge_delivery(
+    store: TripStore,
+    records: DataFrame,
+    delivery_no: int,
+    days: Collection[int | None] | None = None,
+) -> None:
     """Insert the new records of one delivery, and count its copies of stored ones.
 
     A record keeps the ``trip_id`` of its earliest copy. Deliveries can be merged in any order, and
     merging one again changes nothing. Of the stored rows, only the touched days' digests are read.
+    Giving all of the delivery's ``days``, from :func:`delivery_days`, saves a pass to find them.
     """
     if store.table.holds(delivery_no):
         return
+    delivered = records.where(F.col("delivery_no") == delivery_no)
+    if days is None:
+        days = [row.day for row in delivery_days(delivered).collect()]
+    # Grouping by the store's key leaves the records partitioned and sorted as the join needs them.
     distinct = (
-        records.where(F.col("delivery_no") == delivery_no)
-        # Leading with the digest lets the sort settle on one number before comparing 22 columns.
-        .groupBy(*record_digest(), *RECORD_COLUMNS)
+        delivered.groupBy(*record_digest())
         .agg(
+            *(F.max(name).alias(name) for name in RECORD_COLUMNS),
             F.min(F.struct("delivery_no", "received_at", "trip_id")).alias("first_copy"),
             F.count("*").alias("copy_count"),
             F.max("received_at").alias("last_received_at"),
         )
         .withColumn("day", window_number(EVENT_TIME, DAY))
     )
-    with Scratch() as scratch:
-        delivered = scratch.store(distinct, days=F.collect_set("day"))
-        digests = delivered.select(*DIGEST_COLUMNS).broadcast_up_to(BROADCAST_LIMIT_BYTES)
-        known = scratch.store(
-            store.table.read([*delivered.measures["days"], None])
-            .where("NOT is_update")
-            .join(digests, list(DIGEST_COLUMNS), "left_semi")
-            .select(*DIGEST_COLUMNS, F.lit(True).alias("is_update"))
-        ).broadcast_up_to(BROADCAST_LIMIT_BYTES)
-        marked = delivered.rows.join(known, list(DIGEST_COLUMNS), "left").fillna(False, "is_update")
-        if_new = {name: F.when(~F.col("is_update"), F.col(name)) for name in RECORD_COLUMNS}
-        store.table.add(marked.withColumns(if_new), delivery_no)
+    known = (
+        store.table.read(days)
+        .where("NOT is_update")
+        .select(*DIGEST_COLUMNS, F.lit(True).alias("is_update"))
+    )
+    marked = distinct.join(known.hint("merge"), list(DIGEST_COLUMNS), "left")
+    if_new = {name: F.when(~F.col("is_update"), F.col(name)) for name in RECORD_COLUMNS}
+    store.table.add(marked.fillna(False, "is_update").withColumns(if_new), delivery_no)

@@ -7,7 +7,7 @@ from tripflow.batch import corrections
 from tripflow.batch.feed import load_feed, quarantine_lines, write_feed_reports
 from tripflow.batch.feed_export import export_feed
 from tripflow.batch.feed_repair import repair_lines
-from tripflow.batch.trip_store import TripStore, merge_delivery
+from tripflow.batch.trip_store import TripStore, delivery_days, merge_delivery
 from tripflow.functions.clock import HOUR, local_text
 from tripflow.operators import false_alarms, quality
 from tripflow.operators.lateness import delay_sweep
@@ -18,6 +18,7 @@ from tripflow.plans.offices import spike_filter
 from tripflow.sources.feed import TIME_FIELDS, read_feed, split_lines
 from tripflow.sources.layouts import FLEETS, RECORD_COLUMNS
 from tripflow.sources.tables import read_lines, read_table, read_trips, read_zones
+from tripflow.storage.scratch import Scratch
 from tripflow.storage.workspace import new_folder
 
 _LOCAL_TIME_ZONE = "America/New_York"
@@ -106,8 +107,12 @@ def trip_plausibility_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct records in the trip store after each delivery has been merged into it."""
     records, store = read_trips(spark, data_dir), TripStore(spark, new_folder(spark, "store"))
-    for delivery_no in _delivery_numbers(records):
-        merge_delivery(store, records, delivery_no)
+    with Scratch() as scratch:
+        pairs = F.collect_set(F.struct("delivery_no", "day"))
+        touched = scratch.store(delivery_days(records), pairs=pairs)
+        for delivery_no in _delivery_numbers(touched.select("delivery_no").rows):
+            days = [day for number, day in touched.measures["pairs"] if number == delivery_no]
+            merge_delivery(store, records, delivery_no, days)
     return store.read().select("trip_id", "first_delivery_no", "copy_count", "last_received_at")
 
 

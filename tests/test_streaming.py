@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.effort import effort
 from tests.made_up import AT_CITIGROUP, AT_GOLDMAN, at, line, rows, square, table, trip, zone
 from tripflow import cli
 from tripflow.operators.geofence import FenceIndex
@@ -25,6 +26,7 @@ from tripflow.streaming.clock_guard import write_guarded_trip_counts
 from tripflow.streaming.console import recorded_console
 from tripflow.streaming.cooldown import write_notifications
 from tripflow.streaming.event_matches import write_event_matches
+from tripflow.streaming.fence_counts import update_fence_counts
 from tripflow.streaming.fleet_counts import write_fleet_counts
 from tripflow.streaming.replay import Replay
 from tripflow.streaming.runner import Backlog, Polling
@@ -444,3 +446,65 @@ def test_trips_and_events_match_once_whichever_comes_first(spark, folders, tmp_p
     assert run() == [(7, 0, 1), (7, 2, 2), (8, 1, 2)]
     folders.lose_last_commit()
     assert run() == [(7, 0, 1), (7, 2, 2), (8, 1, 2)]
+
+
+@pytest.fixture
+def fence_job(spark, folders, zones, tmp_path):
+    registry = Folders(tmp_path / "events")
+
+    def run(*new_events):
+        if new_events:
+            registry.add_rows(list(new_events), "event_zones")
+        events = watch_table(spark, registry.watched, "event_zones")
+        kept_in = (folders.output, folders.checkpoint)
+        return rows(update_fence_counts(spark, folders.watched, zones, events, *kept_in))
+
+    return run
+
+
+def fair(event_id, **columns):
+    period = {"starts_at": at("01:00"), "ends_at": at("02:00")}
+    return {"event_id": event_id, "delivery_no": 1, "ring": square(AT_GOLDMAN), **period, **columns}
+
+
+def test_each_step_of_the_fence_counts_reads_a_trip_once(spark, folders, fence_job):
+    folders.add_lines([trip(at("01:30"), AT_GOLDMAN)] * 1000)
+    fence_job(fair(7))
+    folders.add_lines([trip(at("01:45"), AT_GOLDMAN)] * 1000)
+    with effort(spark) as spent:
+        assert fence_job() == [("event", 7, at("01:00"), 2000), ("zone", 1, at("01:00"), 2000)]
+    # To store it, match the zones, file it by day, match the events and count its match.
+    assert spent["rows_read"] < 5 * 1000 + 100
+
+
+def test_fence_counts_take_batches_without_trips_and_odd_events(spark, folders, fence_job):
+    # Made-up lines that are no trips or have no place or time, and events that are as damaged.
+    arrival = trip(at("01:30"), AT_GOLDMAN)
+    folders.add_lines([arrival, arrival, trip(None), trip(at("01:30"), NOWHERE)])
+    assert fence_job() == [("zone", 1, at("01:00"), 2)]
+    folders.add_lines([arrival | {"taxi_type": None}])
+    all_year = fair(8, ends_at=datetime(2022, 11, 7, tzinfo=UTC))
+    fence_job(fair(7), fair(7), fair(None), all_year, fair(9, ring=None), fair(10, ends_at=None))
+    folders.add_lines([trip(at("01:40"), AT_GOLDMAN)])
+    assert fence_job(fair(7)) == [
+        ("event", 7, at("01:00"), 3),
+        ("event", 8, at("01:00"), 3),
+        # Without an id, an event is not linked to its earlier count.
+        ("event", None, at("01:00"), 1),
+        ("zone", 1, at("01:00"), 3),
+    ]
+    stored = spark.read.parquet(f"{folders.output}/trips")
+    assert rows(stored, "trip_id") == [(number,) for number in range(5)]
+
+
+def test_events_survive_a_crash_before_they_are_filed(folders, fence_job, monkeypatch):
+    def add_or_crash(table, batch, batch_id, add=BatchTable.add):
+        if table.folder.endswith("/events"):
+            raise OSError("cut short")
+        add(table, batch, batch_id)
+
+    folders.add_lines([trip(at("01:30"), AT_GOLDMAN)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="cut short"):
+        patch.setattr(BatchTable, "add", add_or_crash)
+        fence_job(fair(7))
+    assert fence_job() == [("event", 7, at("01:00"), 1), ("zone", 1, at("01:00"), 1)]

@@ -33,14 +33,20 @@ class BatchTable:
     def read(self, days: Collection[int | None] | None = None) -> DataFrame:
         """All versions of the rows, with ``day`` and ``batch_id``. Other days are not listed."""
         schema = f"{self.schema}, {DAY_COLUMN} bigint, batch_id bigint"
-        wanted = (day for day in self.days() if days is None or day in days)
-        names = (files.NULL_PARTITION if day is None else day for day in wanted)
-        paths = [f"{self.folder}/{DAY_COLUMN}={name}" for name in names]
+        paths = [self._day_folder(day) for day in self.days() if days is None or day in days]
         if not paths:
             return files.no_rows(self.spark, schema)
         rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
         return rows.where(~F.col("batch_id").isin(self._pending()))
 
+    def days_of(self, batch_id: int) -> list[int | None]:
+        """The days to which a batch that the table holds added rows."""
+        return [day for day in self.days() if files.exists(self.spark, self._part(day, batch_id))]
+
+    def read_part(self, day: int | None, batch_id: int) -> DataFrame:
+        """The rows that a batch which the table holds added to one day."""
+        return files.read_folder(self.spark, self._part(day, batch_id), self.schema)
+
     def latest(self, keys: Sequence[str], days: Collection[int | None] | None = None) -> DataFrame:
         """The newest version of each row. A row stays on one day, where ``keys`` identify it."""
         versions = self.read(days)
@@ -63,6 +69,12 @@ class BatchTable:
         self._move(attempt, "_pending", str(batch_id))
         self._publish_pending()
 
+    def _day_folder(self, day: int | None) -> str:
+        return f"{self.folder}/{DAY_COLUMN}={files.NULL_PARTITION if day is None else day}"
+
+    def _part(self, day: int | None, batch_id: int) -> str:
+        return f"{self._day_folder(day)}/batch_id={batch_id}"
+
     def _pending(self) -> list[int]:
         return list(map(int, files.list_names(self.spark, f"{self.folder}/_pending")))
 

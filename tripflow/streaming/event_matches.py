@@ -3,6 +3,9 @@
 No row is ever too late, so both sides must be remembered for good. A stream-to-stream join would
 hold every trip in the state store. Here both go to Parquet, split by day, and a batch reads back
 only the days that its new rows can match.
+
+A batch is passed over once, into the table of trips. Its events have no drop-off, so they land in
+that table's undated folder, and are filed by their own days from there without reading a trip.
 """
 
 from pyspark.sql import DataFrame
@@ -21,13 +24,13 @@ from tripflow.streaming.feed_jobs import EVERY_TEN_MINUTES
 from tripflow.streaming.runner import STATELESS, Pace, Run
 
 PAIR_SCHEMA = "event_id bigint, trip_id bigint, dropoff_datetime timestamp, matched_in int"
-_TRIP_SCHEMA = (
-    "trip_id bigint, delivery_no int, dropoff_datetime timestamp,"
-    " dropoff_longitude double, dropoff_latitude double"
-)
 _EVENT_SCHEMA = (
     f"event_id bigint, delivery_no int, starts_at timestamp, ends_at timestamp, ring {RING_TYPE}"
 )
+_TRIP_SCHEMA = (
+    "trip_id bigint, delivery_no int, dropoff_datetime timestamp,"
+    f" dropoff_longitude double, dropoff_latitude double, event struct<{_EVENT_SCHEMA}>"
+)
 # An event is filed under each of its days. A longer one is filed under none, and always read.
 _MAX_FILED_DAYS = 31
 
@@ -59,21 +62,19 @@ def write_event_matches(
     event_days = F.when(last_day - first_day < _MAX_FILED_DAYS, F.sequence(first_day, last_day))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        seen_trips.add(batch.withColumn("day", trip_day), batch_id)
+        trip_days = [day for day in seen_trips.days_of(batch_id) if day is not None]
         with Scratch() as scratch:
-            new = scratch.store(
-                batch,
-                trip_days=F.collect_set(trip_day),
-                periods=F.collect_set(F.when(~F.col("is_trip"), F.array(first_day, last_day))),
+            new_events = scratch.store(
+                seen_trips.read_part(None, batch_id).select("event.*"),
+                periods=F.collect_set(F.array(first_day, last_day)),
             )
-            new_trips, new_events = new.rows.where("is_trip"), new.rows.where("NOT is_trip")
             filed_under = F.explode_outer(event_days).alias("day")
-            seen_trips.add(new_trips.select(*trips.columns, trip_day.alias("day")), batch_id)
-            seen_events.add(new_events.select(*events.columns, filed_under), batch_id)
-        pairs(_new_pairs(seen_trips, seen_events, batch_id, **new.measures), batch_id)
+            seen_events.add(new_events.rows.select(*events.columns, filed_under), batch_id)
+        periods = new_events.measures["periods"]
+        pairs(_new_pairs(seen_trips, seen_events, batch_id, trip_days, periods), batch_id)
 
-    both = trips.withColumn("is_trip", F.lit(True)).unionByName(
-        events.withColumn("is_trip", F.lit(False)), allowMissingColumns=True
-    )
+    both = trips.unionByName(events.select(F.struct("*").alias("event")), allowMissingColumns=True)
     sinks.to_tables(both, on_batch, Run(pace, f"{checkpoint_dir}/query", STATELESS))
     return pairs.read(spark).drop("batch_id")
 
@@ -87,12 +88,14 @@ def _new_pairs(
 ) -> DataFrame:
     """The pairs of which at least one side came with this batch."""
     is_new, batch_so_far = F.col("batch_id") == batch_id, F.col("batch_id") <= batch_id
-    event_days = [day for day in seen_trips.days() if any(a <= day <= b for a, b in periods)]
+    seen_days = (day for day in seen_trips.days() if day is not None)
+    event_days = [day for day in seen_days if any(a <= day <= b for a, b in periods)]
     days = {*trip_days, *event_days}
     trips = (
         seen_trips.read(days)
         .where(batch_so_far & (is_new | F.col("day").isin(event_days)))
         .withColumn("new_trip", is_new)
+        .drop("event")
     )
     events = (
         seen_events.read({*days, None})

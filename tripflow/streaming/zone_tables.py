@@ -104,6 +104,10 @@ def write_arrival_sessions(
     def listed(rows: DataFrame) -> DataFrame:
         return rows.select("zone_id", "day", F.inline("sessions"))
 
+    def with_stored(new: DataFrame, days: list[int]) -> DataFrame:
+        touched = table.latest(["zone_id"], days).join(new, ["zone_id", "day"], "left_semi")
+        return by_day(listed(new.unionByName(touched)))
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Arrivals in one window as long as the gap belong together, so tasks merge those first.
         day, slot = window_number(EVENT_TIME, DAY), window_number(EVENT_TIME, gap)
@@ -112,7 +116,7 @@ def write_arrival_sessions(
             .groupBy("zone_id", day.alias("day"), slot.alias("slot"))
             .agg(*_session_totals(EVENT_TIME, EVENT_TIME, F.lit(1)))
         )
-        _upsert(table, ["zone_id"], by_day(stretches), batch_id, lambda both: by_day(listed(both)))
+        _upsert(table, by_day(stretches), batch_id, with_stored)
 
     sinks.to_tables(_dropoffs(trips), on_batch, Run(pace, checkpoint_dir, STATELESS))
     return _sessions(listed(table.latest(["zone_id"])), ["zone_id"], gap)
@@ -135,7 +139,7 @@ class ArrivalCounts:
                 "last_delivery_no": F.col("delivery_no"),
             }
         )
-        return _upsert(self.table, self._keys, self._totals(singles), batch_id, self._totals)
+        return _upsert(self.table, self._totals(singles), batch_id, self._with_stored)
 
     def read(self) -> DataFrame:
         """The current counts, with the lowest and highest ``delivery_no`` that went into each."""
@@ -149,6 +153,24 @@ class ArrivalCounts:
             window_number("window_start", DAY).alias("day"),
         )
 
+    def _with_stored(self, new: DataFrame, days: list[int]) -> DataFrame:
+        """The new counts plus their rows' newest stored versions. A null fence matches none."""
+        fence, _ = self._keys
+        versions = self.table.read(days).where(F.isnotnull(fence))
+        # New rows have no batch id yet, so max_by passes over them.
+        added = F.sum(F.when(F.isnull("batch_id"), F.col("arrival_count")))
+        stored = F.zeroifnull(F.max_by("arrival_count", "batch_id"))
+        return (
+            new.unionByName(versions, allowMissingColumns=True)
+            .groupBy(*self._keys, "day")
+            .agg(
+                (added + stored).alias("arrival_count"),
+                F.min("first_delivery_no").alias("first_delivery_no"),
+                F.max("last_delivery_no").alias("last_delivery_no"),
+            )
+            .where("arrival_count IS NOT NULL")
+        )
+
 
 def _dropoffs(trips: DataFrame) -> DataFrame:
     return timed_trips(trips).select("delivery_no", EVENT_TIME, *dropoff_point())
@@ -160,18 +182,16 @@ def _arrivals(dropoffs: DataFrame, zones: FenceIndex) -> DataFrame:
 
 def _upsert(
     table: BatchTable,
-    keys: Sequence[str],
     increments: DataFrame,
     batch_id: int,
-    combine: Callable[[DataFrame], DataFrame],
+    with_stored: Callable[[DataFrame, list[int]], DataFrame],
 ) -> list[int]:
-    """Store what ``combine`` makes of a batch's rows and the stored ones with the same keys."""
+    """Store a batch's rows as ``with_stored`` merges them with the table's rows on their days."""
     with Scratch() as scratch:
         new = scratch.store(increments, days=F.collect_set("day"))
         days = new.measures["days"]
         if not table.holds(batch_id):
-            touched = table.latest(keys, days).join(new.rows, [*keys, "day"], "left_semi")
-            table.add(combine(new.rows.unionByName(touched)), batch_id)
+            table.add(with_stored(new.rows, days), batch_id)
     return days
 
 

Shuffle rides once, by slot of time, to find shared ones

Symptom: shareable_trips shuffled 450 MB for 67 MB of input.
Evidence: Every ride was shuffled to drop copies (54 MB), to count boxes (83 MB) and to be searched (66 MB). Each lone ride was also shuffled once per search box within its reach, 5.9 million rows in all (235 MB).
Fix: Rides are shuffled once by slot of pick-up time, with a copy of those near a slot's border, and all steps run within those partitions, whose number grows with the rides. A slot of over 200,000 rides is still spread over the tasks by box and salted. No rides are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 432 -> 480 s, shuffle 4.85 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 3048 -> 3174 s, shuffle 28.35 -> 17.08 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 3.70 GB, longest task 31 -> 46 s, peak JVM execution memory of a task 302 -> 210 MB; with hot keys, at 1 GB of input CPU 390 -> 516 s, shuffle 4.85 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -15,15 +15,28 @@ from tripflow.functions.geometry import (
     metres_between,
 )
 from tripflow.operators.records import routed_trips
-from tripflow.operators.skew import salt_hot_keys
-from tripflow.storage.workspace import materialize
+from tripflow.operators.skew import ROWS_PER_PART, salt_hot_keys, split_hot_rows
+from tripflow.session import session_settings
+from tripflow.storage.workspace import free, materialize, materialize_and_measure
 
 # A search box is this many times as wide as the distance searched, along each of the five axes.
 _SEARCH_BOX_WIDTH = 6
+_MAP_AXES = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
+# A task holds the rides of its slots in a hash table, so the tasks grow in number with the rides.
+_RIDES_PER_TASK = 50_000
+# Let stored rows keep their partitioning by slot, and a join on slot and box make do with it.
+_WITHIN_PARTITIONS = {
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.requireAllClusterKeysForCoPartition": False,
+}
 
 
 def shareable_rides(
-    trips: DataFrame, max_seconds: int = 300, max_metres: float = 300, width: int = HOUR
+    trips: DataFrame,
+    max_seconds: int = 300,
+    max_metres: float = 300,
+    width: int = HOUR,
+    busy_slot_rows: int = ROWS_PER_PART,
 ) -> DataFrame:
     """Per window of pick-up time, the distinct rides and those among them that have a partner.
 
@@ -31,6 +44,10 @@ def shareable_rides(
     ``max_metres``. Rides are first put in boxes so small that any two in a box are partners, which
     settles crowded places without forming a pair. Only rides alone in their box search their
     surroundings, and only until the first partner; there is room for just so many of them.
+
+    Time is cut into slots, each with a copy of the rides within reach of its borders. A slot is
+    shuffled once and settled within one task, unless it has over ``busy_slot_rows``: then each
+    step spreads it over the tasks by its own keys.
     """
     reach = {
         "micros": max_seconds * MICROS_PER_SECOND,
@@ -41,46 +58,76 @@ def shareable_rides(
     }
     timed = routed_trips(trips).where("pickup_datetime IS NOT NULL")
     rides = timed.withColumn("micros", F.unix_micros("pickup_datetime")).select(*reach)
-    rides = materialize(rides.distinct())
+    rides, measured = materialize_and_measure(rides, count=F.count("*"))
+    slotted = rides.withColumn("slot", _each_box_within_reach("micros", reach))
+    busy, calm = split_hot_rows(slotted, ["slot"], busy_slot_rows)
+    busy = materialize(busy.distinct())
+    with session_settings(trips.sparkSession, _WITHIN_PARTITIONS):
+        tasks = measured["count"] // _RIDES_PER_TASK + 1
+        calm = calm.repartition(tasks, "slot").distinct()
+        # A search runs through a box several times faster if its rides lie together in memory.
+        calm = materialize(calm.sortWithinPartitions(_box_key(reach)))
+        free(rides)
+        calm_counts = materialize(_counts(calm, reach, max_metres, width, by_slot=True))
+    return _totals(calm_counts, _counts(busy, reach, max_metres, width, by_slot=False))
+
 
+def _counts(
+    rides: DataFrame, reach: dict[str, float], max_metres: float, width: int, by_slot: bool
+) -> DataFrame:
+    """The counts of the slots' own rides. The copies from other slots only serve as partners."""
     start = window_start(F.timestamp_micros("micros"), width).alias("window_start")
     # The diagonal of a box's square on the map stays just under the distance allowed.
     sides = {axis: size / math.sqrt(2.01) for axis, size in reach.items()}
     sides["micros"] = reach["micros"]
     small_box = (F.floor(F.col(axis) / side) for axis, side in sides.items())
     boxes = materialize(
-        rides.groupBy(start, *small_box)
+        rides.where(F.col("slot") == _search_box("micros", reach))
+        .groupBy("slot", start, *small_box)
         .agg(F.count("*").alias("rides"), *(F.min(axis).alias(axis) for axis in reach))
-        .select("window_start", "rides", *reach)
+        .select("slot", "window_start", "rides", *reach)
     )
-    accompanied = _with_partner(boxes.where("rides = 1").select(*reach), rides, reach, max_metres)
-
-    in_company = F.when(F.col("rides") > 1, F.col("rides")).otherwise(0)
-    found = accompanied.select(start, F.lit(0).alias("rides"), F.lit(1).alias("shareable"))
-    return (
-        boxes.select("window_start", "rides", in_company.alias("shareable"))
-        .unionByName(found)
-        .groupBy("window_start")
-        .agg(F.sum("rides").alias("ride_count"), F.sum("shareable").alias("shareable_count"))
+    accompanied = _with_partner(boxes.where("rides = 1"), rides, reach, max_metres, by_slot)
+
+    in_company = F.when(F.col("rides") > 1, F.col("rides")).otherwise(0).alias("shareable_count")
+    return _totals(
+        boxes.select("window_start", F.col("rides").alias("ride_count"), in_company),
+        accompanied.select(start, F.lit(0).alias("ride_count"), F.lit(1).alias("shareable_count")),
     )
 
 
+def _totals(counts: DataFrame, more: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("ride_count", "shareable_count"))
+    return counts.unionByName(more).groupBy("window_start").agg(*sums)
+
+
+def _search_box(axis: str, reach: dict[str, float], offset: float = 0) -> Column:
+    return F.floor((F.col(axis) / reach[axis] + offset) / _SEARCH_BOX_WIDTH)
+
+
+def _box_key(reach: dict[str, float]) -> Column:
+    return F.xxhash64("slot", *(_search_box(axis, reach) for axis in _MAP_AXES))
+
+
+def _each_box_within_reach(axis: str, reach: dict[str, float]) -> Column:
+    return F.explode(F.sequence(_search_box(axis, reach, -1.001), _search_box(axis, reach, 1.001)))
+
+
 def _with_partner(
-    lone: DataFrame, rides: DataFrame, reach: dict[str, float], max_metres: float
+    lone: DataFrame, rides: DataFrame, reach: dict[str, float], max_metres: float, by_slot: bool
 ) -> DataFrame:
-    """The lone rides that have a partner in one of the search boxes within their reach."""
-
-    def box(axis: str, offset: float = 0) -> Column:
-        return F.floor((F.col(axis) / reach[axis] + offset) / _SEARCH_BOX_WIDTH)
+    """The lone rides that have a partner in one of the search boxes within their reach.
 
+    With ``by_slot``, both tables are partitioned by slot already and are joined where they lie.
+    """
     probes = lone
-    for axis in reach:
-        within_reach = F.sequence(box(axis, -1.001), box(axis, 1.001))
-        probes = probes.withColumn(f"box_{axis}", F.explode(within_reach))
-    probes = probes.select(*reach, F.xxhash64(*(f"box_{axis}" for axis in reach)).alias("box"))
+    for axis in _MAP_AXES:
+        probes = probes.withColumn(f"box_{axis}", _each_box_within_reach(axis, reach))
+    box = F.xxhash64("slot", *(f"box_{axis}" for axis in _MAP_AXES)).alias("box")
+    probes = probes.select("slot", *reach, box)
     others = rides.select(
-        *(F.col(axis).alias(f"other_{axis}") for axis in reach),
-        F.xxhash64(*map(box, reach)).alias("other_box"),
+        *(F.col(name).alias(f"other_{name}") for name in ("slot", *reach)),
+        _box_key(reach).alias("other_box"),
     )
 
     def is_near(end: str) -> Column:
@@ -96,6 +143,11 @@ def _with_partner(
         & is_near("dropoff")
         & reduce(operator.or_, (F.col(axis) != F.col(f"other_{axis}") for axis in reach))
     )
-    others, probes, same_box = salt_hot_keys(others, probes, {"other_box": "box"})
-    found = probes.join(others.hint("merge"), [*same_box, is_partner], "left_semi")
-    return found.select(*reach).distinct()
+    keys = {"other_box": "box", "other_slot": "slot"}
+    if by_slot:
+        same_box = [F.col(other) == F.col(own) for other, own in keys.items()]
+    else:
+        others, probes, same_box = salt_hot_keys(others, probes, keys)
+    others = others.hint("shuffle_hash" if by_slot else "merge")
+    found = probes.join(others, [*same_box, is_partner], "left_semi")
+    return found.select("slot", *reach).distinct()
